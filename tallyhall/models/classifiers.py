@@ -1,0 +1,119 @@
+"""The two MLlib classifiers, each kept together with the encoding that it was fitted on."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.models.inputs import LABEL, is_complete, require_both_classes
+from tallyhall.operators.encoding import Encoding
+from tallyhall.operators.reshaping import local_table, with_rank
+from tallyhall.operators.sizes import spread
+from tallyhall.plans.clients import CLIENT_KEYS
+from tallyhall.settings import DEFAULTS, Settings
+from tallyhall.sources.stored import SNAPSHOT, VersionedFolder
+
+MAX_ITERATIONS = 1000
+
+
+class Classifier(NamedTuple):
+    """A fitted model and the features that it expects."""
+
+    model: LogisticRegressionModel | RandomForestClassificationModel
+    encoding: Encoding
+
+    def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+        """Add the ``probability`` of a missed payment, and the ``prediction`` that follows.
+
+        Both are null for a row that lacks a numeric feature.
+        """
+        vector = array_to_vector(F.transform(self.encoding.vector(), lambda x: F.zeroifnull(x)))
+        outputs = {
+            self.model.featuresCol: "_features",
+            self.model.probabilityCol: "_chances",
+            self.model.predictionCol: "",
+            self.model.rawPredictionCol: "",
+        }
+        scored = self.model.transform(rows.withColumn("_features", vector), outputs)
+        chance = F.when(F.expr(is_complete(self.encoding.numeric)), vector_to_array("_chances")[1])
+        return (
+            scored.withColumn(f"{prefix}probability", chance)
+            .withColumn(f"{prefix}prediction", F.expr(f"int({prefix}probability > 0.5)"))
+            .drop("_features", "_chances")
+        )
+
+
+def fit_logistic(train: DataFrame, encoding: Encoding, c: float = 1.0) -> Classifier:
+    """Minimize the sum of log losses plus |coefficients|² / 2c, on unscaled features.
+
+    MLlib averages the loss over the rows, so the penalty is divided by their number too.
+    """
+    row_count = require_both_classes(train, "training rows")
+    estimator = LogisticRegression(
+        maxIter=MAX_ITERATIONS, regParam=1 / (c * row_count), standardization=False, tol=1e-7
+    )
+    return Classifier(estimator.fit(_examples(train, encoding)), encoding)
+
+
+def fit_forest(train: DataFrame, encoding: Encoding, settings: Settings = DEFAULTS) -> Classifier:
+    """Fit a forest of Gini trees on bootstrap samples, trying √(features) at each split."""
+    require_both_classes(train, "training rows")
+    estimator = RandomForestClassifier(
+        numTrees=settings.forest_trees,
+        maxDepth=settings.forest_depth,
+        featureSubsetStrategy="sqrt",
+        seed=settings.seed,
+    )
+    # Samples are drawn by row position, so a fixed order lets a lost task draw them again.
+    ordered = spread(train, *CLIENT_KEYS).sortWithinPartitions(*CLIENT_KEYS)
+    return Classifier(estimator.fit(_examples(ordered, encoding)), encoding)
+
+
+def coefficient_table(spark: SparkSession, logistic: Classifier) -> DataFrame:
+    """Each feature's coefficient and odds ratio, ranked from the most positive down."""
+    pairs = zip(logistic.encoding.feature_names, logistic.model.coefficients.toArray())
+    table = local_table(spark, pairs, "feature string, coefficient double")
+    table = table.withColumn("odds_ratio", F.exp("coefficient"))
+    return with_rank(table, F.desc("coefficient"), "feature")
+
+
+def importance_table(spark: SparkSession, forest: Classifier) -> DataFrame:
+    """Each feature's share of the forest's decrease in impurity, ranked."""
+    pairs = zip(forest.encoding.feature_names, forest.model.featureImportances.toArray())
+    table = local_table(spark, pairs, "feature string, importance double")
+    return with_rank(table, F.desc("importance"), "feature")
+
+
+class ModelFolder(VersionedFolder):
+    """Where a classifier is kept. A save that was stopped leaves the previous one in place."""
+
+    def save(self, classifier: Classifier) -> None:
+        write = self._begin(SNAPSHOT, None)
+        path = self._path(write)
+        PipelineModel([classifier.model]).save(f"{path}/model")
+        classifier.encoding.to_table(self.spark).write.parquet(f"{path}/encoding")
+        self._finish(write)
+
+    def load(self) -> Classifier:
+        path = self.newest_path()
+        encoding = Encoding.from_table(self.spark.read.parquet(f"{path}/encoding"))
+        return Classifier(PipelineModel.load(f"{path}/model").stages[0], encoding)
+
+
+def _examples(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    size = {"ml_attr": {"num_attrs": len(encoding.features)}}
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return rows.select(
+        array_to_vector(encoding.vector()).alias("features", metadata=size),
+        F.col(LABEL).cast("double").alias("label", metadata=two_classes),
+    )
