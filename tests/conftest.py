@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyhall.session import build_session
+from tests.awkward import Awkward, write_tables
 from tests.support import temporary_settings
 
 
@@ -35,6 +36,11 @@ def small_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **Awkward(seed=1).tables())
+
+
 @pytest.fixture
 def large_plans(spark):
     """Make every table count as large, so that the plans for a cluster are the ones that run."""

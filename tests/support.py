@@ -36,6 +36,8 @@ def temporary_settings(spark, settings):
 def open_tables(data_dir):
     """An in-process DuckDB with one view per table of the folder."""
     database = duckdb.connect()
+    # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+    database.execute("SET disabled_optimizers = 'statistics_propagation'")
     for path in Path(data_dir).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
         database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")

@@ -13,3 +13,8 @@ STATED = sorted(filter(has_sql, QUERIES))
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_exports(spark, small_dir, name):
     assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_with_the_plans_for_large_tables(spark, awkward_dir, large_plans, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
