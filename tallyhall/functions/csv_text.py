@@ -37,11 +37,9 @@ NULL_TOKENS = (
 )
 
 _QUOTED = r'(?:"[^"]*+")*+'
-_FIELD_IN_FILE = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_NEXT_RECORD = (
-    r"\G(?:\A﻿)?+(?: *+\r?\n)*+(?! *+\r?\z)"
-    rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)\r?(?:\n|\z)"
-)
+_BEFORE_RECORD = r"\G(?:\A\x{FEFF})?+(?: *+\r?\n)*+(?! *+\r?\z)"
+_PIECE_OF_RECORD = r'[^"\r\n]++|(?<![^,\n\x{FEFF}])(?:"[^"]*+")++|"|\r(?!\n|\z)'
+_NEXT_RECORD = rf"{_BEFORE_RECORD}((?:{_PIECE_OF_RECORD})*+)\r?(?:\n|\z)"
 _FIELD_IN_RECORD = rf"({_QUOTED}[^,]*+),"
 _ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"'
 

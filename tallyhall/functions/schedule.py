@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ WEEKDAY_SHORT_FORMS = ("Mon", "Tue", "Tues", "Wed", "Thu", "Thur", "Thurs", "Fri
 # A clock time or a range of two, followed by am or pm: "7pm", "4:30 - 5:30PM".
 TIME_OF_DAY = r"\b\d{1,2}(:\d{2})?\s*(-\s*\d{1,2}(:\d{2})?\s*)?(am|pm)\b"
 
-# Any case, with Unicode's idea of letters, digits and white space.
+# Any case, with Unicode's idea of letters, digits and white space. Testing for a word boundary
+# is slow, so each pattern first looks for a character that can start a match.
 _FLAGS = "(?iU)"
 
 
@@ -35,11 +38,12 @@ def time_of_day(text: Column | str) -> Column:
 
     The result is a label for grouping. It is not checked against a clock.
     """
-    found = F.lower(F.regexp_extract(text, _FLAGS + TIME_OF_DAY, 0))
+    found = F.lower(F.regexp_extract(text, rf"{_FLAGS}(?=\d){TIME_OF_DAY}", 0))
     return F.nullif(F.regexp_replace(found, r"(?U)\s+|(?<=\d)(?=[ap]m)", " "), F.lit(""))
 
 
 def class_type(text: Column | str, keyword: str = "ASC", otherwise: str = "ACD") -> Column:
     """``keyword`` if it occurs as a whole word, ``otherwise`` for any other text, else null."""
-    mentioned = F.rlike(text, F.lit(rf"{_FLAGS}(?=\Q{keyword}\E\b)\b"))
+    word = re.escape(keyword)
+    mentioned = F.rlike(text, F.lit(rf"{_FLAGS}{word}\b(?<=\b{word})"))
     return F.when(mentioned, keyword).when(F.isnotnull(text), otherwise)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,19 +14,20 @@ WHITE_SPACE = (
 )
 
 # What is left in a text field when a spreadsheet or script writes out a missing value.
-MISSING_IDENTITY = ("", "nan")
-MISSING_TEXT = ("", "nan", "None")
+MISSING_IDENTITY = ("nan",)
+MISSING_TEXT = ("nan", "None")
 
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space at both ends; Spark's ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?Us)\A\s*+(.*\S)", 1)
 
 
 def blank_to_null(text: Column | str, placeholders: tuple[str, ...] = MISSING_TEXT) -> Column:
-    """Strip the text, and make it null if a placeholder is all that is left. Case matters."""
-    stripped = strip(text)
-    return F.when(~stripped.isin(*placeholders), stripped)
+    """Strip the text, and make it null if nothing or only a placeholder is left. Case matters."""
+    placeholder = "|".join(map(re.escape, placeholders))
+    content = rf"(?Us)\A\s*+(?!(?:{placeholder})\s*+\z)(.*\S)"
+    return F.get(F.regexp_extract_all(text, F.lit(content), 1), 0)
 
 
 def clean_email(email: Column | str) -> Column:

@@ -60,7 +60,7 @@ def fit_logistic(train: DataFrame, encoding: Encoding, c: float = 1.0) -> Classi
     """
     row_count = require_both_classes(train, "training rows")
     estimator = LogisticRegression(
-        maxIter=MAX_ITERATIONS, regParam=1 / (c * row_count), standardization=False, tol=1e-7
+        maxIter=MAX_ITERATIONS, regParam=1 / (c * row_count), standardization=False
     )
     return Classifier(estimator.fit(_examples(train, encoding)), encoding)
 
@@ -75,7 +75,7 @@ def fit_forest(train: DataFrame, encoding: Encoding, settings: Settings = DEFAUL
         seed=settings.seed,
     )
     # Samples are drawn by row position, so a fixed order lets a lost task draw them again.
-    ordered = spread(train, *CLIENT_KEYS).sortWithinPartitions(*CLIENT_KEYS)
+    ordered = spread(train, *CLIENT_KEYS, min_bytes=0).sortWithinPartitions(*CLIENT_KEYS)
     return Classifier(estimator.fit(_examples(ordered, encoding)), encoding)
 
 

@@ -25,8 +25,8 @@ def quoted(name: str) -> str:
 
 
 def sql_text(text: str) -> str:
-    """Text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as a SQL string literal, safe also from Spark's substitution of ``${variables}``."""
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("$", "\\u0024") + "'"
 
 
 def trim_headers(table: DataFrame) -> DataFrame:
@@ -60,6 +60,17 @@ def drop_null_keys(table: DataFrame, keys: Iterable[str]) -> DataFrame:
     return table.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
+def computed_once(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Have Spark work out these columns once per row, here; absent ones are skipped.
+
+    Spark copies a column's expression into every filter on it, and evaluates it anew for each
+    row that a join makes. It does neither with the output of a generator.
+    """
+    listed = ", ".join(map(quoted, available(table, names)))
+    generated = table.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+    return select_available(generated, table.columns)
+
+
 def with_defaults(table: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     """Add the columns that the table lacks, each filled with its default SQL expression."""
     absent = {name: F.expr(value) for name, value in defaults.items() if name not in table.columns}

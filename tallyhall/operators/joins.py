@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.columns import quoted
-from tallyhall.operators.sizes import fits_broadcast, has_small_sources, shuffle_width
+from tallyhall.operators.sizes import (
+    fits_broadcast,
+    has_small_sources,
+    reusable,
+    shuffle_width,
+    source_bytes,
+)
 
 # At most this many keys are split, which bounds what is collected and broadcast. Any other key
 # has less than a thousandth of the work; it is joined whole, or split by adaptive execution.
@@ -22,6 +28,12 @@ MAX_SPLIT_KEYS = 1000
 # A many-to-many key is cut into blocks of about this many rows from each side.
 BLOCK_ROWS = 500
 
+_PARTS_PER_TASK = 8
+_MAX_PARTS = 4096
+_SAMPLE_BYTES = 2 << 20
+_MIN_SAMPLE_SHARE = 1e-4
+_MIN_SIGHTINGS = 20
+
 
 def lookup(
     rows: DataFrame,
@@ -42,10 +54,15 @@ def lookup(
     if has_small_sources(rows) or fits_broadcast(table):
         return equi_join(rows, table, keys, how, match_nulls)
 
-    width = shuffle_width(rows)
-    is_hot = _is_frequent_key(rows if keys_like is None else keys_like, keys)
-    salted = rows.withColumn("_salt", F.when(is_hot, _part(spread_by, F.lit(width))).otherwise(0))
-    copies = table.withColumn("_salt", _every_part(F.when(is_hot, width).otherwise(1)))
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    hot_hashes = _frequent_values(rows if keys_like is None else keys_like, key_hash)
+    if not hot_hashes:
+        return equi_join(rows, table, keys, how, match_nulls)
+
+    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
+    salts = F.expr(f"if({is_hot}, {_most_parts(rows)}, 1)")
+    salted = rows.withColumn("_salt", _part(spread_by, salts))
+    copies = table.withColumn("_salt", _every_part(salts))
     return equi_join(salted, copies, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
@@ -75,6 +92,7 @@ def join_all_matches(
     if fits_broadcast(right):
         return equi_join(left, right, keys, "left", match_nulls=True)
 
+    right = reusable(right)
     grids = _grids(left if keys_like is None else keys_like, right, keys, block_rows)
 
     def with_grid(side: DataFrame) -> DataFrame:
@@ -111,23 +129,18 @@ def equi_join(
     return joined.drop(*renamed.values())
 
 
-def _is_frequent_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test that holds for every hot key, from one pass with bounded memory and no shuffle.
-
-    It may hold for a few rare keys too, which costs some copies and changes no result.
-    """
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    hashes = rows.selectExpr(f"{key_hash} AS key_hash")
-    frequent = hashes.freqItems(["key_hash"], 1 / MAX_SPLIT_KEYS).first()[0]
-    if not frequent:
-        return F.lit(False)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})")
+def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
+    """The commonest values, judged from a sample. They decide where rows go, never which do."""
+    share = min(1.0, max(_SAMPLE_BYTES / max(source_bytes(rows), 1), _MIN_SAMPLE_SHARE))
+    counts = rows.selectExpr(f"{expression} AS value").sample(share, seed=0).groupBy("value").count()
+    commonest = counts.where(f"count >= {_MIN_SIGHTINGS}").orderBy(F.desc("count"))
+    return [row.value for row in commonest.take(MAX_SPLIT_KEYS)]
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
     """The number of grid rows and columns for the keys that give the most output."""
     names = [quoted(key) for key in keys]
-    width = shuffle_width(left)
+    width = _most_parts(left)
     heaviest = (
         left.selectExpr(*names, "1 AS _left", "0 AS _right")
         .unionByName(right.selectExpr(*names, "0 AS _left", "1 AS _right"))
@@ -146,6 +159,11 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: i
     return left.sparkSession.createDataFrame(heaviest.toArrow(), heaviest.schema)
 
 
+def _most_parts(rows: DataFrame) -> int:
+    """Parts are hashed to tasks, so it takes several per task to load the tasks evenly."""
+    return min(_PARTS_PER_TASK * shuffle_width(rows), _MAX_PARTS)
+
+
 def _part(columns: Sequence[str], parts: Column) -> Column:
     return F.pmod(F.xxhash64(*map(quoted, columns)), parts).cast("int")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tallyhall.sources.scratch import materialize
 
 _SPLIT_BYTES = 128 << 20
+_WORTH_SPREADING_BYTES = 512 << 10
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -43,16 +44,16 @@ def shuffle_width(rows: DataFrame) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str, min_bytes: int = _WORTH_SPREADING_BYTES) -> DataFrame:
     """Deal a table over all cores if it has too few input splits to do so by itself.
 
     Call this before work that multiplies rows or is heavy per row. A large table is returned
     as it is, so the shuffle is never bigger than one split per core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if source_bytes(rows) >= cores * _SPLIT_BYTES or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores, *by)
+    if min_bytes <= source_bytes(rows) < cores * _SPLIT_BYTES and len(rows.inputFiles()) < cores / 2:
+        return rows.repartition(cores, *(name for name in by if name in rows.columns))
+    return rows
 
 
 def _threshold(rows: DataFrame) -> int:

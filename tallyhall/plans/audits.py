@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.columns import drop_null_keys, sql_text, trim_headers
+from tallyhall.operators.columns import computed_once, drop_null_keys, sql_text, trim_headers
 from tallyhall.operators.groups import merge_groups
 from tallyhall.operators.joins import join_all_matches
 from tallyhall.operators.profiling import profile
 from tallyhall.operators.reshaping import union_all, with_rank
-from tallyhall.operators.sizes import reusable, spread
+from tallyhall.operators.sizes import reusable
 from tallyhall.operators.validation import check_unique_key
 from tallyhall.plans.cleaning import CLASS_COLUMNS, STANDARD_RULES, Rules, clean, enrich_class
 from tallyhall.plans.transactions import (
@@ -63,11 +63,9 @@ def unparsed_line_items(payments: DataFrame) -> DataFrame:
         .groupBy("line_item")
         .agg(F.expr("count(*) AS payment_rows"), F.expr("min(row_ord) AS first_row_ord"))
     )
-    # Naming an aggregate in the test keeps Spark from moving it down to the single payments.
-    unparsed = "if(payment_rows > 0, class_day IS NULL OR class_time IS NULL, NULL) IS TRUE"
     return (
-        enrich_class(texts, "line_item")
-        .where(unparsed)
+        computed_once(enrich_class(texts, "line_item"), CLASS_COLUMNS)
+        .where("class_day IS NULL OR class_time IS NULL")
         .select("line_item", *CLASS_COLUMNS, "payment_rows", "first_row_ord")
     )
 
@@ -107,11 +105,7 @@ def transactions_profile(exports: Exports, rules: Rules = STANDARD_RULES) -> Dat
     timed = join_all_matches(
         per_pair, distinct_sessions(exports.checkout_sessions), SESSION_KEYS, spread_by=SESSION_KEYS
     )
-    parts = (
-        spread(weighted, "row_ord"),
-        named.select("link_name", "copies"),
-        timed.select("session_created", "copies"),
-    )
+    parts = (weighted, named.select("link_name", "copies"), timed.select("session_created", "copies"))
 
     order = [*(name for name in payments.columns if name not in ADDED_COLUMNS), *ADDED_COLUMNS]
     position = f"int(array_position(array({', '.join(map(sql_text, order))}), column_name))"

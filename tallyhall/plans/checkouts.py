@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import SECONDS_PER_DAY, period_number, seconds_between
-from tallyhall.operators.columns import drop_null_keys
 from tallyhall.operators.groups import merge_groups
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.sizes import reusable
 from tallyhall.operators.timeline import with_event_within, with_latest_event
-from tallyhall.plans.cleaning import clean
+from tallyhall.plans.cleaning import clean, with_known
 from tallyhall.plans.payments import latest_payments
 from tallyhall.plans.transactions import SESSION_KEYS, distinct_sessions, session_starts
 
@@ -21,8 +20,8 @@ def checkout_conversion(
 ) -> DataFrame:
     """Per link, the share of sessions that their client follows with a payment in time."""
     judged = with_event_within(
-        drop_null_keys(distinct_sessions(sessions), ["link_id", "session_created"]),
-        clean(payments),
+        with_known(distinct_sessions(sessions), ["link_id", "session_created"]),
+        with_known(clean(payments), ["client_id", "created"]),
         SESSION_KEYS,
         time="session_created",
         event_time="created",
@@ -42,7 +41,7 @@ def payment_last_session(payments: DataFrame, sessions: DataFrame) -> DataFrame:
     own = ["row_ord", "client_id", "link_id", "created"]
     attributed = with_latest_event(
         reusable(latest_payments(payments).select(*own)),
-        session_starts(sessions),
+        with_known(session_starts(sessions), ["client_id", "session_created"]),
         SESSION_KEYS,
         time="created",
         event_time="session_created",
@@ -79,10 +78,10 @@ def checkout_matches(
 
 def abandoned_checkouts(payments: DataFrame, sessions: DataFrame) -> DataFrame:
     """Known people who opened a link's checkout and never paid through that link."""
-    opened = drop_null_keys(distinct_sessions(sessions), SESSION_KEYS).selectExpr(
+    opened = with_known(distinct_sessions(sessions), SESSION_KEYS).selectExpr(
         *SESSION_KEYS, "1L AS session_count", "session_created AS last_session", "false AS paid"
     )
-    paid = drop_null_keys(clean(payments), ["client_id"]).selectExpr(*SESSION_KEYS, "true AS paid")
+    paid = with_known(clean(payments), ["client_id"]).selectExpr(*SESSION_KEYS, "true AS paid")
     pairs = reusable(
         merge_groups(
             opened.unionByName(paid, allowMissingColumns=True),

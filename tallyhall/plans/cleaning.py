@@ -52,6 +52,11 @@ def clean(table: DataFrame) -> DataFrame:
     return with_client_id(standardize_customer(columns.parse_timestamps(tidy(table), TIME_COLUMNS)))
 
 
+def with_known(table: DataFrame, derived: Sequence[str]) -> DataFrame:
+    """The rows in which cleaning or enrichment found a value for all the ``derived`` columns."""
+    return columns.drop_null_keys(columns.computed_once(table, derived), derived)
+
+
 def enrich_class(table: DataFrame, source: str, type_column: str = "class_type") -> DataFrame:
     """Add the class's weekday, time and type, read from the text column ``source``."""
     text = columns.quoted(source)

@@ -12,7 +12,7 @@ from tallyhall.operators.columns import available, drop_null_keys
 from tallyhall.operators.groups import drop_order_tags, merge_groups, tag_with_order
 from tallyhall.operators.medians import merge_with_median
 from tallyhall.operators.sizes import reusable
-from tallyhall.plans.cleaning import CLASS_COLUMNS, STANDARD_RULES, Rules
+from tallyhall.plans.cleaning import CLASS_COLUMNS, STANDARD_RULES, Rules, with_known
 from tallyhall.plans.payments import latest_payments
 from tallyhall.plans.totals import TOTALS, as_totals, counted_times, summarize, with_labels
 from tallyhall.plans.transactions import Copies, joinable_payments
@@ -33,7 +33,7 @@ def client_totals(
     Payments are summed per link before the joins, so a busy client enters them as a few rows.
     """
     keys = [*CLIENT_KEYS, *apart_by]
-    located = drop_null_keys(as_totals(payments, [*keys, "link_id"]), CLIENT_KEYS)
+    located = with_known(as_totals(payments, [*keys, "link_id"]), CLIENT_KEYS)
     per_link = merge_groups(located, [*keys, "link_id"], TOTALS)
     weighted = copies.attach(per_link, keys, payments if keys_like is None else keys_like)
     return merge_groups(counted_times(weighted, "copies"), keys, TOTALS)
@@ -75,7 +75,7 @@ def _totals_per_amount(exports: Exports, rules: Rules) -> DataFrame:
     grain = [*CLIENT_KEYS, "link_id", "amount"]
     rows = as_totals(tag_with_order(payments, classes, "row_ord"), [*grain, *classes])
     merged = merge_groups(
-        drop_null_keys(rows, ["client_id"]).selectExpr("*", "1L AS payment_rows"),
+        with_known(rows, ["client_id"]).selectExpr("*", "1L AS payment_rows"),
         grain,
         {**TOTALS, **dict.fromkeys(classes, "min"), "payment_rows": "sum"},
     )

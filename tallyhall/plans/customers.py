@@ -8,6 +8,7 @@ from tallyhall.functions.outcomes import lifetime_months
 from tallyhall.operators import columns, groups
 from tallyhall.operators.correlation import correlation_triangle
 from tallyhall.operators.medians import merge_with_median
+from tallyhall.operators.sizes import spread
 from tallyhall.plans.cleaning import (
     CLASS_COLUMNS,
     STANDARD_RULES,
@@ -49,6 +50,7 @@ def prepare_unified(
     """
     prepared = _clean_accounts(payments)
     if {"customer_id", _TEXT} <= set(prepared.columns):
+        prepared = columns.computed_once(prepared, ["customer_id", _TEXT])
         prepared = groups.fill_from_group(prepared, "customer_id", _TEXT, "row_ord")
     prepared = enrich(prepared, rules, _TEXT, "postcode_outward")
     denied = [name for name in prepared.columns if header_of(PAYMENTS, name) in deny_list]
@@ -101,5 +103,5 @@ def feature_correlations(rollup: DataFrame) -> DataFrame:
 
 
 def _clean_accounts(payments: DataFrame) -> DataFrame:
-    timed = columns.parse_timestamps(tidy(payments), TIME_COLUMNS)
+    timed = columns.parse_timestamps(tidy(spread(payments, "row_ord")), TIME_COLUMNS)
     return columns.blanks_to_null(timed, ["customer_id", _TEXT])

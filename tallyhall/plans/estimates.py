@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import month_number, month_start
-from tallyhall.operators.columns import blanks_to_null, drop_null_keys
+from tallyhall.operators.columns import blanks_to_null
 from tallyhall.operators.profiling import SKETCH_BITS, approximate_profile
 from tallyhall.operators.reshaping import union_all
-from tallyhall.plans.cleaning import STANDARD_RULES, Rules, clean, enrich, tidy
+from tallyhall.plans.cleaning import STANDARD_RULES, Rules, clean, enrich, tidy, with_known
 from tallyhall.sources.tables import Exports
 
 # An estimated quantile is off by at most one rank in this many.
@@ -60,7 +60,7 @@ def active_clients(payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
     Each payment enters one monthly sketch, and the longer spans are unions of those sketches.
     """
     months = (
-        drop_null_keys(enrich(clean(payments), rules), ["client_id", "created"])
+        with_known(enrich(clean(payments), rules), ["client_id", "created"])
         .groupBy("postcode", month_start("created").alias("month_start"))
         .agg(
             F.expr("count(*) AS payment_rows"),

@@ -10,7 +10,7 @@ from tallyhall.operators.components import component_roots
 from tallyhall.operators.groups import merge_groups
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.sizes import reusable
-from tallyhall.plans.cleaning import clean
+from tallyhall.plans.cleaning import clean, with_known
 from tallyhall.plans.payments import latest_payments
 from tallyhall.plans.totals import TOTALS, as_totals, with_labels
 from tallyhall.sources.scratch import materialize
@@ -18,7 +18,7 @@ from tallyhall.sources.scratch import materialize
 
 def identity_crosswalk(payments: DataFrame) -> DataFrame:
     """Each pair of client and account that paid together, and how many partners each side has."""
-    pairs = reusable(drop_null_keys(_pairs(payments), ["customer_id"]))
+    pairs = reusable(with_known(_pairs(payments), ["customer_id"]))
     per_client = pairs.groupBy("client_id").agg(F.expr("count(*) AS customers_of_client"))
     per_account = pairs.groupBy("customer_id").agg(F.expr("count(*) AS clients_of_customer"))
     counted = lookup(pairs, per_client, ["client_id"], spread_by=["customer_id"])
@@ -46,7 +46,7 @@ def resolve_identities(payments: DataFrame) -> DataFrame:
 
 def payer_summary(payments: DataFrame) -> DataFrame:
     """Lifetime, spend and outcome per payer, with each payment counted once."""
-    totals = drop_null_keys(as_totals(latest_payments(payments), ["client_id"]), ["client_id"])
+    totals = with_known(as_totals(latest_payments(payments), ["client_id"]), ["client_id"])
     clients = merge_groups(totals, ["client_id"], TOTALS).selectExpr("*", "1L AS client_count")
     clients = _with_payer(clients, materialize(_pairs(payments)))
     return with_labels(merge_groups(clients, ["payer_id"], {"client_count": "sum", **TOTALS}))
@@ -54,7 +54,7 @@ def payer_summary(payments: DataFrame) -> DataFrame:
 
 def _pairs(payments: DataFrame) -> DataFrame:
     """Rows per client and account; the account may be null."""
-    identified = drop_null_keys(blanks_to_null(clean(payments), ["customer_id"]), ["client_id"])
+    identified = with_known(blanks_to_null(clean(payments), ["customer_id"]), ["client_id"])
     return identified.groupBy("client_id", "customer_id").agg(F.expr("count(*) AS payment_rows"))
 
 

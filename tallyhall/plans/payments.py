@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators.columns import drop_null_keys, quoted, trim_headers
 from tallyhall.operators.groups import latest_per_key
 from tallyhall.operators.joins import lookup
+from tallyhall.operators.sizes import spread
 from tallyhall.plans.cleaning import STANDARD_RULES, Rules, clean, enrich
 
 # Each flaw, and the condition on a cleaned payment that shows it.
@@ -42,8 +43,7 @@ def flag_flaws(payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
         .agg(F.expr("max(row_ord) AS last_row_ord"), F.expr("count(*) AS versions"))
         .where("versions > 1")
     )
-    with_raw = lookup(payments, repeated, ["payment_id"], spread_by=["row_ord"]).withColumn(
-        "raw", F.struct(*map(quoted, payments.columns))
-    )
+    marked = lookup(spread(payments, "row_ord"), repeated, ["payment_id"], spread_by=["row_ord"])
+    with_raw = marked.withColumn("raw", F.expr(f"struct({', '.join(map(quoted, payments.columns))})"))
     flags = (f"{condition} AS {flaw}" for flaw, condition in FLAWS.items())
     return enrich(clean(with_raw), rules).selectExpr("raw.*", *flags)

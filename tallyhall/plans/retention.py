@@ -16,8 +16,8 @@ from tallyhall.functions.times import (
     month_start,
     whole_days_between,
 )
-from tallyhall.operators.columns import drop_null_keys
 from tallyhall.operators.timeline import long_gaps, with_every_month
+from tallyhall.plans.cleaning import with_known
 
 
 def cohort_retention(payments: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def monthly_client_churn(payments: DataFrame) -> DataFrame:
 
 def payment_gaps(payments: DataFrame, min_days: int = 2 * DAYS_PER_MONTH) -> DataFrame:
     """The breaks of at least ``min_days`` between one payment of a client and the next."""
-    gaps = long_gaps(payments, ["client_id"], "created", min_days * SECONDS_PER_DAY)
+    known = with_known(payments, ["client_id", "created"])
+    gaps = long_gaps(known, ["client_id"], "created", min_days * SECONDS_PER_DAY)
     return gaps.withColumn("gap_days", whole_days_between("gap_start", "gap_end")).selectExpr(
         "*", f"int(gap_days DIV {DAYS_PER_MONTH} - 1) AS skipped_months"
     )
@@ -78,7 +79,7 @@ def payment_gaps(payments: DataFrame, min_days: int = 2 * DAYS_PER_MONTH) -> Dat
 
 def _client_months(payments: DataFrame) -> DataFrame:
     return (
-        drop_null_keys(payments, ["client_id", "created"])
+        with_known(payments, ["client_id", "created"])
         .groupBy("client_id", month_start("created").alias("month_start"))
         .agg(F.expr("coalesce(sum(amount), 0) AS gross_amount"))
     )

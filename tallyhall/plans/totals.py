@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions import outcomes
-from tallyhall.operators.columns import drop_null_keys, with_defaults
+from tallyhall.operators.columns import with_defaults
 from tallyhall.operators.groups import merge_groups
 from tallyhall.operators.validation import require_columns
+from tallyhall.plans.cleaning import with_known
 
 TOTALS = {
     "payments_count": "sum",
@@ -58,4 +59,4 @@ def with_labels(totals: DataFrame) -> DataFrame:
 
 def summarize(payments: DataFrame, keys: Sequence[str] = ("client_id", "postcode")) -> DataFrame:
     """Totals and labels per key of any table of cleaned payments. Null keys are left out."""
-    return with_labels(merge_groups(drop_null_keys(as_totals(payments, keys), keys), keys, TOTALS))
+    return with_labels(merge_groups(with_known(as_totals(payments, keys), keys), keys, TOTALS))

@@ -23,6 +23,7 @@ from tallyhall.plans.cleaning import (
     CLASS_COLUMNS,
     CLEAN_PAYMENT_COLUMNS,
     STANDARD_RULES,
+    TIME_COLUMNS,
     Rules,
     clean,
     enrich,
@@ -36,6 +37,8 @@ SESSION_KEYS = ("link_id", "client_id")
 ADDED_COLUMNS = ("link_name", "session_created", "postcode", *CLASS_COLUMNS)
 TRANSACTION_COLUMNS = (*CLEAN_PAYMENT_COLUMNS, *ADDED_COLUMNS)
 
+_DERIVED_COLUMNS = (*TIME_COLUMNS, "email", "customer_name", "client_id", "postcode", *CLASS_COLUMNS)
+
 
 def require_rows_in_all(exports: Exports) -> None:
     """Fail, naming it, if one of the three tables is empty."""
@@ -47,7 +50,7 @@ def joinable_payments(payments: DataFrame, rules: Rules = STANDARD_RULES) -> Dat
     """Cleaned and enriched payments, after a check that they have what the joins need."""
     payments = columns.trim_headers(payments)
     require_columns(payments, ["link_id", "email", "customer_name"], PAYMENTS)
-    return enrich(clean(payments), rules)
+    return enrich(clean(spread(payments, "row_ord")), rules)
 
 
 def session_starts(sessions: DataFrame) -> DataFrame:
@@ -94,7 +97,8 @@ def join_sessions(
 
 def join_both(payments: DataFrame, names: DataFrame, starts: DataFrame) -> DataFrame:
     """Both joins. The session join multiplies most, so it comes last and is never shuffled."""
-    return join_sessions(join_links(spread(payments, "row_ord"), names), starts, keys_like=payments)
+    named = join_links(columns.computed_once(payments, _DERIVED_COLUMNS), names)
+    return join_sessions(named, starts, keys_like=payments)
 
 
 def transactions(exports: Exports, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -119,11 +123,13 @@ def full_transactions(exports: Exports, rules: Rules = STANDARD_RULES) -> DataFr
 def with_first_session(exports: Exports) -> DataFrame:
     """One row per payment, with its link's name and its client's earliest session on it."""
     payments = clean(exports.payments)
-    timed = columns.drop_null_keys(
-        distinct_sessions(exports.checkout_sessions), [*SESSION_KEYS, "session_created"]
-    )
-    earliest = timed.groupBy(*SESSION_KEYS).agg(
-        F.expr("min(session_created) AS session_created"), F.expr("count(*) AS session_count")
+    earliest = (
+        distinct_sessions(exports.checkout_sessions)
+        .groupBy(*SESSION_KEYS)
+        .agg(
+            F.expr("min(session_created) AS session_created"),
+            F.expr("count(session_created) AS session_count"),
+        )
     )
     names = one_name_per_link(exports.payment_links)
     named = lookup(payments, names, ["link_id"], spread_by=["row_ord"])

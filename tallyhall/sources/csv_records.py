@@ -12,6 +12,7 @@ from pyspark.sql.window import WindowSpec
 
 from tallyhall.functions import csv_text
 from tallyhall.functions.text import WHITE_SPACE
+from tallyhall.operators.columns import computed_once
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.sizes import spread
 from tallyhall.sources.scratch import materialize
@@ -109,9 +110,9 @@ def _with_headers(first_records: DataFrame) -> DataFrame:
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    # As a generator the split runs once; as a projection, each filter on it would repeat it.
-    fields = F.explode(F.array(csv_text.fields_of("record"))).alias("fields")
-    return records.select(*FILE_COLUMNS, "headers", "record_no", "record", fields)
+    fields = csv_text.fields_of("record").alias("fields")
+    split = records.select(*FILE_COLUMNS, "headers", "record_no", "record", fields)
+    return computed_once(split, ["fields"])
 
 
 def _carry_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:

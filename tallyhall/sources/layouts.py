@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 PAYMENTS = "payments"
@@ -81,5 +82,6 @@ def header_of(kind: str, column: str) -> str:
 
 
 def kind_of_file(file_name: str) -> str:
-    """The kind of export that a name such as ``payments_venue7.csv`` mentions."""
-    return next((kind for kind in (SESSIONS, LINKS, PAYMENTS) if kind in file_name), "unknown")
+    """The kind of export that a name such as ``payments_7.csv`` mentions, else its first word."""
+    mentioned = (kind for kind in (SESSIONS, LINKS, PAYMENTS) if kind in file_name.lower())
+    return next(mentioned, None) or re.search(r"[^\W\d_]+|$", file_name)[0]

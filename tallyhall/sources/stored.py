@@ -191,7 +191,11 @@ class KeyedTable(StoredTable):
         """The current rows; with ``among``, only those that agree with one of its rows."""
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else rows_among(rows, among, spread_by=self.keys)
+            if among is None:
+                return rows
+            if set(among.columns) == set(self.keys):
+                return equi_join(rows, among.distinct(), self.keys, "left_semi", match_nulls=True)
+            return rows_among(rows, among, spread_by=self.keys)
 
         live = self._live()
         snapshot = self._scan([live.pop()]) if live[-1].kind == SNAPSHOT else None
@@ -253,8 +257,12 @@ class PartitionedTable(StoredTable):
             paths.setdefault(base, []).append(f"{base}/{self.column}={value}")
         if not paths:
             raise FileNotFoundError(f"No rows have been stored in {self.folder.path}")
-        parts = (self.spark.read.option("basePath", base).parquet(*paths[base]) for base in paths)
-        return union_all(part.withColumn(self.column, part[self.column].cast("string")) for part in parts)
+        return union_all(self._scan_partitions(*found) for found in paths.items())
+
+    def _scan_partitions(self, base: str, paths: Sequence[str]) -> DataFrame:
+        # Left to itself, Spark would read a label such as "007" as a number.
+        schema = self.spark.read.parquet(paths[0]).schema.add(self.column, "string")
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
 
 
 def store(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import SECONDS_PER_DAY
-from tallyhall.operators.columns import drop_null_keys
 from tallyhall.plans.checkouts import checkout_matches
-from tallyhall.plans.cleaning import clean
+from tallyhall.plans.cleaning import clean, with_known
 from tallyhall.plans.transactions import session_starts
 from tallyhall.sources.stored import StoredTable
 from tallyhall.streaming.running import Running, Sink
@@ -39,6 +38,7 @@ def follow_checkout_matches(
     """Append a row to ``checkout_matches`` once a payment and its session have both arrived."""
     table = StoredTable(sessions.sparkSession, sink.path("checkout_matches"))
     starts = session_starts(sessions)
-    starts = drop_null_keys(starts, starts.columns).dropDuplicates()
-    matches = checkout_matches(clean(payments), starts, window_seconds)
+    starts = with_known(starts, starts.columns).dropDuplicates()
+    paid = with_known(clean(payments), ["client_id", "created"])
+    matches = checkout_matches(paid, starts, window_seconds)
     return Running(sink.start(matches, table.append), table.read)

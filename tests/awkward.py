@@ -74,6 +74,15 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_csv_folder(folder, files):
+    """Unpack ``export_files`` rows into CSV files whose names sort in the order of their ids."""
+    folder.mkdir(exist_ok=True)
+    for file in files:
+        name = f"{file['file_id'] + 1000:05}_{file['file_name']}"
+        (folder / name).write_bytes(file["csv_text"].encode())
+    return str(folder)
+
+
 class Awkward:
     """Draws rows in which a third of each key column is one value."""
 
@@ -113,7 +122,7 @@ class Awkward:
 
     def person(self):
         email = self.key("Zoë", 150, odd=(None, "", " NAN ", "None"))
-        padding = self.random.choice(["", "", " ", "　", "\xa0\n"])
+        padding = self.random.choice(["", "", " ", "\N{IDEOGRAPHIC SPACE}", "\xa0\n"])
         return {
             "email": email and padding + self.random.choice([email, email.upper()]) + padding,
             "customer_name": self.random.choice([None, None, " nan", "Nan", "Ann  O'Dd\t", "cus7"]),
@@ -160,7 +169,7 @@ class Awkward:
         writer = csv.writer(
             text, lineterminator=pick(["\n", "\r\n"]), quoting=pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         )
-        text.write(pick(["", "﻿", "\n  \r\n"]))
+        text.write(pick(["", "\N{BYTE ORDER MARK}", "\n  \r\n"]))
         writer.writerow([pick(["", " ", "\xa0"]) + field.header for field in fields] + extras)
         for _ in range(count):
             row = draw()

@@ -5,7 +5,7 @@ import pytest
 
 from tallyhall.session import build_session
 from tests.awkward import Awkward, write_tables
-from tests.support import temporary_settings
+from tests.support import NOTHING_IS_SMALL, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -37,14 +37,19 @@ def small_dir(data_root):
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **Awkward(seed=1).tables())
+def awkward_tables():
+    return Awkward(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_tables):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables)
 
 
 @pytest.fixture
 def large_plans(spark):
     """Make every table count as large, so that the plans for a cluster are the ones that run."""
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
         yield
 
 

@@ -1,14 +1,21 @@
 """Helpers for comparing tables."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tallyhall.operators.reshaping import local_table
 from tallyhall.queries.sql import reference_sql
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -23,14 +30,17 @@ SPARK_TYPES = {
 
 @contextmanager
 def temporary_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def open_tables(data_dir):
@@ -59,6 +69,31 @@ def apply_rule(spark, rule, values, data_type="string"):
     return [row[0] for row in rows_of(table.select(rule(table["value"])))]
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(folder_ending, *, after_writing=False):
+    """Stop the job at its write to a folder, leaving that half written or just finished."""
+    write_parquet = DataFrameWriter.parquet
+
+    def interrupted(writer, path, *args, **kwargs):
+        write_parquet(writer, path, *args, **kwargs)
+        if re.search(f"{folder_ending}$", path):
+            if not after_writing:
+                Path(path, "_SUCCESS").unlink()
+            raise Stopped("stopped on purpose")
+
+    with patch.object(DataFrameWriter, "parquet", interrupted):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
+def plan_of(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual, expected):
     """The same rows in any order; floating-point values may differ by rounding."""
     actual, expected = (

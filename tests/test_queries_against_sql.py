@@ -1,20 +1,43 @@
 """Every query that SQL can state gives the rows and types of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhall.queries import catalog
 from tallyhall.queries.sql import has_sql
-from tests.support import assert_matches_sql
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, plan_of
 
 QUERIES = catalog()
-STATED = sorted(filter(has_sql, QUERIES))
+SAMPLE, AWKWARD = "sample exports", "odd rows with large plans"
+
+NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+def check(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert not [step for step in NEVER_PLANNED if step in plan_of(result)]
+    assert_matches_sql(result, data_dir, name)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_exports(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, name)
+@pytest.fixture(scope="module")
+def checks(request, spark, small_dir, awkward_dir):
+    """The selected checks, running a few at a time: on data this small they mostly wait."""
+    guarded = spark.newSession()
+    for name, value in NOTHING_IS_SMALL.items():
+        guarded.conf.set(name, value)
+    inputs = {SAMPLE: (spark, small_dir), AWKWARD: (guarded, awkward_dir)}
+    selected = [
+        (item.callspec.params["data"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(data, name): pool.submit(check, *inputs[data], name) for data, name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, awkward_dir, large_plans, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+@pytest.mark.parametrize("name", sorted(filter(has_sql, QUERIES)))
+@pytest.mark.parametrize("data", [SAMPLE, AWKWARD])
+def test_query_matches_its_sql(checks, data, name):
+    checks[data, name].result()
