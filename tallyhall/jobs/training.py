@@ -7,14 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhall.models import experiments
-from tallyhall.models.classifiers import (
-    ModelFolder,
-    coefficient_table,
-    fit_logistic,
-    importance_table,
-)
 from tallyhall.models.evaluation import classification_report
 from tallyhall.models.inputs import LABEL, prepare_inputs, require_both_classes, with_split
+from tallyhall.models.logistic import fit_logistic
+from tallyhall.models.saving import ModelFolder
 from tallyhall.operators.reshaping import local_table
 from tallyhall.plans.clients import CLIENT_KEYS
 from tallyhall.session import side_by_side
@@ -37,8 +33,8 @@ def train_and_evaluate(
     tables = {
         "holdout_scores": holdout.scores(),
         "split": holdout.rows,
-        "coefficients": coefficient_table(spark, holdout.logistic),
-        "importances": importance_table(spark, holdout.forest),
+        "coefficients": holdout.logistic.coefficient_table(spark),
+        "importances": holdout.forest.importance_table(spark),
         "set_aside": local_table(spark, [[inputs.set_aside]], "row_count bigint"),
     }
     scores, *_ = side_by_side(
@@ -64,9 +60,9 @@ def tune_logistic(dataset: DataFrame, output_dir: str, settings: Settings = DEFA
     """Cross-validate the penalty on the train rows, then refit with the best one and save that."""
     inputs = prepare_inputs(dataset)
     train = with_split(inputs.rows, settings).where(experiments.IS_TRAIN)
-    trials = experiments.cross_validate(train, inputs.encoding, seed=settings.seed)
+    trials, refitted = experiments.cross_validate(train, inputs.encoding, seed=settings.seed)
     trials = store(trials, output_dir, "cross_validation")
-    best = fit_logistic(train, inputs.encoding, trials.where("is_best").first().c_value)
+    best = refitted[trials.where("is_best").first().c_value]
     ModelFolder(dataset.sparkSession, f"{output_dir}/logistic").save(best)
     return trials
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import product
 from typing import NamedTuple
@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.errors import DataValidationError
-from tallyhall.models.classifiers import Classifier, fit_forest, fit_logistic
 from tallyhall.models.evaluation import classification_report
+from tallyhall.models.forest import ForestModel, fit_forest
 from tallyhall.models.inputs import LABEL, ModelInputs, require_both_classes, with_split
+from tallyhall.models.logistic import LogisticModel, Trial, fit_logistic, fit_trials
 from tallyhall.operators.encoding import Encoding
 from tallyhall.operators.reshaping import local_table
 from tallyhall.operators.splitting import TEST, TRAIN, fold_number, grouped_split
 from tallyhall.plans.clients import CLIENT_KEYS
 from tallyhall.session import side_by_side
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.scratch import materialize
 
 IS_TRAIN = f"split = '{TRAIN}'"
 IS_TEST = f"split = '{TEST}'"
@@ -35,8 +35,8 @@ class Holdout(NamedTuple):
     """Both classifiers, fitted on the train side of the same split ``rows``."""
 
     rows: DataFrame
-    logistic: Classifier
-    forest: Classifier
+    logistic: LogisticModel
+    forest: ForestModel
 
     @classmethod
     def fit(cls, inputs: ModelInputs, settings: Settings = DEFAULTS) -> Holdout:
@@ -79,24 +79,26 @@ def cross_validate(
     candidates: Sequence[float] = PENALTY_CANDIDATES,
     folds: int = 5,
     seed: int = DEFAULTS.seed,
-) -> DataFrame:
+) -> tuple[DataFrame, dict[float, LogisticModel]]:
     """Log loss and accuracy of the logistic model per candidate ``c_value`` and held-out fold.
 
-    The fits run side by side, and one pass over the rows then scores all of them.
+    Also returns each candidate refitted on all the rows. All fits share their passes.
     """
-    spark = train.sparkSession
     if require_both_classes(train, "training rows") < folds:
         raise DataValidationError(f"Cannot cross-validate: fewer than {folds} training rows")
-    rows = materialize(train.withColumn("fold_no", fold_number(train, CLIENT_KEYS, folds, seed)))
+    rows = train.withColumn("fold_no", fold_number(train, CLIENT_KEYS, folds, seed))
+    trials = [Trial(*trial) for trial in product(candidates, [*range(1, folds + 1), None])]
+    models = fit_trials(rows, encoding, trials)
+    refitted = {c_value: models.pop(Trial(c_value)) for c_value in candidates}
+    return _judge_on_held_out_folds(rows, encoding, models), refitted
 
-    def fit(c_value: float, fold: int) -> tuple:
-        model = fit_logistic(rows.where(f"fold_no != {fold}"), encoding, c_value).model
-        return c_value, fold, model.intercept, model.coefficients.toArray()
 
-    trials = (partial(fit, *trial) for trial in product(candidates, range(1, folds + 1)))
+def _judge_on_held_out_folds(
+    rows: DataFrame, encoding: Encoding, fitted: Mapping[Trial, LogisticModel]
+) -> DataFrame:
     models = local_table(
-        spark,
-        side_by_side(spark, *trials),
+        rows.sparkSession,
+        ((*trial, model.intercept, model.coefficients) for trial, model in fitted.items()),
         "c_value double, fold_no int, intercept double, weights array<double>",
     )
     margin = "aggregate(zip_with(features, weights, (x, w) -> x * w), intercept, (a, b) -> a + b)"

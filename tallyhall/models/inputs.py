@@ -6,7 +6,8 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhall.errors import DataValidationError
 from tallyhall.operators.columns import available, select_available
@@ -83,6 +84,12 @@ def with_split(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return rows.withColumn("split", side)
 
 
+def with_prediction(rows: DataFrame, chance: Column, prefix: str) -> DataFrame:
+    """Add the ``probability`` of a missed payment, and the ``prediction`` that follows from it."""
+    prediction = F.expr(f"int({prefix}probability > 0.5)").alias(f"{prefix}prediction")
+    return rows.withColumn(f"{prefix}probability", chance).select("*", prediction)
+
+
 def require_both_classes(rows: DataFrame, what: str, at_least: int = 1) -> int:
     """Fail unless each label value has ``at_least`` rows. Returns the number of all rows."""
     sizes = dict(rows.groupBy(LABEL).count().collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -100,6 +101,18 @@ class Encoding:
         numbers = F.array(*map(quoted, self.numeric)).cast("array<double>")
         return F.concat(numbers, *(self._indicators(name) for name in self.levels))
 
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The dot product of ``vector`` and one weight per feature, without building the vector."""
+        terms, cases = ["0D"], defaultdict(list)
+        for (_, column, category), weight in zip(self.features, weights, strict=True):
+            if category is None:
+                terms.append(f"{quoted(column)} * {weight!r}D")
+            else:
+                cases[column].append(f"WHEN {sql_text(category)} THEN {weight!r}D")
+        for column, branches in cases.items():
+            terms.append(f"CASE string({quoted(column)}) {' '.join(branches)} ELSE 0D END")
+        return F.expr(" + ".join(terms))
+
     def indicator_positions(self) -> Column:
         """The sparse form: the positions, counted from 1, of a row's indicators that are 1."""
         positions, before = [], len(self.numeric)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.jobs import training
 from tallyhall.jobs.csv_intake import pooled_exports
-from tallyhall.models import classifiers, evaluation
+from tallyhall.models import evaluation
 from tallyhall.models.experiments import IS_TRAIN, Holdout
+from tallyhall.models.forest import fit_forest
 from tallyhall.models.inputs import (
     LABEL,
     ModelInputs,
@@ -17,6 +18,7 @@ from tallyhall.models.inputs import (
     prepare_inputs,
     with_split,
 )
+from tallyhall.models.logistic import fit_logistic
 from tallyhall.operators.encoding import Encoding
 from tallyhall.plans import clients
 from tallyhall.plans.cleaning import Rules
@@ -59,14 +61,14 @@ def logistic_regression(
 ) -> DataFrame:
     """Fit the logistic model, and report on its train and its test rows to show any overfitting."""
     rows, encoding = _split_inputs(spark, data_dir, settings)
-    scored = classifiers.fit_logistic(rows.where(IS_TRAIN), encoding).score(rows)
+    scored = fit_logistic(rows.where(IS_TRAIN), encoding).score(rows)
     return evaluation.classification_report(scored, LABEL, "prediction", by=["split"])
 
 
 def random_forest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the forest, and report on its train and its test rows to show any overfitting."""
     rows, encoding = _split_inputs(spark, data_dir, settings)
-    scored = classifiers.fit_forest(rows.where(IS_TRAIN), encoding, settings).score(rows)
+    scored = fit_forest(rows.where(IS_TRAIN), encoding, settings).score(rows)
     return evaluation.classification_report(scored, LABEL, "prediction", by=["split"])
 
 
@@ -75,8 +77,7 @@ def logistic_coefficients(
 ) -> DataFrame:
     """Fit the logistic model on the train rows, and list each feature's effect on the odds."""
     rows, encoding = _split_inputs(spark, data_dir, settings)
-    logistic = classifiers.fit_logistic(rows.where(IS_TRAIN), encoding)
-    return classifiers.coefficient_table(spark, logistic)
+    return fit_logistic(rows.where(IS_TRAIN), encoding).coefficient_table(spark)
 
 
 def feature_importance(
@@ -84,8 +85,7 @@ def feature_importance(
 ) -> DataFrame:
     """Fit the forest on the train rows, and rank the features by how much it relies on them."""
     rows, encoding = _split_inputs(spark, data_dir, settings)
-    forest = classifiers.fit_forest(rows.where(IS_TRAIN), encoding, settings)
-    return classifiers.importance_table(spark, forest)
+    return fit_forest(rows.where(IS_TRAIN), encoding, settings).importance_table(spark)
 
 
 def top_features(

@@ -8,12 +8,15 @@ import pytest
 
 from tallyhall import DataValidationError, Settings
 from tallyhall.jobs import training
-from tallyhall.models.classifiers import ModelFolder, fit_forest, fit_logistic, importance_table
 from tallyhall.models.evaluation import classification_report
+from tallyhall.models.forest import fit_forest
 from tallyhall.models.inputs import prepare_inputs
+from tallyhall.models.logistic import Trial, fit_logistic, fit_trials
+from tallyhall.models.saving import ModelFolder
+from tallyhall.operators.encoding import Encoding
 from tallyhall.operators.reshaping import local_table
 from tallyhall.operators.splitting import fold_number
-from tallyhall.queries import models
+from tallyhall.queries import analysis, models
 from tallyhall.queries.sql import reference_sql
 from tallyhall.sources.stored import read_stored
 from tests.support import assert_same_rows, expected_rows, open_tables, rows_of
@@ -66,11 +69,35 @@ def trained(spark, small_dir, tmp_path_factory):
 def test_coefficients_are_those_of_the_exact_minimum(spark, small_dir, sample):
     exact = exact_logistic(sample.x[sample.train], sample.y[sample.train])
     table = sorted(rows_of(models.logistic_coefficients(spark, small_dir)), key=lambda r: r[3])
-    assert {row[0]: row[1] for row in table} == pytest.approx(dict(zip(sample.names, exact)), abs=2e-3)
+    assert {row[0]: row[1] for row in table} == pytest.approx(dict(zip(sample.names, exact)), abs=1e-7)
     assert table == sorted(table, key=lambda row: (-row[1], row[0]))
     assert [row[2] for row in table] == pytest.approx([math.exp(row[1]) for row in table])
 
 
+def test_newton_and_mllib_reach_the_same_model(spark, small_dir):
+    rows, encoding, _ = prepare_inputs(analysis.model_dataset(spark, small_dir))
+    rows = rows.selectExpr("*", "length(client_id) % 3 AS fold_no")
+    trial = Trial(c_value=0.1, held_out_fold=1)
+    newton, mllib = (fit_trials(rows, encoding, [trial], limit)[trial] for limit in (500, 0))
+    assert newton.coefficients == pytest.approx(mllib.coefficients, abs=1e-3)
+    assert newton.intercept == pytest.approx(mllib.intercept, abs=1e-3)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_huge_client_does_not_hide_the_other_counts(spark, label):
+    # Few payments go with label 1. A huge client with label 0 agrees and so changes nothing;
+    # one with label 1 forces the coefficient to about zero.
+    clients = spark.range(1, 600).selectExpr(
+        "id % 10 AS payments_count", "int(id % 10 < id % 7) AS missed_payment"
+    )
+    huge = spark.range(1).selectExpr("5000000000", str(label))
+    encoding = Encoding(["payments_count"], {})
+    alone = fit_logistic(clients, encoding).coefficients[0]
+    assert alone < -0.3
+    together = fit_logistic(clients.union(huge), encoding).coefficients[0]
+    assert together == pytest.approx(0 if label else alone, abs=1e-7)
+
+
 def test_both_models_do_as_well_as_the_simple_rules(trained, sample):
     accuracy = {model: value for model, line, value, *_ in trained[1] if line == "accuracy"}
     x, y = sample.x[~sample.train], sample.y[~sample.train]
@@ -108,7 +135,7 @@ def test_holdout_scores_on_odd_rows(spark, awkward_dir):
     scores = sorted(rows_of(models.score_holdout(spark, awkward_dir, SMALL_FOREST)))
     exact = chances(exact_logistic(odd.x[odd.train], odd.y[odd.train]), odd.x[~odd.train])
     assert [row[:2] for row in scores] == [k for k, train in zip(odd.keys, odd.train) if not train]
-    assert [row[3] for row in scores] == pytest.approx(exact, abs=1e-3)
+    assert [row[3] for row in scores] == pytest.approx(exact, abs=1e-7)
     assert all(row[4] == (row[3] > 0.5) and row[6] == (row[5] > 0.5) for row in scores)
 
 
@@ -125,7 +152,7 @@ def test_single_models_report_on_both_sides_of_the_split(spark, small_dir, sampl
     weights = exact_logistic(sample.x[sample.train], sample.y[sample.train])
     hits = (chances(weights, sample.x) > 0.5) == sample.y
     expected = {"train": hits[sample.train].mean(), "test": hits[~sample.train].mean()}
-    assert accuracies(models.logistic_regression(spark, small_dir)) == pytest.approx(expected, abs=5e-3)
+    assert accuracies(models.logistic_regression(spark, small_dir)) == pytest.approx(expected)
     assert accuracies(models.random_forest(spark, small_dir, SMALL_FOREST))["test"] > 0.85
 
 
@@ -139,7 +166,7 @@ def test_leak_free_scores_keep_clients_together(spark, small_dir, sample, tmp_pa
 
     train = np.array([row[3] == "train" for row in scores])
     exact = chances(exact_logistic(sample.x[train, 2:], sample.y[train]), sample.x[:, 2:])
-    assert [row[4] for row in scores] == pytest.approx(exact, abs=1e-3)
+    assert [row[4] for row in scores] == pytest.approx(exact, abs=1e-7)
     report = rows_of(read_stored(spark, str(tmp_path), "leak_free_report"))
     assert max(row[-1] for row in report) == sum(~train)
 
@@ -156,15 +183,15 @@ def test_cross_validation_matches_exact_fits_and_saves_the_best(spark, small_dir
         held = folds == fold
         p = chances(exact_logistic(x[~held], y[~held], c_value), x[held])
         assert fold_rows == held.sum()
-        assert log_loss == pytest.approx(-np.log(np.where(y[held], p, 1 - p)).mean(), rel=1e-3)
-        assert accuracy == pytest.approx(np.mean((p > 0.5) == y[held]), abs=1e-2)
+        assert log_loss == pytest.approx(-np.log(np.where(y[held], p, 1 - p)).mean(), rel=1e-7)
+        assert accuracy == pytest.approx(np.mean((p > 0.5) == y[held]))
         losses[c_value] += log_loss
 
     best = min(losses, key=losses.get)
     assert len(trials) == 20
     assert [row[0] for row in trials if row[-1]] == [best] * 5
-    saved = ModelFolder(spark, f"{tmp_path}/logistic").load().model
-    assert saved.coefficients.toArray() == pytest.approx(exact_logistic(x, y, best)[:-1], abs=2e-3)
+    saved = ModelFolder(spark, f"{tmp_path}/logistic").load()
+    assert saved.coefficients == pytest.approx(exact_logistic(x, y, best)[:-1], abs=1e-7)
 
 
 def test_new_clients_are_scored_with_the_training_levels(spark, small_dir, sample):
@@ -184,7 +211,7 @@ def test_new_clients_are_scored_with_the_training_levels(spark, small_dir, sampl
     assert unseen.any() and not complete.all()
     assert [row[3:] != (None, None) for row in scores] == list(complete)
     exact = chances(exact_logistic(sample.x, sample.y), x[complete])
-    assert [row[3] for row in scores if row[3] is not None] == pytest.approx(exact, abs=1e-3)
+    assert [row[3] for row in scores if row[3] is not None] == pytest.approx(exact, abs=1e-7)
 
 
 def made_up_dataset(spark, labels):
@@ -198,7 +225,7 @@ def made_up_dataset(spark, labels):
 
 def test_the_forest_finds_a_planted_signal_and_ignores_a_constant(spark):
     rows, encoding, _ = prepare_inputs(made_up_dataset(spark, [0, 1] * 100))
-    table = rows_of(importance_table(spark, fit_forest(rows, encoding, SMALL_FOREST)))
+    table = rows_of(fit_forest(rows, encoding, SMALL_FOREST).importance_table(spark))
     assert [row[0] for row in table] == ["class_day_day 1", "monthly_payment", "payments_count"]
     assert table[-1][1] == 0
 
