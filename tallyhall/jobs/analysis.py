@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
@@ -16,10 +17,10 @@ from tallyhall.jobs.training import train_and_evaluate
 from tallyhall.models.inputs import LABEL
 from tallyhall.operators.columns import trim_headers
 from tallyhall.operators.contingency import chi_square_tests, contingency_cells
-from tallyhall.operators.correlation import mirrored
+from tallyhall.operators.profiling import null_shares
 from tallyhall.operators.reshaping import local_table, union_all
 from tallyhall.operators.validation import require_columns
-from tallyhall.plans import audits, clients, customers
+from tallyhall.plans import clients, customers
 from tallyhall.plans.cleaning import CLASS_COLUMNS, Rules
 from tallyhall.plans.transactions import full_transactions, require_rows_in_all
 from tallyhall.session import side_by_side
@@ -71,7 +72,7 @@ def run_analysis(
 
     run = _Run(exports, output_dir, settings)
     run.require_same_settings()
-    side_by_side(spark, run.by_client, run.by_account, run.transactions, run.log_emptiest_columns)
+    side_by_side(spark, run.by_client, run.by_account, run.transactions)
     return {name: run.results[name] for name in RESULTS}
 
 
@@ -104,50 +105,41 @@ class _Run:
         self.rules = Rules.for_area(settings.postcodes)
         self.results: dict[str, DataFrame] = {}
 
-    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def once(self, name: str, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
         """The stored table of this name, which is built only if it is not there yet."""
         table = StoredTable(self.spark, f"{self.output_dir}/{name}")
-        self.results[name] = table.read() if table.exists() else table.replace(build())
+        self.results[name] = table.read() if table.exists() else table.replace(build(*arguments))
         return self.results[name]
 
     def require_same_settings(self) -> None:
         wanted = json.dumps(asdict(self.settings))
-        stored = self.once("settings", lambda: local_table(self.spark, [[wanted]], "json string"))
+        stored = self.once("settings", local_table, self.spark, [[wanted]], "json string")
         if stored.first().json != wanted:
             raise DataValidationError(f"{self.output_dir} holds a run with other settings")
 
     def transactions(self) -> None:
-        self.once("transactions", lambda: full_transactions(self.exports, self.rules))
+        stored = self.once("transactions", full_transactions, self.exports, self.rules)
+        shares = Counter(null_shares(stored)).most_common(10)
+        emptiest = ", ".join(f"{name} {share:.1%}" for name, share in shares)
+        log.info("Emptiest transaction columns: %s", emptiest)
 
     def by_client(self) -> None:
-        dataset = self.once("model_dataset", lambda: clients.model_dataset(self.exports, self.rules))
-        train = partial(train_and_evaluate, dataset, f"{self.output_dir}/models", self.settings)
-        side_by_side(
-            self.spark,
-            partial(self.once, "train_and_evaluate", train),
-            partial(self.summarize_and_test, dataset),
-        )
+        dataset = self.once("model_dataset", clients.model_dataset, self.exports, self.rules)
+        side_by_side(self.spark, partial(self.train, dataset), partial(self.summarize, dataset))
+
+    def train(self, dataset: DataFrame) -> None:
+        folder = f"{self.output_dir}/models"
+        self.once("train_and_evaluate", train_and_evaluate, dataset, folder, self.settings)
 
-    def summarize_and_test(self, dataset: DataFrame) -> None:
-        summary = self.once("client_summary", lambda: dataset.drop("monthly_payment", *CLASS_COLUMNS))
+    def summarize(self, dataset: DataFrame) -> None:
+        summary = self.once("client_summary", dataset.drop, "monthly_payment", *CLASS_COLUMNS)
+        self.once("chi_square", chi_square_by_postcode, summary, self.output_dir)
         rows = summary.count()
         log.info("Client summary: %d rows, %d columns", rows, len(summary.columns))
         log.info("Model dataset: %d rows, %d columns", rows, len(dataset.columns))
-        self.once("chi_square", partial(chi_square_by_postcode, summary, self.output_dir))
 
     def by_account(self) -> None:
         payments, deny_list = self.exports.payments, self.settings.deny_list
-        rollup = self.once("customer_rollup", lambda: customers.customer_rollup(payments, self.rules))
-        self.once(
-            "correlation_matrix",
-            lambda: mirrored(customers.feature_correlations(rollup)).drop("pair_count"),
-        )
-        self.once("prepare_unified", lambda: customers.prepare_unified(payments, self.rules, deny_list))
-
-    def log_emptiest_columns(self) -> None:
-        emptiest = self.once(
-            "emptiest_columns",
-            lambda: audits.emptiest_columns(audits.transactions_profile(self.exports, self.rules)),
-        )
-        lines = (f"{row.column_name} {row.null_pct:.1%}" for row in sorted(emptiest.collect()))
-        log.info("Emptiest transaction columns: %s", ", ".join(lines))
+        self.once("prepare_unified", customers.prepare_unified, payments, self.rules, deny_list)
+        rollup = self.once("customer_rollup", customers.customer_rollup, payments, self.rules)
+        self.once("correlation_matrix", customers.correlation_matrix, rollup)

@@ -28,6 +28,7 @@ from tallyhall.sources.tables import Exports
 FILES = "files"
 REJECTED_RECORDS = "rejected_records"
 
+# In a row number, the low bits count records and the high bits count files.
 _RECORD_BITS = 40
 
 
@@ -80,9 +81,9 @@ def read_export(spark: SparkSession, path: str, kind: str, output_dir: str) -> D
         inferred = exports.infer_schema(records).where(F.col("header").isin(list(extra_types)))
         extra_types.update(inferred.select("header", "inferred_type").collect())
     table = exports.typed_table(exports.loadable(records, kind), kind, extra_types)
-    ordered = table.selectExpr(f"shiftleft(file_id - 1, {_RECORD_BITS}) + record_no AS row_ord", "*")
+    row_ord = f"shiftleft(file_id - 1, {_RECORD_BITS}) + record_no AS row_ord"
     absent = [field.name for field in LAYOUTS[kind] if field.header not in headers]
-    return materialize(drop_listed(ordered, [*exports.RECORD_KEY, *absent]))
+    return materialize(drop_listed(table.selectExpr(row_ord, "*"), [*exports.RECORD_KEY, *absent]))
 
 
 def load_payments(files: CsvFiles, output_dir: str) -> DataFrame:
@@ -132,9 +133,9 @@ def store_without_denied(
     names = exports.column_names(exports.distinct_headers(kept).get(PAYMENTS, []))
     stored = store(exports.by_header(records.where(ACCEPTED), names), output_dir, PAYMENTS)
 
-    counts = ", ".join(f"{sql_text(header)}, count({quoted(name)})" for header, name in names.items())
+    counts = (f"{sql_text(header)}, count({quoted(name)})" for header, name in names.items())
     filled = stored.groupBy("file_id").agg(
-        F.expr(f"CAST(map({counts}) AS map<string, bigint>) AS filled")
+        F.expr(f"CAST(map({', '.join(counts)}) AS map<string, bigint>) AS filled")
     )
     return (
         kept.join(filled, "file_id")

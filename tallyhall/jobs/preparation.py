@@ -49,10 +49,11 @@ def quarantine_payments(
 ) -> DataFrame:
     """Divide raw payments into ``sound_payments`` and, with their flags, ``flawed_payments``."""
     judged = reusable(flag_flaws(payments, rules))
+    sound = judged.where(f"NOT ({ANY_FLAW})").drop(*FLAWS)
     flawed, _ = side_by_side(
         payments.sparkSession,
         partial(store, judged.where(ANY_FLAW), output_dir, "flawed_payments"),
-        partial(store, judged.where(f"NOT ({ANY_FLAW})").drop(*FLAWS), output_dir, "sound_payments"),
+        partial(store, sound, output_dir, "sound_payments"),
     )
     return flawed
 
@@ -71,5 +72,6 @@ def _prune_and_store(dataset: str, table: DataFrame, output_dir: str) -> list[tu
         (dataset, name, is_used or name == "client_id", row_count, filled)
         for name, (filled, is_used) in zip(table.columns, per_column)
     ]
-    store(drop_listed(table, [name for _, name, kept, *_ in lines if not kept]), output_dir, dataset)
+    dropped = [name for _, name, kept, *_ in lines if not kept]
+    store(drop_listed(table, dropped), output_dir, dataset)
     return lines

@@ -88,7 +88,11 @@ class RefreshedSummary:
     """A stored client summary that follows the merges into ``CurrentPayments``."""
 
     def __init__(
-        self, payments: CurrentPayments, copies: Copies, output_dir: str, rules: Rules = STANDARD_RULES
+        self,
+        payments: CurrentPayments,
+        copies: Copies,
+        output_dir: str,
+        rules: Rules = STANDARD_RULES,
     ) -> None:
         self._payments = payments.table
         self._copies = copies

@@ -68,9 +68,11 @@ class Encoding:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per source column, with its levels and the names of the features it gives."""
-        features = self.features
+        features = defaultdict(list)
+        for feature in self.features:
+            features[feature.source_column].append(feature.name)
         rows = (
-            (position, name, self.levels.get(name), [f.name for f in features if f.source_column == name])
+            (position, name, self.levels.get(name), features[name])
             for position, name in enumerate([*self.numeric, *self.levels], 1)
         )
         schema = "position int, source_column string, levels array<string>, features array<string>"

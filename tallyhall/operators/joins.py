@@ -132,9 +132,9 @@ def equi_join(
 def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
     """The commonest values, judged from a sample. They decide where rows go, never which do."""
     share = min(1.0, max(_SAMPLE_BYTES / max(source_bytes(rows), 1), _MIN_SAMPLE_SHARE))
-    counts = rows.selectExpr(f"{expression} AS value").sample(share, seed=0).groupBy("value").count()
-    commonest = counts.where(f"count >= {_MIN_SIGHTINGS}").orderBy(F.desc("count"))
-    return [row.value for row in commonest.take(MAX_SPLIT_KEYS)]
+    sample = rows.selectExpr(f"{expression} AS value").sample(share, seed=0)
+    common = sample.groupBy("value").count().where(f"count >= {_MIN_SIGHTINGS}")
+    return [row.value for row in common.orderBy(F.desc("count")).take(MAX_SPLIT_KEYS)]
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:

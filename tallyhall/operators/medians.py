@@ -19,7 +19,10 @@ from tallyhall.operators.sizes import has_small_sources
 from tallyhall.sources.scratch import materialize
 
 # The most distinct values that one task is asked to hold for a group.
-VALUES_PER_TASK = 250_000
+VALUES_PER_GROUP = 250_000
+
+# The aggregate that gives a group's median from the result of ``count_values``.
+MEDIAN = "percentile(_value, 0.5, _weight)"
 
 _BANDS = 128
 
@@ -32,49 +35,63 @@ def merge_with_median(
     value: str,
     name: str,
     weight: str = "1",
-    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """``merge_groups``, plus the exact median of ``value`` in a column called ``name``.
 
     A row counts ``weight`` times. Null values are skipped, null keys form a group, and an even
     count gives the mean of the middle two.
     """
-    rows = rows.selectExpr("*", f"double({value}) AS _value", f"bigint({weight}) AS _weight")
-    with_weight = {**merges, "_weight": "sum"}
-    counts = merge_groups(rows, [*keys, "_value"], with_weight)
-
-    if not has_small_sources(rows) and _distinct_values(rows) > values_per_task:
-        counts = _narrow_crowded_groups(counts, keys, with_weight, values_per_task)
+    counts = count_values(rows, keys, merges, value=value, weight=weight)
+    return counts.groupBy(*keys).agg(*merge_expressions(merges), F.expr(f"{MEDIAN} AS {name}"))
 
-    median = F.expr("percentile(_value, 0.5, _weight)").alias(name)
-    return counts.groupBy(*keys).agg(*merge_expressions(merges), median)
 
+def count_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    merges: Merges,
+    *,
+    value: str,
+    weight: str = "1",
+    apart_by: Sequence[str] = (),
+    values_like: DataFrame | None = None,
+    values_per_group: int = VALUES_PER_GROUP,
+) -> DataFrame:
+    """Reduce each group to about ``values_per_group`` values at most, keeping its ``MEDIAN``.
 
-def _distinct_values(rows: DataFrame) -> int:
-    return rows.agg(F.approx_count_distinct("_value")).first()[0]
+    Rows that differ in ``apart_by`` stay apart. Finding out whether any group can have too many
+    values takes a pass over ``rows``, or over ``values_like`` if that is cheaper to read.
+    """
+    grain, merges = [*keys, *apart_by, "_value"], {**merges, "_weight": "sum"}
+    weighted = rows.selectExpr("*", f"double({value}) AS _value", f"bigint({weight}) AS _weight")
+    counts = merge_groups(weighted, grain, merges)
 
+    source = rows if values_like is None else values_like
+    if has_small_sources(source) or _distinct_values(source, value) <= values_per_group:
+        return counts
 
-def _narrow_crowded_groups(
-    counts: DataFrame, keys: Sequence[str], merges: Merges, values_per_task: int
-) -> DataFrame:
-    """Each pass leaves a crowded group with at most two of its bands of values."""
+    # Each pass leaves a crowded group with at most two of its bands of values.
     while True:
         counts = materialize(counts)
-        sizes = counts.groupBy(*keys).agg(F.count("_value").alias("_size"))
-        crowded = materialize(sizes.where(f"_size > {max(values_per_task, 2)}").drop("_size"))
+        values = merge_groups(counts.dropna(subset="_value"), [*keys, "_value"], {"_weight": "sum"})
+        sizes = values.groupBy(*keys).agg(F.count("*").alias("_size"))
+        crowded = materialize(sizes.where(f"_size > {max(values_per_group, 2)}").drop("_size"))
         if crowded.isEmpty():
             return counts
-        values = counts.select(*keys, "_value", "_weight").where("_value IS NOT NULL")
-        middle = _middle_band(_per_group(values, crowded, keys, "left_semi"), keys)
+        middle = materialize(_middle_band(_per_group(values, crowded, keys, "left_semi"), keys))
         pulled_in = F.expr("if(_value IS NULL, NULL, greatest(least(_value, _high), _low))")
-        clamped = _per_group(counts, materialize(middle), keys).withColumn("_value", pulled_in)
-        counts = merge_groups(clamped, [*keys, "_value"], merges)
+        clamped = _per_group(counts, middle, keys).withColumn("_value", pulled_in)
+        counts = merge_groups(clamped, grain, merges)
+
+
+def _distinct_values(rows: DataFrame, value: str) -> int:
+    return rows.selectExpr(f"approx_count_distinct({value})").first()[0]
 
 
 def _middle_band(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, a range that holds both middle values. Edges are estimated, counts exact."""
+    values = materialize(values)
     fractions = [band / _BANDS for band in range(1, _BANDS)]
-    edges = values.groupBy(*keys).agg(F.percentile_approx("_value", fractions, 2000).alias("_edges"))
+    edges = values.groupBy(*keys).agg(F.percentile_approx("_value", fractions).alias("_edges"))
     bands = (
         _per_group(values, materialize(edges), keys)
         .groupBy(*keys, F.expr("size(filter(_edges, edge -> edge < _value))").alias("_band"))

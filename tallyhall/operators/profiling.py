@@ -56,6 +56,12 @@ def profile(table: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
+def null_shares(table: DataFrame) -> dict[str, float]:
+    """The share of nulls in each column of a table with rows, from one pass without a shuffle."""
+    shares = (f"avg(int({quoted(name)} IS NULL))" for name in table.columns)
+    return dict(zip(table.columns, nans_to_null(table).selectExpr(*shares).first()))
+
+
 def approximate_profile(table: DataFrame) -> DataFrame:
     """One row per column: exact row and null counts, and an estimate of the distinct values.
 

@@ -51,7 +51,8 @@ def spread(rows: DataFrame, *by: str, min_bytes: int = _WORTH_SPREADING_BYTES) -
     as it is, so the shuffle is never bigger than one split per core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if min_bytes <= source_bytes(rows) < cores * _SPLIT_BYTES and len(rows.inputFiles()) < cores / 2:
+    is_middling = min_bytes <= source_bytes(rows) < cores * _SPLIT_BYTES
+    if is_middling and len(rows.inputFiles()) < cores / 2:
         return rows.repartition(cores, *(name for name in by if name in rows.columns))
     return rows
 

@@ -93,7 +93,7 @@ def with_event_within(
         [*keys, "_period"],
         {"_last": "max", "_next": "min"},
     )
-    followed = f"(_last >= {time} OR _next <= {time} + make_dt_interval(0, 0, 0, {seconds})) IS TRUE"
+    followed = f"(_last >= {time} OR _next <= {time} + INTERVAL {seconds} SECONDS) IS TRUE"
     return (
         rows.withColumn("_period", period_number(time, length))
         .join(deciding, [*keys, "_period"], "left")

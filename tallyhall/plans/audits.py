@@ -29,7 +29,7 @@ PROFILE_COLUMNS = ("column_name", "dtype", "null_count", "null_pct", "unique_val
 
 
 def key_checks(exports: Exports, strict: bool = False) -> DataFrame:
-    """Test the keys that the joins and totals assume to be unique; ``strict`` raises on a repeat."""
+    """Test the keys that joins and totals assume to be unique; ``strict`` fails on a repeat."""
     payments, sessions, links = map(trim_headers, exports)
     return union_all(
         [
@@ -105,7 +105,11 @@ def transactions_profile(exports: Exports, rules: Rules = STANDARD_RULES) -> Dat
     timed = join_all_matches(
         per_pair, distinct_sessions(exports.checkout_sessions), SESSION_KEYS, spread_by=SESSION_KEYS
     )
-    parts = (weighted, named.select("link_name", "copies"), timed.select("session_created", "copies"))
+    parts = (
+        weighted,
+        named.select("link_name", "copies"),
+        timed.select("session_created", "copies"),
+    )
 
     order = [*(name for name in payments.columns if name not in ADDED_COLUMNS), *ADDED_COLUMNS]
     position = f"int(array_position(array({', '.join(map(sql_text, order))}), column_name))"

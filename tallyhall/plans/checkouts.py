@@ -61,9 +61,8 @@ def checkout_matches(
     tasks and meet only rows that are near in time. Either side may be a stream.
     """
     length = max(window_seconds, 1)
-    paid = payments.select(
-        "row_ord", "payment_id", *SESSION_KEYS, "created", period_number("created", length).alias("period")
-    )
+    period = period_number("created", length).alias("period")
+    paid = payments.select("row_ord", "payment_id", *SESSION_KEYS, "created", period)
     opened = period_number("session_created", length)
     reach = starts.select(
         *SESSION_KEYS, "session_created", F.explode(F.array(opened, opened + 1)).alias("period")
@@ -90,4 +89,5 @@ def abandoned_checkouts(payments: DataFrame, sessions: DataFrame) -> DataFrame:
         )
     )
     clients = pairs.groupBy("client_id").agg(F.expr("max(paid) AS paid_elsewhere"))
-    return lookup(pairs.where("NOT paid").drop("paid"), clients, ["client_id"], spread_by=["link_id"])
+    abandoned = pairs.where("NOT paid").drop("paid")
+    return lookup(abandoned, clients, ["client_id"], spread_by=["link_id"])

@@ -6,12 +6,17 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhall.functions.postcodes import repaired_postcode
-from tallyhall.operators.columns import available, drop_null_keys
-from tallyhall.operators.groups import drop_order_tags, merge_groups, tag_with_order
-from tallyhall.operators.medians import merge_with_median
-from tallyhall.operators.sizes import reusable
+from tallyhall.operators.columns import available, trim_headers
+from tallyhall.operators.groups import (
+    drop_order_tags,
+    merge_expressions,
+    merge_groups,
+    tag_with_order,
+)
+from tallyhall.operators.medians import MEDIAN, count_values
 from tallyhall.plans.cleaning import CLASS_COLUMNS, STANDARD_RULES, Rules, with_known
 from tallyhall.plans.payments import latest_payments
 from tallyhall.plans.totals import TOTALS, as_totals, counted_times, summarize, with_labels
@@ -58,38 +63,44 @@ def client_features(exports: Exports, rules: Rules = STANDARD_RULES) -> DataFram
 
     All of the client's transactions count, with or without a postcode.
     """
-    return _features(_totals_per_amount(exports, rules))
+    counts = _totals_per_amount(exports, rules)
+    classes = available(counts, CLASS_COLUMNS)
+    firsts = merge_expressions(dict.fromkeys(classes, "min"))
+    features = counts.groupBy("client_id").agg(F.expr(f"{MEDIAN} AS monthly_payment"), *firsts)
+    return drop_order_tags(features, classes)
 
 
 def model_dataset(exports: Exports, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The client summary with the client's features on each of its rows, from one set of joins."""
-    totals = reusable(_totals_per_amount(exports, rules))
-    summary = with_labels(merge_groups(drop_null_keys(totals, CLIENT_KEYS), CLIENT_KEYS, TOTALS))
-    return summary.join(_features(totals), "client_id", "left")
+    """The client summary with the ``client_features`` on each of its rows, made in one pass."""
+    counts = _totals_per_amount(exports, rules)
+    classes = available(counts, CLASS_COLUMNS)
+    # A client's window holds a bounded number of amounts per postcode, never its payments.
+    of_client = "OVER (PARTITION BY client_id)"
+    featured = counts.selectExpr(
+        *CLIENT_KEYS,
+        *TOTALS,
+        f"{MEDIAN} {of_client} AS monthly_payment",
+        *(f"min({name}) {of_client} AS {name}" for name in classes),
+    )
+    located = drop_order_tags(featured.where("postcode IS NOT NULL"), classes)
+    features = ["monthly_payment", *classes]
+    dataset = with_labels(merge_groups(located, [*CLIENT_KEYS, *features], TOTALS))
+    return dataset.selectExpr(f"* EXCEPT ({', '.join(features)})", *features)
 
 
 def _totals_per_amount(exports: Exports, rules: Rules) -> DataFrame:
-    """Totals and first class details, kept apart by amount so that a median can follow."""
+    """Transaction totals and first class details per client, postcode and amount."""
     payments = joinable_payments(exports.payments, rules)
     classes = available(payments, CLASS_COLUMNS)
-    grain = [*CLIENT_KEYS, "link_id", "amount"]
-    rows = as_totals(tag_with_order(payments, classes, "row_ord"), [*grain, *classes])
-    merged = merge_groups(
-        with_known(rows, ["client_id"]).selectExpr("*", "1L AS payment_rows"),
-        grain,
-        {**TOTALS, **dict.fromkeys(classes, "min"), "payment_rows": "sum"},
-    )
-    return counted_times(Copies.of(exports).attach(merged, grain, keys_like=payments), "copies")
-
-
-def _features(totals: DataFrame) -> DataFrame:
-    classes = available(totals, CLASS_COLUMNS)
-    features = merge_with_median(
-        totals,
+    kept = [*CLIENT_KEYS, "link_id", "row_ord", "amount", *classes]
+    rows = with_known(as_totals(payments, kept), ["client_id"])
+    weighted = Copies.of(exports).attach(rows, ["row_ord"], keys_like=payments)
+    return count_values(
+        tag_with_order(counted_times(weighted, "copies"), classes, "row_ord"),
         ["client_id"],
-        dict.fromkeys(classes, "min"),
+        {**TOTALS, **dict.fromkeys(classes, "min")},
         value="amount",
-        weight="payment_rows * copies",
-        name="monthly_payment",
+        weight="copies",
+        apart_by=["postcode"],
+        values_like=trim_headers(exports.payments),
     )
-    return drop_order_tags(features, classes).select("client_id", "monthly_payment", *classes)

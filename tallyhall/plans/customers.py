@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.outcomes import lifetime_months
 from tallyhall.operators import columns, groups
-from tallyhall.operators.correlation import correlation_triangle
+from tallyhall.operators.correlation import correlation_triangle, mirrored
 from tallyhall.operators.medians import merge_with_median
 from tallyhall.operators.sizes import spread
 from tallyhall.plans.cleaning import (
@@ -102,6 +102,11 @@ def feature_correlations(rollup: DataFrame) -> DataFrame:
     return correlation_triangle(rollup, FIGURES, CATEGORIES)
 
 
+def correlation_matrix(rollup: DataFrame) -> DataFrame:
+    """``feature_correlations`` for every ordered pair, the diagonal included."""
+    return mirrored(feature_correlations(rollup)).drop("pair_count")
+
+
 def _clean_accounts(payments: DataFrame) -> DataFrame:
     timed = columns.parse_timestamps(tidy(spread(payments, "row_ord")), TIME_COLUMNS)
     return columns.blanks_to_null(timed, ["customer_id", _TEXT])

@@ -39,9 +39,11 @@ def spend_quantiles(
     summary: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Estimated percentiles of client spend and lifetime, per postcode and for ``ALL``."""
-    measured = summary.unpivot("postcode", ["total_amount_paid", "lifetime_months"], "measure", "value")
+    measures = ["total_amount_paid", "lifetime_months"]
+    measured = summary.unpivot("postcode", measures, "measure", "value")
+    groups = measured.groupingSets([["postcode", "measure"], ["measure"]], "postcode", "measure")
     fractions = [percent / 100 for percent in percents]
-    sketched = measured.groupingSets([["postcode", "measure"], ["measure"]], "postcode", "measure").agg(
+    sketched = groups.agg(
         F.expr("count(value) AS value_count"),
         F.percentile_approx("value", fractions, RANK_ACCURACY).alias("values"),
     )

@@ -182,15 +182,16 @@ def typed_table(
     types = {field.header: field.data_type for field in LAYOUTS[kind]} | dict(extra_types or {})
     names |= column_names(extra_types or (), taken=[*RECORD_KEY, "row_ord", *names.values()])
 
-    texts = by_header(records, names, f"array_contains(headers, '{_REFUND_HEADER}') AS _has_refunds")
+    has_refunds = f"array_contains(headers, '{_REFUND_HEADER}') AS _has_refunds"
     typed = {
         names[header]: parse_as(quoted(names[header]), data_type)
         for header, data_type in types.items()
         if data_type in TYPE_PATTERNS
     }
     if kind == PAYMENTS:
-        typed["amount_refunded"] = F.when(F.col("_has_refunds"), typed["amount_refunded"]).otherwise(0)
-    return texts.withColumns(typed).drop("_has_refunds")
+        refund = names[_REFUND_HEADER]
+        typed[refund] = F.when(F.col("_has_refunds"), typed[refund]).otherwise(0)
+    return by_header(records, names, has_refunds).withColumns(typed).drop("_has_refunds")
 
 
 def in_file_order(payments: DataFrame) -> DataFrame:
@@ -208,10 +209,11 @@ def infer_schema(records: DataFrame) -> DataFrame:
         .agg(F.count("cell").alias("filled"), *(F.min(test).alias(n) for n, test in fits.items()))
     )
     narrowest = " ".join(f"WHEN min(is_{name}) THEN '{name}'" for name in TYPE_PATTERNS)
+    inferred = f"CASE WHEN sum(filled) = 0 THEN 'empty' {narrowest} ELSE 'string' END"
     return per_file.groupBy("export_kind", "header").agg(
         F.expr("count(*) AS file_count"),
         F.expr("sum(filled) AS filled_cells"),
-        F.expr(f"CASE WHEN sum(filled) = 0 THEN 'empty' {narrowest} ELSE 'string' END AS inferred_type"),
+        F.expr(f"{inferred} AS inferred_type"),
         F.expr("sum(filled) = 0 OR (min(is_double) AND min(is_zero)) AS droppable"),
     )
 

@@ -21,9 +21,9 @@ def identity_crosswalk(payments: DataFrame) -> DataFrame:
     pairs = reusable(with_known(_pairs(payments), ["customer_id"]))
     per_client = pairs.groupBy("client_id").agg(F.expr("count(*) AS customers_of_client"))
     per_account = pairs.groupBy("customer_id").agg(F.expr("count(*) AS clients_of_customer"))
-    counted = lookup(pairs, per_client, ["client_id"], spread_by=["customer_id"])
-    counted = lookup(counted, per_account, ["customer_id"], spread_by=["client_id"], keys_like=pairs)
-    return counted.selectExpr("*", "customers_of_client = 1 AND clients_of_customer = 1 AS one_to_one")
+    by_client = lookup(pairs, per_client, ["client_id"], spread_by=["customer_id"])
+    both = lookup(by_client, per_account, ["customer_id"], spread_by=["client_id"], keys_like=pairs)
+    return both.selectExpr("*", "customers_of_client = 1 AND clients_of_customer = 1 AS one_to_one")
 
 
 def resolve_identities(payments: DataFrame) -> DataFrame:

@@ -44,6 +44,6 @@ def flag_flaws(payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
         .where("versions > 1")
     )
     marked = lookup(spread(payments, "row_ord"), repeated, ["payment_id"], spread_by=["row_ord"])
-    with_raw = marked.withColumn("raw", F.expr(f"struct({', '.join(map(quoted, payments.columns))})"))
+    with_raw = marked.selectExpr("*", f"struct({', '.join(map(quoted, payments.columns))}) AS raw")
     flags = (f"{condition} AS {flaw}" for flaw, condition in FLAWS.items())
     return enrich(clean(with_raw), rules).selectExpr("raw.*", *flags)

@@ -18,8 +18,9 @@ def outcome_by_postcode(summary: DataFrame) -> DataFrame:
 
 def outcome_by_class(dataset: DataFrame) -> DataFrame:
     """Outcomes and missed-payment rate per class type and weekday, per type, and overall."""
+    grain = "CASE grouping_id() WHEN 0 THEN 'type_day' WHEN 1 THEN 'type' ELSE 'all' END"
     levels = dataset.rollup("class_type", "class_day").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'type_day' WHEN 1 THEN 'type' ELSE 'all' END AS grain"),
+        F.expr(f"{grain} AS grain"),
         F.expr("count(*) AS client_count"),
         *_outcome_counts(),
         F.expr("avg(missed_payment) AS missed_rate"),

@@ -86,7 +86,11 @@ def refunds_by_class(payments: DataFrame) -> DataFrame:
         "if(refunded AND delay >= 0, delay, NULL) AS delay",
     )
     totals = merge_with_median(
-        reusable(rows), keys, dict.fromkeys(counted, "sum"), value="delay", name="median_delay_seconds"
+        reusable(rows),
+        keys,
+        dict.fromkeys(counted, "sum"),
+        value="delay",
+        name="median_delay_seconds",
     )
     return totals.selectExpr(
         *keys, *counted, "refunded_rows / payment_rows AS refund_rate", "median_delay_seconds"

@@ -37,7 +37,7 @@ SESSION_KEYS = ("link_id", "client_id")
 ADDED_COLUMNS = ("link_name", "session_created", "postcode", *CLASS_COLUMNS)
 TRANSACTION_COLUMNS = (*CLEAN_PAYMENT_COLUMNS, *ADDED_COLUMNS)
 
-_DERIVED_COLUMNS = (*TIME_COLUMNS, "email", "customer_name", "client_id", "postcode", *CLASS_COLUMNS)
+_DERIVED = (*TIME_COLUMNS, "email", "customer_name", "client_id", "postcode", *CLASS_COLUMNS)
 
 
 def require_rows_in_all(exports: Exports) -> None:
@@ -90,14 +90,15 @@ def join_sessions(
     payments: DataFrame, starts: DataFrame, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Add ``session_created`` from ``distinct_sessions``: one row per matching session time."""
+    times = starts.select(*SESSION_KEYS, "session_created")
     return join_all_matches(
-        payments, starts.drop("source_rows"), SESSION_KEYS, spread_by=["row_ord"], keys_like=keys_like
+        payments, times, SESSION_KEYS, spread_by=["row_ord"], keys_like=keys_like
     )
 
 
 def join_both(payments: DataFrame, names: DataFrame, starts: DataFrame) -> DataFrame:
     """Both joins. The session join multiplies most, so it comes last and is never shuffled."""
-    named = join_links(columns.computed_once(payments, _DERIVED_COLUMNS), names)
+    named = join_links(columns.computed_once(payments, _DERIVED), names)
     return join_sessions(named, starts, keys_like=payments)
 
 
@@ -172,7 +173,8 @@ class Copies(NamedTuple):
             match_nulls=True,
             keys_like=rows if keys_like is None else keys_like,
         )
-        counted = join(join(rows, self.per_link_and_client, SESSION_KEYS), self.per_link, ["link_id"])
+        counted = join(rows, self.per_link_and_client, SESSION_KEYS)
+        counted = join(counted, self.per_link, ["link_id"])
         return counted.fillna(1, ["link_copies", "session_copies"]).selectExpr(
             "*", "link_copies * session_copies AS copies"
         )

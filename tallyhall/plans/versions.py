@@ -41,26 +41,21 @@ def winning_versions(versions: DataFrame) -> DataFrame:
     return clean(latest_per_key(identified, ["payment_id"], NEWEST_BY))
 
 
-def outcome_changes(exports: Exports, updates: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def outcome_changes(
+    exports: Exports, updates: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The client summary rows that the updates add, remove or label differently.
 
-    Both summaries come from one pass, in which a payment counts on the ``old`` side in its
-    exported version and on the ``new`` side in its newest.
+    The summaries before and after are made together, so the links and sessions are joined once.
     """
-
-    def winners(versions: DataFrame, name: str) -> DataFrame:
-        counted = "struct(client_id, postcode, link_id, created, amount, amount_refunded)"
-        return enrich(winning_versions(versions), rules).selectExpr("payment_id", f"{counted} AS {name}")
-
-    both_sides = (
-        winners(original_versions(exports.payments), "exported")
-        .join(winners(updated_versions(updates), "updated"), "payment_id", "full")
-        .selectExpr("payment_id", "stack(2, 'old', exported, 'new', nvl(updated, exported)) AS (side, row)")
-        .select("payment_id", "side", "row.*")
+    totals = client_totals(
+        _old_and_new(exports.payments, updates, rules),
+        Copies.of(exports),
+        apart_by=["side"],
+        keys_like=clean(exports.payments),
     )
-    totals = client_totals(both_sides, Copies.of(exports), ["side"], keys_like=clean(exports.payments))
     labels = (
-        F.expr(f"any_value({label}) FILTER (WHERE side = '{side}') AS {side}_{label}")
+        F.expr(f"max({label}) FILTER (WHERE side = '{side}') AS {side}_{label}")
         for label in ("outcome", "missed_payment")
         for side in ("old", "new")
     )
@@ -72,3 +67,17 @@ def outcome_changes(exports: Exports, updates: DataFrame, rules: Rules = STANDAR
     return compared.selectExpr(
         *CLIENT_KEYS, f"{change} AS change_type", f"* EXCEPT ({', '.join(CLIENT_KEYS)})"
     ).where("change_type IS NOT NULL")
+
+
+def _old_and_new(payments: DataFrame, updates: DataFrame, rules: Rules) -> DataFrame:
+    """Each payment twice: as exported on the ``old`` side, and as it is now on the ``new``."""
+    details = "struct(client_id, postcode, link_id, created, amount, amount_refunded)"
+    exported = enrich(winning_versions(original_versions(payments)), rules)
+    updated = enrich(winning_versions(updated_versions(updates)), rules)
+    sides = "stack(2, 'old', exported, 'new', coalesce(updated, exported)) AS (side, details)"
+    return (
+        exported.selectExpr("payment_id", f"{details} AS exported")
+        .join(updated.selectExpr("payment_id", f"{details} AS updated"), "payment_id", "full")
+        .selectExpr("payment_id", sides)
+        .select("payment_id", "side", "details.*")
+    )

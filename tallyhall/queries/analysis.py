@@ -22,7 +22,8 @@ def analytics_run(
 ) -> DataFrame:
     """Run the whole analysis, store its eight results, and give the size and total of each."""
     output_dir = output_dir or new_folder(spark, "analytics_run")
-    return describe_results(run_analysis(spark, *read_exports(spark, data_dir), output_dir, settings))
+    results = run_analysis(spark, *read_exports(spark, data_dir), output_dir, settings)
+    return describe_results(results)
 
 
 def distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

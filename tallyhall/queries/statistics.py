@@ -8,26 +8,26 @@ from tallyhall.jobs.analysis import chi_square_by_postcode
 from tallyhall.models.inputs import CATEGORICAL_FEATURES, LABEL
 from tallyhall.operators.contingency import chi_square_tests, contingency_cells
 from tallyhall.operators.correlation import mirrored
-from tallyhall.plans.customers import feature_correlations
+from tallyhall.plans import customers
 from tallyhall.queries.analysis import client_summary, customer_rollup, model_dataset
 from tallyhall.sources.scratch import new_folder
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's coefficient for every two of the accounts' figures, postcodes and classes."""
-    return mirrored(feature_correlations(customer_rollup(spark, data_dir))).drop("pair_count")
+    return customers.correlation_matrix(customer_rollup(spark, data_dir))
 
 
 def correlation_lower_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of different features of ``correlation_matrix`` once, with their positions."""
-    triangle = feature_correlations(customer_rollup(spark, data_dir))
+    triangle = customers.feature_correlations(customer_rollup(spark, data_dir))
     return triangle.where("position_a > position_b").drop("pair_count")
 
 
 def correlation_known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations without the one huge account that all guest payments add up to."""
     known = customer_rollup(spark, data_dir).where("customer_id IS NOT NULL")
-    return mirrored(feature_correlations(known))
+    return mirrored(customers.feature_correlations(known))
 
 
 def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:

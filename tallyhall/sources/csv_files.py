@@ -121,7 +121,8 @@ class FolderFiles:
             (file_id, uri, self._kind or kind_of_file(uri.rpartition("/")[2]))
             for file_id, uri in enumerate(self._uris, self._first_id)
         )
-        return local_table(self._spark, rows, "file_id bigint, file_name string, export_kind string")
+        schema = "file_id bigint, file_name string, export_kind string"
+        return local_table(self._spark, rows, schema)
 
     def _lines_of(self, large: DataFrame) -> DataFrame:
         # A split is always read from its start, so the ids follow line order on every attempt.

@@ -45,7 +45,7 @@ def records_from_texts(files: DataFrame) -> DataFrame:
     )
     records = (
         spread(blocks, "file_id", "block_no")
-        .selectExpr(*FILE_COLUMNS, "headers", "block_no", "posexplode_outer(block) AS (place, record)")
+        .selectExpr("*", "posexplode_outer(block) AS (place, record)")
         .withColumn("record_no", F.expr(f"block_no * {size}L + coalesce(place, 0)"))
     )
     return _with_fields(records)
@@ -82,7 +82,8 @@ def records_from_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     joined_up = (
         placed.where("is_fragment")
         .groupBy("file_id", "record_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(split, line_no, line))).line, '\n')"))
+        .agg(F.expr("sort_array(collect_list(struct(split, line_no, line))) AS fragments"))
+        .select("file_id", "record_no", F.array_join("fragments.line", "\n"))
     )
     records = (
         whole.select("file_id", "record_no", "line")
@@ -124,9 +125,9 @@ def _carry_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     """
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flips = F.count_if(F.expr("ends_quoted_outside AND NOT ends_quoted_inside")).over(so_far)
-    sets = F.expr("if(ends_quoted_outside = ends_quoted_inside, ends_quoted_inside != flipped, NULL)")
+    sets = "if(ends_quoted_outside = ends_quoted_inside, ends_quoted_inside != flipped, NULL)"
     pieces = pieces.withColumn("flipped", flips % 2 == 1)
-    pieces = pieces.withColumn("last_set", F.last(sets, ignorenulls=True).over(so_far))
+    pieces = pieces.withColumn("last_set", F.last(F.expr(sets), ignorenulls=True).over(so_far))
     for start, quoted in _STARTS.items():
         after = F.coalesce("last_set", F.lit(quoted)) != F.col("flipped")
         pieces = pieces.withColumns(
@@ -143,10 +144,11 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
     in_file = Window.partitionBy("file_id").orderBy("split")
     own = F.expr(_settled("records"))
+    before = F.sum(own).over(in_file) - own
     return (
         _carry_quotes(summaries, in_file)
         .withColumnRenamed("quoted_outside", "starts_quoted")
-        .select("file_id", "split", "starts_quoted", (F.sum(own).over(in_file) - own).alias("records_before"))
+        .select("file_id", "split", "starts_quoted", before.alias("records_before"))
     )
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tallyhall.functions.times import month_label
 from tallyhall.operators.columns import select_available
 from tallyhall.operators.groups import merge_groups
-from tallyhall.operators.joins import rows_among
 from tallyhall.plans import customers, transactions
 from tallyhall.plans.cleaning import STANDARD_RULES, Rules, clean, enrich
 from tallyhall.plans.clients import CLIENT_KEYS, client_totals
@@ -69,22 +68,26 @@ def follow_client_summary(
     return Running(sink.start(payments, store_batch), table.read)
 
 
-def follow_customer_rollup(payments: DataFrame, sink: Sink, rules: Rules = STANDARD_RULES) -> Running:
+def follow_customer_rollup(
+    payments: DataFrame, sink: Sink, rules: Rules = STANDARD_RULES
+) -> Running:
     """Redo the stored ``customer_rollup`` of the accounts in each batch.
 
     A median cannot be updated from the last one, so totals are also kept per account and amount.
     """
     spark = payments.sparkSession
-    per_amount = StoredTable(spark, sink.path("totals_per_amount"))
+    per_amount = KeyedTable(spark, sink.path("totals_per_amount"), ["customer_id", "amount"])
     table = KeyedTable(spark, sink.path("customer_rollup"), ["customer_id"])
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        totals = merge_groups(
-            customers.account_totals(batch, rules), ["customer_id", "amount"], customers.ACCOUNT_MERGES
-        )
-        accounts = per_amount.append(totals, number).select("customer_id")
-        history = rows_among(per_amount.read(), accounts, spread_by=["amount"])
-        table.upsert(customers.roll_up(history), number)
+        if not per_amount.has_reached(number):
+            totals = customers.account_totals(batch, rules)
+            if per_amount.exists():
+                totals = totals.unionByName(per_amount.read(among=totals.select("customer_id")))
+            merged = merge_groups(totals, per_amount.keys, customers.ACCOUNT_MERGES)
+            per_amount.upsert(merged, number)
+        table.upsert(customers.roll_up(per_amount.batch(number)), number)
+        per_amount.compact()
         table.compact()
 
     return Running(sink.start(payments, store_batch), table.read)
@@ -136,7 +139,11 @@ def follow_quality(payments: DataFrame, sink: Sink, rules: Rules = STANDARD_RULE
     def store_batch(changed: DataFrame, number: int) -> None:
         counts = changed.unpivot(["payment_month", "row_count"], None, "column_name", "null_count")
         report = counts.selectExpr(
-            "payment_month", "column_name", "row_count", "null_count", "null_count / row_count AS null_pct"
+            "payment_month",
+            "column_name",
+            "row_count",
+            "null_count",
+            "null_count / row_count AS null_pct",
         )
         table.upsert(report, number)
         table.compact()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -10,9 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.operators.sizes import source_bytes
+from tallyhall.session import temporary_settings
 from tallyhall.sources.stored import StoredTable
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
 _PIECE_BYTES = 2 << 20
 _STATE_PARTITION_BYTES = 32 << 20
 
@@ -33,9 +41,16 @@ class Sink(NamedTuple):
         return f"{self.output_dir}/{name}"
 
     def start(
-        self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        store_batch: Callable[[DataFrame, int], object],
+        mode: str = "append",
+        state_on_disk: bool = False,
     ) -> StreamingQuery:
-        """Hand each batch to ``store_batch``, which sees a batch again if a stop interrupts it."""
+        """Hand each batch to ``store_batch``, which sees a batch again if a stop interrupts it.
+
+        ``state_on_disk`` is for jobs whose state grows with the data and would not fit in memory.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode(mode)
@@ -43,14 +58,12 @@ class Sink(NamedTuple):
             .trigger(**trigger)
             .foreachBatch(store_batch)
         )
+        settings = dict(_ROCKSDB_STATE) if state_on_disk else {}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A stream copies the session's settings when it starts.
-        settings = stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, self.partitions or usual)
-        try:
+        with _STARTING, temporary_settings(stream.sparkSession, settings):
             return writer.start()
-        finally:
-            settings.set(_PARTITIONS, usual)
 
 
 class Running(NamedTuple):

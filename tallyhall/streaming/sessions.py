@@ -1,7 +1,7 @@
 """Results that follow a stream of checkout sessions.
 
 Repeats and partners may arrive any time later, so there is no watermark and the state grows
-with the distinct rows seen. On a cluster, keep it in the RocksDB state store.
+with the distinct rows seen. It is kept in RocksDB, not in the executors' memory.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def follow_distinct_sessions(sessions: DataFrame, sink: Sink) -> Running:
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
     new = sightings.where("is_new").drop("is_new")
-    return Running(sink.start(new, table.append, "update"), table.read)
+    return Running(sink.start(new, table.append, "update", state_on_disk=True), table.read)
 
 
 def follow_checkout_matches(
@@ -41,4 +41,4 @@ def follow_checkout_matches(
     starts = with_known(starts, starts.columns).dropDuplicates()
     paid = with_known(clean(payments), ["client_id", "created"])
     matches = checkout_matches(paid, starts, window_seconds)
-    return Running(sink.start(matches, table.append), table.read)
+    return Running(sink.start(matches, table.append, state_on_disk=True), table.read)

@@ -51,7 +51,19 @@ BAD_TIMES = [
     "04/11/2018 00:30",
     "4/11/2018 00:30",
 ]
-ZIPS = [None, "", " None ", "se23 1ak", "SE23", "SE24 9BB", "BR1", "SE4 1EK", "cro 2fk", "\tSE23", "N1"]
+ZIPS = [
+    None,
+    "",
+    " None ",
+    "se23 1ak",
+    "SE23",
+    "SE24 9BB",
+    "BR1",
+    "SE4 1EK",
+    "cro 2fk",
+    "\tSE23",
+    "N1",
+]
 LINE_ITEMS = [
     None,
     None,
@@ -63,6 +75,7 @@ LINE_ITEMS = [
     "Café_sat 18:00\nsun hat",
     "ACD Tues/Fri 9 AM \\",
 ]
+EXTRA_HEADERS = ["Receipt No.", "a`b (metadata)", "AMOUNT", "file_id", "it's"]
 AMOUNTS = [None, float("nan"), 0.0, -0.0, -5.0, 10.25, 10.25, 20.5, 75.0]
 REFUNDS = [None, float("nan"), -5.0, 5.0, 10.25, *[0.0] * 20]
 
@@ -70,7 +83,8 @@ REFUNDS = [None, float("nan"), -5.0, 5.0, 10.25, *[0.0] * 20]
 def write_tables(folder, **tables):
     """Write all five tables from lists of dicts; missing tables are empty, missing values null."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -164,11 +178,10 @@ class Awkward:
         draw = {PAYMENTS: self.payment, SESSIONS: self.session, LINKS: self.link}[kind]
         fields = [field for field in LAYOUTS[kind] if self.random.random() > 0.05]
         self.random.shuffle(fields)
-        extras = self.random.sample(["Receipt No.", "a`b (metadata)", "AMOUNT", "file_id", "it's"], 2)
+        extras = self.random.sample(EXTRA_HEADERS, 2)
         text = io.StringIO()
-        writer = csv.writer(
-            text, lineterminator=pick(["\n", "\r\n"]), quoting=pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        )
+        line_end, quoting = pick(["\n", "\r\n"]), pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
         text.write(pick(["", "\N{BYTE ORDER MARK}", "\n  \r\n"]))
         writer.writerow([pick(["", " ", "\xa0"]) + field.header for field in fields] + extras)
         for _ in range(count):

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyhall.session import build_session
+from tallyhall.session import build_session, temporary_settings
 from tests.awkward import Awkward, write_tables
-from tests.support import NOTHING_IS_SMALL, temporary_settings
+from tests.support import NOTHING_IS_SMALL
 
 
 @pytest.fixture(scope="session")

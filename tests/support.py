@@ -28,21 +28,6 @@ SPARK_TYPES = {
 }
 
 
-@contextmanager
-def temporary_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def open_tables(data_dir):
     """An in-process DuckDB with one view per table of the folder."""
     database = duckdb.connect()

@@ -25,7 +25,8 @@ def test_headers_that_clash_once_trimmed_are_refused(spark):
 
 def test_columns_are_chosen_and_dropped_by_exact_name(spark):
     table = spark.range(1).selectExpr("1", "2", "3").toDF("a.b", "Fee", "c`d")
-    assert columns.select_available(table, ["c`d", "absent", "fee", "a.b"]).columns == ["c`d", "a.b"]
+    wanted = ["c`d", "absent", "fee", "a.b"]
+    assert columns.select_available(table, wanted).columns == ["c`d", "a.b"]
     assert columns.drop_listed(table, ["fee", "a.b", "absent"]).columns == ["Fee", "c`d"]
 
 
@@ -44,7 +45,8 @@ def test_rules_skip_absent_columns_and_can_be_applied_twice(spark):
         timed = columns.parse_timestamps(table, ["Paid (UTC).", "absent"])
         return columns.blanks_to_null(timed, ["account", "absent"])
 
-    once = apply(local_table(spark, [("2024-01-02 03:04:05", 7)], "`Paid (UTC).` string, account int"))
+    raw = local_table(spark, [("2024-01-02 03:04:05", 7)], "`Paid (UTC).` string, account int")
+    once = apply(raw)
     assert rows_of(once) == rows_of(apply(once)) == [(datetime(2024, 1, 2, 3, 4, 5), "7")]
 
 

@@ -10,16 +10,11 @@ from tallyhall import DataValidationError, DenyList, Settings
 from tallyhall.jobs.csv_intake import ExportStore, read_export
 from tallyhall.plans import exports
 from tallyhall.queries import csv_exports
+from tallyhall.session import temporary_settings
 from tallyhall.sources.csv_files import FolderFiles
 from tallyhall.sources.stored import read_stored
 from tests.awkward import write_csv_folder
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    rows_of,
-    stopped_at,
-    temporary_settings,
-)
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, stopped_at
 
 
 def folder_of(folder, **texts):
@@ -99,7 +94,12 @@ def test_a_broken_file_affects_no_other(tmp_path, read_cells):
 
 @pytest.mark.parametrize(
     "name",
-    ["exports_to_client_summary", "exports_to_customer_rollup", "infer_export_schema", "load_exports"],
+    [
+        "exports_to_client_summary",
+        "exports_to_customer_rollup",
+        "infer_export_schema",
+        "load_exports",
+    ],
 )
 def test_a_folder_gives_what_its_archive_gives(spark, csv_dir, awkward_dir, name):
     assert_matches_sql(getattr(csv_exports, name)(spark, csv_dir), awkward_dir, name)
@@ -167,7 +167,8 @@ def test_columns_outside_the_layout_get_inferred_types(spark, tmp_path):
     text = "id,Active,Seats,Price,Open,Note,Unused\n007,TRUE,3,1.5,false,1,\n008,,-4,2,True,x,NA\n"
     path = folder_of(tmp_path / "in", links=text) + "/links.csv"
     table = read_export(spark, path, "payment_links", str(tmp_path))
-    assert table.columns == ["row_ord", "link_id", "is_active", "Seats", "Price", "Open", "Note", "Unused"]
+    assert " ".join(table.columns) == "row_ord link_id is_active Seats Price Open Note Unused"
     assert_same_rows(
-        table, [(1, "007", True, 3, 1.5, False, "1", None), (2, "008", None, -4, 2.0, True, "x", None)]
+        table,
+        [(1, "007", True, 3, 1.5, False, "1", None), (2, "008", None, -4, 2.0, True, "x", None)],
     )

@@ -61,7 +61,8 @@ def test_median_of_a_huge_account(spark):
 def test_spend_quantiles(spark, data_dir):
     measures = ("total_amount_paid", "lifetime_months")
     groups = defaultdict(list)
-    for postcode, *figures in select(data_dir, f"postcode, {', '.join(measures)}", "client_summary"):
+    summary = select(data_dir, f"postcode, {', '.join(measures)}", "client_summary")
+    for postcode, *figures in summary:
         for measure, value in zip(measures, figures):
             for group in (postcode, "ALL"):
                 groups[group, measure] += [] if value is None else [value]
@@ -75,7 +76,8 @@ def test_spend_quantiles(spark, data_dir):
 
 def test_active_clients(spark, data_dir):
     paid = defaultdict(list)
-    for postcode, time, client in select(data_dir, "postcode, created, client_id", "enriched_payments"):
+    payments = select(data_dir, "postcode, created, client_id", "enriched_payments")
+    for postcode, time, client in payments:
         if time and client:
             paid[postcode, time.year * 12 + time.month].append(client)
     result = rows_of(estimates.approx_active_clients(spark, data_dir))

@@ -82,14 +82,22 @@ RULES = {
         partial(postcodes.outward_postcode, allowed=["SW1A", "SW1A"]),
         {"sw1a 1aa": "SW1A", "SE23": None},
     ),
-    "empty service area": (partial(postcodes.outward_postcode, allowed=[]), {"SE23": None, "": None}),
+    "no service area": (partial(postcodes.outward_postcode, allowed=[]), {"SE23": None, "": None}),
     "repaired postcode": (
         postcodes.repaired_postcode,
         {"SE4 1EK": "SE4", "cro 2fk": "CR0", "\tse-23": "SE23", "SE2 3AK": None, None: None},
     ),
     "decimal": (
         partial(numbers.parse_as, data_type="double"),
-        {" -1.5e2 ": -150.0, ".5": 0.5, "5.": 5.0, "£12.50": None, "1d": None, "inf": None, "": None},
+        {
+            " -1.5e2 ": -150.0,
+            ".5": 0.5,
+            "5.": 5.0,
+            "£12.50": None,
+            "1d": None,
+            "inf": None,
+            "": None,
+        },
     ),
     "export time": (
         times.parse_export_time,

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators import groups, joins, timeline
 from tallyhall.operators.components import component_roots
-from tallyhall.operators.medians import merge_with_median
+from tallyhall.operators.medians import MEDIAN, count_values
 from tallyhall.operators.reshaping import local_table
-from tests.support import assert_same_rows, plan_of, rows_of, temporary_settings
+from tallyhall.session import temporary_settings
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -75,26 +76,28 @@ def test_a_key_with_little_input_but_much_output_is_spread(spark, fixed_partitio
 
 
 def test_gaps_take_the_first_value_of_their_group(spark, either_plan):
-    rows = [("c", None), ("c", "B"), ("c", "A"), ("c", None), (None, "Z"), (None, None), ("d", None)]
-    table = local_table(spark, [(n, *row) for n, row in enumerate(rows)], "n int, g string, v string")
+    keys = ["c", "c", "c", "c", None, None, "d"]
+    values = [None, "B", "A", None, "Z", None, None]
+    table = local_table(spark, zip(range(7), keys, values), "n int, g string, v string")
     filled = groups.fill_from_group(table, "g", "v", "n")
     assert [row[2] for row in sorted(rows_of(filled))] == ["B", "B", "A", "B", "Z", None, None]
     assert_same_rows(groups.fill_from_group(filled, "g", "v", "n"), filled)
 
 
 def test_older_versions_are_dropped_before_the_shuffle(spark):
-    latest = groups.latest_per_key(spark.range(9).selectExpr("id", "id % 2 AS key"), ["key"], ["id"])
+    versions = spark.range(9).selectExpr("id", "id % 2 AS key")
+    latest = groups.latest_per_key(versions, ["key"], ["id"])
     assert "Partial" in plan_of(latest).partition("Exchange")[2]
     assert_same_rows(latest, [(8, 0), (7, 1)])
 
 
-@pytest.mark.parametrize("values_per_task", [4, 10_000])
-def test_weighted_medians_are_exact(spark, large_plans, values_per_task):
+@pytest.mark.parametrize("limit", [4, 10_000])
+def test_weighted_medians_are_exact(spark, large_plans, limit):
     draw = random.Random(4)
-    rows = [
-        (key, draw.choice([draw.gauss(0, 1), draw.expovariate(1e-9), 0.5, None]), draw.randint(1, 3))
-        for key in skewed_keys(3000, 5)
-    ]
+    rows = []
+    for key in skewed_keys(3000, 5):
+        value = draw.choice([draw.gauss(0, 1), draw.expovariate(1e-9), 0.5, None])
+        rows.append((key, value, draw.randint(1, 3)))
     rows += [("hot", float("inf"), 1), ("empty", None, 1)]
     rows += [("even", float(value), 1) for value in range(1000)]
     rows += [("lopsided", float(value), 1 if value else 5000) for value in range(1000)]
@@ -104,9 +107,12 @@ def test_weighted_medians_are_exact(spark, large_plans, values_per_task):
     sizes = Counter(key for key, _, _ in rows)
 
     table = local_table(spark, rows, "key string, x double, w int").selectExpr("*", "1 AS n")
-    medians = merge_with_median(
-        table, ["key"], {"n": "sum"}, value="x", weight="w", name="m", values_per_task=values_per_task
+    counts = count_values(
+        table, ["key"], {"n": "sum"}, value="x", weight="w", apart_by=["w"], values_per_group=limit
     )
+    left = counts.groupBy("key").agg(F.count_distinct("_value"))
+    assert max(count for _, count in rows_of(left)) <= limit
+    medians = counts.groupBy("key").agg(F.sum("n"), F.expr(MEDIAN))
     expected = [(k, sizes[k], statistics.median(v) if v else None) for k, v in values.items()]
     assert set(rows_of(medians)) == set(expected)
 

@@ -24,7 +24,9 @@ from tests.support import assert_matches_sql, assert_same_rows, expected_rows, r
 SMALL_FOREST = Settings(forest_trees=5)
 
 
-def test_a_failed_fit_keeps_the_other_results_and_can_be_resumed(spark, awkward_dir, tmp_path, caplog):
+def test_a_failed_fit_keeps_the_other_results_and_can_be_resumed(
+    spark, awkward_dir, tmp_path, caplog
+):
     def run(settings=SMALL_FOREST):
         return run_analysis(spark, *read_exports(spark, awkward_dir), str(tmp_path), settings)
 
@@ -96,7 +98,9 @@ def test_flawed_and_sound_payments_together_are_the_raw_input(spark, awkward_dir
     assert raw.exceptAll(flawed.union(sound)).isEmpty()
 
 
-def test_merging_resumes_after_a_stop_with_other_batches(spark, awkward_tables, awkward_dir, tmp_path):
+def test_merging_resumes_after_a_stop_with_other_batches(
+    spark, awkward_tables, awkward_dir, tmp_path
+):
     with stopped_at(r"/payments/batch_\d+_1"):
         updates.upsert_payments(spark, awkward_dir, str(tmp_path), batches=2)
     readable = read_stored(spark, str(tmp_path), "payments")
@@ -142,5 +146,6 @@ def test_publishing_a_month_again_touches_no_other(spark, awkward_dir, tmp_path)
     published.publish_month(exports, "unknown")
 
     after = published.table.read()
-    assert {Path(uri).parent.name for uri in before ^ set(after.inputFiles())} == {"payment_month=unknown"}
+    exchanged = before ^ set(after.inputFiles())
+    assert {Path(uri).parent.name for uri in exchanged} == {"payment_month=unknown"}
     assert_matches_sql(after.drop("payment_month"), awkward_dir, "transactions")

@@ -69,7 +69,8 @@ def trained(spark, small_dir, tmp_path_factory):
 def test_coefficients_are_those_of_the_exact_minimum(spark, small_dir, sample):
     exact = exact_logistic(sample.x[sample.train], sample.y[sample.train])
     table = sorted(rows_of(models.logistic_coefficients(spark, small_dir)), key=lambda r: r[3])
-    assert {row[0]: row[1] for row in table} == pytest.approx(dict(zip(sample.names, exact)), abs=1e-7)
+    coefficients = {row[0]: row[1] for row in table}
+    assert coefficients == pytest.approx(dict(zip(sample.names, exact)), abs=1e-7)
     assert table == sorted(table, key=lambda row: (-row[1], row[0]))
     assert [row[2] for row in table] == pytest.approx([math.exp(row[1]) for row in table])
 
@@ -201,7 +202,10 @@ def test_new_clients_are_scored_with_the_training_levels(spark, small_dir, sampl
     new = database.sql(reference_sql("csv_model_dataset")).df()
     new = new.sort_values(["client_id", "postcode"])
     x = np.column_stack(
-        [new[name] if level is None else new[name] == level for _, _, name, level, _ in sample.features]
+        [
+            new[name] if level is None else new[name] == level
+            for _, _, name, level, _ in sample.features
+        ]
     )
     complete = ~np.isnan(x).any(axis=1)
     unseen = sum(new[name].notna() & ~new[name].isin(known[name]) for name in categories) > 0
@@ -215,7 +219,7 @@ def test_new_clients_are_scored_with_the_training_levels(spark, small_dir, sampl
 
 
 def made_up_dataset(spark, labels):
-    rows = [(f"c{n}", "SE23", label, 3, float(n % 7), f"day {label}") for n, label in enumerate(labels)]
+    rows = [(f"c{n}", "SE23", label, 3, n % 7, f"day {label}") for n, label in enumerate(labels)]
     schema = (
         "client_id string, postcode string, missed_payment int, "
         "payments_count int, monthly_payment double, class_day string"

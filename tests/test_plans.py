@@ -13,9 +13,10 @@ from tallyhall.plans.cleaning import Rules, clean
 from tallyhall.plans.totals import summarize
 from tallyhall.plans.transactions import TRANSACTION_COLUMNS, full_transactions, transactions
 from tallyhall.queries import analysis, cleaning
+from tallyhall.session import temporary_settings
 from tallyhall.sources.tables import read_exports
 from tests.awkward import write_tables
-from tests.support import assert_same_rows, plan_of, rows_of, temporary_settings
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,8 @@ def test_a_repeat_payer_and_a_refunded_one(three_payments):
 
 
 def test_a_summary_needs_amounts_but_not_refunds(three_payments):
-    assert {row.refunded_amount for row in summarize(three_payments.drop("amount_refunded")).collect()} == {0}
+    summary = summarize(three_payments.drop("amount_refunded"))
+    assert [row.refunded_amount for row in summary.collect()] == [0, 0]
     with pytest.raises(DataValidationError, match="columns: amount, payment_id, postcode$"):
         summarize(three_payments.drop("postcode", "payment_id", "amount"))
 
@@ -70,7 +72,7 @@ def test_repeated_links_and_sessions_multiply_a_payment(spark, tmp_path):
         ],
         payment_links=[{"link_id": "l", "link_name": "Clay"}] * 2,
     )
-    joined = analysis.transactions(spark, data_dir).select("row_ord", "link_name", "session_created")
+    joined = analysis.transactions(spark, data_dir)["row_ord", "link_name", "session_created"]
     doubled = [(1, "Clay", datetime(2024, 1, 1)), (1, "Clay", None)] * 2
     assert_same_rows(joined, [*doubled, (2, None, datetime(2024, 1, 2)), (3, None, None)])
 
@@ -82,12 +84,16 @@ def test_transactions_refuse_an_empty_export(spark, tmp_path):
 
 
 def test_transactions_name_the_missing_columns(exports):
-    with pytest.raises(DataValidationError, match="payments lacks required columns: email, link_id$"):
+    message = "payments lacks required columns: email, link_id$"
+    with pytest.raises(DataValidationError, match=message):
         transactions(exports._replace(payments=exports.payments.drop("link_id", "email")))
 
 
 def test_transactions_take_other_rules_and_skip_absent_sources(exports):
-    rules = Rules(postcode=F.length, classes=lambda table, text: table.withColumn("level", F.col(text)))
+    def copy_text(table, text):
+        return table.withColumn("level", F.col(text))
+
+    rules = Rules(postcode=F.length, classes=copy_text)
     joined = transactions(exports, rules)
     assert joined.where("NOT (postcode <=> length(zip) AND level <=> line_item)").isEmpty()
 
@@ -113,10 +119,11 @@ def test_the_summary_reads_only_the_columns_that_it_needs(spark, exports):
 
 
 @pytest.mark.parametrize(
-    ("absent", "client"), [(["email"], "Ann"), (["customer_name"], "a@x.test"), (["email", "customer_name"], None)]
+    ("absent", "client"),
+    [(["email"], "Ann"), (["customer_name"], "a@x.test"), (["email", "customer_name"], None)],
 )
 def test_a_client_is_identified_by_whichever_column_exists(spark, absent, client):
-    table = local_table(spark, [(1, "A@x.test", " Ann")], "id int, email string, customer_name string")
+    table = spark.range(1).selectExpr("id", "'A@x.test' AS email", "' Ann' AS customer_name")
     assert rows_of(clean(table.drop(*absent)).select("client_id")) == [(client,)]
 
 

@@ -54,8 +54,9 @@ def test_upserts_insert_replace_and_remove(spark, tmp_path, pairs, either_plan):
 def test_a_merge_ignores_old_versions_and_notes_what_it_touched(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(pairs(("a", 5), ("b", 6)), 0, newest_by=["value"], track="value")
+    later = pairs(("a", 4), ("b", 7), ("b", 8))
     for version in (1, 2):
-        table.merge(pairs(("a", 4), ("b", 7), ("b", 8)), version, newest_by=["value"], track="value")
+        table.merge(later, version, newest_by=["value"], track="value")
     assert_same_rows(table.read(), [("a", 5), ("b", 8)])
     assert_same_rows(table.touched(1, "value"), [(6,), (8,)])
     assert table.touched(2, "value").isEmpty()
@@ -63,10 +64,11 @@ def test_a_merge_ignores_old_versions_and_notes_what_it_touched(spark, tmp_path,
 
 def test_one_partition_is_replaced_whole_or_not_at_all(spark, tmp_path, pairs):
     table = PartitionedTable(spark, str(tmp_path), "key")
-    table.replace(pairs(("2024-01", 1), ("2024-02", 2), ("007", 3)))
+    original = [("2024-01", 1), ("2024-02", 2), ("007", 3)]
+    table.replace(pairs(*original))
     with stopped_at("key=2024-02", after_writing=True):
         table.replace_partition("2024-02", pairs(("2024-02", 8)))
-    assert_same_rows(table.read().select("key", "value"), [("2024-01", 1), ("2024-02", 2), ("007", 3)])
+    assert_same_rows(table.read().select("key", "value"), original)
     table.replace_partition("007", pairs(("007", 9)))
     table.replace_partition("2024-01", pairs())
     assert_same_rows(table.read().select("key", "value"), [("2024-02", 2), ("007", 9)])

@@ -36,7 +36,9 @@ def test_a_restart_loses_and_repeats_nothing(
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, name)
 
 
-def test_files_that_land_in_a_watched_folder_are_loaded_once(spark, awkward_tables, awkward_dir, tmp_path):
+def test_files_that_land_in_a_watched_folder_are_loaded_once(
+    spark, awkward_tables, awkward_dir, tmp_path
+):
     files = awkward_tables["export_files"]
     landing = write_csv_folder(tmp_path / "landing", files[:6])
     job = watch_folder(spark, landing, Sink(str(tmp_path / "out"), every="1 second"))
