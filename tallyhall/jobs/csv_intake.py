@@ -1,4 +1,4 @@
-"""Jobs that take in CSV exports: judging the files, setting bad records aside, loading the rest."""
+"""Jobs that take in CSV exports: checking files, setting bad records aside, loading the rest."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from tallyhall.sources.scratch import materialize
 from tallyhall.sources.stored import StoredTable, store
 from tallyhall.sources.tables import Exports
 
-# Every file with its verdict; a refused one has ``passed`` false and a ``reason``.
+# Every file with its status; a refused one has ``passed`` false and a ``reason``.
 FILES = "files"
 REJECTED_RECORDS = "rejected_records"
 
@@ -38,16 +38,16 @@ def quarantine(records: DataFrame, output_dir: str) -> None:
 
 
 def screen(records: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """Store the verdict on each file and the rejected records; ``strict`` fails on a refusal."""
+    """Store the status of each file and the rejected records; ``strict`` fails on a refusal."""
     inspection = materialize(exports.inspect(records))
-    verdicts, _ = side_by_side(
+    statuses, _ = side_by_side(
         records.sparkSession,
-        partial(store, exports.verdicts(inspection), output_dir, FILES),
+        partial(store, exports.file_statuses(inspection), output_dir, FILES),
         partial(store, exports.rejected_records(inspection), output_dir, REJECTED_RECORDS),
     )
     if strict:
-        exports.require_passed(verdicts)
-    return verdicts
+        exports.require_passed(statuses)
+    return statuses
 
 
 def pooled_exports(files: CsvFiles, output_dir: str) -> Exports:
@@ -165,21 +165,22 @@ class ExportStore:
             return
 
         version = 0 if loaded is None else loaded + 1
-        verdicts = exports.verdicts(inspection)
-        headers = exports.distinct_headers(verdicts.where("passed"))
+        statuses = exports.file_statuses(inspection)
+        headers = exports.distinct_headers(statuses.where("passed"))
         side_by_side(
             records.sparkSession,
             partial(self.rejected_records.append, exports.rejected_records(inspection), version),
             *(partial(self._append, records, k, headers.get(k, []), version) for k in self.tables),
         )
-        self.files.append(verdicts, version)
+        self.files.append(statuses, version)
+        self.files.compact()
 
     def refused_files(self) -> DataFrame:
         """The files that added nothing, with the reason."""
         return self.files.read().where("NOT passed").select("file_id", "file_name", "reason")
 
     def per_file(self) -> DataFrame:
-        """Each file's verdict, with the records and filled cells that the tables hold of it."""
+        """Each file's status, with the records and filled cells that the tables hold of it."""
         stored = union_all(_filled_cells(table.read()) for table in self.tables.values())
         counts = stored.groupBy("file_id").agg(
             F.expr("count(*) AS records_stored"), F.expr("sum(filled) AS filled_cells")
@@ -218,7 +219,7 @@ def _outside_layout(kind: str, headers: Sequence[str]) -> list[str]:
 
 def _stored_names(table: StoredTable) -> dict[str, str]:
     """The column name of each header that the table holds so far."""
-    fields = table.read().schema[len(exports.RECORD_KEY) :] if table.exists() else []
+    fields = table.schema()[len(exports.RECORD_KEY) :] if table.exists() else []
     return {field.metadata.get("header", field.name): field.name for field in fields}
 
 

@@ -48,11 +48,11 @@ def quarantine_payments(
     payments: DataFrame, output_dir: str, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Divide raw payments into ``sound_payments`` and, with their flags, ``flawed_payments``."""
-    judged = reusable(flag_flaws(payments, rules))
-    sound = judged.where(f"NOT ({ANY_FLAW})").drop(*FLAWS)
+    flagged = reusable(flag_flaws(payments, rules))
+    sound = flagged.where(f"NOT ({ANY_FLAW})").drop(*FLAWS)
     flawed, _ = side_by_side(
         payments.sparkSession,
-        partial(store, judged.where(ANY_FLAW), output_dir, "flawed_payments"),
+        partial(store, flagged.where(ANY_FLAW), output_dir, "flawed_payments"),
         partial(store, sound, output_dir, "sound_payments"),
     )
     return flawed

@@ -1,4 +1,4 @@
-"""Ways of fitting and judging the classifiers: one holdout, a leak-free one, cross-validation."""
+"""Ways of fitting and testing the classifiers: one holdout, a leak-free one, cross-validation."""
 
 from __future__ import annotations
 
@@ -90,10 +90,10 @@ def cross_validate(
     trials = [Trial(*trial) for trial in product(candidates, [*range(1, folds + 1), None])]
     models = fit_trials(rows, encoding, trials)
     refitted = {c_value: models.pop(Trial(c_value)) for c_value in candidates}
-    return _judge_on_held_out_folds(rows, encoding, models), refitted
+    return _score_held_out_folds(rows, encoding, models), refitted
 
 
-def _judge_on_held_out_folds(
+def _score_held_out_folds(
     rows: DataFrame, encoding: Encoding, fitted: Mapping[Trial, LogisticModel]
 ) -> DataFrame:
     models = local_table(

@@ -130,7 +130,7 @@ def equi_join(
 
 
 def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
-    """The commonest values, judged from a sample. They decide where rows go, never which do."""
+    """The commonest values, taken from a sample. They decide where rows go, never which do."""
     share = min(1.0, max(_SAMPLE_BYTES / max(source_bytes(rows), 1), _MIN_SAMPLE_SHARE))
     sample = rows.selectExpr(f"{expression} AS value").sample(share, seed=0)
     common = sample.groupBy("value").count().where(f"count >= {_MIN_SIGHTINGS}")

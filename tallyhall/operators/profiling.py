@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.columns import nans_to_null, quoted, says_something, sql_text
+from tallyhall.operators.sizes import for_sketching
 
 # 2^14 registers give a standard error of 0.8%, in at most 16 kB per sketch.
 SKETCH_BITS = 14
@@ -77,5 +78,5 @@ def approximate_profile(table: DataFrame) -> DataFrame:
             )) AS approx_unique_values)"""
         for name in table.columns
     )
-    sketched = nans_to_null(table).selectExpr(f"array({columns}) AS columns")
+    sketched = for_sketching(nans_to_null(table)).selectExpr(f"array({columns}) AS columns")
     return sketched.selectExpr("inline(columns)")

@@ -13,6 +13,7 @@ from tallyhall.sources.scratch import materialize
 
 _SPLIT_BYTES = 128 << 20
 _WORTH_SPREADING_BYTES = 512 << 10
+_MAX_SKETCHING_TASKS = 20_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -51,11 +52,16 @@ def spread(rows: DataFrame, *by: str, min_bytes: int = _WORTH_SPREADING_BYTES) -
     as it is, so the shuffle is never bigger than one split per core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_middling = min_bytes <= source_bytes(rows) < cores * _SPLIT_BYTES
-    if is_middling and len(rows.inputFiles()) < cores / 2:
+    enough = cores / 2
+    if min_bytes <= source_bytes(rows) < enough * _SPLIT_BYTES and len(rows.inputFiles()) < enough:
         return rows.repartition(cores, *(name for name in by if name in rows.columns))
     return rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks, and so of the sketches that one reducer must merge per group."""
+    return rows.coalesce(_MAX_SKETCHING_TASKS)
+
+
 def _threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

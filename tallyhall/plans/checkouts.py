@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.times import SECONDS_PER_DAY, period_number, seconds_between
+from tallyhall.operators.columns import computed_once
 from tallyhall.operators.groups import merge_groups
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.sizes import reusable
@@ -19,7 +20,7 @@ def checkout_conversion(
     payments: DataFrame, sessions: DataFrame, window_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:
     """Per link, the share of sessions that their client follows with a payment in time."""
-    judged = with_event_within(
+    flagged = with_event_within(
         with_known(distinct_sessions(sessions), ["link_id", "session_created"]),
         with_known(clean(payments), ["client_id", "created"]),
         SESSION_KEYS,
@@ -28,7 +29,7 @@ def checkout_conversion(
         seconds=window_seconds,
         name="converted",
     )
-    return judged.groupBy("link_id").agg(
+    return flagged.groupBy("link_id").agg(
         F.expr("count(*) AS session_count"),
         F.expr("count(client_id) AS identified_sessions"),
         F.expr("count_if(converted) AS converted_sessions"),
@@ -39,8 +40,9 @@ def checkout_conversion(
 def payment_last_session(payments: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each payment with its client's most recent session on the same link, and the delay."""
     own = ["row_ord", "client_id", "link_id", "created"]
+    latest = computed_once(latest_payments(payments).select(*own), ["client_id", "created"])
     attributed = with_latest_event(
-        reusable(latest_payments(payments).select(*own)),
+        reusable(latest),
         with_known(session_starts(sessions), ["client_id", "session_created"]),
         SESSION_KEYS,
         time="created",

@@ -11,11 +11,12 @@ from tallyhall.functions.times import month_number, month_start
 from tallyhall.operators.columns import blanks_to_null
 from tallyhall.operators.profiling import SKETCH_BITS, approximate_profile
 from tallyhall.operators.reshaping import union_all
+from tallyhall.operators.sizes import for_sketching
 from tallyhall.plans.cleaning import STANDARD_RULES, Rules, clean, enrich, tidy, with_known
 from tallyhall.sources.tables import Exports
 
 # An estimated quantile is off by at most one rank in this many.
-RANK_ACCURACY = 2000
+RANK_ACCURACY = 1000
 
 
 def export_profiles(exports: Exports) -> DataFrame:
@@ -28,7 +29,7 @@ def export_profiles(exports: Exports) -> DataFrame:
 
 def median_payments(payments: DataFrame) -> DataFrame:
     """The estimated median amount of each customer account."""
-    accounts = blanks_to_null(tidy(payments), ["customer_id"])
+    accounts = blanks_to_null(tidy(for_sketching(payments)), ["customer_id"])
     return accounts.groupBy("customer_id").agg(
         F.expr("count(amount) AS amount_count"),
         F.percentile_approx("amount", 0.5, RANK_ACCURACY).alias("approx_monthly_payment"),
@@ -40,7 +41,7 @@ def spend_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of client spend and lifetime, per postcode and for ``ALL``."""
     measures = ["total_amount_paid", "lifetime_months"]
-    measured = summary.unpivot("postcode", measures, "measure", "value")
+    measured = for_sketching(summary).unpivot("postcode", measures, "measure", "value")
     groups = measured.groupingSets([["postcode", "measure"], ["measure"]], "postcode", "measure")
     fractions = [percent / 100 for percent in percents]
     sketched = groups.agg(
@@ -62,7 +63,7 @@ def active_clients(payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
     Each payment enters one monthly sketch, and the longer spans are unions of those sketches.
     """
     months = (
-        with_known(enrich(clean(payments), rules), ["client_id", "created"])
+        with_known(enrich(clean(for_sketching(payments)), rules), ["client_id", "created"])
         .groupBy("postcode", month_start("created").alias("month_start"))
         .agg(
             F.expr("count(*) AS payment_rows"),

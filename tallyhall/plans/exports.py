@@ -1,4 +1,4 @@
-"""From the records of CSV exports to cells, verdicts on files, inferred types and typed tables.
+"""From the records of CSV exports to cells, file statuses, inferred types and typed tables.
 
 Every record carries its file's headers, so columns are found by name row by row, and files of
 any number of layouts are read in one pass.
@@ -74,7 +74,7 @@ def inspect(records: DataFrame) -> DataFrame:
     ).agg(F.expr("count(*) AS records"))
 
 
-def verdicts(inspection: DataFrame) -> DataFrame:
+def file_statuses(inspection: DataFrame) -> DataFrame:
     """One row per file: its counts, whether it ``passed``, and if not the ``reason``."""
     counted = inspection.groupBy(*FILE_COLUMNS).agg(
         F.expr("max(headers) AS headers"),
@@ -92,10 +92,10 @@ def verdicts(inspection: DataFrame) -> DataFrame:
     )
 
 
-def cost_of_missing_headers(file_verdicts: DataFrame) -> DataFrame:
+def cost_of_missing_headers(statuses: DataFrame) -> DataFrame:
     """Per kind and required header, the files that lack it and the records that they hold."""
     return (
-        file_verdicts.selectExpr("*", f"explode({_MISSING_HEADERS}) AS header")
+        statuses.selectExpr("*", f"explode({_MISSING_HEADERS}) AS header")
         .groupBy("export_kind", "header")
         .agg(F.expr("count(*) AS file_count"), F.expr("sum(record_count) AS record_count"))
     )
@@ -106,9 +106,9 @@ def rejected_records(inspection: DataFrame) -> DataFrame:
     return inspection.where("record_no > 0").select(*FILE_COLUMNS, "record_no", "record")
 
 
-def require_passed(file_verdicts: DataFrame, named: int = 10) -> None:
+def require_passed(statuses: DataFrame, named: int = 10) -> None:
     """Fail if any file was refused, naming the first few with their reasons."""
-    refused = file_verdicts.where("NOT passed").orderBy("file_id").take(named)
+    refused = statuses.where("NOT passed").orderBy("file_id").take(named)
     if refused:
         raise DataValidationError("; ".join(f"{file.file_name} {file.reason}" for file in refused))
 
@@ -116,9 +116,10 @@ def require_passed(file_verdicts: DataFrame, named: int = 10) -> None:
 def loadable(records: DataFrame, kind: str) -> DataFrame:
     """The accepted records of the files of one kind that pass validation.
 
-    An accepted record proves that its file is not empty, so this needs no join to the verdicts.
+    An accepted record proves that its file is not empty, so this needs no join to the statuses.
     """
-    return records.where(f"export_kind = '{kind}' AND size({_MISSING_HEADERS}) = 0 AND {ACCEPTED}")
+    required = (f"array_contains(headers, {sql_text(name)})" for name in required_headers(kind))
+    return records.where(" AND ".join([f"export_kind = '{kind}'", *required, ACCEPTED]))
 
 
 def distinct_headers(files: DataFrame) -> dict[str, list[str]]:
@@ -154,21 +155,15 @@ def by_header(records: DataFrame, names: Mapping[str, str], *others: str) -> Dat
 
     A column that is not named after its header has the header in its metadata.
     """
-    fields = {header: f"_field{number}" for number, header in enumerate(names)}
-    picked = records.selectExpr(
-        "*",
-        *(
-            f"get(fields, int(array_position(headers, {sql_text(header)})) - 1) AS {field}"
-            for header, field in fields.items()
-        ),
-    )
+    # One loop over the fields: an expression for each would be too much code for the JVM's JIT.
+    finished = records.selectExpr("*", f"transform(fields, f -> {cell_value('f')}) AS _cells")
     values = (
-        F.expr(cell_value(fields[header])).alias(
+        F.expr(f"get(_cells, int(array_position(headers, {sql_text(header)})) - 1)").alias(
             name, metadata=None if name == header else {"header": header}
         )
         for header, name in names.items()
     )
-    return picked.select(*RECORD_KEY, *values, *map(F.expr, others))
+    return finished.select(*RECORD_KEY, *values, *map(F.expr, others))
 
 
 def typed_table(

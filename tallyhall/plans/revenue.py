@@ -11,6 +11,7 @@ from tallyhall.operators.joins import equi_join
 from tallyhall.operators.medians import merge_with_median
 from tallyhall.operators.sizes import reusable
 from tallyhall.operators.timeline import with_every_month
+from tallyhall.plans.cleaning import with_known
 from tallyhall.plans.transactions import one_name_per_link
 
 
@@ -100,7 +101,7 @@ def refunds_by_class(payments: DataFrame) -> DataFrame:
 def monthly_revenue_by_postcode(payments: DataFrame) -> DataFrame:
     """Takings per postcode and month, empty months included, with change and running total."""
     months = (
-        payments.where("created IS NOT NULL")
+        with_known(payments, ["created"])
         .groupBy("postcode", month_start("created").alias("month_start"))
         .agg(*takings())
     )

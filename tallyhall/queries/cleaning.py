@@ -26,7 +26,8 @@ def prepare_primary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with parsed times, a clean email and name, and the client they identify."""
-    cleaned = cleaning.clean(read_payments(spark, data_dir))
+    contact = dict.fromkeys(["email", "customer_name"], "string(NULL)")
+    cleaned = columns.with_defaults(cleaning.clean(read_payments(spark, data_dir)), contact)
     return columns.select_available(cleaned, CLEAN_PAYMENT_COLUMNS)
 
 
@@ -87,7 +88,7 @@ def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that can enter the client summary: those with a client and a postcode."""
     keys = ["client_id", "postcode"]
     enriched = cleaning.enrich(cleaning.clean(read_payments(spark, data_dir)))
-    return columns.drop_null_keys(enriched, keys).select("row_ord", *keys)
+    return cleaning.with_known(enriched, keys).select("row_ord", *keys)
 
 
 def enrich_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,14 +139,15 @@ def first_value_per_key(
     spark: SparkSession, data_dir: str, group: str = "client_id", target: str = "zip"
 ) -> DataFrame:
     """The lookup behind ``fill_from_group``: the first card postcode of each client."""
-    return groups.first_value_per_key(_with_gaps(spark, data_dir, target), group, target, "row_ord")
+    rows = _with_gaps(spark, data_dir, group, target)
+    return groups.first_value_per_key(rows, group, target, "row_ord")
 
 
 def fill_from_group(
     spark: SparkSession, data_dir: str, group: str = "client_id", target: str = "zip"
 ) -> DataFrame:
     """Each payment's card postcode, or where it has none the first one of the same client."""
-    rows = _with_gaps(spark, data_dir, target).withColumn("had_gap", F.isnull(target))
+    rows = _with_gaps(spark, data_dir, group, target).withColumn("had_gap", F.isnull(target))
     return groups.fill_from_group(rows, group, target, "row_ord").selectExpr(
         "row_ord",
         group,
@@ -154,5 +156,6 @@ def fill_from_group(
     )
 
 
-def _with_gaps(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    return columns.blanks_to_null(cleaning.clean(read_payments(spark, data_dir)), [target])
+def _with_gaps(spark: SparkSession, data_dir: str, group: str, target: str) -> DataFrame:
+    cleaned = columns.blanks_to_null(cleaning.clean(read_payments(spark, data_dir)), [target])
+    return columns.computed_once(cleaned, [group, target])

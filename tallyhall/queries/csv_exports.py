@@ -31,16 +31,16 @@ def trim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_exports(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether each file has its required columns and any records; ``strict`` fails if not."""
-    verdicts = exports.verdicts(exports.inspect(open_csv_files(spark, data_dir).records()))
+    statuses = exports.file_statuses(exports.inspect(open_csv_files(spark, data_dir).records()))
     if strict:
-        exports.require_passed(verdicts)
-    return verdicts.select(
+        exports.require_passed(statuses)
+    return statuses.select(
         "file_id", "export_kind", "record_count", "rejected_count", "missing_columns", "passed"
     )
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each export column, judged from all its cells, and whether it carries nothing."""
+    """The type of each export column, taken from all its cells, and whether it carries nothing."""
     return exports.infer_schema(open_csv_files(spark, data_dir).records())
 
 

@@ -17,7 +17,7 @@ from tallyhall.sources.tables import read_exports, read_payments
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each required header that CSV exports lack, how many files and records that costs."""
     records = open_csv_files(spark, data_dir).records()
-    return exports.cost_of_missing_headers(exports.verdicts(exports.inspect(records)))
+    return exports.cost_of_missing_headers(exports.file_statuses(exports.inspect(records)))
 
 
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,14 +18,14 @@ def has_sql(name: str) -> bool:
     return files(__name__).joinpath(f"{name}.sql").is_file()
 
 
-def reference_sql(name: str, given: Mapping[str, str] | None = None) -> str:
+def full_sql(name: str, given: Mapping[str, str] | None = None) -> str:
     """One self-contained statement over the raw tables."""
     given = given or {}
 
     def resolve(used: str, scope: Mapping[str, str]) -> str:
         if used in given:
             return given[used]
-        return f"(\n{reference_sql(used, scope)})" if has_sql(used) else used
+        return f"(\n{full_sql(used, scope)})" if has_sql(used) else used
 
     def expand(placeholder: re.Match) -> str:
         arguments = (argument.split("=") for argument in placeholder[2].split())

@@ -17,7 +17,7 @@ from tallyhall.sources.layouts import kind_of_file
 from tallyhall.sources.scratch import materialize
 from tallyhall.sources.tables import EXPORT_FILES, has_table, read_table
 
-CSV_FILES = "*.[cC][sS][vV]"
+CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
 
 # A file up to this size is read by one task, without a shuffle; a larger one is split.
 WHOLE_FILE_BYTES = 16 << 20
@@ -62,7 +62,8 @@ class FolderFiles:
     """Files on a file system, numbered in the order of their paths, which serve as their names.
 
     The list of paths is held in Python, as Spark's own file index holds it; no content is.
-    Without ``kind``, each file's kind is taken from its name.
+    Without ``kind``, each file's kind is taken from its name. ``location`` is a path that covers
+    all the files, which Spark lists faster than it checks them one by one.
     """
 
     def __init__(
@@ -70,12 +71,14 @@ class FolderFiles:
         spark: SparkSession,
         uris: Iterable[str],
         *,
+        location: str | None = None,
         kind: str | None = None,
         first_id: int = 1,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> None:
         self._spark = spark
         self._uris = sorted({uri.replace(*_NO_HOST) for uri in uris})
+        self._location = location
         self._kind = kind
         self._first_id = first_id
         self._whole_file_bytes = whole_file_bytes
@@ -84,7 +87,7 @@ class FolderFiles:
     def find(cls, spark: SparkSession, location: str, **options) -> FolderFiles:
         """The CSV files at a path, which may name one file, a folder or a glob."""
         found = spark.read.text(location, pathGlobFilter=CSV_FILES).inputFiles()
-        return cls(spark, found, **options)
+        return cls(spark, found, location=location, **options)
 
     def records(self) -> DataFrame:
         listing = self._listing()
@@ -137,9 +140,10 @@ class FolderFiles:
             )
         )
         ids = large.select("file_name", "file_id")
-        return lookup(lines, ids, ["file_name"], spread_by=["split"]).drop("file_name")
+        return lookup(lines, ids, ["file_name"], spread_by=["split"], how="inner").drop("file_name")
 
     def _read(self, file_format: str, **options) -> DataFrame:
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in self._uris]
+        literal = (_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in self._uris)
+        paths = self._location or list(literal)
         name = F.replace("_metadata.file_path", *map(F.lit, _NO_HOST))
         return self._spark.read.load(paths, file_format, **options).withColumn("file_name", name)

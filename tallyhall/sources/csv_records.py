@@ -57,39 +57,9 @@ def records_from_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     A split cannot know whether it begins inside a quoted field. Each is therefore read under
     both assumptions, and a pass over one summary row per split settles which of them holds.
     """
-    in_split = Window.partitionBy("file_id", "split").orderBy("line_no")
-    ends = {
-        f"ends_quoted_{start}": csv_text.ends_in_quotes("line", starts_in_quotes=quoted)
-        for start, quoted in _STARTS.items()
-    }
-    lines = _carry_quotes(lines.withColumns(ends), in_split)
-    begun = {
-        f"records_{start}": F.count_if(~F.col(f"quoted_{start}") & ~csv_text.is_blank("line"))
-        for start in _STARTS
-    }
-    lines = materialize(lines.withColumns({name: n.over(in_split) for name, n in begun.items()}))
-
-    placed = lookup(lines, _split_starts(lines), ["file_id", "split"], spread_by=["line_no"])
-    placed = placed.selectExpr(
-        "file_id",
-        "split",
-        "line_no",
-        "line",
-        f"records_before + {_settled('records')} - 1 AS record_no",
-        f"{_settled('quoted')} OR {_settled('left_quoted')} AS is_fragment",
-    )
-    whole = placed.where(~F.col("is_fragment") & ~csv_text.is_blank("line"))
-    joined_up = (
-        placed.where("is_fragment")
-        .groupBy("file_id", "record_no")
-        .agg(F.expr("sort_array(collect_list(struct(split, line_no, line))) AS fragments"))
-        .select("file_id", "record_no", F.array_join("fragments.line", "\n"))
-    )
-    records = (
-        whole.select("file_id", "record_no", "line")
-        .union(joined_up)
-        .select("file_id", "record_no", csv_text.without_line_end("line").alias("record"))
-    )
+    lines = materialize(_read_both_ways(lines))
+    starts = materialize(_split_starts(lines))
+    records = _join_up(lookup(lines, starts, ["file_id", "split"], spread_by=["line_no"]))
 
     first = files.join(records.where("record_no = 0"), "file_id", "left").fillna(0, ["record_no"])
     first = materialize(_with_headers(first))
@@ -105,9 +75,10 @@ def records_from_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _with_headers(first_records: DataFrame) -> DataFrame:
     stripped = f"btrim({csv_text.unquote('field')}, '{WHITE_SPACE}')"
-    return first_records.withColumn("headers", csv_text.fields_of("record")).withColumn(
+    headed = first_records.withColumn("headers", csv_text.fields_of("record")).withColumn(
         "headers", F.expr(f"coalesce(transform(headers, field -> {stripped}), array())")
     )
+    return computed_once(headed, ["headers"])
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
@@ -116,6 +87,21 @@ def _with_fields(records: DataFrame) -> DataFrame:
     return computed_once(split, ["fields"])
 
 
+def _read_both_ways(lines: DataFrame) -> DataFrame:
+    """Add each line's quoting, and the ``records_*`` that its split has begun up to it."""
+    in_split = Window.partitionBy("file_id", "split").orderBy("line_no")
+    ends = {
+        f"ends_quoted_{start}": csv_text.ends_in_quotes("line", starts_in_quotes=quoted)
+        for start, quoted in _STARTS.items()
+    }
+    has_text = ~csv_text.is_blank("line")
+    begun = {
+        f"records_{start}": F.count_if(has_text & ~F.col(f"quoted_{start}")).over(in_split)
+        for start in _STARTS
+    }
+    return _carry_quotes(lines.withColumns(ends), in_split).withColumns(begun)
+
+
 def _carry_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     """Follow the quoting through consecutive pieces of text, for both ways of starting.
 
@@ -152,5 +138,24 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _join_up(lines: DataFrame) -> DataFrame:
+    """Number the records. Only the lines of a record that has several are grouped."""
+    placed = lines.selectExpr(
+        "*",
+        f"records_before + {_settled('records')} - 1 AS record_no",
+        f"{_settled('quoted')} OR {_settled('left_quoted')} AS is_fragment",
+    )
+    single = placed.where(~F.col("is_fragment") & ~csv_text.is_blank("line"))
+    several = (
+        placed.where("is_fragment")
+        .groupBy("file_id", "record_no")
+        .agg(F.expr("sort_array(collect_list(struct(split, line_no, line))) AS fragments"))
+        .select("file_id", "record_no", F.array_join("fragments.line", "\n").alias("line"))
+    )
+    record = csv_text.without_line_end("line").alias("record")
+    return several.union(single.select(several.columns)).select("file_id", "record_no", record)
+
+
 def _settled(name: str) -> str:
+    """SQL for the one of a column's two versions that matches how the split really starts."""
     return f"if(starts_quoted, {name}_inside, {name}_outside)"

@@ -12,7 +12,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._as_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""

@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from tallyhall.operators.reshaping import union_all
 from tallyhall.sources.folders import Folder
 
 SUCCESS = "_SUCCESS"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # A snapshot holds the whole table. It sorts after the batch of its version, which it includes.
 BATCH, SNAPSHOT = "batch", "snapshot"
@@ -111,8 +112,9 @@ class VersionedFolder:
 class StoredTable(VersionedFolder):
     """A table that is replaced as a whole or grows by batches. A batch may add columns."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, **write_options: object) -> None:
         super().__init__(spark, path)
+        self._write_options = {_MARK_SUCCESS: True, **write_options}
         self._schemas: dict[Write, StructType] = {}
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -126,6 +128,15 @@ class StoredTable(VersionedFolder):
     def read(self) -> DataFrame:
         return self._scan(self._live())
 
+    def schema(self) -> StructType:
+        """The columns of the last write, without listing the earlier ones."""
+        return self._scan([next(self._finished())]).schema
+
+    def compact(self, after_batches: int = 32) -> None:
+        """Write a new snapshot if at least this many batches have come since the last one."""
+        if sum(write.kind == BATCH for write in self._live()) >= after_batches:
+            self.replace(self.read(), self.version)
+
     def batch(self, version: int) -> DataFrame:
         """What one batch stored."""
         return self._scan([next(w for w in self._finished() if w[:2] == (version, BATCH))])
@@ -136,15 +147,16 @@ class StoredTable(VersionedFolder):
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> Write:
         write = self._begin(kind, version)
-        _parquet_writer(rows).parquet(self._path(write))
+        rows.write.options(**self._write_options).parquet(self._path(write))
         self._schemas = {write: rows.schema}
         return write
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        newest = writes[0]
-        if newest not in self._schemas:
-            self._schemas[newest] = self.spark.read.parquet(self._path(newest)).schema
-        return self.spark.read.schema(self._schemas[newest]).parquet(*map(self._path, writes))
+        """Read writes, newest first, with the columns of the newest."""
+        paths = [self._path(write) for write in writes]
+        schema = self._schemas.get(writes[0]) or self.spark.read.parquet(paths[0]).schema
+        self._schemas[writes[0]] = schema
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class KeyedTable(StoredTable):
@@ -164,11 +176,10 @@ class KeyedTable(StoredTable):
         if cleared is not None:
             markers = cleared.selectExpr(*self.keys, "true AS _removed")
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.expr(f"{version}L")), BATCH, version)
+        stamp = F.expr(f"{version}L").alias("_version", metadata={"keys": self.keys})
+        self._write(changes.select("*", stamp), BATCH, version)
 
-    def merge(
-        self, rows: DataFrame, version: int, *, newest_by: Sequence[str], track: str
-    ) -> None:
+    def merge(self, rows: DataFrame, version: int, *, newest_by: Sequence[str], track: str) -> None:
         """Upsert each key's newest row, unless the stored one is at least as new.
 
         The old and new values of the column ``track`` are noted for ``touched``.
@@ -214,11 +225,6 @@ class KeyedTable(StoredTable):
         )
         return changed.unionByName(unchanged, allowMissingColumns=True)
 
-    def compact(self, after_batches: int = 32) -> None:
-        """Write a new snapshot if at least this many batches have come since the last one."""
-        if sum(write.kind == BATCH for write in self._live()) >= after_batches:
-            self.replace(self.read(), self.version)
-
 
 class PartitionedTable(StoredTable):
     """A table with one folder per value of a column of plain labels, each replaceable alone."""
@@ -231,7 +237,7 @@ class PartitionedTable(StoredTable):
         # Rebalancing gathers a small partition into one file and splits a large one into many.
         evened = rows.hint("rebalance", self.column)
         path = self._path(self._begin(SNAPSHOT, version))
-        _parquet_writer(evened).partitionBy(self.column).parquet(path)
+        evened.write.options(**self._write_options).partitionBy(self.column).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
@@ -271,9 +277,13 @@ def store(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """Read a table that was replaced or appended to. Upserted ones need a ``KeyedTable``."""
-    return StoredTable(spark, f"{output_dir}/{name}").read()
-
-
-def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    """The present content of any stored table, whichever way it is kept."""
+    path = f"{output_dir}/{name}"
+    table = StoredTable(spark, path)
+    for entry in Folder(spark, table.newest_path()).names():
+        if "=" in entry:
+            return PartitionedTable(spark, path, entry.partition("=")[0]).read()
+    for field in table.schema():
+        if field.name == "_version" and "keys" in field.metadata:
+            return KeyedTable(spark, path, field.metadata["keys"]).read()
+    return table.read()

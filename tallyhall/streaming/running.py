@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.operators.sizes import source_bytes
+from tallyhall.operators.sizes import shuffle_width, source_bytes
 from tallyhall.session import temporary_settings
 from tallyhall.sources.stored import StoredTable
 
@@ -82,22 +82,21 @@ def replay(spark: SparkSession, table_path: str, landing_dir: str, batches: int
     """Read a Parquet table as a stream of several batches, for a backfill.
 
     A table of many files is streamed in place. One with fewer files than batches is first
-    dealt into pieces in ``landing_dir``, once.
+    cut into pieces in ``landing_dir``, once.
     """
     table = spark.read.parquet(table_path)
-    files = len(table.inputFiles())
-    if files < batches:
+    if len(table.inputFiles()) < batches:
         pieces = min(source_bytes(table) // _PIECE_BYTES + 1, spark.sparkContext.defaultParallelism)
-        files = batches * pieces
-        landing = StoredTable(spark, landing_dir)
-        if not landing.exists():
-            landing.replace(table.repartition(files))
+        rows_per_piece = math.ceil(table.count() / (batches * pieces))
+        landing = StoredTable(spark, landing_dir, maxRecordsPerFile=rows_per_piece)
+        table = landing.read() if landing.exists() else landing.replace(table)
         table_path = landing.newest_path()
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(table_path)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path)
 
 
 def state_partitions_for(table: DataFrame) -> int:
     """Enough partitions for a job that remembers all of this table, and one for every core."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return max(cores, source_bytes(table) // _STATE_PARTITION_BYTES)
+    return min(max(cores, source_bytes(table) // _STATE_PARTITION_BYTES), shuffle_width(table))

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from tallyhall.operators.reshaping import local_table
-from tallyhall.queries.sql import reference_sql
+from tallyhall.queries.sql import full_sql
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -40,7 +40,7 @@ def open_tables(data_dir):
 
 
 def expected_rows(data_dir, name):
-    return open_tables(data_dir).sql(reference_sql(name)).fetchall()
+    return open_tables(data_dir).sql(full_sql(name)).fetchall()
 
 
 def rows_of(table):
@@ -92,7 +92,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, data_dir, name):
     database = open_tables(data_dir)
-    expected = database.sql(reference_sql(name))
+    expected = database.sql(full_sql(name))
     types = [SPARK_TYPES[str(data_type)] for data_type in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result, expected.fetchall())

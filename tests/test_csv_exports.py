@@ -1,6 +1,7 @@
-"""Reading, judging and loading CSV files. The files, broken ones included, are made up."""
+"""Reading, checking and loading CSV files. The files, broken ones included, are made up."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -85,6 +86,12 @@ def test_any_cells_survive_a_round_trip(tmp_path, read_cells):
     assert_same_rows(read_cells(folder_of(tmp_path, notes=text.getvalue())), expected)
 
 
+def test_a_compressed_file_is_read_and_other_files_are_ignored(tmp_path, read_cells):
+    (tmp_path / "links.csv.gz").write_bytes(gzip.compress(b'id\n"a\nb"\n'))
+    (tmp_path / "notes.txt").write_text("id\nc\n")
+    assert read_cells(str(tmp_path)) == [(1, 1, "id", "a\nb")]
+
+
 def test_a_broken_file_affects_no_other(tmp_path, read_cells):
     folder = folder_of(
         tmp_path, payment_links_1='id,id\n1,2\n"never closed\n3,4', payment_links_2="id\n5"

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhall.plans.estimates import median_payments
 from tallyhall.queries import estimates
-from tallyhall.queries.sql import reference_sql
+from tallyhall.queries.sql import full_sql
 from tests.support import open_tables, rows_of
 
 
@@ -18,7 +18,7 @@ def data_dir(request):
 
 
 def select(data_dir, columns, name):
-    return open_tables(data_dir).sql(f"SELECT {columns} FROM ({reference_sql(name)})").fetchall()
+    return open_tables(data_dir).sql(f"SELECT {columns} FROM ({full_sql(name)})").fetchall()
 
 
 def is_near(estimate, truth):

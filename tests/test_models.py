@@ -17,7 +17,7 @@ from tallyhall.operators.encoding import Encoding
 from tallyhall.operators.reshaping import local_table
 from tallyhall.operators.splitting import fold_number
 from tallyhall.queries import analysis, models
-from tallyhall.queries.sql import reference_sql
+from tallyhall.queries.sql import full_sql
 from tallyhall.sources.stored import read_stored
 from tests.support import assert_same_rows, expected_rows, open_tables, rows_of
 
@@ -198,8 +198,8 @@ def test_cross_validation_matches_exact_fits_and_saves_the_best(spark, small_dir
 def test_new_clients_are_scored_with_the_training_levels(spark, small_dir, sample):
     database = open_tables(small_dir)
     categories = ["postcode", "class_day", "class_time", "class_type"]
-    known = database.sql(reference_sql("complete_model_rows")).df()[categories]
-    new = database.sql(reference_sql("csv_model_dataset")).df()
+    known = database.sql(full_sql("complete_model_rows")).df()[categories]
+    new = database.sql(full_sql("csv_model_dataset")).df()
     new = new.sort_values(["client_id", "postcode"])
     x = np.column_stack(
         [

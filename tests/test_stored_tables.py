@@ -6,7 +6,7 @@ import pytest
 
 from tallyhall.operators.reshaping import local_table
 from tallyhall.sources.scratch import shared_folder
-from tallyhall.sources.stored import KeyedTable, PartitionedTable, StoredTable
+from tallyhall.sources.stored import KeyedTable, PartitionedTable, StoredTable, read_stored
 from tests.support import assert_same_rows, stopped_at
 
 
@@ -41,7 +41,7 @@ def test_upserts_insert_replace_and_remove(spark, tmp_path, pairs, either_plan):
     table.upsert(pairs((None, 1)), 1, cleared=pairs(("gone", 0), ("back", 0), (None, 0)))
     table.upsert(pairs(("back", 2), ("new", 2), ("new", 3)), 2)
     expected = [("kept", 0), (None, 1), ("back", 2), ("new", 2), ("new", 3)]
-    assert_same_rows(table.read(), expected)
+    assert_same_rows(read_stored(spark, str(tmp_path.parent), tmp_path.name), expected)
     assert_same_rows(table.read(among=pairs(("", 0), ("", 1)).select("value")), expected[:2])
 
     table.compact(after_batches=3)
@@ -71,7 +71,8 @@ def test_one_partition_is_replaced_whole_or_not_at_all(spark, tmp_path, pairs):
     assert_same_rows(table.read().select("key", "value"), original)
     table.replace_partition("007", pairs(("007", 9)))
     table.replace_partition("2024-01", pairs())
-    assert_same_rows(table.read().select("key", "value"), [("2024-02", 2), ("007", 9)])
+    stored = read_stored(spark, str(tmp_path.parent), tmp_path.name)
+    assert_same_rows(stored.select("key", "value"), [("2024-02", 2), ("007", 9)])
 
 
 def test_a_cluster_must_name_its_shared_folder():

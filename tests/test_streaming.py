@@ -5,7 +5,7 @@ from functools import partialmethod
 import pytest
 
 from tallyhall.queries import streams
-from tallyhall.sources.stored import KeyedTable
+from tallyhall.sources.stored import StoredTable
 from tallyhall.streaming.exports import watch_folder
 from tallyhall.streaming.running import Sink
 from tests.awkward import write_csv_folder
@@ -29,7 +29,7 @@ from tests.support import assert_matches_sql, assert_same_rows, expected_rows, s
 def test_a_restart_loses_and_repeats_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, name, table, after_writing
 ):
-    monkeypatch.setattr(KeyedTable, "compact", partialmethod(KeyedTable.compact, after_batches=2))
+    monkeypatch.setattr(StoredTable, "compact", partialmethod(StoredTable.compact, after_batches=2))
     job = getattr(streams, name)
     with stopped_at(f"/{table}/batch_1_1", after_writing=after_writing):
         job(spark, awkward_dir, str(tmp_path))
