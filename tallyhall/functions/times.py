@@ -5,6 +5,8 @@ Times are ``timestamp_ntz`` throughout, and nothing here goes through the sessio
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ _ISO_TIME = (
     rf"\A({_DATE}(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?|\z))"
     rf"(?:Z|({_OFFSET}))?\z"
 )
+_ALL_NUMERIC_FORMAT = re.compile(r"(?:yyyy|MM(?!M)|dd|HH|mm|ss|[-/.: ])+")
 
 
 def parse_export_time(text: Column) -> Column:
@@ -47,7 +50,12 @@ def _parse_iso(text: Column) -> Column:
 def _parse_with_format(text: Column, pattern: str) -> Column:
     # Spark's only parser that does not fail on bad text returns an instant, so name the zone.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+    parsed = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+    if not _ALL_NUMERIC_FORMAT.fullmatch(pattern):
+        return parsed
+    # How strict the parser is about widths depends on a session setting; this check does not.
+    shape = re.sub("[a-zA-Z]", "[0-9]", re.escape(pattern))
+    return F.when(F.rlike(text, F.lit(rf"\A{shape}\z")), parsed)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

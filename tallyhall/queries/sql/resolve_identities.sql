@@ -1,14 +1,19 @@
--- Every client that is the least of all its accounts spreads its name as far as it reaches.
+-- Each client takes the least name among its neighbours, until no name changes.
 WITH RECURSIVE pairs AS MATERIALIZED (
     SELECT client_id, customer_id,
            if(customer_id IS NULL, client_id, min(client_id) OVER (PARTITION BY customer_id)) AS hub
     FROM {{client_accounts}}),
-edges AS (SELECT client_id AS one, hub AS other FROM pairs UNION SELECT hub, client_id FROM pairs),
-reached(client_id, name) AS (
-    SELECT client_id, client_id FROM pairs GROUP BY client_id HAVING min(hub) = client_id
-    UNION
-    SELECT other, name FROM reached JOIN edges ON one = client_id WHERE name < other),
-payers AS (SELECT client_id, min(name) AS payer_id FROM reached GROUP BY client_id)
+edges AS MATERIALIZED (
+    SELECT client_id AS one, hub AS other FROM pairs UNION SELECT hub, client_id FROM pairs),
+payers(client_id, payer_id) USING KEY (client_id) AS (
+    SELECT DISTINCT client_id, client_id FROM pairs
+    UNION ALL
+    SELECT other, min(changed.payer_id)
+    FROM payers changed
+    JOIN edges ON one = changed.client_id
+    JOIN recurring.payers known ON known.client_id = other
+    WHERE changed.payer_id < known.payer_id
+    GROUP BY other)
 SELECT client_id, payer_id, client_count, customer_count
 FROM payers
 JOIN (SELECT payer_id, count(DISTINCT client_id) AS client_count,
