@@ -21,7 +21,7 @@ from tallyhall.operators.profiling import null_shares
 from tallyhall.operators.reshaping import local_table, union_all
 from tallyhall.operators.validation import require_columns
 from tallyhall.plans import clients, customers
-from tallyhall.plans.cleaning import CLASS_COLUMNS, Rules
+from tallyhall.plans.cleaning import CLASS_COLUMNS, Rules, accept_times
 from tallyhall.plans.transactions import full_transactions, require_rows_in_all
 from tallyhall.session import side_by_side
 from tallyhall.settings import DEFAULTS, Settings
@@ -70,7 +70,7 @@ def run_analysis(
     exports = Exports(*side_by_side(spark, *(partial(load, *export) for export in given)))
     require_rows_in_all(exports)
 
-    run = _Run(exports, output_dir, settings)
+    run = _Run(exports.transform(accept_times, settings.time_format), output_dir, settings)
     run.require_same_settings()
     side_by_side(spark, run.by_client, run.by_account, run.transactions)
     return {name: run.results[name] for name in RESULTS}

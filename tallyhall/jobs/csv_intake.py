@@ -12,7 +12,7 @@ from tallyhall.errors import DataValidationError
 from tallyhall.operators.columns import drop_listed, parse_timestamps, quoted, sql_text
 from tallyhall.operators.reshaping import union_all
 from tallyhall.plans import customers, exports
-from tallyhall.plans.cleaning import TIME_COLUMNS, Rules
+from tallyhall.plans.cleaning import TIME_COLUMNS, Rules, accept_times
 from tallyhall.plans.totals import summarize
 from tallyhall.plans.transactions import TRANSACTION_COLUMNS, transactions
 from tallyhall.session import side_by_side
@@ -100,7 +100,8 @@ def load_payments(files: CsvFiles, output_dir: str) -> DataFrame:
 
 def summarize_clients(files: CsvFiles, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """From raw files to stored ``transactions`` and ``client_summary``."""
-    joined = transactions(pooled_exports(files, output_dir), Rules.for_area(settings.postcodes))
+    pooled = pooled_exports(files, output_dir).transform(accept_times, settings.time_format)
+    joined = transactions(pooled, Rules.for_area(settings.postcodes))
     joined = joined.select(*exports.RECORD_KEY, *TRANSACTION_COLUMNS).drop("row_ord")
     return store(summarize(store(joined, output_dir, "transactions")), output_dir, "client_summary")
 
@@ -111,7 +112,7 @@ def roll_up_customers(files: CsvFiles, output_dir: str, settings: Settings = DEF
     headers = exports.distinct_headers(screen(records, output_dir).where("passed"))
     extra_types = dict.fromkeys(_outside_layout(PAYMENTS, headers.get(PAYMENTS, [])), "string")
     typed = exports.typed_table(exports.loadable(records, PAYMENTS), PAYMENTS, extra_types)
-    payments = exports.in_file_order(materialize(typed))
+    payments = accept_times(exports.in_file_order(materialize(typed)), settings.time_format)
 
     rules = Rules.for_area(settings.postcodes)
     prepared = customers.prepare_unified(payments, rules, settings.deny_list).drop("row_ord")

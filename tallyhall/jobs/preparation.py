@@ -11,7 +11,7 @@ from tallyhall.operators.columns import drop_listed, quoted, says_something
 from tallyhall.operators.reshaping import local_table
 from tallyhall.operators.sizes import reusable
 from tallyhall.operators.validation import require_rows
-from tallyhall.plans.cleaning import STANDARD_RULES, Rules, clean, tidy
+from tallyhall.plans.cleaning import STANDARD_RULES, Rules, accept_times, clean, tidy
 from tallyhall.plans.customers import prepare_unified
 from tallyhall.plans.payments import ANY_FLAW, FLAWS, flag_flaws
 from tallyhall.session import side_by_side
@@ -40,6 +40,7 @@ def prepare_primary(exports: Exports, output_dir: str) -> DataFrame:
 def store_unified(payments: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the payments prepared by customer account as ``prepare_unified``."""
     require_rows(payments, "payments")
+    payments = accept_times(payments, settings.time_format)
     prepared = prepare_unified(payments, Rules.for_area(settings.postcodes), settings.deny_list)
     return store(prepared, output_dir, "prepare_unified")
 

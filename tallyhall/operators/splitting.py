@@ -9,18 +9,18 @@ split is then a comparison with a constant.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.operators.columns import quoted
+from tallyhall.operators.joins import equi_join
 
 TRAIN, TEST = "train", "test"
 
-# 4,096 prefixes: that many counts per stratum are collected, and that share of rows is ranked.
+# There are 4,096 prefixes, so only that small a share of the rows is ever ranked.
 _PREFIX_DIGITS = 3
 
 
@@ -31,7 +31,7 @@ def stratified_split(
     draw = _Draw(rows, keys, seed, F.col(quoted(label)))
     quotas = holdout_quotas(draw.sizes, test_share)
     cutoff = F.lit("")
-    for (stratum, _), ticket in draw.tickets_at(list(quotas.items())).items():
+    for (stratum, _), ticket in draw.tickets_at(quotas.items()).items():
         cutoff = F.when(F.col(quoted(label)).eqNullSafe(stratum), ticket).otherwise(cutoff)
     return F.when(draw.ticket <= cutoff, TEST).otherwise(TRAIN)
 
@@ -39,7 +39,7 @@ def stratified_split(
 def grouped_split(rows: DataFrame, keys: Sequence[str], test_share: float, seed: int) -> Column:
     """``train`` or ``test`` per distinct key, so that all rows of a key share one side."""
     draw = _Draw(rows.select(*map(quoted, keys)).distinct(), keys, seed, F.lit(0))
-    cutoffs = draw.tickets_at(list(holdout_quotas(draw.sizes, test_share).items()))
+    cutoffs = draw.tickets_at(holdout_quotas(draw.sizes, test_share).items())
     return F.when(draw.ticket <= max(cutoffs.values(), default=""), TEST).otherwise(TRAIN)
 
 
@@ -64,7 +64,7 @@ def holdout_quotas(sizes: Mapping[Hashable, int], test_share: float) -> dict[Has
 
 
 class _Draw:
-    """The tickets of a table, with their counts per stratum and prefix."""
+    """The tickets of a table, and the ``sizes`` of its strata."""
 
     def __init__(
         self,
@@ -77,34 +77,24 @@ class _Draw:
         # Lengths keep ("ab", "c") and ("a", "bc") apart.
         parts = (f"coalesce(length({key}) || ':' || {key}, '')" for key in map(quoted, keys))
         self.ticket = F.expr(f"md5(concat_ws('|', '{purpose}', '{seed}', {', '.join(parts)}))")
-        self._tickets = rows.select(
-            stratum.alias("stratum"),
-            F.substring(self.ticket, 1, _PREFIX_DIGITS).alias("prefix"),
-            self.ticket.alias("ticket"),
-        )
-        counts = self._tickets.groupBy("stratum", "prefix").count().toArrow().sort_by("prefix")
-        self._counts: dict[Hashable, dict[str, int]] = defaultdict(dict)
-        for entry in counts.to_pylist():
-            self._counts[entry["stratum"]][entry["prefix"]] = entry["count"]
-        self.sizes = {stratum: sum(counts.values()) for stratum, counts in self._counts.items()}
+        self._tickets = rows.select(stratum.alias("stratum"), self.ticket.alias("ticket"))
+        self.sizes = dict(self._tickets.groupBy("stratum").count().collect())
 
-    def tickets_at(self, ranks: Sequence[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], str]:
+    def tickets_at(self, ranks: Iterable[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], str]:
         """The ticket at each (stratum, rank), counted from 1. Rank 0 has none."""
-        places = {self._place(stratum, rank): (stratum, rank) for stratum, rank in ranks if rank}
-        if not places:
+        wanted = [F.struct(F.lit(stratum), F.lit(rank)) for stratum, rank in set(ranks)]
+        if not wanted:
             return {}
-        in_prefix = Window.partitionBy("stratum", "prefix").orderBy("ticket")
-        candidates = (
-            self._tickets.where(F.col("prefix").isin([prefix for _, prefix, _ in places]))
-            .withColumn("place", F.row_number().over(in_prefix))
-            .where(F.col("place").isin([place for _, _, place in places]))
+        tickets = self._tickets.withColumn("prefix", F.substring("ticket", 1, _PREFIX_DIGITS))
+        through = F.sum("count").over(Window.partitionBy("stratum").orderBy("prefix"))
+        prefixes = tickets.groupBy("stratum", "prefix").count().withColumn("through", through)
+        # One row per rank: the prefix that it falls in, and its place there.
+        places = (
+            prefixes.select("*", F.inline(F.array(*wanted)).alias("wanted_in", "rank"))
+            .withColumn("place", F.expr("rank - (through - count)"))
+            .where("stratum <=> wanted_in AND place BETWEEN 1 AND count")
         )
-        found = {(row.stratum, row.prefix, row.place): row.ticket for row in candidates.collect()}
-        return {wanted: found[place] for place, wanted in places.items()}
-
-    def _place(self, stratum: Hashable, rank: int) -> tuple[Hashable, str, int]:
-        for prefix, count in self._counts[stratum].items():
-            if rank <= count:
-                return stratum, prefix, rank
-            rank -= count
-        raise IndexError(f"stratum {stratum!r} has too few rows")
+        near = equi_join(tickets, F.broadcast(places), ["stratum", "prefix"], "inner", True)
+        place = F.row_number().over(Window.partitionBy("stratum", "rank").orderBy("ticket"))
+        found = near.withColumn("own_place", place).where("own_place = place")
+        return {(row.stratum, row.rank): row.ticket for row in found.collect()}

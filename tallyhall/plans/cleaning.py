@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions import schedule
 from tallyhall.functions.postcodes import outward_postcode
 from tallyhall.functions.text import clean_email, clean_name
+from tallyhall.functions.times import parse_mixed_time
 from tallyhall.operators import columns
 
 TIME_COLUMNS = ("created", "refunded_at")
@@ -36,6 +37,14 @@ def tidy(table: DataFrame) -> DataFrame:
     return columns.nans_to_null(columns.trim_headers(table))
 
 
+def accept_times(table: DataFrame, time_format: str | None) -> DataFrame:
+    """Parse the times as ISO 8601 or in ``time_format``, if one is given, ahead of cleaning."""
+    if time_format is None:
+        return table
+    parser = partial(parse_mixed_time, fallback_format=time_format)
+    return columns.parse_timestamps(columns.trim_headers(table), TIME_COLUMNS, parser)
+
+
 def standardize_customer(table: DataFrame) -> DataFrame:
     """Clean ``email`` and ``customer_name``; either may be absent."""
     return columns.rewrite(table, {"email": clean_email, "customer_name": clean_name})

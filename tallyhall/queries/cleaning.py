@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +46,7 @@ def parse_mixed_timestamps(
     spark: SparkSession, data_dir: str, fallback_format: str = times.DAY_FIRST_FORMAT
 ) -> DataFrame:
     """Payment and refund times in UTC, also where they are ISO 8601 or in ``fallback_format``."""
-    parser = partial(times.parse_mixed_time, fallback_format=fallback_format)
-    parsed = columns.parse_timestamps(read_payments(spark, data_dir), TIME_COLUMNS, parser)
+    parsed = cleaning.accept_times(read_payments(spark, data_dir), fallback_format)
     return columns.select_available(parsed, ["row_ord", *TIME_COLUMNS])
 
 

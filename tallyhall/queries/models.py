@@ -21,7 +21,7 @@ from tallyhall.models.inputs import (
 from tallyhall.models.logistic import fit_logistic
 from tallyhall.operators.encoding import Encoding
 from tallyhall.plans import clients
-from tallyhall.plans.cleaning import Rules
+from tallyhall.plans.cleaning import Rules, accept_times
 from tallyhall.plans.clients import CLIENT_KEYS
 from tallyhall.queries.analysis import client_summary
 from tallyhall.session import side_by_side
@@ -29,7 +29,7 @@ from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.csv_files import open_csv_files
 from tallyhall.sources.scratch import materialize, new_folder
 from tallyhall.sources.stored import store
-from tallyhall.sources.tables import read_exports
+from tallyhall.sources.tables import Exports, read_exports
 
 
 def one_hot_drop_first(
@@ -141,7 +141,7 @@ def score_new_clients(
 
     def new_clients() -> DataFrame:
         arrived = pooled_exports(open_csv_files(spark, data_dir), output_dir)
-        return materialize(clients.model_dataset(arrived, Rules.for_area(settings.postcodes)))
+        return materialize(_dataset_of(arrived, settings))
 
     train = partial(training.train_for_scoring, _dataset(spark, data_dir, settings), model_dir)
     dataset, _ = side_by_side(spark, new_clients, train)
@@ -149,7 +149,12 @@ def score_new_clients(
 
 
 def _dataset(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return clients.model_dataset(read_exports(spark, data_dir), Rules.for_area(settings.postcodes))
+    return _dataset_of(read_exports(spark, data_dir), settings)
+
+
+def _dataset_of(exports: Exports, settings: Settings) -> DataFrame:
+    timed = exports.transform(accept_times, settings.time_format)
+    return clients.model_dataset(timed, Rules.for_area(settings.postcodes))
 
 
 def _inputs(spark: SparkSession, data_dir: str, settings: Settings) -> ModelInputs:

@@ -66,12 +66,17 @@ class DenyList:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything besides the input that decides the results of a run."""
+    """Everything besides the input that decides the results of a run.
+
+    Times count only if written ``YYYY-MM-DD HH:MM:SS``. With a ``time_format``, which is a Spark
+    datetime pattern, times in that format and in any ISO 8601 form count too.
+    """
 
     seed: int = 42
     test_share: float = 0.25
     postcodes: tuple[str, ...] = SERVICE_AREA
     deny_list: DenyList = DenyList()
+    time_format: str | None = None
     forest_trees: int = 300
     forest_depth: int = 8
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -22,6 +23,10 @@ class Exports(NamedTuple):
     checkout_sessions: DataFrame
     payment_links: DataFrame
 
+    def transform(self, step: Callable[..., DataFrame], *arguments: object) -> Exports:
+        """Apply the same step to all three."""
+        return Exports(*(step(table, *arguments) for table in self))
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

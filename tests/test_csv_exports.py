@@ -162,6 +162,20 @@ def test_a_rerun_replaces_the_stored_results(spark, csv_dir, awkward_dir, tmp_pa
     assert not {"a`b (metadata)", "link_id", "utm_source"} & set(columns)
 
 
+def test_exports_may_write_their_times_in_another_format(spark, tmp_path):
+    text = (
+        "id,Created date (UTC),Amount,Customer Email,Card Address Zip,"
+        "Customer Name,Payment Link ID\n"
+        "p1,01/02/2024 10:00,5,ann@example.test,SE23\n"
+        "p2,2024-03-02 10:00,5,ann@example.test,SE23\n"
+    )
+    folder = folder_of(tmp_path, payments=text)
+    for time_format, months in ((None, None), ("dd/MM/yyyy HH:mm", 1.0)):
+        settings = Settings(time_format=time_format)
+        summary = csv_exports.exports_to_client_summary(spark, folder, settings=settings)
+        assert summary.first().lifetime_months == months
+
+
 def test_the_deny_list_is_a_parameter(spark, tmp_path):
     folder = folder_of(tmp_path / "in", payments="id,Fee,fee,Note (private)\n1,2,3,4\n")
     settings = Settings(deny_list=DenyList(headers=("Fee",), endings=("(private)",)))
