@@ -10,6 +10,8 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from tallyhall.errors import DataValidationError
 from tallyhall.jobs.analysis import describe_results, run_analysis
 from tallyhall.queries import catalog
@@ -20,18 +22,26 @@ from tallyhall.streaming.running import Sink
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Data that fails validation gives a message and exit status 1."""
+    """Run one command. Input that is missing or invalid gives a message and exit status 1."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhall").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except DataValidationError as problem:
-        print(f"tallyhall: {problem}", file=sys.stderr)
-        return 1
+        return _complain(problem)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return _complain(problem.getMessage())
     return 0
 
 
+def _complain(problem: object) -> int:
+    print(f"tallyhall: {problem}", file=sys.stderr)
+    return 1
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhall", description="Payment and churn analytics.")
     commands = parser.add_subparsers(required=True)
@@ -64,7 +74,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _settings(path: str) -> Settings:
-    return Settings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
+    try:
+        return Settings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(f"{path}: {problem}") from problem
 
 
 def _list(_arguments: argparse.Namespace) -> None:

@@ -28,8 +28,11 @@ MAX_SPLIT_KEYS = 1000
 # A many-to-many key is cut into blocks of about this many rows from each side.
 BLOCK_ROWS = 500
 
+# Parts of a key are hashed to tasks, so it takes several per task to load the tasks evenly.
 _PARTS_PER_TASK = 8
 _MAX_PARTS = 4096
+
+# A key is hot if it turns up this often in a sample of about this much of the input.
 _SAMPLE_BYTES = 2 << 20
 _MIN_SAMPLE_SHARE = 1e-4
 _MIN_SIGHTINGS = 20
@@ -111,7 +114,8 @@ def join_all_matches(
         _part(right.columns, F.col("_columns")).alias("_column"),
         F.lit(True).alias("_matched"),
     )
-    joined = equi_join(left_blocks, right_blocks, [*keys, "_row", "_column"], "left", True)
+    block = [*keys, "_row", "_column"]
+    joined = equi_join(left_blocks, right_blocks, block, "left", match_nulls=True)
     # A key with several columns has matches, so an empty block of it is not an unmatched row.
     return joined.where("_matched OR _columns = 1").drop(
         "_rows", "_columns", "_row", "_column", "_matched"
@@ -130,7 +134,7 @@ def equi_join(
 
 
 def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
-    """The commonest values, taken from a sample. They decide where rows go, never which do."""
+    """The commonest values of a sample. They only decide where rows go; every row is joined."""
     share = min(1.0, max(_SAMPLE_BYTES / max(source_bytes(rows), 1), _MIN_SAMPLE_SHARE))
     sample = rows.selectExpr(f"{expression} AS value").sample(share, seed=0)
     common = sample.groupBy("value").count().where(f"count >= {_MIN_SIGHTINGS}")
@@ -160,7 +164,6 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: i
 
 
 def _most_parts(rows: DataFrame) -> int:
-    """Parts are hashed to tasks, so it takes several per task to load the tasks evenly."""
     return min(_PARTS_PER_TASK * shuffle_width(rows), _MAX_PARTS)
 
 

@@ -94,7 +94,8 @@ class _Draw:
             .withColumn("place", F.expr("rank - (through - count)"))
             .where("stratum <=> wanted_in AND place BETWEEN 1 AND count")
         )
-        near = equi_join(tickets, F.broadcast(places), ["stratum", "prefix"], "inner", True)
+        bucket = ["stratum", "prefix"]
+        near = equi_join(tickets, F.broadcast(places), bucket, "inner", match_nulls=True)
         place = F.row_number().over(Window.partitionBy("stratum", "rank").orderBy("ticket"))
         found = near.withColumn("own_place", place).where("own_place = place")
         return {(row.stratum, row.rank): row.ticket for row in found.collect()}

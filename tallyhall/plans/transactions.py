@@ -27,6 +27,7 @@ from tallyhall.plans.cleaning import (
     Rules,
     clean,
     enrich,
+    with_known,
 )
 from tallyhall.session import side_by_side
 from tallyhall.sources.layouts import LINKS, PAYMENTS, SESSIONS
@@ -102,18 +103,27 @@ def join_both(payments: DataFrame, names: DataFrame, starts: DataFrame) -> DataF
     return join_sessions(named, starts, keys_like=payments)
 
 
-def transactions(exports: Exports, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The joined table, with every payments column."""
+def transactions(
+    exports: Exports, rules: Rules = STANDARD_RULES, match_nulls: bool = True
+) -> DataFrame:
+    """The joined table, with every payments column.
+
+    Without ``match_nulls``, a session that lacks its link or client matches nothing. That
+    removes most of the multiplied rows, and is the better choice for a large export.
+    """
+    starts = distinct_sessions(exports.checkout_sessions)
     return join_both(
         joinable_payments(exports.payments, rules),
         link_names(exports.payment_links),
-        distinct_sessions(exports.checkout_sessions),
+        starts if match_nulls else with_known(starts, SESSION_KEYS),
     )
 
 
-def full_transactions(exports: Exports, rules: Rules = STANDARD_RULES) -> DataFrame:
+def full_transactions(
+    exports: Exports, rules: Rules = STANDARD_RULES, match_nulls: bool = True
+) -> DataFrame:
     """``TRANSACTION_COLUMNS``, followed by the other payments columns that carry something."""
-    joined = transactions(exports, rules)
+    joined = transactions(exports, rules, match_nulls)
     others = columns.drop_listed(columns.trim_headers(exports.payments), TRANSACTION_COLUMNS)
     left_out = {*TRANSACTION_COLUMNS, *columns.empty_columns(others)}
     return columns.select_available(

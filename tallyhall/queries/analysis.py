@@ -46,18 +46,24 @@ def join_checkout_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions(
-    spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES, all_columns: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = STANDARD_RULES,
+    all_columns: bool = False,
+    match_nulls: bool = True,
 ) -> DataFrame:
     """Payments joined to their links and checkout sessions, with postcode district and class.
 
     A payment comes once per listing of its link and per matching session time. ``all_columns``
-    adds the other payments columns that are not empty.
+    adds the other payments columns that are not empty. Unless ``match_nulls`` is turned off, a
+    nameless payment matches every nameless session of its link.
     """
     exports = read_exports(spark, data_dir)
     joins.require_rows_in_all(exports)
     if all_columns:
-        return joins.full_transactions(exports, rules)
-    return select_available(joins.transactions(exports, rules), joins.TRANSACTION_COLUMNS)
+        return joins.full_transactions(exports, rules, match_nulls)
+    joined = joins.transactions(exports, rules, match_nulls)
+    return select_available(joined, joins.TRANSACTION_COLUMNS)
 
 
 def transactions_first_session(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,19 @@ def test_bad_data_gives_a_message_and_a_failure_status(tmp_path, capsys):
     assert "export.csv lacks required columns: Amount," in capsys.readouterr().err
 
 
+@pytest.mark.usefixtures("spark")
+def test_missing_input_gives_a_message_and_a_failure_status(tmp_path, capsys):
+    assert main(["query", "clean_payments", str(tmp_path)]) == 1
+    assert "payments.parquet" in capsys.readouterr().err
+
+
+def test_a_misspelt_setting_is_named(tmp_path, capsys):
+    (tmp_path / "settings.json").write_text('{"sead": 7}')
+    with pytest.raises(SystemExit):
+        main(["query", "model_inputs", "unused", f"--settings={tmp_path}/settings.json"])
+    assert "sead" in capsys.readouterr().err
+
+
 def test_settings_are_read_from_json():
     values = json.loads('{"seed": 7, "postcodes": ["N1"], "deny_list": {"headers": ["Fee"]}}')
     expected = Settings(seed=7, postcodes=("N1",), deny_list=DenyList(headers=("Fee",)))

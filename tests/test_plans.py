@@ -72,9 +72,13 @@ def test_repeated_links_and_sessions_multiply_a_payment(spark, tmp_path):
         ],
         payment_links=[{"link_id": "l", "link_name": "Clay"}] * 2,
     )
-    joined = analysis.transactions(spark, data_dir)["row_ord", "link_name", "session_created"]
     doubled = [(1, "Clay", datetime(2024, 1, 1)), (1, "Clay", None)] * 2
-    assert_same_rows(joined, [*doubled, (2, None, datetime(2024, 1, 2)), (3, None, None)])
+    for match_nulls, nameless_visit in ((True, datetime(2024, 1, 2)), (False, None)):
+        joined = analysis.transactions(spark, data_dir, match_nulls=match_nulls)
+        assert_same_rows(
+            joined.select("row_ord", "link_name", "session_created"),
+            [*doubled, (2, None, nameless_visit), (3, None, None)],
+        )
 
 
 def test_transactions_refuse_an_empty_export(spark, tmp_path):
