@@ -155,15 +155,15 @@ def by_header(records: DataFrame, names: Mapping[str, str], *others: str) -> Dat
 
     A column that is not named after its header has the header in its metadata.
     """
-    # One loop over the fields: an expression for each would be too much code for the JVM's JIT.
-    finished = records.selectExpr("*", f"transform(fields, f -> {cell_value('f')}) AS _cells")
+    # Loops, because an expression per header would be too much code for the JVM to compile.
+    wanted = f"CAST(array({', '.join(map(sql_text, names))}) AS array<string>)"
+    fields = f"transform({wanted}, header -> get(fields, places[header]))"
+    picked = records.selectExpr("*", f"transform({fields}, f -> {cell_value('f')}) AS _cells")
     values = (
-        F.expr(f"get(_cells, int(array_position(headers, {sql_text(header)})) - 1)").alias(
-            name, metadata=None if name == header else {"header": header}
-        )
-        for header, name in names.items()
+        F.get("_cells", number).alias(name, metadata=None if name == header else {"header": header})
+        for number, (header, name) in enumerate(names.items())
     )
-    return finished.select(*RECORD_KEY, *values, *map(F.expr, others))
+    return picked.select(*RECORD_KEY, *values, *map(F.expr, others))
 
 
 def typed_table(

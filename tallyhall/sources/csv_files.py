@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.reshaping import local_table
+from tallyhall.operators.sizes import shuffle_width, source_bytes
 from tallyhall.sources.csv_records import FILE_COLUMNS, records_from_lines, records_from_texts
 from tallyhall.sources.layouts import kind_of_file
 from tallyhall.sources.scratch import materialize
@@ -22,6 +23,9 @@ CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
 # A file up to this size is read by one task, without a shuffle; a larger one is split.
 WHOLE_FILE_BYTES = 16 << 20
 
+_PIECES_PER_TASK = 16
+_TYPICAL_LINE_BYTES = 200
+
 # "file:///a" and "file:/a" are one path, and Spark reports it both ways.
 _NO_HOST = (":///", ":/")
 
@@ -128,14 +132,18 @@ class FolderFiles:
         return local_table(self._spark, rows, schema)
 
     def _lines_of(self, large: DataFrame) -> DataFrame:
+        text = self._read("text", lineSep="\n")
+        # Few splits would hash unevenly to tasks, so each is cut further, by a guess at lines.
+        pieces = _PIECES_PER_TASK * shuffle_width(text)
+        piece_lines = max(source_bytes(text) // (pieces * _TYPICAL_LINE_BYTES), 1)
         # A split is always read from its start, so the ids follow line order on every attempt.
         lines = (
-            self._read("text", lineSep="\n")
-            .where(f"_metadata.file_size > {self._whole_file_bytes}")
+            text.where(f"_metadata.file_size > {self._whole_file_bytes}")
+            .selectExpr("*", "_metadata.file_block_start", "monotonically_increasing_id() AS id")
             .selectExpr(
                 "file_name",
-                "_metadata.file_block_start AS split",
-                "monotonically_increasing_id() AS line_no",
+                f"struct(file_block_start, id DIV {piece_lines} AS piece) AS split",
+                "id AS line_no",
                 "value AS line",
             )
         )

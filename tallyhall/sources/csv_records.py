@@ -1,7 +1,8 @@
 """Turning CSV text into numbered records, for files of any size.
 
-Both readers return the same table: the ``FILE_COLUMNS``, the file's stripped ``headers``, and
-``record_no``, ``record`` and ``fields``. Record 0 is the header line, so every file has a row.
+Both readers return the same table: the ``FILE_COLUMNS``, the file's stripped ``headers`` and a
+map from each to its index in ``places``, and ``record_no``, ``record`` and ``fields``. Record 0
+is the header line, so every file has a row.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ FILE_COLUMNS = ("file_id", "file_name", "export_kind")
 ACCEPTED = "(record_no > 0 AND size(fields) <= size(headers))"
 REJECTED = "(record_no > 0 AND size(fields) > size(headers))"
 
+_PER_FILE = (*FILE_COLUMNS, "headers", "places")
 _RECORDS_PER_BLOCK = 256
 
 # The two ways in which a piece of a file can start: outside or inside a quoted field.
@@ -38,8 +40,7 @@ def records_from_texts(files: DataFrame) -> DataFrame:
     found = files.select(*FILE_COLUMNS, csv_text.records_of("csv_text").alias("records"))
     headed = _with_headers(found.withColumn("record", F.get("records", 0)))
     blocks = headed.selectExpr(
-        *FILE_COLUMNS,
-        "headers",
+        *_PER_FILE,
         f"""posexplode(transform(sequence(1, greatest(size(records), 1), {size}),
                                  start -> slice(records, start, {size}))) AS (block_no, block)""",
     )
@@ -65,7 +66,7 @@ def records_from_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     first = materialize(_with_headers(first))
     rest = lookup(
         records.where("record_no > 0"),
-        first.select(*FILE_COLUMNS, "headers"),
+        first.select(*_PER_FILE),
         ["file_id"],
         spread_by=["record_no"],
         keys_like=lines,
@@ -78,12 +79,15 @@ def _with_headers(first_records: DataFrame) -> DataFrame:
     headed = first_records.withColumn("headers", csv_text.fields_of("record")).withColumn(
         "headers", F.expr(f"coalesce(transform(headers, field -> {stripped}), array())")
     )
-    return computed_once(headed, ["headers"])
+    place = "header -> struct(header, int(array_position(headers, header)) - 1)"
+    return computed_once(headed, ["headers"]).selectExpr(
+        "*", f"map_from_entries(transform(array_distinct(headers), {place})) AS places"
+    )
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
     fields = csv_text.fields_of("record").alias("fields")
-    split = records.select(*FILE_COLUMNS, "headers", "record_no", "record", fields)
+    split = records.select(*_PER_FILE, "record_no", "record", fields)
     return computed_once(split, ["fields"])
 
 

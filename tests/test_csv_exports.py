@@ -86,6 +86,15 @@ def test_any_cells_survive_a_round_trip(tmp_path, read_cells):
     assert_same_rows(read_cells(folder_of(tmp_path, notes=text.getvalue())), expected)
 
 
+def test_stray_quotes_do_not_move_the_ends_of_records(tmp_path, read_cells):
+    draw = random.Random(2)
+    # The last line closes a quoted field if one is still open, and is plain text if not.
+    text = "a,b,c\n" + "".join(draw.choices('xx,""\n', k=5000)) + '\nx"\n'
+    records = [record for record in csv.reader(io.StringIO(text)) if record][1:]
+    accepted = {number for number, record in enumerate(records, 1) if len(record) <= 3}
+    assert {row[1] for row in read_cells(folder_of(tmp_path, noise=text))} == accepted
+
+
 def test_a_compressed_file_is_read_and_other_files_are_ignored(tmp_path, read_cells):
     (tmp_path / "links.csv.gz").write_bytes(gzip.compress(b'id\n"a\nb"\n'))
     (tmp_path / "notes.txt").write_text("id\nc\n")
