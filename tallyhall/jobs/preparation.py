@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhall.errors import DataValidationError
 from tallyhall.operators.columns import drop_listed, quoted, says_something
 from tallyhall.operators.reshaping import local_table
-from tallyhall.operators.sizes import reusable
+from tallyhall.operators.sizes import reusable, spread
 from tallyhall.operators.validation import require_rows
 from tallyhall.plans.cleaning import STANDARD_RULES, Rules, accept_times, clean, tidy
 from tallyhall.plans.customers import prepare_unified
@@ -26,9 +26,8 @@ def prepare_primary(exports: Exports, output_dir: str) -> DataFrame:
     Returns one row per table and column, saying whether it was kept and how full it is.
     """
     spark = exports.payments.sparkSession
-    cleaned = Exports(
-        clean(exports.payments), clean(exports.checkout_sessions), tidy(exports.payment_links)
-    )
+    payments, sessions, links = exports
+    cleaned = Exports(clean(spread(payments, "row_ord")), clean(sessions), tidy(links))
     steps = (partial(_prune_and_store, *named, output_dir) for named in cleaned._asdict().items())
     return local_table(
         spark,

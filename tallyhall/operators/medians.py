@@ -19,7 +19,7 @@ from tallyhall.operators.sizes import has_small_sources
 from tallyhall.sources.scratch import materialize
 
 # The most distinct values that one task is asked to hold for a group.
-VALUES_PER_GROUP = 250_000
+VALUES_PER_GROUP = 20_000
 
 # The aggregate that gives a group's median from the result of ``count_values``.
 MEDIAN = "percentile(_value, 0.5, _weight)"
@@ -69,18 +69,27 @@ def count_values(
     if has_small_sources(source) or _distinct_values(source, value) <= values_per_group:
         return counts
 
+    counts = materialize(counts)
+    crowded = materialize(_groups_over(counts, keys, values_per_group))
+    if crowded.isEmpty():
+        return counts
+
     # Each pass leaves a crowded group with at most two of its bands of values.
+    narrowed = _per_group(counts, crowded, keys, "left_semi")
     while True:
-        counts = materialize(counts)
-        values = merge_groups(counts.dropna(subset="_value"), [*keys, "_value"], {"_weight": "sum"})
-        sizes = values.groupBy(*keys).agg(F.count("*").alias("_size"))
-        crowded = materialize(sizes.where(f"_size > {max(values_per_group, 2)}").drop("_size"))
-        if crowded.isEmpty():
-            return counts
-        middle = materialize(_middle_band(_per_group(values, crowded, keys, "left_semi"), keys))
+        values = narrowed.dropna(subset="_value")
+        values = materialize(merge_groups(values, [*keys, "_value"], {"_weight": "sum"}))
+        if _groups_over(values, keys, max(values_per_group, 2)).isEmpty():
+            return _per_group(counts, crowded, keys, "left_anti").unionByName(narrowed)
+        middle = materialize(_middle_band(values, keys))
         pulled_in = F.expr("if(_value IS NULL, NULL, greatest(least(_value, _high), _low))")
-        clamped = _per_group(counts, middle, keys).withColumn("_value", pulled_in)
-        counts = merge_groups(clamped, grain, merges)
+        clamped = _per_group(narrowed, middle, keys).withColumn("_value", pulled_in)
+        narrowed = materialize(merge_groups(clamped, grain, merges))
+
+
+def _groups_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    return sizes.where(f"_size > {limit}").drop("_size")
 
 
 def _distinct_values(rows: DataFrame, value: str) -> int:
@@ -89,7 +98,6 @@ def _distinct_values(rows: DataFrame, value: str) -> int:
 
 def _middle_band(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, a range that holds both middle values. Edges are estimated, counts exact."""
-    values = materialize(values)
     fractions = [band / _BANDS for band in range(1, _BANDS)]
     edges = values.groupBy(*keys).agg(F.percentile_approx("_value", fractions).alias("_edges"))
     bands = (
