@@ -1,5 +1,6 @@
 """Reading, checking and loading CSV files. The files, broken ones included, are made up."""
 
+import bz2
 import csv
 import gzip
 import io
@@ -95,10 +96,11 @@ def test_stray_quotes_do_not_move_the_ends_of_records(tmp_path, read_cells):
     assert {row[1] for row in read_cells(folder_of(tmp_path, noise=text))} == accepted
 
 
-def test_a_compressed_file_is_read_and_other_files_are_ignored(tmp_path, read_cells):
+def test_compressed_files_are_read_and_other_files_are_ignored(tmp_path, read_cells):
     (tmp_path / "links.csv.gz").write_bytes(gzip.compress(b'id\n"a\nb"\n'))
+    (tmp_path / "more.csv.bz2").write_bytes(bz2.compress(b"id\nd\n"))
     (tmp_path / "notes.txt").write_text("id\nc\n")
-    assert read_cells(str(tmp_path)) == [(1, 1, "id", "a\nb")]
+    assert_same_rows(read_cells(str(tmp_path)), [(1, 1, "id", "a\nb"), (2, 1, "id", "d")])
 
 
 def test_a_broken_file_affects_no_other(tmp_path, read_cells):
