@@ -14,6 +14,11 @@ class Folder:
         self._root = self._as_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same to every process of the cluster."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
         if not self._files.exists(self._root):
@@ -26,3 +31,11 @@ class Folder:
     def touch(self, name: str) -> None:
         """Create an empty file, and the folders above it."""
         self._files.createNewFile(self._as_path(f"{self.path}/{name}"))
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet, and the folders above it."""
+        stream = self._files.create(self._as_path(f"{self.path}/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
