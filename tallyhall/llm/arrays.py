@@ -39,7 +39,7 @@ def over_texts(
                 yield function(texts[rows])
 
     # The flag stops Spark from running the function again for a filter on its result.
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
