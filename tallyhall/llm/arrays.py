@@ -97,6 +97,13 @@ def run_starts(values: np.ndarray, offsets: np.ndarray | None = None) -> np.ndar
     return np.flatnonzero(begins[:-1])
 
 
+def spans_of(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of true values, none of which leaves its row."""
+    cuts = run_starts(inside, offsets)
+    chosen = np.flatnonzero(inside[cuts])
+    return cuts[chosen], np.diff(cuts, append=len(inside))[chosen]
+
+
 def within(data: np.ndarray, low: str, high: str) -> np.ndarray:
     """Which bytes lie between two characters, both included."""
     return data - np.uint8(ord(low)) <= ord(high) - ord(low)
