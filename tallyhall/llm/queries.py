@@ -5,12 +5,19 @@ Where the operator's output is bulky, the query reports sizes and digests of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.llm import neighbours, warc
+from tallyhall.llm.documents import whole_text
+from tallyhall.llm.exact_copies import mark_copies, single_spaced
+from tallyhall.llm.html_text import extract_main_text
+from tallyhall.llm.languages import identify_languages, learn_languages
+from tallyhall.llm.near_copies import near_copy_components
 from tallyhall.llm.packing import pack_documents
 from tallyhall.llm.pieces import decode_pieces, encode_pieces
 from tallyhall.llm.token_store import read_tokens, write_tokens
+from tallyhall.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from tallyhall.llm.word_table import tokenizer_file
 from tallyhall.operators.sizes import spread
 from tallyhall.sources.scratch import new_folder
@@ -20,6 +27,47 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages as WARC, then find each through the capture index and read it back."""
+    folder = new_folder(spark, "archive")
+    pages = read_table(spark, data_dir, "pages")
+    warc.write_archive(pages, folder)
+    return warc.read_captures(warc.find_captures(pages, folder), folder).select(
+        "page_id",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for every twentieth id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors)
+    return neighbours.search_index(index, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies that differ in white space at most, and the one to keep."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.sha2(single_spaced(whole_text()), 256).alias("text_sha256")
+    return mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, having learned from three quarters of them."""
+    held_out = _in_fold(2, of=4)
+    automata = learn_languages(read_table(spark, data_dir, "documents").where(~held_out))
+    predicted = identify_languages(_texts(spark, data_dir), automata)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the site around it."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with SentencePiece and decode it again."""
     model = tokenizer_file(PIECE_MODEL)
@@ -43,16 +91,39 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the documents into training sequences whose lengths are powers of two."""
-    docs = read_table(spark, data_dir, "documents")
-    return describe_pieces(pack_documents(docs, tokenizer_file(WORD_TOKENIZER), end_id=1))
+    return training_sequences(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, having learned from four fifths of the labels."""
+    scored = score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
+
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among those that share three quarters of their 5-word shingles."""
+    return near_copy_components(read_table(spark, data_dir, "documents"))
 
-def describe_pieces(pieces: DataFrame, *also: str) -> DataFrame:
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the folder's documents and labels, with a fifth of the labels held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
+    return learn_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Sequences of up to 2048 word-BPE ids, each with a checksum of its ``ids``."""
+    pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), end_id=1)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *also
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
-def _texts(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *also))
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _in_fold(fold: int, *, of: int) -> Column:
+    """Whether the checksum of ``doc_id`` puts a row in this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
