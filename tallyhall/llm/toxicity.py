@@ -1,7 +1,7 @@
 """Toxicity by multiple-instance learning.
 
 A document is a bag of sentences, and it is toxic if any of them is. A logistic model scores each
-sentence from its words and their beginnings, and a leaky noisy-or combines the scores:
+sentence from its words and their stems, and a leaky noisy-or combines the scores:
 
     P(document) = 1 - (1 - leak) · Π (1 - P(sentence))
 
@@ -46,11 +46,14 @@ MAX_FEATURES = 4096
 
 THRESHOLD = 0.5
 
-# The beginnings of a word, in bytes, that are features beside the word itself.
-_STEM_BYTES = (4, 5, 7)
+# Beside a word itself, its first bytes are a feature, and so is each stem that is left when a
+# short ending is cut off. Stems carry what was learned over to inflected forms.
+_BEGINNING_BYTES = 5
+_ENDING_BYTES = (1, 2, 3, 4)
+_MIN_STEM_BYTES = 4
 
 _MIN_TOXIC_DOCUMENTS = 2
-_SPARSITY = 0.05
+_SPARSITY = 0.3
 _STEPS = 600
 _LOWEST_BIAS = -20.0
 
@@ -89,11 +92,13 @@ class _Sentences:
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """The sentence and the hash of every occurrence of a feature."""
         of_word = np.repeat(np.arange(len(self)), np.diff(self.first_words))
-        sentences, hashes = [of_word], [hash_spans(self.data, self.starts, self.lengths)]
-        for size in _STEM_BYTES:
-            long = np.flatnonzero(self.lengths >= size)
-            sentences.append(of_word[long])
-            hashes.append(~hash_spans(self.data, self.starts[long], np.full(len(long), size)))
+        parts = [(0, self.lengths, 1), (1, self.lengths.clip(0, _BEGINNING_BYTES), _BEGINNING_BYTES)]
+        parts += [(2, self.lengths - ending, _MIN_STEM_BYTES) for ending in _ENDING_BYTES]
+        sentences, hashes = [], []
+        for kind, lengths, least in parts:
+            words = np.flatnonzero(lengths >= least)
+            sentences.append(of_word[words])
+            hashes.append(hash_spans(self.data, self.starts[words], lengths[words]) + kind)
         return np.concatenate(sentences), np.concatenate(hashes)
 
     def matches(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
