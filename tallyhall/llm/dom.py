@@ -43,7 +43,10 @@ _FURNITURE_WORDS = frozenset(
 )
 _COMMENT_WORDS = frozenset("comment comments discussion replies reply respond responses".split())
 
-FURNITURE, EXCLUDED = "furniture", "excluded"
+# Classes such as "category-social" or "has-sidebar" do not say what the element itself is.
+_OTHER_TOPIC = re.compile(r"(?<!\S)(?:category|tag|has|with|no)-\S*")
+
+FURNITURE, COMMENTS, HIDDEN = "furniture", "comments", "hidden"
 
 # Deeper elements are not nested any further; their text stays with the deepest open element.
 _MAX_DEPTH = 100
@@ -57,7 +60,7 @@ class Block(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``hint`` is what the markup itself says: probably furniture, surely excluded, or nothing."""
+    """``hint`` is what the markup says that it is: furniture, comments, hidden, or none."""
 
     tag: str
     name: str = ""
@@ -90,7 +93,8 @@ class _Reader(HTMLParser):
                 self.end_block()
             return
         name, hint = _described(tag, dict(attrs))
-        if self._unseen or tag in _UNSEEN or (hint and tag not in _BLOCKS and not self._in_prose()):
+        left_out = tag not in _BLOCKS and hint and (hint == HIDDEN or not self._in_prose())
+        if self._unseen or tag in _UNSEEN or left_out:
             self._unseen[_MAX_DEPTH:] = [tag]
         elif tag in _BLOCKS:
             self.end_block()
@@ -153,14 +157,15 @@ def _described(tag: str, attrs: dict[str, str | None]) -> tuple[str, str]:
         return _named(tag, "", "")
     style = (attrs.get("style") or "").replace(" ", "").lower()
     if "hidden" in attrs or "display:none" in style or "visibility:hidden" in style:
-        return "", EXCLUDED
+        return "", HIDDEN
     return _named(tag, f"{attrs.get('class') or ''} {attrs.get('id') or ''}", attrs.get("role"))
 
 
 @lru_cache(maxsize=4096)
 def _named(tag: str, names: str, role: str | None) -> tuple[str, str]:
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", f"{names} {role or ''}")}
+    described = f"{_OTHER_TOPIC.sub('', names)} {role or ''}"
+    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", described)}
     name = re.sub(r"\d+", "", "".join(names.split()[:1]))
     if words & _COMMENT_WORDS:
-        return name, EXCLUDED
+        return name, COMMENTS
     return name, FURNITURE if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS else ""

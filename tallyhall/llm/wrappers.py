@@ -86,8 +86,9 @@ def _run_key(element: dom.Element) -> object:
 def _excuse_frames(node: _Node, page_chars: int) -> None:
     """Drop the hint of an element that wraps the article, as a ``has-sidebar`` layout does."""
     for child in node.children:
-        marks = {"h1"} if child.hint == dom.EXCLUDED else {"h1", "article"}
-        if "main" in child.tags or (child.tags & marks and 2 * child.chars >= page_chars):
+        declared = "article" in child.tags and child.hint != dom.COMMENTS
+        holds_article = declared or {"h1", "p"} <= child.tags
+        if "main" in child.tags or (holds_article and 2 * child.chars >= page_chars):
             child.hint = ""
             _excuse_frames(child, page_chars)
 
@@ -149,7 +150,7 @@ def _settle(slot: _Slot) -> None:
     if among_others or len(constants) == len(slot.texts):
         slot.constants = constants
     varying_chars = slot.chars - (constant_chars if slot.constants else 0)
-    slot.weight = max(varying_chars - slot.link_chars, 0) / slot.pages
+    slot.weight = max(varying_chars - slot.link_chars, 0) / max(slot.pages, 1)
     for child in slot.children:
         _settle(child)
 
@@ -161,13 +162,11 @@ def _article(tree: _Node) -> str:
     nodes = [node for node in region.walk(furniture=False) if not _is_link_list(node)]
     if not any(node.tag == "h1" for node in nodes):
         nodes += _headline(tree, region)
-    # If nothing in the region varies, every aligned page had this same article.
-    blocks = (
-        block
-        for node in nodes
-        for block in node.blocks
-        if block.text not in node.slot.constants or not region.weight
-    )
+    blocks = []
+    for node in nodes:
+        # Copies of one article agree in everything, and its versions at least in their title.
+        is_own = not region.weight or (node.tag, region.tag) == ("h1", "article")
+        blocks += (block for block in node.blocks if is_own or block.text not in node.slot.constants)
     return "\n".join(block.text for block in sorted(blocks))
 
 
