@@ -17,7 +17,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhall.llm import files
 from tallyhall.operators.sizes import shuffle_width

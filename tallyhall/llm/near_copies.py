@@ -100,7 +100,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
 
 
 def _summaries(texts: pa.Array, similarity: Similarity) -> pa.Array:
-    """Each text's node. The segments ``repeated`` among the batch's nodes are dealt over its rows."""
+    """Each text's node. Segments ``repeated`` among the batch's nodes are dealt over its rows."""
     hashes, offsets = similarity.shingles(texts)
     nodes, segments = set_names(hashes, offsets), similarity.segments(hashes, offsets)
     is_first = np.zeros(len(nodes), bool)

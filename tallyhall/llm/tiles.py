@@ -55,8 +55,8 @@ def _homes(probes: DataFrame) -> DataFrame:
     A node is a ``stray`` in a bucket if it is outside the bucket's least component. Components
     are named by the least of many hashes, so that is nearly always the largest one.
     """
-    postings = probes.withColumn("segment", F.explode("segments")).select(
-        "node", "size", "band", "is_guest", "component", F.xxhash64("band", "segment").alias("bucket")
+    postings = probes.withColumn("segment", F.explode("segments")).selectExpr(
+        "node", "size", "band", "is_guest", "component", "xxhash64(band, segment) AS bucket"
     )
     buckets = (
         postings.groupBy("bucket")
@@ -105,7 +105,8 @@ def _all_visits(homes: DataFrame) -> DataFrame:
     cells = cells.withColumn("stray", F.expr("explode(array_distinct(array(true, !has_strays)))"))
     meetings = lookup(postings, cells, ["bucket", "stray"], spread_by=["node"], how="inner")
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    return meetings.where("least != component OR greatest != component").select(tile, "band", "node")
+    undecided = meetings.where("least != component OR greatest != component")
+    return undecided.select(tile, "band", "node")
 
 
 def _merge(visits: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:

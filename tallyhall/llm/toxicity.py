@@ -92,7 +92,8 @@ class _Sentences:
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """The sentence and the hash of every occurrence of a feature."""
         of_word = np.repeat(np.arange(len(self)), np.diff(self.first_words))
-        parts = [(0, self.lengths, 1), (1, self.lengths.clip(0, _BEGINNING_BYTES), _BEGINNING_BYTES)]
+        beginnings = np.minimum(self.lengths, _BEGINNING_BYTES)
+        parts = [(0, self.lengths, 1), (1, beginnings, _BEGINNING_BYTES)]
         parts += [(2, self.lengths - ending, _MIN_STEM_BYTES) for ending in _ENDING_BYTES]
         sentences, hashes = [], []
         for kind, lengths, least in parts:

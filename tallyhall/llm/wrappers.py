@@ -166,7 +166,8 @@ def _article(tree: _Node) -> str:
     for node in nodes:
         # Copies of one article agree in everything, and its versions at least in their title.
         is_own = not region.weight or (node.tag, region.tag) == ("h1", "article")
-        blocks += (block for block in node.blocks if is_own or block.text not in node.slot.constants)
+        template = () if is_own else node.slot.constants
+        blocks += (block for block in node.blocks if block.text not in template)
     return "\n".join(block.text for block in sorted(blocks))
 
 

@@ -27,7 +27,8 @@ ODD_TEXTS = [
 def prose(seed, words):
     chance = random.Random(seed)
     syllables = "ka lo mi nu pe ra si tu ve zo".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def odd_rows():
@@ -66,7 +67,7 @@ def components_by_all_pairs(rows, width=5, percent=75):
     labels = list(range(len(rows)))
     for one, left in enumerate(sets):
         for other, right in enumerate(sets[:one]):
-            if not left.isdisjoint(right) and 100 * len(left & right) >= percent * len(left | right):
+            if (shared := left & right) and 100 * len(shared) >= percent * len(left | right):
                 labels = [labels[one] if label == labels[other] else label for label in labels]
     members = {}
     for (doc_id, _), label in zip(rows, labels):

@@ -78,7 +78,8 @@ def test_colliding_fingerprints_are_told_apart(spark):
     # At the point 1 a polynomial is the sum of the bytes, so all these texts collide.
     rows = list(enumerate(["abcd", "abdc", "bacd", "abcd", "abdc", "badc"]))
     sums = (Polynomial(1, 101), Polynomial(1, 103))
-    assert_same_rows(marked(documents(spark, rows), chunk_bytes=2, polynomials=sums), verdicts(rows))
+    result = marked(documents(spark, rows), chunk_bytes=2, polynomials=sums)
+    assert_same_rows(result, verdicts(rows))
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -38,7 +38,8 @@ def test_each_stage_drops_its_own_rows(spark, data_dir):
         for row in DROPPED[name]:
             left.remove(row)
         assert docs.dtypes == first.dtypes
-        assert_same_rows(docs.select("doc_id", "text", "lang", "score"), [(*r, "own") for r in left])
+        expected = [(*row, "own") for row in left]
+        assert_same_rows(docs.select("doc_id", "text", "lang", "score"), expected)
 
 
 def test_the_whole_run_packs_the_clean_documents(spark, data_dir):

@@ -109,7 +109,9 @@ def test_piece_digests_of_the_sample(spark, tiny_dir, processor):
     assert_same_rows(queries.piece_round_trip(spark, tiny_dir), expected)
 
 
-@pytest.mark.parametrize("layout", [Layout(64, 2, False), Layout(50, 3, True), Layout(1000, 2, True)])
+@pytest.mark.parametrize(
+    "layout", [Layout(64, 2, False), Layout(50, 3, True), Layout(1000, 2, True)]
+)
 def test_any_range_of_a_plane_file_can_be_read(layout):
     ids = np.random.default_rng(1).integers(1 << 8 * layout.id_bytes, size=500, dtype=np.int32)
     out = pa.BufferOutputStream()
