@@ -117,16 +117,27 @@ def says_something(name: str, data_type: T.DataType) -> str:
     return f"({quoted(name)} IS NOT NULL)"
 
 
+def carries_something(name: str, data_type: T.DataType) -> str:
+    """An aggregate that tells whether a column is worth keeping.
+
+    False beside null tells rows apart, so a boolean column is empty only if it is all one of them.
+    """
+    used = f"bool_or({says_something(name, data_type)})"
+    if isinstance(data_type, T.BooleanType):
+        return f"({used} OR count({quoted(name)}) NOT IN (0, count(*)))"
+    return used
+
+
 def empty_columns(table: DataFrame) -> list[str]:
-    """The columns that hold nothing but nulls, zeros or false, found in one pass."""
+    """The columns that hold only nulls and zeros, or are false in every row, found in one pass."""
     if not table.columns:
         return []
     used = table.selectExpr(
-        *(f"bool_or({says_something(field.name, field.dataType)})" for field in table.schema)
+        *(carries_something(field.name, field.dataType) for field in table.schema)
     ).first()
     return [name for name, is_used in zip(table.columns, used) if not is_used]
 
 
 def drop_empty_columns(table: DataFrame, keep: Container[str] = ()) -> DataFrame:
-    """Drop the columns that hold nothing but nulls, zeros or false, except those to ``keep``."""
+    """Drop the `empty_columns`, except those to ``keep``."""
     return drop_listed(table, empty_columns(drop_listed(table, keep)))

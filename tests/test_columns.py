@@ -30,13 +30,13 @@ def test_columns_are_chosen_and_dropped_by_exact_name(spark):
     assert columns.drop_listed(table, ["fee", "a.b", "absent"]).columns == ["Fee", "c`d"]
 
 
-def test_columns_of_nulls_zeros_or_false_are_empty(spark):
+def test_columns_of_nulls_and_zeros_or_of_false_alone_are_empty(spark):
     table = local_table(
         spark,
-        [(0.0, 0, None, "0", False, True, ""), (NAN, 1, None, "0", None, False, None)],
-        "zeros double, mixed int, nulls string, text string, no boolean, yes boolean, blank string",
+        [(0.0, 0, None, "0", False, False, ""), (NAN, 1, None, "0", False, None, None)],
+        "zeros double, mixed int, nulls string, text string, no boolean, some boolean, gap string",
     )
-    assert columns.drop_empty_columns(table).columns == ["mixed", "text", "yes", "blank"]
+    assert columns.drop_empty_columns(table).columns == ["mixed", "text", "some", "gap"]
     assert "zeros" in columns.drop_empty_columns(table, keep=["zeros"]).columns
 
 

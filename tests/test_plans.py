@@ -12,7 +12,7 @@ from tallyhall.plans import audits, clients, customers
 from tallyhall.plans.cleaning import Rules, clean
 from tallyhall.plans.totals import summarize
 from tallyhall.plans.transactions import TRANSACTION_COLUMNS, full_transactions, transactions
-from tallyhall.queries import analysis, cleaning
+from tallyhall.queries import analysis, cleaning, quality
 from tallyhall.session import temporary_settings
 from tallyhall.sources.tables import read_exports
 from tests.awkward import write_tables
@@ -144,5 +144,27 @@ def test_preparing_by_account_skips_steps_without_their_columns(exports):
 
 def test_empty_payment_columns_are_dropped(spark, awkward_dir):
     columns = set(cleaning.drop_empty_columns(spark, awkward_dir).columns)
-    assert {"fee", "currency"} <= columns
-    assert not {"taxes_on_fee", "captured", "description"} & columns
+    assert {"fee", "currency", "captured"} <= columns
+    assert not {"taxes_on_fee", "description"} & columns
+
+
+@pytest.mark.parametrize(
+    ("flags", "kept"), [([False, None], True), ([False, False], False), ([None, None], False)]
+)
+def test_false_beside_null_is_worth_keeping(spark, tmp_path, flags, kept):
+    data_dir = write_tables(
+        tmp_path,
+        payments=[{"row_ord": number, "captured": flag} for number, flag in enumerate(flags)],
+        checkout_sessions=[{"link_id": "a"}],
+        payment_links=[{"link_id": "a"}],
+    )
+    listings = [
+        cleaning.prepare_primary(spark, data_dir).where("kept"),
+        quality.top_null_columns(spark, data_dir, top=99),
+    ]
+    tables = [
+        cleaning.drop_empty_columns(spark, data_dir),
+        analysis.transactions(spark, data_dir, all_columns=True),
+    ]
+    assert all((("captured",) in rows_of(one.select("column_name"))) == kept for one in listings)
+    assert all(("captured" in table.columns) == kept for table in tables)
