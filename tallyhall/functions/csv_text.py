@@ -4,8 +4,8 @@ Spark's CSV reader needs one layout for all files and cannot say which record of
 row was. The exports differ from file to file, and record order decides what is "first".
 
 A field may open with a quoted part, in which commas, newlines and doubled quotes are ordinary.
-A quote anywhere else, and a backslash, is a character like any other. Every repetition in the
-patterns is possessive, so matching needs no stack however long a field is.
+A quote anywhere else or one that is never closed, and a backslash, is a character like any other.
+Every repetition in the patterns is possessive, so matching needs no stack however long a field is.
 """
 
 from __future__ import annotations

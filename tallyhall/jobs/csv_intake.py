@@ -101,7 +101,7 @@ def load_payments(files: CsvFiles, output_dir: str) -> DataFrame:
 def summarize_clients(files: CsvFiles, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """From raw files to stored ``transactions`` and ``client_summary``."""
     pooled = pooled_exports(files, output_dir).transform(accept_times, settings.time_format)
-    joined = transactions(pooled, Rules.for_area(settings.postcodes))
+    joined = transactions(pooled, Rules.of(settings))
     joined = joined.select(*exports.RECORD_KEY, *TRANSACTION_COLUMNS).drop("row_ord")
     return store(summarize(store(joined, output_dir, "transactions")), output_dir, "client_summary")
 
@@ -114,7 +114,7 @@ def roll_up_customers(files: CsvFiles, output_dir: str, settings: Settings = DEF
     typed = exports.typed_table(exports.loadable(records, PAYMENTS), PAYMENTS, extra_types)
     payments = accept_times(exports.in_file_order(materialize(typed)), settings.time_format)
 
-    rules = Rules.for_area(settings.postcodes)
+    rules = Rules.of(settings)
     prepared = customers.prepare_unified(payments, rules, settings.deny_list).drop("row_ord")
     rollup, _ = side_by_side(
         records.sparkSession,
@@ -130,7 +130,9 @@ def store_without_denied(
     """Store all payments records without the denied columns, and count what each file has left."""
     records = _payment_records(files)
     kept = exports.without_denied_headers(records.where("record_no = 0"), deny_list)
-    kept = materialize(kept.select("file_id", "export_kind", "headers"))
+    with_records = records.where(ACCEPTED).select("file_id").distinct()
+    kept = kept.select("file_id", "export_kind", "headers")
+    kept = materialize(kept.join(with_records, "file_id"))
     names = exports.column_names(exports.distinct_headers(kept).get(PAYMENTS, []))
     stored = store(exports.by_header(records.where(ACCEPTED), names), output_dir, PAYMENTS)
 

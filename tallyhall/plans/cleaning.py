@@ -14,6 +14,7 @@ from tallyhall.functions.postcodes import outward_postcode
 from tallyhall.functions.text import clean_email, clean_name
 from tallyhall.functions.times import parse_mixed_time
 from tallyhall.operators import columns
+from tallyhall.settings import Settings
 
 TIME_COLUMNS = ("created", "refunded_at")
 CLASS_COLUMNS = ("class_day", "class_time", "class_type")
@@ -89,6 +90,10 @@ class Rules(NamedTuple):
         """The standard rules with another postcode allow-list."""
         return cls(postcode=partial(outward_postcode, allowed=postcodes))
 
+    @classmethod
+    def of(cls, settings: Settings) -> Rules:
+        return cls.for_area(settings.postcodes)
+
 
 STANDARD_RULES = Rules()
 

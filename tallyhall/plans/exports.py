@@ -21,9 +21,6 @@ from tallyhall.sources.layouts import LAYOUTS, PAYMENTS, required_headers
 
 RECORD_KEY = ("file_id", "record_no")
 
-# A table with more distinct headers than this comes from files that have no header line.
-MAX_HEADERS = 5000
-
 _REFUND_HEADER = "Amount Refunded"
 _IS_KNOWN_KIND = f"export_kind IN {tuple(LAYOUTS)}"
 _MISSING_HEADERS = "array_except(CASE export_kind {} ELSE array() END, headers)".format(
@@ -129,10 +126,8 @@ def distinct_headers(files: DataFrame) -> dict[str, list[str]]:
         .groupBy("export_kind", "header")
         .agg(F.expr("avg(place) AS place"))
         .orderBy("place", "header")
-        .take(MAX_HEADERS + 1)
+        .collect()
     )
-    if len(found) > MAX_HEADERS:
-        raise DataValidationError(f"The exports have over {MAX_HEADERS} distinct headers")
     headers: dict[str, list[str]] = {}
     for kind, header, _ in found:
         headers.setdefault(kind, []).append(header)

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from functools import cached_property
 from typing import Protocol
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
-from tallyhall.operators.reshaping import local_table
 from tallyhall.operators.sizes import shuffle_width, source_bytes
 from tallyhall.sources.csv_records import FILE_COLUMNS, records_from_lines, records_from_texts
-from tallyhall.sources.layouts import kind_of_file
+from tallyhall.sources.layouts import LINKS, PAYMENTS, SESSIONS
 from tallyhall.sources.scratch import materialize
 from tallyhall.sources.tables import EXPORT_FILES, has_table, read_table
 
 CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
 
 # A file up to this size is read by one task, without a shuffle; a larger one is split.
+# Both ways give the same records.
 WHOLE_FILE_BYTES = 16 << 20
 
 _PIECES_PER_TASK = 16
@@ -65,23 +65,21 @@ class ArchivedFiles:
 class FolderFiles:
     """Files on a file system, numbered in the order of their paths, which serve as their names.
 
-    The list of paths is held in Python, as Spark's own file index holds it; no content is.
-    Without ``kind``, each file's kind is taken from its name. ``location`` is a path that covers
-    all the files, which Spark lists faster than it checks them one by one.
+    ``names`` is a table of those paths. Without ``kind``, each file's kind is taken from its name.
+    ``location`` is a path that covers all the files, which Spark lists faster than it checks them
+    one by one.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        uris: Iterable[str],
+        names: DataFrame,
         *,
         location: str | None = None,
         kind: str | None = None,
         first_id: int = 1,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> None:
-        self._spark = spark
-        self._uris = sorted({uri.replace(*_NO_HOST) for uri in uris})
+        self._names = names
         self._location = location
         self._kind = kind
         self._first_id = first_id
@@ -90,23 +88,27 @@ class FolderFiles:
     @classmethod
     def find(cls, spark: SparkSession, location: str, **options) -> FolderFiles:
         """The CSV files at a path, which may name one file, a folder or a glob."""
-        found = spark.read.text(location, pathGlobFilter=CSV_FILES).inputFiles()
-        return cls(spark, found, location=location, **options)
+        # No reader gives a row for an empty file, so the names come from Spark's file index. They
+        # become a table without leaving the JVM.
+        found = spark.read.text(location, pathGlobFilter=CSV_FILES)._jdf.inputFiles()
+        jvm = spark._jvm
+        listed = spark._jsparkSession.createDataset(
+            jvm.java.util.Arrays.asList(found), jvm.org.apache.spark.sql.Encoders.STRING()
+        )
+        names = DataFrame(listed.toDF(), spark).select(_file_name("value"))
+        return cls(names, location=location, **options)
 
     def records(self) -> DataFrame:
-        listing = self._listing()
-        if not self._uris:
+        listing = materialize(self._listing())
+        if listing.isEmpty():
             return records_from_texts(listing.withColumn("csv_text", F.lit("")))
 
-        # Spark's readers skip files of zero bytes, so those get no length here.
-        lengths = self._read("binaryFile").select("file_name", "length")
-        files = materialize(listing.join(lengths, "file_name", "left"))
-        empty = files.where("length IS NULL").selectExpr(*FILE_COLUMNS, "'' AS csv_text")
-        large = files.where(f"length > {self._whole_file_bytes}").select(*FILE_COLUMNS)
+        sized = self._read("binaryFile").select("file_name", self._is_large().alias("is_large"))
+        files = materialize(listing.join(sized, "file_name", "left"))
+        empty = files.where("is_large IS NULL").selectExpr(*FILE_COLUMNS, "'' AS csv_text")
+        large = files.where("is_large").select(*FILE_COLUMNS)
 
-        texts = self._read("text", wholetext=True).where(
-            f"_metadata.file_size <= {self._whole_file_bytes}"
-        )
+        texts = self._read("text", wholetext=True).where(~self._is_large())
         texts = texts.join(listing, "file_name").select(*FILE_COLUMNS, "value")
         records = records_from_texts(empty.union(texts))
         if large.isEmpty():
@@ -114,22 +116,24 @@ class FolderFiles:
         return records.union(records_from_lines(self._lines_of(large), large))
 
     def not_in(self, seen: DataFrame) -> FolderFiles:
-        unseen = self._listing().join(seen.select("file_name"), "file_name", "left_anti")
         return FolderFiles(
-            self._spark,
-            unseen.toArrow()["file_name"].to_pylist(),
+            self._names.join(seen.select("file_name"), "file_name", "left_anti"),
             kind=self._kind,
             first_id=seen.selectExpr("coalesce(max(file_id), 0) + 1").first()[0],
             whole_file_bytes=self._whole_file_bytes,
         )
 
     def _listing(self) -> DataFrame:
-        rows = (
-            (file_id, uri, self._kind or kind_of_file(uri.rpartition("/")[2]))
-            for file_id, uri in enumerate(self._uris, self._first_id)
+        number = F.row_number().over(Window.orderBy("file_name")).cast("long")
+        kind = F.lit(self._kind) if self._kind else _kind_of(F.col("file_name"))
+        return self._names.select(
+            (number + self._first_id - 1).alias("file_id"), "file_name", kind.alias("export_kind")
         )
-        schema = "file_id bigint, file_name string, export_kind string"
-        return local_table(self._spark, rows, schema)
+
+    def _is_large(self) -> Column:
+        """A compressed file may be of any size once it is unpacked."""
+        is_compressed = F.col("_metadata.file_name").rlike(r"\.(gz|bz2)$")
+        return (F.col("_metadata.file_size") > self._whole_file_bytes) | is_compressed
 
     def _lines_of(self, large: DataFrame) -> DataFrame:
         text = self._read("text", lineSep="\n")
@@ -138,7 +142,7 @@ class FolderFiles:
         piece_lines = max(source_bytes(text) // (pieces * _TYPICAL_LINE_BYTES), 1)
         # A split is always read from its start, so the ids follow line order on every attempt.
         lines = (
-            text.where(f"_metadata.file_size > {self._whole_file_bytes}")
+            text.where(self._is_large())
             .selectExpr("*", "_metadata.file_block_start", "monotonically_increasing_id() AS id")
             .selectExpr(
                 "file_name",
@@ -150,8 +154,26 @@ class FolderFiles:
         ids = large.select("file_name", "file_id")
         return lookup(lines, ids, ["file_name"], spread_by=["split"], how="inner").drop("file_name")
 
+    @cached_property
+    def _paths(self) -> str | list[str]:
+        return self._location or [literal_path(name) for (name,) in self._names.collect()]
+
     def _read(self, file_format: str, **options) -> DataFrame:
-        literal = (_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in self._uris)
-        paths = self._location or list(literal)
-        name = F.replace("_metadata.file_path", *map(F.lit, _NO_HOST))
-        return self._spark.read.load(paths, file_format, **options).withColumn("file_name", name)
+        files = self._names.sparkSession.read.load(self._paths, file_format, **options)
+        return files.select("*", _file_name("_metadata.file_path"))
+
+
+def literal_path(uri: str) -> str:
+    """The path by which Spark's readers open just this file, whatever its name holds."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))
+
+
+def _file_name(path: str) -> Column:
+    return F.replace(path, *map(F.lit, _NO_HOST)).alias("file_name")
+
+
+def _kind_of(path: Column) -> Column:
+    """The kind of export that a name such as ``payments_7.csv`` mentions, else its first word."""
+    name = F.substring_index(path, "/", -1)
+    mentioned = (F.when(F.lower(name).contains(kind), kind) for kind in (SESSIONS, LINKS, PAYMENTS))
+    return F.coalesce(*mentioned, F.regexp_extract(name, r"\pL+", 0))

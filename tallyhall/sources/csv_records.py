@@ -58,7 +58,7 @@ def records_from_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     A split cannot know whether it begins inside a quoted field. Each is therefore read under
     both assumptions, and a pass over one summary row per split settles which of them holds.
     """
-    lines = materialize(_read_both_ways(lines))
+    lines = materialize(_read_both_ways(_mark_last_quotes(lines)))
     starts = materialize(_split_starts(lines))
     records = _join_up(lookup(lines, starts, ["file_id", "split"], spread_by=["line_no"]))
 
@@ -91,11 +91,22 @@ def _with_fields(records: DataFrame) -> DataFrame:
     return computed_once(split, ["fields"])
 
 
+def _mark_last_quotes(lines: DataFrame) -> DataFrame:
+    """Add ``may_stay_open``. The line with a file's last quote may not: nothing could close it."""
+    place = F.struct("split", "line_no")
+    quoting = lines.where(F.col("line").contains('"'))
+    last = materialize(quoting.groupBy("file_id").agg(F.max(place).alias("last_quote")))
+    marked = lookup(lines, last, ["file_id"], spread_by=["split"])
+    may_stay_open = ~place.eqNullSafe(F.col("last_quote"))
+    return marked.select(*lines.columns, may_stay_open.alias("may_stay_open"))
+
+
 def _read_both_ways(lines: DataFrame) -> DataFrame:
     """Add each line's quoting, and the ``records_*`` that its split has begun up to it."""
     in_split = Window.partitionBy("file_id", "split").orderBy("line_no")
     ends = {
         f"ends_quoted_{start}": csv_text.ends_in_quotes("line", starts_in_quotes=quoted)
+        & F.col("may_stay_open")
         for start, quoted in _STARTS.items()
     }
     has_text = ~csv_text.is_blank("line")

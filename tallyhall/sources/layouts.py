@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 PAYMENTS = "payments"
@@ -79,9 +78,3 @@ def required_headers(kind: str) -> list[str]:
 def header_of(kind: str, column: str) -> str:
     """The CSV header of a column. Columns outside the layout are named by their header."""
     return next((field.header for field in LAYOUTS[kind] if field.name == column), column)
-
-
-def kind_of_file(file_name: str) -> str:
-    """The kind of export that a name such as ``payments_7.csv`` mentions, else its first word."""
-    mentioned = (kind for kind in (SESSIONS, LINKS, PAYMENTS) if kind in file_name.lower())
-    return next(mentioned, None) or re.search(r"[^\W\d_]+|$", file_name)[0]

@@ -103,6 +103,22 @@ def test_compressed_files_are_read_and_other_files_are_ignored(tmp_path, read_ce
     assert_same_rows(read_cells(str(tmp_path)), [(1, 1, "id", "a\nb"), (2, 1, "id", "d")])
 
 
+@pytest.mark.parametrize("broken", ['"never closed', '"closed\nat last","but not this', '"a""b'])
+def test_a_quote_that_is_never_closed_is_an_ordinary_character(tmp_path, read_cells, broken):
+    text = f'a,b\n"1\n",2\n{broken}\n' + "".join(f"{number},x\n" for number in range(3, 500))
+    cells = read_cells(folder_of(tmp_path, broken=text))
+    assert {(1, 1, "a", "1\n"), *((1, n, "a", str(n)) for n in range(3, 500))} <= set(cells)
+    assert len(cells) == 2 * 499
+
+
+def test_a_file_of_very_many_headers_affects_no_other(spark, tmp_path):
+    wide = ",".join(f"h{number}" for number in range(5001))
+    folder = folder_of(tmp_path, payments_1=wide, payments_2="id\n5")
+    assert rows_of(csv_exports.drop_listed_columns(spark, folder)) == [(2, 1, "id", 1)]
+    header_lines = FolderFiles.find(spark, folder).records().where("record_no = 0")
+    assert len(exports.distinct_headers(header_lines)["payments"]) == 5002
+
+
 def test_a_broken_file_affects_no_other(tmp_path, read_cells):
     folder = folder_of(
         tmp_path, payment_links_1='id,id\n1,2\n"never closed\n3,4', payment_links_2="id\n5"
