@@ -33,7 +33,7 @@ class CurrentPayments:
     """One stored row per payment id, in its newest version; rows without an id are set aside."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.table = KeyedTable(spark, f"{output_dir}/payments", ["payment_id"])
+        self.table = KeyedTable(spark, f"{output_dir}/payments", ["payment_id"], "client_id")
         self.quarantine = StoredTable(spark, f"{output_dir}/payments_without_id")
 
     def start_from(self, payments: DataFrame) -> None:

@@ -13,13 +13,14 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhall.operators.groups import latest_per_key
 from tallyhall.operators.joins import equi_join, rows_among
 from tallyhall.operators.reshaping import union_all
+from tallyhall.operators.sizes import has_small_sources, source_bytes
 from tallyhall.sources.folders import Folder
 
 SUCCESS = "_SUCCESS"
@@ -28,6 +29,12 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # A snapshot holds the whole table. It sorts after the batch of its version, which it includes.
 BATCH, SNAPSHOT = "batch", "snapshot"
 
+_BUCKET_OF = "bucket_of_"
+_BUCKET_BYTES, _MIN_BUCKETS, _MAX_BUCKETS = 1 << 30, 8, 1 << 15
+
+# Wanted keys up to these sizes are broadcast to a snapshot, and pushed into its scan.
+_BROADCAST_KEY_BYTES, _LISTED_KEY_BYTES = 64 << 20, 32 << 10
+
 _BOOKKEEPING = ("_age", "_removed", "_touched", "_version")
 _WRITE_NAME = re.compile(rf"({BATCH}|{SNAPSHOT})_(-?\d+)_(\d+)")
 
@@ -66,6 +73,10 @@ class VersionedFolder:
         """The subfolder of the last finished write."""
         return self._path(self._live()[0])
 
+    def content_glob(self) -> str:
+        """One path that covers exactly the subfolders of the present content."""
+        return f"{self.folder.path}/{{{','.join(write.name for write in self._live())}}}"
+
     def obsolete_paths(self) -> list[str]:
         """Subfolders from before the last snapshot, for the owner to remove when convenient."""
         oldest = self._live()[-1]
@@ -164,11 +175,34 @@ class KeyedTable(StoredTable):
 
     An upsert writes only the changed keys, and reading applies those changes to the last
     snapshot. ``compact`` folds them into a new snapshot once enough have piled up.
+
+    A snapshot has one subfolder per hash bucket of the first key, so a read for some keys opens
+    only their buckets. Each is sorted by the column ``sorted_by``, or else by that key, so a read
+    for a few of its values skips the row groups and pages of the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], sorted_by: str | None = None
+    ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
+        self._sorted_by = sorted_by
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        count = min(max(source_bytes(rows) // _BUCKET_BYTES, _MIN_BUCKETS), _MAX_BUCKETS)
+        bucket = f"{_BUCKET_OF}{count}"
+        laid_out = (
+            rows.withColumn(bucket, self._bucket(bucket))
+            .hint("rebalance", bucket)
+            .sortWithinPartitions(bucket, self._sorted_by or self.keys[0])
+        )
+        write = self._begin(SNAPSHOT, version)
+        # This file keeps the columns known even if no row makes a bucket.
+        rows.limit(0).write.parquet(f"{self._path(write)}/{bucket}=0")
+        writer = laid_out.write.options(**self._write_options).partitionBy(bucket)
+        writer.parquet(self._path(write), mode="append")
+        self._schemas = {write: laid_out.schema}
+        return self._scan([write]).drop(bucket)
 
     def upsert(self, rows: DataFrame, version: int, cleared: DataFrame | None = None) -> None:
         """Replace the stored rows of each key in ``rows``, and remove those of ``cleared`` keys."""
@@ -200,31 +234,61 @@ class KeyedTable(StoredTable):
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that agree with one of its rows."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if among is None:
-                return rows
-            if set(among.columns) == set(self.keys):
-                return equi_join(rows, among.distinct(), self.keys, "left_semi", match_nulls=True)
-            return rows_among(rows, among, spread_by=self.keys)
-
         live = self._live()
         snapshot = self._scan([live.pop()]) if live[-1].kind == SNAPSHOT else None
+        if snapshot is not None:
+            snapshot = self._part_of(snapshot, among)
         if not live:
-            return wanted(snapshot)
+            return snapshot
 
-        changes = newest = self._scan(live)
+        changes = self._scan(live)
+        by_key = among is not None and set(among.columns) <= set(self.keys)
+        if by_key:
+            changes = rows_among(changes, among, spread_by=self.keys)
+        newest = changes
         if len(live) > 1:
             by_age = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             newest = changes.withColumn("_age", F.rank().over(by_age)).where("_age = 1")
-        changed = wanted(newest.where("NOT _removed").drop(*_BOOKKEEPING))
+        changed = newest.where("NOT _removed").drop(*_BOOKKEEPING)
+        if among is not None and not by_key:
+            changed = rows_among(changed, among, spread_by=self.keys)
         if snapshot is None:
             return changed
         unchanged = equi_join(
-            wanted(snapshot), changes.select(*self.keys), self.keys, "left_anti", match_nulls=True
+            snapshot, changes.select(*self.keys), self.keys, "left_anti", match_nulls=True
         )
         return changed.unionByName(unchanged, allowMissingColumns=True)
 
+    def _part_of(self, snapshot: DataFrame, among: DataFrame | None) -> DataFrame:
+        """The wanted rows of a snapshot, which is shuffled only if very many are wanted."""
+        bucket = [name for name in snapshot.columns if name.startswith(_BUCKET_OF)]
+        if among is None:
+            return snapshot.drop(*bucket)
+        if has_small_sources(snapshot):
+            return rows_among(snapshot.drop(*bucket), among, spread_by=self.keys)
+
+        wanted = among.distinct()
+        by_bucket = bucket and self.keys[0] in among.columns
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+        sizes = wanted.groupBy(self._bucket(*bucket) if by_bucket else F.lit("all"))
+        sizes = dict(sizes.agg(F.sum(row_bytes)).collect())
+        if by_bucket:
+            snapshot = snapshot.where(F.col(*bucket).isin(list(sizes)))
+        if sum(sizes.values()) > _BROADCAST_KEY_BYTES:
+            return rows_among(snapshot.drop(*bucket), among, spread_by=self.keys)
+
+        order = self._sorted_by or self.keys[0]
+        if order in among.columns and sum(sizes.values()) <= _LISTED_KEY_BYTES:
+            values = [value for (value,) in wanted.select(order).dropna().collect()]
+            snapshot = snapshot.where(F.col(order).isin(values) | F.isnull(order))
+        found = equi_join(snapshot, F.broadcast(wanted), among.columns, "left_semi", True)
+        return found.drop(*bucket)
+
+    def _bucket(self, name: str) -> Column:
+        """A row's bucket. The name of the bucket column ends in the number of buckets."""
+        count = int(name.removeprefix(_BUCKET_OF))
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(count)).cast("int")
+
 
 class PartitionedTable(StoredTable):
     """A table with one folder per value of a column of plain labels, each replaceable alone."""
@@ -281,6 +345,8 @@ def read_stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     path = f"{output_dir}/{name}"
     table = StoredTable(spark, path)
     for entry in Folder(spark, table.newest_path()).names():
+        if entry.startswith(_BUCKET_OF):
+            return KeyedTable(spark, path, keys=[]).read()
         if "=" in entry:
             return PartitionedTable(spark, path, entry.partition("=")[0]).read()
     for field in table.schema():

@@ -21,6 +21,7 @@ _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
+_SOURCE_FILE = "_source_file"
 _PIECE_BYTES = 2 << 20
 _STATE_PARTITION_BYTES = 32 << 20
 
@@ -81,19 +82,23 @@ class Running(NamedTuple):
 def replay(spark: SparkSession, table_path: str, landing_dir: str, batches: int = 3) -> DataFrame:
     """Read a Parquet table as a stream of several batches, for a backfill.
 
-    A table of many files is streamed in place. One with fewer files than batches is first
-    cut into pieces in ``landing_dir``, once.
+    Each of the table's files is cut into pieces in ``landing_dir`` the first time that it is
+    seen, and the stream reads only those. So a table may gain files from one run to the next.
     """
     table = spark.read.parquet(table_path)
-    if len(table.inputFiles()) < batches:
+    rows = table.withColumn(_SOURCE_FILE, table["_metadata.file_path"])
+    landing = StoredTable(spark, landing_dir)
+    if landing.exists():
+        unseen = rows.select(_SOURCE_FILE).subtract(landing.read().select(_SOURCE_FILE))
+        rows = rows.where(rows[_SOURCE_FILE].isin([name for (name,) in unseen.collect()]))
+    if (row_count := rows.count()) or not landing.exists():
         pieces = min(source_bytes(table) // _PIECE_BYTES + 1, spark.sparkContext.defaultParallelism)
-        rows_per_piece = math.ceil(table.count() / (batches * pieces))
-        landing = StoredTable(spark, landing_dir, maxRecordsPerFile=rows_per_piece)
-        table = landing.read() if landing.exists() else landing.replace(table)
-        table_path = landing.newest_path()
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+        rows_per_piece = math.ceil(row_count / (batches * pieces))
+        StoredTable(spark, landing_dir, maxRecordsPerFile=rows_per_piece).append(rows)
+
+    files_per_batch = math.ceil(len(landing.batch(landing.version).inputFiles()) / batches)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path)
+    return reader.parquet(landing.content_glob())
 
 
 def state_partitions_for(table: DataFrame) -> int:

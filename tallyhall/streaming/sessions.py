@@ -16,20 +16,14 @@ from tallyhall.plans.transactions import session_starts
 from tallyhall.sources.stored import StoredTable
 from tallyhall.streaming.running import Running, Sink
 
+_SALTS = 1024
+
 
 def follow_distinct_sessions(sessions: DataFrame, sink: Sink) -> Running:
     """Append each link, client and start time to ``distinct_sessions`` when it first arrives."""
     table = StoredTable(sessions.sparkSession, sink.path("distinct_sessions"))
-    starts = session_starts(sessions)
-    # Unlike dropDuplicates, an aggregate merges copies before the shuffle. It passes on each
-    # key that a batch touches, and a key is new if that batch is the only one it was seen in.
-    sightings = (
-        starts.withColumn("batch_time", F.current_timestamp())
-        .groupBy(starts.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    )
-    new = sightings.where("is_new").drop("is_new")
-    return Running(sink.start(new, table.append, "update", state_on_disk=True), table.read)
+    new = _first_sightings(session_starts(sessions))
+    return Running(sink.start(new, table.append, state_on_disk=True), table.read)
 
 
 def follow_checkout_matches(
@@ -38,7 +32,13 @@ def follow_checkout_matches(
     """Append a row to ``checkout_matches`` once a payment and its session have both arrived."""
     table = StoredTable(sessions.sparkSession, sink.path("checkout_matches"))
     starts = session_starts(sessions)
-    starts = with_known(starts, starts.columns).dropDuplicates()
+    starts = _first_sightings(with_known(starts, starts.columns))
     paid = with_known(clean(payments), ["client_id", "created"])
     matches = checkout_matches(paid, starts, window_seconds)
     return Running(sink.start(matches, table.append, state_on_disk=True), table.read)
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row once. Its copies are thinned out by many tasks before the rest meet."""
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()

@@ -75,6 +75,19 @@ def stopped_at(folder_ending, *, after_writing=False):
             yield
 
 
+@contextmanager
+def written_plans():
+    """Record the path and the plan of every Parquet write, on any thread."""
+    write_parquet, writes = DataFrameWriter.parquet, []
+
+    def recorded(writer, path, *args, **kwargs):
+        writes.append((path, plan_of(writer._df)))
+        write_parquet(writer, path, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        yield writes
+
+
 def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 

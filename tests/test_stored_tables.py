@@ -2,12 +2,13 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhall.operators.reshaping import local_table
 from tallyhall.sources.scratch import shared_folder
 from tallyhall.sources.stored import KeyedTable, PartitionedTable, StoredTable, read_stored
-from tests.support import assert_same_rows, stopped_at
+from tests.support import assert_same_rows, plan_of, stopped_at
 
 
 @pytest.fixture
@@ -51,6 +52,31 @@ def test_upserts_insert_replace_and_remove(spark, tmp_path, pairs, either_plan):
     assert_same_rows(table.read(), expected)
 
 
+def test_a_read_for_one_key_opens_only_its_bucket(spark, tmp_path, pairs, large_plans):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(pairs(*((f"k{number}", number) for number in range(100))))
+    others = [
+        file
+        for file in tmp_path.glob("*/bucket_of_*/*.parquet")
+        if "k7" not in pq.read_table(file.parent)["key"].to_pylist()
+    ]
+    assert len(others) >= 7
+    for file in others:
+        file.write_bytes(b"made up, to be unreadable")
+
+    found = table.read(among=pairs(("k7", 0)).select("key"))
+    stored_side = plan_of(found).partition("FileScan")[0]
+    assert "Exchange" not in stored_side
+    assert_same_rows(found, [("k7", 7)])
+    table.merge(pairs(("k7", 8)), 1, newest_by=["value"], track="value")
+    assert_same_rows(table.touched(1, "value"), [(7,), (8,)])
+
+
+def test_an_empty_keyed_table_keeps_its_columns(spark, tmp_path, pairs):
+    KeyedTable(spark, str(tmp_path), ["key"]).replace(pairs())
+    assert read_stored(spark, str(tmp_path.parent), tmp_path.name).columns == ["key", "value"]
+
+
 def test_a_merge_ignores_old_versions_and_notes_what_it_touched(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(pairs(("a", 5), ("b", 6)), 0, newest_by=["value"], track="value")
