@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
@@ -17,14 +16,16 @@ from tallyhall.jobs.training import train_and_evaluate
 from tallyhall.models.inputs import LABEL
 from tallyhall.operators.columns import trim_headers
 from tallyhall.operators.contingency import chi_square_tests, contingency_cells
-from tallyhall.operators.profiling import null_shares
+from tallyhall.operators.profiling import approximate_profile
 from tallyhall.operators.reshaping import local_table, union_all
+from tallyhall.operators.sizes import reusable
 from tallyhall.operators.validation import require_columns
 from tallyhall.plans import clients, customers
 from tallyhall.plans.cleaning import CLASS_COLUMNS, Rules, accept_times
-from tallyhall.plans.transactions import full_transactions, require_rows_in_all
+from tallyhall.plans.transactions import Prepared, require_rows_in_all, with_used_columns
 from tallyhall.session import side_by_side
 from tallyhall.settings import DEFAULTS, Settings
+from tallyhall.sources.csv_files import CSV_FILES, literal_path
 from tallyhall.sources.layouts import LAYOUTS
 from tallyhall.sources.stored import StoredTable, store
 from tallyhall.sources.tables import Exports
@@ -55,8 +56,9 @@ def run_analysis(
     """Make and store each of the ``RESULTS`` in its own subfolder, and return them by name.
 
     Each export is a loaded table or the path of CSV files. Results that ``output_dir`` holds
-    already are kept, so calling this again resumes a stopped run; new data needs a new folder.
-    If a step fails, the steps that do not depend on it still finish.
+    already are kept, so calling this again resumes a stopped run. A folder that was begun with
+    other settings or other input is refused. If a step fails, the steps that do not depend on it
+    still finish.
     """
 
     def load(kind: str, export: DataFrame | str) -> DataFrame:
@@ -66,13 +68,17 @@ def run_analysis(
         require_columns(export, (field.name for field in LAYOUTS[kind] if field.required), kind)
         return export
 
-    given = zip(Exports._fields, (payments, checkout_sessions, payment_links))
+    given = list(zip(Exports._fields, (payments, checkout_sessions, payment_links)))
+    inputs = side_by_side(spark, *(partial(_identity, spark, export) for _, export in given))
+    origin = {"settings": asdict(settings), "input": inputs}
+    _require_same_origin(spark, output_dir, origin)
     exports = Exports(*side_by_side(spark, *(partial(load, *export) for export in given)))
     require_rows_in_all(exports)
 
     run = _Run(exports.transform(accept_times, settings.time_format), output_dir, settings)
-    run.require_same_settings()
-    side_by_side(spark, run.by_client, run.by_account, run.transactions)
+    for name, value in origin.items():
+        run.once(name, local_table, spark, [[json.dumps(value)]], "json string")
+    side_by_side(spark, run.by_client, run.by_account)
     return {name: run.results[name] for name in RESULTS}
 
 
@@ -94,6 +100,31 @@ def describe_results(results: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _identity(spark: SparkSession, export: DataFrame | str) -> list[int]:
+    """Numbers that change with an export: its files' paths, sizes and times, and its row count.
+
+    Only a table that comes from no files is recognised by its content.
+    """
+
+    def digest(table: DataFrame) -> list[int]:
+        return list(table.selectExpr("count(*)", "sum(hash(*))").first())
+
+    if not isinstance(export, DataFrame):
+        listed = spark.read.load(str(export), "binaryFile", pathGlobFilter=CSV_FILES)
+        return digest(listed.drop("content"))
+    if not (files := export.inputFiles()):
+        return digest(export)
+    listed = spark.read.load(list(map(literal_path, files)), "binaryFile")
+    return [*digest(listed.drop("content")), export.count()]
+
+
+def _require_same_origin(spark: SparkSession, output_dir: str, origin: dict[str, object]) -> None:
+    for name, value in origin.items():
+        table = StoredTable(spark, f"{output_dir}/{name}")
+        if table.exists() and table.read().first().json != json.dumps(value):
+            raise DataValidationError(f"{output_dir} holds a run with other {name}")
+
+
 class _Run:
     """The independent branches of the analysis. Each step reads the stored form of the last."""
 
@@ -102,7 +133,7 @@ class _Run:
         self.exports = exports
         self.output_dir = output_dir
         self.settings = settings
-        self.rules = Rules.for_area(settings.postcodes)
+        self.rules = Rules.of(settings)
         self.results: dict[str, DataFrame] = {}
 
     def once(self, name: str, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
@@ -111,20 +142,28 @@ class _Run:
         self.results[name] = table.read() if table.exists() else table.replace(build(*arguments))
         return self.results[name]
 
-    def require_same_settings(self) -> None:
-        wanted = json.dumps(asdict(self.settings))
-        stored = self.once("settings", local_table, self.spark, [[wanted]], "json string")
-        if stored.first().json != wanted:
-            raise DataValidationError(f"{self.output_dir} holds a run with other settings")
-
-    def transactions(self) -> None:
-        stored = self.once("transactions", full_transactions, self.exports, self.rules)
-        shares = Counter(null_shares(stored)).most_common(10)
-        emptiest = ", ".join(f"{name} {share:.1%}" for name, share in shares)
-        log.info("Emptiest transaction columns: %s", emptiest)
+    def lacks(self, *names: str) -> bool:
+        return not all(StoredTable(self.spark, f"{self.output_dir}/{n}").exists() for n in names)
 
     def by_client(self) -> None:
-        dataset = self.once("model_dataset", clients.model_dataset, self.exports, self.rules)
+        prepared = Prepared.of(self.exports, self.rules)
+        if self.lacks("transactions", "model_dataset"):
+            prepared = prepared.shared()
+        side_by_side(self.spark, partial(self.join, prepared), partial(self.model, prepared))
+
+    def join(self, prepared: Prepared) -> None:
+        stored = self.once("transactions", with_used_columns, prepared)
+        if log.isEnabledFor(logging.INFO):
+            types = dict(stored.dtypes)
+            emptiest = approximate_profile(stored).orderBy("null_count", ascending=False).take(10)
+            lines = (
+                f"{name} ({types[name]}): {nulls} of {rows} null, about {distinct} distinct"
+                for name, rows, nulls, distinct in emptiest
+            )
+            log.info("Emptiest transaction columns: %s", "; ".join(lines))
+
+    def model(self, prepared: Prepared) -> None:
+        dataset = self.once("model_dataset", clients.dataset_of, prepared)
         side_by_side(self.spark, partial(self.train, dataset), partial(self.summarize, dataset))
 
     def train(self, dataset: DataFrame) -> None:
@@ -140,6 +179,8 @@ class _Run:
 
     def by_account(self) -> None:
         payments, deny_list = self.exports.payments, self.settings.deny_list
+        if self.lacks("prepare_unified", "customer_rollup"):
+            payments = reusable(customers.clean_accounts(payments))
         self.once("prepare_unified", customers.prepare_unified, payments, self.rules, deny_list)
         rollup = self.once("customer_rollup", customers.customer_rollup, payments, self.rules)
         self.once("correlation_matrix", customers.correlation_matrix, rollup)

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhall.errors import DataValidationError
-from tallyhall.operators.columns import drop_listed, quoted, says_something
+from tallyhall.operators.columns import carries_something, drop_listed, quoted
 from tallyhall.operators.reshaping import local_table
 from tallyhall.operators.sizes import reusable, spread
 from tallyhall.operators.validation import require_rows
-from tallyhall.plans.cleaning import STANDARD_RULES, Rules, accept_times, clean, tidy
+from tallyhall.plans.cleaning import Rules, accept_times, clean, tidy
 from tallyhall.plans.customers import prepare_unified
 from tallyhall.plans.payments import ANY_FLAW, FLAWS, flag_flaws
 from tallyhall.session import side_by_side
@@ -40,15 +40,15 @@ def store_unified(payments: DataFrame, output_dir: str, settings: Settings = DEF
     """Store the payments prepared by customer account as ``prepare_unified``."""
     require_rows(payments, "payments")
     payments = accept_times(payments, settings.time_format)
-    prepared = prepare_unified(payments, Rules.for_area(settings.postcodes), settings.deny_list)
+    prepared = prepare_unified(payments, Rules.of(settings), settings.deny_list)
     return store(prepared, output_dir, "prepare_unified")
 
 
 def quarantine_payments(
-    payments: DataFrame, output_dir: str, rules: Rules = STANDARD_RULES
+    payments: DataFrame, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Divide raw payments into ``sound_payments`` and, with their flags, ``flawed_payments``."""
-    flagged = reusable(flag_flaws(payments, rules))
+    flagged = reusable(flag_flaws(payments, Rules.of(settings), settings.time_format))
     sound = flagged.where(f"NOT ({ANY_FLAW})").drop(*FLAWS)
     flawed, _ = side_by_side(
         payments.sparkSession,
@@ -62,7 +62,7 @@ def _prune_and_store(dataset: str, table: DataFrame, output_dir: str) -> list[tu
     row_count, *per_column = table.selectExpr(
         "count(*)",
         *(
-            f"struct(count({quoted(f.name)}), bool_or({says_something(f.name, f.dataType)}))"
+            f"struct(count({quoted(f.name)}), {carries_something(f.name, f.dataType)})"
             for f in table.schema
         ),
     ).first()

@@ -29,7 +29,11 @@ class MonthlyTransactions:
 
     def publish_month(self, exports: Exports, month: str) -> None:
         """Replace one month, ``YYYY-MM`` or ``unknown``. Only its payments are joined."""
-        payments = parse_timestamps(trim_headers(exports.payments), ["created"])
+        payments = trim_headers(exports.payments)
+        if month != UNKNOWN_MONTH and ("created", "string") in payments.dtypes:
+            # A test of the raw text reaches the scan, which one of the parsed time does not.
+            payments = payments.where(F.col("created").startswith(month))
+        payments = parse_timestamps(payments, ["created"])
         of_month = exports._replace(payments=payments.where(month_label("created") == month))
         self.table.replace_partition(month, self._rows(of_month))
 

@@ -8,18 +8,13 @@ of row values, so a task that is run again sends every row to the same place.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhall.operators.columns import quoted
-from tallyhall.operators.sizes import (
-    fits_broadcast,
-    has_small_sources,
-    reusable,
-    shuffle_width,
-    source_bytes,
-)
+from tallyhall.operators.sizes import fits_broadcast, has_small_sources, shuffle_width, source_bytes
 
 # At most this many keys are split, which bounds what is collected and broadcast. Any other key
 # has less than a thousandth of the work; it is joined whole, or split by adaptive execution.
@@ -38,6 +33,29 @@ _MIN_SAMPLE_SHARE = 1e-4
 _MIN_SIGHTINGS = 20
 
 
+class HotKeys:
+    """The commonest values of several keys of a table, from one sample, taken when first needed.
+
+    They only decide where rows go; every row is joined.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self._rows = rows
+        self._key_hashes = list(map(_key_hash, key_sets))
+
+    def hashes(self, keys: Sequence[str]) -> list[int]:
+        wanted = self._key_hashes.index(_key_hash(keys))
+        return [value for place, value, _ in self._commonest if place == wanted]
+
+    @cached_property
+    def _commonest(self) -> list[Row]:
+        share = min(1.0, max(_SAMPLE_BYTES / max(source_bytes(self._rows), 1), _MIN_SAMPLE_SHARE))
+        hashes = self._rows.selectExpr(f"array({', '.join(self._key_hashes)}) AS hashes")
+        sample = hashes.sample(share, seed=0).select(F.posexplode("hashes"))
+        common = sample.groupBy("pos", "col").count().where(f"count >= {_MIN_SIGHTINGS}")
+        return common.orderBy(F.desc("count")).take(MAX_SPLIT_KEYS * len(self._key_hashes))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -46,23 +64,25 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with one row per key.
 
     ``spread_by`` names columns that tell rows with the same key apart. ``how`` is ``left``,
     ``inner``, ``left_semi`` or ``left_anti``. Finding the hot keys takes a pass over ``rows``,
-    or over ``keys_like``, a table with the same keys that is cheaper to read.
+    or over ``keys_like``, a table with the same keys that is cheaper to read. Several joins can
+    share that pass through `HotKeys`.
     """
     if has_small_sources(rows) or fits_broadcast(table):
         return equi_join(rows, table, keys, how, match_nulls)
 
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot_hashes = _frequent_values(rows if keys_like is None else keys_like, key_hash)
+    if not isinstance(keys_like, HotKeys):
+        keys_like = HotKeys(rows if keys_like is None else keys_like, keys)
+    hot_hashes = keys_like.hashes(keys)
     if not hot_hashes:
         return equi_join(rows, table, keys, how, match_nulls)
 
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
+    is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
     salts = F.expr(f"if({is_hot}, {_most_parts(rows)}, 1)")
     salted = rows.withColumn("_salt", _part(spread_by, salts))
     copies = table.withColumn("_salt", _every_part(salts))
@@ -90,12 +110,13 @@ def join_all_matches(
 
     A key with n rows on one side and m on the other gives n × m rows, which can swamp a task
     even though its input is small, so adaptive execution would not notice. Each such key is
-    laid out as a grid of blocks, and every pair of rows meets in exactly one block.
+    laid out as a grid of blocks, and every pair of rows meets in exactly one block. The right
+    side is read twice, so store it first if it is costly to compute.
     """
     if fits_broadcast(right):
+        left = _spread_multiplied(left, right, keys, spread_by, block_rows)
         return equi_join(left, right, keys, "left", match_nulls=True)
 
-    right = reusable(right)
     grids = _grids(left if keys_like is None else keys_like, right, keys, block_rows)
 
     def with_grid(side: DataFrame) -> DataFrame:
@@ -133,12 +154,22 @@ def equi_join(
     return joined.drop(*renamed.values())
 
 
-def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
-    """The commonest values of a sample. They only decide where rows go; every row is joined."""
-    share = min(1.0, max(_SAMPLE_BYTES / max(source_bytes(rows), 1), _MIN_SAMPLE_SHARE))
-    sample = rows.selectExpr(f"{expression} AS value").sample(share, seed=0)
-    common = sample.groupBy("value").count().where(f"count >= {_MIN_SIGHTINGS}")
-    return [row.value for row in common.orderBy(F.desc("count")).take(MAX_SPLIT_KEYS)]
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
+def _spread_multiplied(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str], least: int
+) -> DataFrame:
+    """Deal out the left rows whose key a right side of broadcast size has over ``least`` times."""
+    counts = right.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_matches"))
+    heavy = counts.where(f"_matches > {least}").drop("_matches")
+    if not (found := heavy.toArrow()):
+        return left
+    heavy = F.broadcast(left.sparkSession.createDataFrame(found, heavy.schema))
+    multiplied = equi_join(left, heavy, keys, "left_semi", match_nulls=True)
+    dealt = multiplied.repartition(shuffle_width(left), *map(quoted, spread_by))
+    return dealt.union(equi_join(left, heavy, keys, "left_anti", match_nulls=True))
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:

@@ -53,20 +53,16 @@ def count_values(
     value: str,
     weight: str = "1",
     apart_by: Sequence[str] = (),
-    values_like: DataFrame | None = None,
     values_per_group: int = VALUES_PER_GROUP,
 ) -> DataFrame:
     """Reduce each group to about ``values_per_group`` values at most, keeping its ``MEDIAN``.
 
-    Rows that differ in ``apart_by`` stay apart. Finding out whether any group can have too many
-    values takes a pass over ``rows``, or over ``values_like`` if that is cheaper to read.
+    Rows that differ in ``apart_by`` stay apart.
     """
     grain, merges = [*keys, *apart_by, "_value"], {**merges, "_weight": "sum"}
     weighted = rows.selectExpr("*", f"double({value}) AS _value", f"bigint({weight}) AS _weight")
     counts = merge_groups(weighted, grain, merges)
-
-    source = rows if values_like is None else values_like
-    if has_small_sources(source) or _distinct_values(source, value) <= values_per_group:
+    if has_small_sources(rows):
         return counts
 
     counts = materialize(counts)
@@ -92,10 +88,6 @@ def _groups_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return sizes.where(f"_size > {limit}").drop("_size")
 
 
-def _distinct_values(rows: DataFrame, value: str) -> int:
-    return rows.selectExpr(f"approx_count_distinct({value})").first()[0]
-
-
 def _middle_band(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, a range that holds both middle values. Edges are estimated, counts exact."""
     fractions = [band / _BANDS for band in range(1, _BANDS)]

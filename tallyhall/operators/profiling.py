@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tallyhall.operators.columns import nans_to_null, quoted, says_something, sql_text
 from tallyhall.operators.sizes import for_sketching
@@ -15,7 +16,7 @@ SKETCH_BITS = 14
 def profile(table: DataFrame, weight: str | None = None) -> DataFrame:
     """One row per column: type, nulls, exact distinct values, and whether it is empty.
 
-    ``is_empty`` marks a column of nulls, zeros or false. If ``weight`` names a column, each row
+    ``is_empty`` marks what `empty_columns` would find. If ``weight`` names a column, each row
     stands for that many equal rows. All columns are counted by value in a single shuffle, and
     a value that fills most of a column is summed up before it.
     """
@@ -44,7 +45,10 @@ def profile(table: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
     is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
-    is_used = " OR ".join(map(says_something, slots, types))
+    is_used = f"bool_or({' OR '.join(map(says_something, slots, types))})"
+    if BooleanType() in types:
+        flags = slots[types.index(BooleanType())]
+        is_used += f" OR (count({flags}) > 0 AND bool_or({is_null} AND _rows > 0))"
     names = ", ".join(sql_text(field.name) for field in fields)
     type_names = ", ".join(sql_text(field.dataType.simpleString()) for field in fields)
     return values.groupBy("position").agg(
@@ -53,16 +57,10 @@ def profile(table: DataFrame, weight: str | None = None) -> DataFrame:
         F.expr(f"sum(if({is_null}, _rows, 0)) AS null_count"),
         F.expr(f"try_divide(sum(if({is_null}, _rows, 0)), sum(_rows)) AS null_pct"),
         F.expr(f"count_if(NOT ({is_null})) AS unique_values"),
-        F.expr(f"NOT bool_or({is_used}) AS is_empty"),
+        F.expr(f"NOT ({is_used}) AS is_empty"),
     )
 
 
-def null_shares(table: DataFrame) -> dict[str, float]:
-    """The share of nulls in each column of a table with rows, from one pass without a shuffle."""
-    shares = (f"avg(int({quoted(name)} IS NULL))" for name in table.columns)
-    return dict(zip(table.columns, nans_to_null(table).selectExpr(*shares).first()))
-
-
 def approximate_profile(table: DataFrame) -> DataFrame:
     """One row per column: exact row and null counts, and an estimate of the distinct values.
 

@@ -18,9 +18,8 @@ from tallyhall.plans.transactions import (
     SESSION_KEYS,
     TRANSACTION_COLUMNS,
     Copies,
-    distinct_sessions,
+    Prepared,
     joinable_payments,
-    link_names,
 )
 from tallyhall.sources.layouts import LINKS, PAYMENTS, SESSIONS
 from tallyhall.sources.tables import Exports
@@ -93,18 +92,19 @@ def transactions_profile(exports: Exports, rules: Rules = STANDARD_RULES) -> Dat
     Each column comes from one of the three exports, so it is profiled there, with every row
     weighted by the number of transactions that it ends up in.
     """
-    payments = joinable_payments(exports.payments, rules)
-    copies = Copies(*map(reusable, Copies.of(exports)))
+    return profile_of(Prepared.of(exports, rules).shared())
+
+
+def profile_of(prepared: Prepared) -> DataFrame:
+    """The `transactions_profile` of exports that are prepared already."""
+    payments, starts, names = prepared
+    copies = Copies(*map(reusable, Copies.count(starts, names)))
     weighted = copies.attach(payments, ["row_ord"]).drop("link_copies", "session_copies")
     pairs = reusable(_copies_per_client_and_link(payments, copies))
     per_link = pairs.groupBy("link_id").agg(F.expr("sum(payments * session_copies) AS copies"))
     per_pair = pairs.selectExpr(*SESSION_KEYS, "payments * link_copies AS copies")
-    named = join_all_matches(
-        per_link, link_names(exports.payment_links), ["link_id"], spread_by=["link_id"]
-    )
-    timed = join_all_matches(
-        per_pair, distinct_sessions(exports.checkout_sessions), SESSION_KEYS, spread_by=SESSION_KEYS
-    )
+    named = join_all_matches(per_link, names, ["link_id"], spread_by=["link_id"])
+    timed = join_all_matches(per_pair, starts, SESSION_KEYS, spread_by=SESSION_KEYS)
     parts = (
         weighted,
         named.select("link_name", "copies"),

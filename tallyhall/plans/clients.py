@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.postcodes import repaired_postcode
-from tallyhall.operators.columns import available, trim_headers
+from tallyhall.operators.columns import available
 from tallyhall.operators.groups import (
     drop_order_tags,
     merge_expressions,
@@ -20,7 +20,7 @@ from tallyhall.operators.medians import MEDIAN, count_values
 from tallyhall.plans.cleaning import CLASS_COLUMNS, STANDARD_RULES, Rules, with_known
 from tallyhall.plans.payments import latest_payments
 from tallyhall.plans.totals import TOTALS, as_totals, counted_times, summarize, with_labels
-from tallyhall.plans.transactions import Copies, joinable_payments
+from tallyhall.plans.transactions import Copies, Prepared, joinable_payments
 from tallyhall.settings import SERVICE_AREA
 from tallyhall.sources.tables import Exports
 
@@ -63,7 +63,7 @@ def client_features(exports: Exports, rules: Rules = STANDARD_RULES) -> DataFram
 
     All of the client's transactions count, with or without a postcode.
     """
-    counts = _totals_per_amount(exports, rules)
+    counts = _totals_per_amount(Prepared.of(exports, rules))
     classes = available(counts, CLASS_COLUMNS)
     firsts = merge_expressions(dict.fromkeys(classes, "min"))
     features = counts.groupBy("client_id").agg(F.expr(f"{MEDIAN} AS monthly_payment"), *firsts)
@@ -72,7 +72,12 @@ def client_features(exports: Exports, rules: Rules = STANDARD_RULES) -> DataFram
 
 def model_dataset(exports: Exports, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The client summary with the ``client_features`` on each of its rows, made in one pass."""
-    counts = _totals_per_amount(exports, rules)
+    return dataset_of(Prepared.of(exports, rules))
+
+
+def dataset_of(prepared: Prepared) -> DataFrame:
+    """The `model_dataset` of exports that are prepared already."""
+    counts = _totals_per_amount(prepared)
     classes = available(counts, CLASS_COLUMNS)
     # A client's window holds a bounded number of amounts per postcode, never its payments.
     of_client = "OVER (PARTITION BY client_id)"
@@ -88,13 +93,13 @@ def model_dataset(exports: Exports, rules: Rules = STANDARD_RULES) -> DataFrame:
     return dataset.selectExpr(f"* EXCEPT ({', '.join(features)})", *features)
 
 
-def _totals_per_amount(exports: Exports, rules: Rules) -> DataFrame:
+def _totals_per_amount(prepared: Prepared) -> DataFrame:
     """Transaction totals and first class details per client, postcode and amount."""
-    payments = joinable_payments(exports.payments, rules)
+    payments, starts, names = prepared
     classes = available(payments, CLASS_COLUMNS)
     kept = [*CLIENT_KEYS, "link_id", "row_ord", "amount", *classes]
     rows = with_known(as_totals(payments, kept), ["client_id"])
-    weighted = Copies.of(exports).attach(rows, ["row_ord"], keys_like=payments)
+    weighted = Copies.count(starts, names).attach(rows, ["row_ord"], keys_like=payments)
     return count_values(
         tag_with_order(counted_times(weighted, "copies"), classes, "row_ord"),
         ["client_id"],
@@ -102,5 +107,4 @@ def _totals_per_amount(exports: Exports, rules: Rules) -> DataFrame:
         value="amount",
         weight="copies",
         apart_by=["postcode"],
-        values_like=trim_headers(exports.payments),
     )

@@ -48,7 +48,7 @@ def prepare_unified(
     A renewal has no checkout text, so it takes the text of the account's first payment that
     has one.
     """
-    prepared = _clean_accounts(payments)
+    prepared = clean_accounts(payments)
     if {"customer_id", _TEXT} <= set(prepared.columns):
         prepared = columns.computed_once(prepared, ["customer_id", _TEXT])
         prepared = groups.fill_from_group(prepared, "customer_id", _TEXT, "row_ord")
@@ -63,7 +63,7 @@ def account_totals(payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
     The join that fills in checkout text is left out. It only copies an account's first text,
     and so never changes which class details come first.
     """
-    prepared = enrich(_clean_accounts(payments), rules, _TEXT, "postcode_outward")
+    prepared = enrich(clean_accounts(payments), rules, _TEXT, "postcode_outward")
     prepared = columns.with_defaults(prepared, dict.fromkeys(CATEGORIES, "string(NULL)"))
     tagged = groups.tag_with_order(prepared, CATEGORIES, "row_ord")
     totals = as_totals(tagged, ["customer_id", "amount", *CATEGORIES])
@@ -102,11 +102,17 @@ def feature_correlations(rollup: DataFrame) -> DataFrame:
     return correlation_triangle(rollup, FIGURES, CATEGORIES)
 
 
+def lower_triangle(rollup: DataFrame) -> DataFrame:
+    """``feature_correlations`` without the diagonal."""
+    return feature_correlations(rollup).where("position_a > position_b").drop("pair_count")
+
+
 def correlation_matrix(rollup: DataFrame) -> DataFrame:
     """``feature_correlations`` for every ordered pair, the diagonal included."""
     return mirrored(feature_correlations(rollup)).drop("pair_count")
 
 
-def _clean_accounts(payments: DataFrame) -> DataFrame:
+def clean_accounts(payments: DataFrame) -> DataFrame:
+    """Parse the times, and tidy account ids and checkout texts. Doing so again changes nothing."""
     timed = columns.parse_timestamps(tidy(spread(payments, "row_ord")), TIME_COLUMNS)
     return columns.blanks_to_null(timed, ["customer_id", _TEXT])

@@ -9,7 +9,7 @@ from tallyhall.operators.columns import drop_null_keys, quoted, trim_headers
 from tallyhall.operators.groups import latest_per_key
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.sizes import spread
-from tallyhall.plans.cleaning import STANDARD_RULES, Rules, clean, enrich
+from tallyhall.plans.cleaning import STANDARD_RULES, Rules, accept_times, clean, enrich
 
 # Each flaw, and the condition on a cleaned payment that shows it.
 FLAWS = {
@@ -34,7 +34,9 @@ def latest_payments(payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataF
     return enrich(clean(latest_versions(trim_headers(payments))), rules)
 
 
-def flag_flaws(payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def flag_flaws(
+    payments: DataFrame, rules: Rules = STANDARD_RULES, time_format: str | None = None
+) -> DataFrame:
     """The raw payments, unchanged, with one true-or-false column per entry of ``FLAWS``."""
     payments = trim_headers(payments)
     repeated = (
@@ -46,4 +48,4 @@ def flag_flaws(payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     marked = lookup(spread(payments, "row_ord"), repeated, ["payment_id"], spread_by=["row_ord"])
     with_raw = marked.selectExpr("*", f"struct({', '.join(map(quoted, payments.columns))}) AS raw")
     flags = (f"{condition} AS {flaw}" for flaw, condition in FLAWS.items())
-    return enrich(clean(with_raw), rules).selectExpr("raw.*", *flags)
+    return enrich(clean(accept_times(with_raw, time_format)), rules).selectExpr("raw.*", *flags)

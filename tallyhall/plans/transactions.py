@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators import columns
-from tallyhall.operators.joins import join_all_matches, lookup
-from tallyhall.operators.sizes import spread
+from tallyhall.operators.joins import HotKeys, join_all_matches, lookup, rows_among
+from tallyhall.operators.sizes import fits_broadcast, reusable, spread
 from tallyhall.operators.validation import require_columns, require_rows
 from tallyhall.plans.cleaning import (
     CLASS_COLUMNS,
@@ -82,6 +82,36 @@ def one_name_per_link(links: DataFrame) -> DataFrame:
     return link_names(links).groupBy("link_id").agg(F.expr("min(link_name) AS link_name"))
 
 
+class Prepared(NamedTuple):
+    """The exports as the joins need them, from `joinable_payments` to `link_names`."""
+
+    payments: DataFrame
+    starts: DataFrame
+    names: DataFrame
+
+    @classmethod
+    def of(cls, exports: Exports, rules: Rules = STANDARD_RULES) -> Prepared:
+        payments, sessions, links = exports
+        payments = joinable_payments(payments, rules)
+        return cls(payments, distinct_sessions(sessions), link_names(links))
+
+    def shared(self) -> Prepared:
+        """The same tables, cleaned once for several results."""
+        steps = (partial(reusable, table) for table in (self.payments, self.starts))
+        return Prepared(*side_by_side(self.payments.sparkSession, *steps), self.names)
+
+    def without_unmatched(self) -> Prepared:
+        """Cut large sessions and links down to those that a small batch of payments refers to."""
+
+        def matching(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+            if fits_broadcast(table):
+                return table
+            return rows_among(table, self.payments.select(*keys), spread_by=table.columns)
+
+        starts, names = matching(self.starts, SESSION_KEYS), matching(self.names, ["link_id"])
+        return Prepared(self.payments, starts, names)
+
+
 def join_links(payments: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``link_name`` from ``link_names``. A link that is listed twice doubles its payments."""
     return join_all_matches(payments, names, ["link_id"], spread_by=["row_ord"])
@@ -97,7 +127,7 @@ def join_sessions(
     )
 
 
-def join_both(payments: DataFrame, names: DataFrame, starts: DataFrame) -> DataFrame:
+def join_both(payments: DataFrame, starts: DataFrame, names: DataFrame) -> DataFrame:
     """Both joins. The session join multiplies most, so it comes last and is never shuffled."""
     named = join_links(columns.computed_once(payments, _DERIVED), names)
     return join_sessions(named, starts, keys_like=payments)
@@ -111,26 +141,32 @@ def transactions(
     Without ``match_nulls``, a session that lacks its link or client matches nothing. That
     removes most of the multiplied rows, and is the better choice for a large export.
     """
-    starts = distinct_sessions(exports.checkout_sessions)
-    return join_both(
-        joinable_payments(exports.payments, rules),
-        link_names(exports.payment_links),
-        starts if match_nulls else with_known(starts, SESSION_KEYS),
-    )
+    return join_both(*_for_joining(exports, rules, match_nulls))
 
 
 def full_transactions(
     exports: Exports, rules: Rules = STANDARD_RULES, match_nulls: bool = True
 ) -> DataFrame:
     """``TRANSACTION_COLUMNS``, followed by the other payments columns that carry something."""
-    joined = transactions(exports, rules, match_nulls)
-    others = columns.drop_listed(columns.trim_headers(exports.payments), TRANSACTION_COLUMNS)
+    return with_used_columns(_for_joining(exports, rules, match_nulls))
+
+
+def with_used_columns(prepared: Prepared) -> DataFrame:
+    """The `full_transactions` of exports that are prepared already."""
+    joined = join_both(*prepared)
+    others = columns.drop_listed(prepared.payments, TRANSACTION_COLUMNS)
     left_out = {*TRANSACTION_COLUMNS, *columns.empty_columns(others)}
     return columns.select_available(
         joined, [*TRANSACTION_COLUMNS, *(name for name in joined.columns if name not in left_out)]
     )
 
 
+def _for_joining(exports: Exports, rules: Rules, match_nulls: bool) -> Prepared:
+    payments, starts, names = Prepared.of(exports, rules)
+    starts = starts if match_nulls else with_known(starts, SESSION_KEYS)
+    return Prepared(payments, reusable(starts), names)
+
+
 def with_first_session(exports: Exports) -> DataFrame:
     """One row per payment, with its link's name and its client's earliest session on it."""
     payments = clean(exports.payments)
@@ -155,18 +191,15 @@ class Copies(NamedTuple):
     per_link_and_client: DataFrame
 
     @classmethod
-    def count(cls, sessions: DataFrame, links: DataFrame) -> Copies:
+    def count(cls, starts: DataFrame, links: DataFrame) -> Copies:
+        """Count the `distinct_sessions` and the listings of links."""
         listings = link_names(links).groupBy("link_id").agg(F.expr("count(*) AS link_copies"))
-        visits = (
-            distinct_sessions(sessions)
-            .groupBy(*SESSION_KEYS)
-            .agg(F.expr("count(*) AS session_copies"))
-        )
+        visits = starts.groupBy(*SESSION_KEYS).agg(F.expr("count(*) AS session_copies"))
         return cls(listings.where("link_copies > 1"), visits.where("session_copies > 1"))
 
     @classmethod
     def of(cls, exports: Exports) -> Copies:
-        return cls.count(exports.checkout_sessions, exports.payment_links)
+        return cls.count(distinct_sessions(exports.checkout_sessions), exports.payment_links)
 
     def stored(self) -> Copies:
         """The same counts, computed once for use in many batches."""
@@ -181,7 +214,7 @@ class Copies(NamedTuple):
             lookup,
             spread_by=spread_by,
             match_nulls=True,
-            keys_like=rows if keys_like is None else keys_like,
+            keys_like=HotKeys(rows if keys_like is None else keys_like, SESSION_KEYS, ["link_id"]),
         )
         counted = join(rows, self.per_link_and_client, SESSION_KEYS)
         counted = join(counted, self.per_link, ["link_id"])

@@ -37,7 +37,8 @@ def follow_transactions(
     starts = materialize(transactions.distinct_sessions(sessions))
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        joined = transactions.join_both(transactions.joinable_payments(batch, rules), names, starts)
+        arrived = transactions.Prepared(transactions.joinable_payments(batch, rules), starts, names)
+        joined = transactions.join_both(*arrived.without_unmatched())
         table.append(select_available(joined, transactions.TRANSACTION_COLUMNS), number)
 
     return Running(sink.start(payments, store_batch), table.read)
@@ -52,7 +53,7 @@ def follow_client_summary(
 ) -> Running:
     """Add each batch's totals to its clients' rows of the stored ``client_summary``."""
     table = KeyedTable(payments.sparkSession, sink.path("client_summary"), CLIENT_KEYS)
-    copies = transactions.Copies.count(sessions, links).stored()
+    copies = transactions.Copies.count(transactions.distinct_sessions(sessions), links).stored()
 
     def store_batch(batch: DataFrame, number: int) -> None:
         if table.has_reached(number):
@@ -100,7 +101,8 @@ def follow_daily_revenue(payments: DataFrame, sink: Sink, rules: Rules = STANDAR
     the old version instead would let rounding errors pile up.
     """
     spark = payments.sparkSession
-    latest = KeyedTable(spark, sink.path("latest_payments"), ["payment_id", "lone_row"])
+    keys = ["payment_id", "lone_row"]
+    latest = KeyedTable(spark, sink.path("latest_payments"), keys, sorted_by="payment_date")
     table = KeyedTable(spark, sink.path("daily_revenue"), ["payment_date"])
 
     def store_batch(batch: DataFrame, number: int) -> None:

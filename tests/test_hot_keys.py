@@ -75,6 +75,15 @@ def test_a_key_with_little_input_but_much_output_is_spread(spark, fixed_partitio
     assert largest_task_share(joined) < 0.25
 
 
+def test_much_output_is_spread_also_when_the_right_side_is_broadcast(spark):
+    left = spark.range(3100, numPartitions=1).selectExpr("id", "if(id < 3000, NULL, id) AS key")
+    joined = joins.join_all_matches(left, left.toDF("value", "key"), ["key"], spread_by=["id"])
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in rows_of(per_task)]
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert sum(sizes) == 9_000_100 and max(sizes) < 0.2 * sum(sizes)
+
+
 def test_gaps_take_the_first_value_of_their_group(spark, either_plan):
     keys = ["c", "c", "c", "c", None, None, "d"]
     values = [None, "B", "A", None, "Z", None, None]

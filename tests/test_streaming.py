@@ -8,8 +8,14 @@ from tallyhall.queries import streams
 from tallyhall.sources.stored import StoredTable
 from tallyhall.streaming.exports import watch_folder
 from tallyhall.streaming.running import Sink
-from tests.awkward import write_csv_folder
-from tests.support import assert_matches_sql, assert_same_rows, expected_rows, stopped_at
+from tests.awkward import write_csv_folder, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    expected_rows,
+    stopped_at,
+    written_plans,
+)
 
 
 @pytest.mark.parametrize(
@@ -50,3 +56,21 @@ def test_files_that_land_in_a_watched_folder_are_loaded_once(
     loaded = streams.stream_export_ingest(spark, landing, str(tmp_path / "out"))
     expected = expected_rows(awkward_dir, "stream_export_ingest")
     assert_same_rows(loaded.drop("file_id"), [row[1:] for row in expected])
+
+
+def test_a_table_may_gain_files_between_runs(spark, tmp_path):
+    table = tmp_path / "tables" / "payments.parquet"
+    table.mkdir(parents=True)
+    write_tables(tmp_path, payments=[{"row_ord": number} for number in range(30)])
+    for file_count in (1, 2, 4, 4):
+        for number in range(len(list(table.iterdir())), file_count):
+            (table / f"{number}.parquet").write_bytes((tmp_path / "payments.parquet").read_bytes())
+        counted = streams.stream_quality_monitor(spark, str(table.parent), str(tmp_path / "out"))
+        assert counted.first().row_count == 30 * file_count
+
+
+def test_batches_do_not_copy_the_sessions_or_links_again(spark, awkward_dir, tmp_path, large_plans):
+    with written_plans() as writes:
+        streams.stream_transactions(spark, awkward_dir, str(tmp_path))
+    assert sum("/transactions/batch_" in path for path, _ in writes) == 3
+    assert sum(not path.startswith(str(tmp_path)) for path, _ in writes) == 1
