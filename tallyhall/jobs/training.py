@@ -5,16 +5,26 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhall.models import experiments
 from tallyhall.models.evaluation import classification_report
-from tallyhall.models.inputs import LABEL, prepare_inputs, require_both_classes, with_split
+from tallyhall.models.inputs import (
+    LABEL,
+    is_complete,
+    prepare_inputs,
+    require_both_classes,
+    with_split,
+)
 from tallyhall.models.logistic import fit_logistic
 from tallyhall.models.saving import ModelFolder
+from tallyhall.operators.encoding import HAS_UNSEEN_LEVEL, Encoding
 from tallyhall.operators.reshaping import local_table
 from tallyhall.plans.clients import CLIENT_KEYS
+from tallyhall.plans.survival import LAPSE_FEATURES
 from tallyhall.session import side_by_side
 from tallyhall.settings import DEFAULTS, Settings
+from tallyhall.sources.scratch import materialize
 from tallyhall.sources.stored import store
 
 
@@ -33,8 +43,8 @@ def train_and_evaluate(
     tables = {
         "holdout_scores": holdout.scores(),
         "split": holdout.rows,
-        "coefficients": holdout.logistic.coefficient_table(spark),
-        "importances": holdout.forest.importance_table(spark),
+        "coefficients": holdout.logistic.coefficient_table(),
+        "importances": holdout.forest.importance_table(),
         "set_aside": local_table(spark, [[inputs.set_aside]], "row_count bigint"),
     }
     scores, *_ = side_by_side(
@@ -76,6 +86,21 @@ def train_for_scoring(dataset: DataFrame, model_dir: str) -> None:
 def score_clients(dataset: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Apply a saved classifier to a model dataset, and store the ``scores``."""
     classifier = ModelFolder(dataset.sparkSession, model_dir).load()
-    unseen = classifier.encoding.has_unseen_level().alias("has_unseen_level")
-    scores = classifier.score(dataset).select(*CLIENT_KEYS, unseen, "probability", "prediction")
+    scores = classifier.encoding.locate(classifier.score(dataset))
+    scores = scores.select(*CLIENT_KEYS, HAS_UNSEEN_LEVEL, "probability", "prediction")
     return store(scores, output_dir, "scores")
+
+
+def forecast_lapses(features: DataFrame, output_dir: str) -> DataFrame:
+    """Score ``lapse_features`` with a logistic model of the stage ``train``.
+
+    Stores the ``lapse_report`` on the stage ``test``. The ``forecast`` has no outcome yet.
+    """
+    outcome = F.expr("if(stage = 'forecast', NULL, lapsed)")
+    rows = materialize(features.withColumn("lapsed", outcome))
+    train = rows.where(f"stage = 'train' AND {is_complete(LAPSE_FEATURES)}")
+    encoding = Encoding.fit(train, LAPSE_FEATURES, [])
+    scored = fit_logistic(train.withColumnRenamed("lapsed", LABEL), encoding).score(rows)
+    tested = scored.where("stage = 'test' AND probability IS NOT NULL")
+    store(classification_report(tested, "lapsed", "prediction"), output_dir, "lapse_report")
+    return scored.drop("prediction")

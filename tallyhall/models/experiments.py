@@ -65,6 +65,41 @@ def holdout_report(scores: DataFrame) -> DataFrame:
     return classification_report(predictions, LABEL, "prediction", by=["model"])
 
 
+def holdout_calibration(scores: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed rates from ``Holdout.scores``, per ``model`` and band.
+
+    A band includes its upper end, and the first also 0. Empty bands are listed.
+    """
+    # Comparing with the ends as they are reported avoids the rounding of a multiplication.
+    passed = sum((F.col("chance") > end / bands).cast("int") for end in range(1, bands))
+    counted = (
+        scores.selectExpr(
+            LABEL,
+            "stack(2, 'logistic', logistic_probability, 'random_forest', forest_probability) "
+            "AS (model, chance)",
+        )
+        .groupBy("model", (F.lit(1) + passed).alias("band_no"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr(f"sum({LABEL}) AS missed_count"),
+            F.expr("least(max(chance), greatest(min(chance), avg(chance))) AS mean_probability"),
+        )
+    )
+    every_band = local_table(
+        scores.sparkSession,
+        (
+            (model, number, (number - 1) / bands, number / bands)
+            for model, number in product(("logistic", "random_forest"), range(1, bands + 1))
+        ),
+        "model string, band_no int, band_low double, band_high double",
+    )
+    return (
+        every_band.join(counted, ["model", "band_no"], "left")
+        .selectExpr("*", "missed_count / row_count AS observed_rate")
+        .fillna(0, ["row_count", "missed_count"])
+    )
+
+
 def leak_free_scores(inputs: ModelInputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every row with a model that saw neither the label's own features nor test clients."""
     side = grouped_split(inputs.rows, ["client_id"], settings.test_share, settings.seed)
@@ -101,12 +136,11 @@ def _score_held_out_folds(
         ((*trial, model.intercept, model.coefficients) for trial, model in fitted.items()),
         "c_value double, fold_no int, intercept double, weights array<double>",
     )
-    margin = "aggregate(zip_with(features, weights, (x, w) -> x * w), intercept, (a, b) -> a + b)"
     loss = f"greatest(margin, 0) + log1p(exp(-abs(margin))) - {LABEL} * margin"
     results = (
-        rows.select("fold_no", LABEL, encoding.vector().alias("features"))
+        encoding.locate(rows)
         .join(F.broadcast(models), "fold_no")
-        .withColumn("margin", F.expr(margin))
+        .withColumn("margin", encoding.weighted_sum(F.col("weights")) + F.col("intercept"))
         .groupBy("c_value", "fold_no")
         .agg(
             F.expr("count(*) AS fold_rows"),

@@ -5,14 +5,13 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.models.inputs import LABEL, is_complete, require_both_classes, with_prediction
 from tallyhall.operators.encoding import Encoding
-from tallyhall.operators.reshaping import local_table, with_rank
-from tallyhall.operators.sizes import spread
+from tallyhall.operators.reshaping import with_rank
 from tallyhall.plans.clients import CLIENT_KEYS
 from tallyhall.settings import DEFAULTS, Settings
 
@@ -23,15 +22,14 @@ class ForestModel(NamedTuple):
 
     def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add ``probability`` and ``prediction``; both are null if a numeric feature is."""
-        vector = array_to_vector(F.transform(self.encoding.vector(), F.zeroifnull))
-        scored = self.trees.transform(rows.withColumn("_features", vector))
+        located = self.encoding.locate(rows).withColumn("_features", self.encoding.sparse_vector())
+        scored = self.trees.transform(located)
         chance = F.when(F.expr(is_complete(self.encoding.numeric)), vector_to_array("_chances")[1])
         return with_prediction(scored, chance, prefix).drop("_features", "_chances")
 
-    def importance_table(self, spark: SparkSession) -> DataFrame:
+    def importance_table(self) -> DataFrame:
         """Each feature's share of the forest's decrease in impurity, ranked."""
-        pairs = zip(self.encoding.feature_names, self.trees.featureImportances.toArray())
-        table = local_table(spark, pairs, "feature string, importance double")
+        table = self.encoding.named(self.trees.featureImportances.toArray(), "importance")
         return with_rank(table, F.desc("importance"), "feature")
 
     def write(self, spark: SparkSession, path: str) -> None:
@@ -55,11 +53,13 @@ def fit_forest(train: DataFrame, encoding: Encoding, settings: Settings = DEFAUL
         predictionCol="",
         rawPredictionCol="",
     )
-    # Samples are drawn by row position, so a fixed order lets a lost task draw them again.
-    ordered = spread(train, *CLIENT_KEYS, min_bytes=0).sortWithinPartitions(*CLIENT_KEYS)
+    # Samples are drawn by row position. A fixed layout makes them the same whatever the input's
+    # files and the cluster, and lets a lost task draw them again.
+    dealt = encoding.locate(train).repartition(settings.forest_partitions, *CLIENT_KEYS)
+    ordered = dealt.sortWithinPartitions(*CLIENT_KEYS)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     examples = ordered.select(
-        array_to_vector(encoding.vector()).alias("_features"),
+        encoding.sparse_vector().alias("_features"),
         F.col(LABEL).cast("double").alias("label", metadata=two_classes),
     )
     return ForestModel(encoding, estimator.fit(examples))

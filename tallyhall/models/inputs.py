@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.errors import DataValidationError
 from tallyhall.operators.columns import available, select_available
-from tallyhall.operators.encoding import Encoding
-from tallyhall.operators.reshaping import local_table
+from tallyhall.operators.encoding import HAS_UNSEEN_LEVEL, ONES, Encoding
 from tallyhall.operators.splitting import stratified_split
 from tallyhall.plans.cleaning import CLASS_COLUMNS
 from tallyhall.plans.clients import CLIENT_KEYS
@@ -61,15 +60,11 @@ def prepare_inputs(
 def describe_features(inputs: ModelInputs) -> DataFrame:
     """One row per feature, in vector order, with the number of rows in which it is not 0."""
     rows, encoding, _ = inputs
-    features = local_table(
-        rows.sparkSession,
-        ((number, *feature) for number, feature in enumerate(encoding.features, 1)),
-        "feature_no int, feature string, source_column string, category string",
-    )
+    features = encoding.features()
     numbers = ", ".join(f"if({name} != 0, {n}, NULL)" for n, name in enumerate(encoding.numeric, 1))
     counts = (
-        rows.withColumn("ones", encoding.indicator_positions())
-        .selectExpr(f"explode(array({numbers}) || ones) AS feature_no")
+        encoding.locate(rows)
+        .selectExpr(f"explode(array({numbers}) || {ONES}) AS feature_no")
         .groupBy("feature_no")
         .count()
     )
@@ -85,9 +80,10 @@ def with_split(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def with_prediction(rows: DataFrame, chance: Column, prefix: str) -> DataFrame:
-    """Add the ``probability`` of a missed payment, and the ``prediction`` that follows from it."""
+    """Add to located rows the ``probability`` of a missed payment, and its ``prediction``."""
     prediction = F.expr(f"int({prefix}probability > 0.5)").alias(f"{prefix}prediction")
-    return rows.withColumn(f"{prefix}probability", chance).select("*", prediction)
+    scored = rows.withColumn(f"{prefix}probability", chance).select("*", prediction)
+    return scored.drop(ONES, HAS_UNSEEN_LEVEL)
 
 
 def require_both_classes(rows: DataFrame, what: str, at_least: int = 1) -> int:

@@ -4,6 +4,9 @@ MLlib's L-BFGS scales each feature by its standard deviation. One client with mi
 payments then hides all the others' counts, and the fit stops short of the minimum. Newton's
 method does not depend on scale. It also needs about ten passes over the rows instead of a
 hundred, and any number of fits can share those passes.
+
+A row has only a few features that are not 0, so the Hessian is sparse. Spark sums its entries,
+and each step is solved by conjugate gradients, in the same way for any number of features.
 """
 
 from __future__ import annotations
@@ -14,27 +17,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.errors import DataValidationError
 from tallyhall.models.inputs import LABEL, require_both_classes, with_prediction
-from tallyhall.operators.encoding import Encoding
+from tallyhall.operators.encoding import ONES, Encoding
 from tallyhall.operators.reshaping import local_table, with_rank
 from tallyhall.session import side_by_side
+from tallyhall.shipping import ship_library
 from tallyhall.sources.scratch import materialize
 
 MAX_ITERATIONS = 1000
 
-# Every task sums a features-by-features matrix per fit. Wider models are left to MLlib.
-MAX_NEWTON_FEATURES = 500
-
 # A fit is done when a full step promises less than this share of the objective.
 _TOLERANCE = 1e-13
 _ROUNDING = 1e-10
 
+# Conjugate gradients stop when the squared residual has shrunk to this share.
+_RESIDUAL = 1e-24
+
 
 class Trial(NamedTuple):
     """One fit. It minimizes the sum of log losses plus |coefficients|² / (2 ``c_value``).
@@ -55,13 +57,12 @@ class LogisticModel(NamedTuple):
 
     def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add ``probability`` and ``prediction``; both are null if a numeric feature is."""
-        margin = self.encoding.weighted_sum(self.coefficients) + self.intercept
-        return with_prediction(rows, 1 / (1 + F.exp(-margin)), prefix)
+        margin = self.encoding.weighted_sum(F.lit(np.array(self.coefficients))) + self.intercept
+        return with_prediction(self.encoding.locate(rows), 1 / (1 + F.exp(-margin)), prefix)
 
-    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+    def coefficient_table(self) -> DataFrame:
         """Each feature's coefficient and odds ratio, ranked from the most positive down."""
-        pairs = zip(self.encoding.feature_names, self.coefficients)
-        table = local_table(spark, pairs, "feature string, coefficient double")
+        table = self.encoding.named(self.coefficients, "coefficient")
         table = table.withColumn("odds_ratio", F.exp("coefficient"))
         return with_rank(table, F.desc("coefficient"), "feature")
 
@@ -80,34 +81,53 @@ def fit_logistic(train: DataFrame, encoding: Encoding) -> LogisticModel:
 
 
 def fit_trials(
-    train: DataFrame,
-    encoding: Encoding,
-    trials: Sequence[Trial],
-    max_newton_features: int = MAX_NEWTON_FEATURES,
+    train: DataFrame, encoding: Encoding, trials: Sequence[Trial]
 ) -> dict[Trial, LogisticModel]:
     """Fit several models on rows that have a ``fold_no``."""
-    examples = materialize(train.select(encoding.vector().alias("features"), LABEL, "fold_no"))
-    folds = list({trial.held_out_fold for trial in trials})
-    kept = {fold: examples.where(~F.col("fold_no").eqNullSafe(fold)) for fold in folds}
-    checks = (partial(require_both_classes, kept[fold], "training rows") for fold in folds)
-    sizes = dict(zip(folds, side_by_side(train.sparkSession, *checks)))
-
-    if len(encoding.features) <= max_newton_features:
-        fitted = _fit_by_newton(examples, len(encoding.features), trials)
-    else:
-        fitted = [_fit_by_mllib(kept[fold], 1 / (c * sizes[fold])) for c, fold in trials]
+    ship_library(train.sparkSession)
+    numbers = encoding.numbers().alias("numbers")
+    examples = materialize(encoding.locate(train).select(numbers, ONES, LABEL, "fold_no"))
+    folds = {trial.held_out_fold for trial in trials}
+    kept = (examples.where(~F.col("fold_no").eqNullSafe(fold)) for fold in folds)
+    checks = (partial(require_both_classes, rows, "training rows") for rows in kept)
+    side_by_side(train.sparkSession, *checks)
+
+    fitted = _fit_by_newton(examples, encoding.size, trials)
     return {
         trial: LogisticModel(encoding, weights[:-1].tolist(), float(weights[-1]))
         for trial, weights in zip(trials, fitted)
     }
 
 
-def _fit_by_mllib(examples: DataFrame, penalty_per_row: float) -> np.ndarray:
-    estimator = LogisticRegression(
-        labelCol=LABEL, maxIter=MAX_ITERATIONS, regParam=penalty_per_row, standardization=False
-    )
-    model = estimator.fit(examples.withColumn("features", array_to_vector("features")))
-    return np.append(model.coefficients.toArray(), model.intercept)
+class _Derivatives(NamedTuple):
+    """The log loss, its gradient, and the entries of its Hessian on and above the diagonal."""
+
+    loss: float
+    gradient: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    entries: np.ndarray
+
+    def solve(self, added_diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Conjugate gradients, preconditioned by the diagonal so that scale does not matter."""
+        size, on = len(target), self.rows == self.columns
+        diagonal = added_diagonal + np.bincount(self.rows[on], self.entries[on], size)
+        rows, columns, entries = self.rows[~on], self.columns[~on], self.entries[~on]
+
+        solution, residual, direction = np.zeros(size), target.copy(), target / diagonal
+        error = first_error = residual @ direction
+        for _ in range(MAX_ITERATIONS):
+            if error <= _RESIDUAL * first_error:
+                break
+            image = diagonal * direction
+            image += np.bincount(rows, entries * direction[columns], size)
+            image += np.bincount(columns, entries * direction[rows], size)
+            length = error / (direction @ image)
+            solution += length * direction
+            residual -= length * image
+            last_error, error = error, residual @ (residual / diagonal)
+            direction = residual / diagonal + error / last_error * direction
+        return solution
 
 
 class _Search:
@@ -120,14 +140,14 @@ class _Search:
         self._penalty = np.append(np.full(feature_count, 1 / trial.c_value), 0)
         self._best, self._best_objective = self.weights, np.inf
 
-    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+    def advance(self, found: _Derivatives) -> None:
         """Take a Newton step, or go back half way if the last one overshot."""
-        objective = loss + self._penalty @ self.weights**2 / 2
+        objective = found.loss + self._penalty @ self.weights**2 / 2
         if not objective <= self._best_objective * (1 + _ROUNDING):
             self.weights = (self.weights + self._best) / 2
             return
-        slope = gradient + self._penalty * self.weights
-        step = np.linalg.solve(curvature + np.diag(self._penalty), slope)
+        slope = found.gradient + self._penalty * self.weights
+        step = found.solve(self._penalty, slope)
         self._best, self._best_objective = self.weights, objective
         self.weights = self.weights - step
         self.done = slope @ step <= _TOLERANCE * objective
@@ -137,41 +157,67 @@ def _fit_by_newton(
     examples: DataFrame, feature_count: int, trials: Sequence[Trial]
 ) -> list[np.ndarray]:
     searches = [_Search(trial, feature_count) for trial in trials]
-    size = feature_count + 1
     for _ in range(MAX_ITERATIONS):
         unfinished = [search for search in searches if not search.done]
         if not unfinished:
             return [search.weights for search in searches]
         points = [(search.weights, search.held_out_fold) for search in unfinished]
-        for search, sums in zip(unfinished, _sum_derivatives(examples, points)):
-            if not np.isfinite(sums).all():
-                raise DataValidationError("Cannot fit a model: a feature is infinite or too large")
-            search.advance(sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size))
+        for search, found in zip(unfinished, _sum_derivatives(examples, points)):
+            search.advance(found)
     raise DataValidationError(f"The logistic fit did not settle in {MAX_ITERATIONS} iterations")
 
 
 def _sum_derivatives(
     examples: DataFrame, points: Sequence[tuple[np.ndarray, int | None]]
-) -> np.ndarray:
-    """In one pass, the log loss, its gradient and its Hessian at each point, as a flat row."""
-
-    # Nested, so that it is sent to the executors by value and they need not import this package.
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(points[0][0])
-        totals = np.zeros((len(points), 1 + size + size * size))
-        for batch in batches:
-            features = batch["features"].flatten().to_numpy().reshape(len(batch), size - 1)
-            design = np.column_stack([features, np.ones(len(batch))])
-            signs, folds = 2 * batch[LABEL].to_numpy() - 1, batch["fold_no"].to_numpy()
-            for total, (weights, held_out_fold) in zip(totals, points):
-                x, sign = design[folds != held_out_fold], signs[folds != held_out_fold]
-                losses = np.logaddexp(0, -sign * (x @ weights))
-                right, wrong = np.exp(-losses), -np.expm1(-losses)
-                total[0] += losses.sum()
-                total[1 : size + 1] -= (sign * wrong) @ x
-                total[size + 1 :] += ((x.T * (right * wrong)) @ x).ravel()
-        yield pa.record_batch({"slot": np.arange(totals.size), "value": totals.ravel()})
-
-    partials = examples.mapInArrow(sum_partition, "slot bigint, value double")
-    summed = partials.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    return summed.sort_by("slot")["value"].to_numpy().reshape(len(points), -1)
+) -> Iterator[_Derivatives]:
+    """The derivatives at each point, from one pass.
+
+    They are summed as one sparse matrix: the Hessian, the gradient as a further column, and the
+    loss in the corner.
+    """
+    terms = partial(_batch_derivatives, points=points)
+    partials = examples.mapInArrow(terms, "point bigint, slot bigint, value double")
+    summed = partials.groupBy("point", "slot").agg(F.sum("value")).toArrow().sort_by("slot")
+    numbers, slots, values = (column.to_numpy() for column in summed.columns)
+    if not np.isfinite(values).all():
+        raise DataValidationError("Cannot fit a model: a feature is infinite or too large")
+    size = len(points[0][0])
+    for number in range(len(points)):
+        rows, columns = np.divmod(slots[numbers == number], size + 1)
+        own, inner = values[numbers == number], columns < size
+        border = np.bincount(rows[~inner], own[~inner], size + 1)
+        yield _Derivatives(border[-1], border[:-1], rows[inner], columns[inner], own[inner])
+
+
+def _batch_derivatives(
+    batches: Iterator[pa.RecordBatch], points: Sequence[tuple[np.ndarray, int | None]]
+) -> Iterator[pa.RecordBatch]:
+    size = len(points[0][0])
+    for batch in batches:
+        features, values = _sparse_rows(batch, intercept=size - 1)
+        left, right = np.triu_indices(features.shape[1])
+        low, high = np.sort([features[:, left], features[:, right]], axis=0)
+        corner = np.full((len(batch), 1), size * (size + 1) + size)
+        everywhere = np.hstack([low * (size + 1) + high, features * (size + 1) + size, corner])
+        slots, places = np.unique(everywhere.ravel(), return_inverse=True)
+        products = values[:, left] * values[:, right]
+        signs = 2 * batch[LABEL].to_numpy()[:, None] - 1
+        for number, (weights, held_out_fold) in enumerate(points):
+            margins = (values * weights[features]).sum(axis=1, keepdims=True)
+            losses = np.logaddexp(0, -signs * margins)
+            losses[batch["fold_no"].to_numpy() == held_out_fold] = 0
+            hit, miss = np.exp(-losses), -np.expm1(-losses)
+            terms = np.hstack([hit * miss * products, -signs * miss * values, losses])
+            sums = np.bincount(places, terms.ravel())
+            point = np.full(len(sums), number)
+            yield pa.record_batch({"point": point, "slot": slots, "value": sums})
+
+
+def _sparse_rows(batch: pa.RecordBatch, intercept: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which features each row has, and their values. Short rows are filled up with zeros."""
+    numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)
+    counts = batch[ONES].value_lengths().to_numpy()
+    is_one = np.arange(counts.max() + 1) <= counts[:, None]
+    ones = np.full(is_one.shape, intercept)
+    ones[:, 1:][is_one[:, 1:]] = batch[ONES].flatten().to_numpy() - 1
+    return np.hstack([np.indices(numbers.shape)[1], ones]), np.hstack([numbers, is_one])

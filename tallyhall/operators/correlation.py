@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.columns import nans_to_null, quoted, select_available, sql_text
-from tallyhall.operators.encoding import Encoding
+from tallyhall.operators.columns import nans_to_null, quoted, select_available
+from tallyhall.operators.encoding import ONES, Encoding
 from tallyhall.operators.reshaping import local_table, union_all
 from tallyhall.session import side_by_side
 from tallyhall.sources.scratch import materialize
@@ -53,16 +53,19 @@ def correlation_triangle(
     )
 
     parts = [local_table(spark, [(*pair, *sums[:4]) for pair, sums in moments.items()], _MOMENTS)]
-    if len(encoding.features) > len(numeric):
+    if encoding.indicator_count:
         parts.append(_indicator_with_indicator(rows, encoding, row_count))
         if numeric:
             own = [moments[position, position] for position in range(1, len(numeric) + 1)]
             parts.append(_indicator_with_number(rows, encoding, own))
 
-    names = f"array({', '.join(map(sql_text, encoding.feature_names))})"
-    return union_all(parts).selectExpr(
-        f"string(element_at({names}, position_a)) AS feature_a",
-        f"string(element_at({names}, position_b)) AS feature_b",
+    named = union_all(parts)
+    for side in "ab":
+        names = encoding.features().select("feature_no", "feature")
+        named = named.join(names.toDF(f"position_{side}", f"feature_{side}"), f"position_{side}")
+    return named.selectExpr(
+        "feature_a",
+        "feature_b",
         "position_a",
         "position_b",
         "pair_count",
@@ -117,9 +120,10 @@ def _indicator_with_number(
         for position, (name, moments) in enumerate(zip(encoding.numeric, own), 1)
     ]
     return (
-        rows.groupBy(*map(quoted, encoding.levels))
+        rows.groupBy(*map(quoted, encoding.categorical))
         .agg(F.array(*per_number).alias("_sums"))
-        .select(F.explode(encoding.indicator_positions()).alias("position_a"), F.inline("_sums"))
+        .transform(encoding.locate)
+        .select(F.explode(ONES).alias("position_a"), F.inline("_sums"))
         .groupBy("position_a", "position_b", "pair_count", "squares_b")
         .agg(
             F.sum("products").alias("products"),
@@ -131,10 +135,10 @@ def _indicator_with_number(
 def _indicator_with_indicator(rows: DataFrame, encoding: Encoding, row_count: int) -> DataFrame:
     """Two indicators need only three counts: each one's rows, and the rows that they share."""
     shared = (
-        rows.groupBy(*map(quoted, encoding.levels))
+        rows.groupBy(*map(quoted, encoding.categorical))
         .agg(F.count("*").alias("_rows"))
-        .select("_rows", encoding.indicator_positions().alias("ones"))
-        .selectExpr("_rows", "explode(ones) AS position_a", "explode(ones) AS position_b")
+        .transform(encoding.locate)
+        .selectExpr("_rows", f"explode({ONES}) AS position_a", f"explode({ONES}) AS position_b")
         .groupBy("position_a", "position_b")
         .agg(F.sum("_rows").alias("shared"))
     )

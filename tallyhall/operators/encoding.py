@@ -1,156 +1,164 @@
-"""One-hot encoding that leaves out each category's first level."""
+"""One-hot encoding that leaves out each category's first level.
+
+The levels are kept in a table and joined to the rows, so a category may have any number of them.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhall.errors import DataValidationError
 from tallyhall.operators.columns import available, quoted, sql_text
+from tallyhall.operators.joins import lookup
 from tallyhall.operators.reshaping import local_table
+from tallyhall.sources.scratch import materialize
 
-# Levels become model features and are held by every task. More than this is free text or an
-# identifier, not a category, and fitting fails instead of exhausting memory.
-MAX_LEVELS = 20_000
-
+# The columns that `Encoding.locate` adds.
+ONES, HAS_UNSEEN_LEVEL = "indicator_positions", "has_unseen_level"
 
-class Feature(NamedTuple):
-    """A numeric column, or the indicator of one level (``category``) of a text column."""
-
-    name: str
-    source_column: str
-    category: str | None
+_FEATURES = "feature_no int, feature string, source_column string, category string"
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The fitted feature list: numeric columns, then each category's levels in sorted order."""
+    """The fitted features: numeric columns, then each category's levels in sorted order.
+
+    ``levels`` has ``source_column``, ``category`` and the number of the level's ``indicator``,
+    which counts from 1 over all columns and is null for each first level.
+    """
 
     numeric: Sequence[str]
-    levels: Mapping[str, Sequence[str]]
+    categorical: Sequence[str]
+    levels: DataFrame
+    indicator_count: int
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        numeric: Sequence[str],
-        categorical: Sequence[str],
-        max_levels: int = MAX_LEVELS,
-    ) -> Encoding:
+    def fit(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Encoding:
         """Learn the levels from the rows, using whichever of the listed columns exist."""
-        levels: dict[str, list[str]] = {name: [] for name in available(rows, categorical)}
-        if levels:
-            names = list(levels)
-            values = ", ".join(f"string({quoted(name)})" for name in names)
-            distinct = rows.selectExpr(f"posexplode(array({values}))").dropna().distinct()
-            found = distinct.orderBy("pos", "col").take(max_levels + 1)
-            if len(found) > max_levels:
-                raise DataValidationError(f"{', '.join(names)} have over {max_levels} levels")
-            for number, level in found:
-                levels[names[number]].append(level)
-        return cls(available(rows, numeric), levels)
+        names = available(rows, categorical)
+        values = F.array(*map(_as_text, names)).cast("array<string>")
+        distinct = rows.select(F.posexplode(values)).dropna().distinct()
+        # The window sees one row per feature of the model.
+        in_order = Window.orderBy("pos", "col")
+        follows_another = F.lag("pos").over(in_order) == F.col("pos")
+        numbered = distinct.withColumn("counts", follows_another).select(
+            F.get(F.lit(names).cast("array<string>"), "pos").alias("source_column"),
+            F.col("col").alias("category"),
+            F.when(F.col("counts"), F.count_if("counts").over(in_order)).alias("indicator"),
+        )
+        return cls._of(available(rows, numeric), names, materialize(numbered))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Encoding:
         """Restore an encoding from what ``to_table`` gave."""
-        columns = sorted(table.select("position", "source_column", "levels").collect())
-        return cls(
-            [name for _, name, levels in columns if levels is None],
-            {name: levels for _, name, levels in columns if levels is not None},
-        )
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per source column, with its levels and the names of the features it gives."""
-        features = defaultdict(list)
-        for feature in self.features:
-            features[feature.source_column].append(feature.name)
-        rows = (
-            (position, name, self.levels.get(name), features[name])
-            for position, name in enumerate([*self.numeric, *self.levels], 1)
-        )
-        schema = "position int, source_column string, levels array<string>, features array<string>"
-        return local_table(spark, rows, schema)
+        sources = table.schema["source_column"].metadata
+        indicator = (F.col("feature_no") - len(sources["numeric"])).alias("indicator")
+        levels = table.dropna(subset="category").select("source_column", "category", indicator)
+        return cls._of(sources["numeric"], sources["categorical"], levels)
 
-    @property
-    def features(self) -> list[Feature]:
-        """The features in the order of the vector."""
-        return [Feature(name, name, None) for name in self.numeric] + [
-            Feature(f"{name}_{level}", name, level)
-            for name, levels in self.levels.items()
-            for level in levels[1:]
-        ]
+    @classmethod
+    def _of(cls, numeric: Sequence[str], categorical: Sequence[str], levels: DataFrame) -> Encoding:
+        return cls(numeric, categorical, levels, levels.dropna(subset="indicator").count())
 
     @property
-    def feature_names(self) -> list[str]:
-        return [feature.name for feature in self.features]
-
-    def without(self, *columns: str) -> Encoding:
-        """The same encoding without some of its source columns."""
-        return Encoding(
-            [name for name in self.numeric if name not in columns],
-            {name: levels for name, levels in self.levels.items() if name not in columns},
+    def size(self) -> int:
+        return len(self.numeric) + self.indicator_count
+
+    def to_table(self) -> DataFrame:
+        """The `features`, and a row without a feature for each level that is left out."""
+        numbers = ((number, name, name, None) for number, name in enumerate(self.numeric, 1))
+        levels = self.levels.selectExpr(
+            f"int(indicator + {len(self.numeric)})",
+            "nvl2(indicator, source_column || '_' || category, NULL)",
+            "source_column",
+            "category",
         )
+        table = local_table(levels.sparkSession, numbers, _FEATURES).union(levels)
+        sources = {"numeric": list(self.numeric), "categorical": list(self.categorical)}
+        return table.withMetadata("source_column", sources)
+
+    def features(self) -> DataFrame:
+        """``feature_no`` from 1, ``feature``, ``source_column`` and any ``category``."""
+        return self.to_table().dropna(subset="feature_no")
+
+    def without(self, *numeric: str) -> Encoding:
+        """The same encoding without some of its numeric columns."""
+        return replace(self, numeric=[name for name in self.numeric if name not in numeric])
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the feature numbers of the indicators that are 1, and whether a level is unseen.
+
+        Null and unseen levels are 0 in every indicator.
+        """
+        located, ones, unseen = rows, [], ["false"]
+        for place, name in enumerate(self.categorical):
+            own = self.levels.where(f"source_column = {sql_text(name)}").selectExpr(
+                "category AS _level", f"struct(indicator) AS _found{place}"
+            )
+            located = located.withColumn("_level", _as_text(name))
+            located = lookup(located, own, ["_level"], spread_by=rows.columns)
+            ones.append(f"_found{place}.indicator + {len(self.numeric)}")
+            unseen.append(f"(_found{place} IS NULL AND {quoted(name)} IS NOT NULL)")
+        return located.selectExpr(
+            *map(quoted, rows.columns),
+            f"array_compact(CAST(array({', '.join(ones)}) AS array<int>)) AS {ONES}",
+            f"{' OR '.join(unseen)} AS {HAS_UNSEEN_LEVEL}",
+        )
+
+    def numbers(self) -> Column:
+        return F.array(*map(quoted, self.numeric)).cast("array<double>")
 
     def vector(self) -> Column:
-        """All features as ``array<double>``. Null and unseen levels are 0 in every indicator."""
-        numbers = F.array(*map(quoted, self.numeric)).cast("array<double>")
-        return F.concat(numbers, *(self._indicators(name) for name in self.levels))
-
-    def weighted_sum(self, weights: Sequence[float]) -> Column:
-        """The dot product of ``vector`` and one weight per feature, without building the vector."""
-        terms, cases = ["0D"], defaultdict(list)
-        for (_, column, category), weight in zip(self.features, weights, strict=True):
-            if category is None:
-                terms.append(f"{quoted(column)} * {weight!r}D")
-            else:
-                cases[column].append(f"WHEN {sql_text(category)} THEN {weight!r}D")
-        for column, branches in cases.items():
-            terms.append(f"CASE string({quoted(column)}) {' '.join(branches)} ELSE 0D END")
-        return F.expr(" + ".join(terms))
-
-    def indicator_positions(self) -> Column:
-        """The sparse form: the positions, counted from 1, of a row's indicators that are 1."""
-        positions, before = [], len(self.numeric)
-        for name, levels in self.levels.items():
-            within = F.array_position(_text_array(levels[1:]), _as_text(name))
-            positions.append(F.nullif(within, F.lit(0)) + before)
-            before += len(levels[1:])
-        return F.array_compact(F.array(*positions).cast("array<int>"))
-
-    def has_unseen_level(self) -> Column:
-        """Whether a row holds a level that the encoding was not fitted on."""
-        unseen = (
-            F.array_contains(_text_array(levels), _as_text(name)).eqNullSafe(False)
-            for name, levels in self.levels.items()
+        """All features of a located row as ``array<double>``."""
+        if not self.indicator_count:
+            return self.numbers()
+        positions = f"sequence({len(self.numeric) + 1}, {self.size})"
+        flags = F.expr(f"transform({positions}, number -> double(array_contains({ONES}, number)))")
+        return F.concat(self.numbers(), flags)
+
+    def sparse_vector(self) -> Column:
+        """A located row as MLlib's sparse vector, with 0 for a null number.
+
+        No SQL function makes one, but the JSON reader accepts the fields of its stored form.
+        """
+        first = F.lit(list(range(len(self.numeric)))).cast("array<int>")
+        ones = F.array_repeat(F.lit(1.0), F.size(ONES))
+        stored = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self.size).alias("size"),
+            F.concat(first, F.transform(ONES, lambda number: number - 1)).alias("indices"),
+            F.concat(F.transform(self.numbers(), F.zeroifnull), ones).alias("values"),
         )
-        return reduce(or_, unseen, F.lit(False))
+        text = F.to_json(F.struct(stored.alias("vector")))
+        return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+    def weighted_sum(self, weights: Column) -> Column:
+        """The dot product of a located row and an array with one weight per feature."""
+        total = F.aggregate(ONES, F.lit(0.0), lambda so_far, one: so_far + F.get(weights, one - 1))
+        for place, name in enumerate(self.numeric):
+            total += F.col(quoted(name)) * weights[place]
+        return total
 
     def widen(self, rows: DataFrame) -> DataFrame:
         """Replace the category columns with one 0/1 column per indicator, after the others."""
         indicators = (
             _as_text(column).eqNullSafe(category).cast("int").alias(name)
-            for name, column, category in self.features[len(self.numeric) :]
+            for _, name, column, category in sorted(self.features().collect())[len(self.numeric) :]
         )
-        others = (quoted(name) for name in rows.columns if name not in self.levels)
+        others = (quoted(name) for name in rows.columns if name not in self.categorical)
         return rows.select(*others, *indicators)
 
-    def _indicators(self, name: str) -> Column:
-        value = _as_text(name)
-        return F.transform(
-            _text_array(self.levels[name][1:]), lambda level: value.eqNullSafe(level).cast("double")
-        )
+    def named(self, values: Sequence[float], name: str) -> DataFrame:
+        """Each ``feature`` beside its entry of ``values``."""
+        spark, schema = self.levels.sparkSession, f"feature_no int, {name} double"
+        numbered = local_table(spark, enumerate(values, 1), schema)
+        return self.features().join(numbered, "feature_no").select("feature", name)
 
 
 def _as_text(name: str) -> Column:
     return F.expr(f"string({quoted(name)})")
-
-
-def _text_array(values: Sequence[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(sql_text, values))}) AS array<string>)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.outcomes import OUTCOMES
 from tallyhall.functions.schedule import WEEKDAYS
-from tallyhall.operators.reshaping import with_rank
+from tallyhall.operators.reshaping import matrix_cells, with_rank
 from tallyhall.operators.sizes import reusable
 
 
@@ -59,6 +59,11 @@ def spend_by_weekday(dataset: DataFrame) -> DataFrame:
     return dataset.groupBy("postcode").agg(*map(F.expr, means))
 
 
+def spend_heat_map(dataset: DataFrame) -> DataFrame:
+    """``spend_by_weekday`` with one row per cell."""
+    return matrix_cells(spend_by_weekday(dataset), "postcode")
+
+
 def top_clients_by_postcode(summary: DataFrame, top: int = 10) -> DataFrame:
     """The biggest spenders of each postcode, with their share of all its spend.
 

@@ -9,12 +9,13 @@ from tallyhall.jobs.preparation import store_unified
 from tallyhall.operators.columns import select_available
 from tallyhall.plans import clients, customers
 from tallyhall.plans import transactions as joins
-from tallyhall.plans.cleaning import STANDARD_RULES, Rules, clean, tidy
+from tallyhall.plans.cleaning import Rules, clean, tidy
 from tallyhall.plans.clients import CLIENT_KEYS
+from tallyhall.plans.loading import timed_exports, timed_payments, timed_sessions
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.layouts import LINKS
 from tallyhall.sources.scratch import new_folder
-from tallyhall.sources.tables import read_exports, read_payments, read_sessions, read_table
+from tallyhall.sources.tables import read_exports, read_payments, read_table
 
 
 def analytics_run(
@@ -26,9 +27,11 @@ def analytics_run(
     return describe_results(results)
 
 
-def distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each link, client and start time of a checkout once, with the number of rows behind it."""
-    return joins.distinct_sessions(read_sessions(spark, data_dir))
+    return joins.distinct_sessions(timed_sessions(spark, data_dir, settings))
 
 
 def join_payment_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,37 +41,44 @@ def join_payment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("row_ord", "payment_id", "link_id", "link_name")
 
 
-def join_checkout_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_checkout_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The second join of ``transactions``: each payment with its client's visits to its link."""
-    starts = distinct_sessions(spark, data_dir)
-    joined = joins.join_sessions(clean(read_payments(spark, data_dir)), starts)
+    starts = distinct_sessions(spark, data_dir, settings)
+    joined = joins.join_sessions(clean(timed_payments(spark, data_dir, settings)), starts)
     return joined.select("row_ord", "link_id", "client_id", "session_created")
 
 
 def transactions(
     spark: SparkSession,
     data_dir: str,
-    rules: Rules = STANDARD_RULES,
+    rules: Rules | None = None,
     all_columns: bool = False,
     match_nulls: bool = True,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Payments joined to their links and checkout sessions, with postcode district and class.
 
     A payment comes once per listing of its link and per matching session time. ``all_columns``
     adds the other payments columns that are not empty. Unless ``match_nulls`` is turned off, a
-    nameless payment matches every nameless session of its link.
+    nameless payment matches every nameless session of its link. ``rules`` replace those of the
+    settings.
     """
-    exports = read_exports(spark, data_dir)
+    exports = timed_exports(spark, data_dir, settings)
     joins.require_rows_in_all(exports)
+    rules = rules or Rules.of(settings)
     if all_columns:
         return joins.full_transactions(exports, rules, match_nulls)
     joined = joins.transactions(exports, rules, match_nulls)
     return select_available(joined, joins.TRANSACTION_COLUMNS)
 
 
-def transactions_first_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_first_session(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each payment exactly once, with its link's name and its earliest checkout session."""
-    return joins.with_first_session(read_exports(spark, data_dir)).select(
+    return joins.with_first_session(timed_exports(spark, data_dir, settings)).select(
         "row_ord",
         "payment_id",
         "created",
@@ -81,42 +91,47 @@ def transactions_first_session(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lifetime, spend, outcome and missed-payment label per client and postcode."""
-    return clients.client_summary(read_exports(spark, data_dir))
+    return clients.client_summary(timed_exports(spark, data_dir, settings), Rules.of(settings))
 
 
-def client_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_summary_corrected(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The client summary with each payment counted once and one-digit districts included."""
-    return clients.corrected_client_summary(read_payments(spark, data_dir))
+    payments = timed_payments(spark, data_dir, settings)
+    return clients.corrected_client_summary(payments, settings.postcodes)
 
 
-def lifetime_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifetime_months(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each client stayed, beside the two payments that this is measured between."""
-    summary = client_summary(spark, data_dir)
+    summary = client_summary(spark, data_dir, settings)
     return summary.select(*CLIENT_KEYS, "first_payment", "last_payment", "lifetime_months")
 
 
-def client_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_outcome(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each client's outcome, beside the two figures that decide it."""
-    summary = client_summary(spark, data_dir)
+    summary = client_summary(spark, data_dir, settings)
     return summary.select(*CLIENT_KEYS, "payments_count", "refunded_amount", "outcome")
 
 
-def missed_payment_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_payment_flag(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The label that the models predict, beside the two figures that decide it."""
-    summary = client_summary(spark, data_dir)
+    summary = client_summary(spark, data_dir, settings)
     return summary.select(*CLIENT_KEYS, "payments_count", "refunded_amount", "missed_payment")
 
 
-def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each client's median payment and first class, also for clients outside the service area."""
-    return clients.client_features(read_exports(spark, data_dir))
+    return clients.client_features(timed_exports(spark, data_dir, settings), Rules.of(settings))
 
 
-def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The client summary together with each client's median payment and first class."""
-    return clients.model_dataset(read_exports(spark, data_dir))
+    return clients.model_dataset(timed_exports(spark, data_dir, settings), Rules.of(settings))
 
 
 def load_unified_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +148,6 @@ def prepare_unified(
     return select_available(stored, customers.UNIFIED_COLUMNS)
 
 
-def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count, lifetime, spend, median payment and first class per account; guests form one row."""
-    return customers.customer_rollup(read_payments(spark, data_dir))
+    return customers.customer_rollup(timed_payments(spark, data_dir, settings), Rules.of(settings))

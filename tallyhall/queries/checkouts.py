@@ -6,25 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.functions.times import SECONDS_PER_DAY
 from tallyhall.plans import checkouts
-from tallyhall.sources.tables import read_payments, read_sessions
+from tallyhall.plans.loading import timed_payments, timed_sessions
+from tallyhall.settings import DEFAULTS, Settings
 
 
 def checkout_conversion(
-    spark: SparkSession, data_dir: str, window_seconds: int = SECONDS_PER_DAY
+    spark: SparkSession,
+    data_dir: str,
+    window_seconds: int = SECONDS_PER_DAY,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Per link, how many checkout sessions their client follows with a payment within a day."""
-    return checkouts.checkout_conversion(*_both(spark, data_dir), window_seconds)
+    return checkouts.checkout_conversion(*_both(spark, data_dir, settings), window_seconds)
 
 
-def payment_last_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_last_session(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Attribute each payment to its client's last visit to the same link, and time the delay."""
-    return checkouts.payment_last_session(*_both(spark, data_dir))
+    return checkouts.payment_last_session(*_both(spark, data_dir, settings))
 
 
-def abandoned_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def abandoned_checkouts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Known people who opened a link's checkout but never paid through it, to follow up."""
-    return checkouts.abandoned_checkouts(*_both(spark, data_dir))
+    return checkouts.abandoned_checkouts(*_both(spark, data_dir, settings))
 
 
-def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_payments(spark, data_dir), read_sessions(spark, data_dir)
+def _both(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    return timed_payments(spark, data_dir, settings), timed_sessions(spark, data_dir, settings)

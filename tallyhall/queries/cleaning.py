@@ -11,34 +11,40 @@ from tallyhall.functions import postcodes, schedule, times
 from tallyhall.jobs import preparation
 from tallyhall.operators import columns, groups
 from tallyhall.plans import cleaning, payments
-from tallyhall.plans.cleaning import CLASS_COLUMNS, CLEAN_PAYMENT_COLUMNS, TIME_COLUMNS
-from tallyhall.settings import SERVICE_AREA
+from tallyhall.plans.cleaning import CLASS_COLUMNS, CLEAN_PAYMENT_COLUMNS, TIME_COLUMNS, Rules
+from tallyhall.plans.loading import timed_exports, timed_payments
+from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.scratch import new_folder
-from tallyhall.sources.tables import read_exports, read_payments, read_sessions
+from tallyhall.sources.tables import read_payments, read_sessions
 
 
-def prepare_primary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_primary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Clean and store the three exports, and list which of their columns were worth keeping."""
     output_dir = output_dir or new_folder(spark, "prepare_primary")
-    return preparation.prepare_primary(read_exports(spark, data_dir), output_dir)
+    return preparation.prepare_primary(timed_exports(spark, data_dir, settings), output_dir)
 
 
-def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_payments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every payment with parsed times, a clean email and name, and the client they identify."""
     contact = dict.fromkeys(["email", "customer_name"], "string(NULL)")
-    cleaned = columns.with_defaults(cleaning.clean(read_payments(spark, data_dir)), contact)
-    return columns.select_available(cleaned, CLEAN_PAYMENT_COLUMNS)
+    cleaned = cleaning.clean(timed_payments(spark, data_dir, settings))
+    return columns.select_available(columns.with_defaults(cleaned, contact), CLEAN_PAYMENT_COLUMNS)
 
 
-def latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_payments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each payment once, in the version that was downloaded last, with its postcode and class."""
-    latest = payments.latest_payments(read_payments(spark, data_dir)).drop("email", "customer_name")
+    latest = payments.latest_payments(timed_payments(spark, data_dir, settings), Rules.of(settings))
+    latest = latest.drop("email", "customer_name")
     return columns.select_available(latest, [*CLEAN_PAYMENT_COLUMNS, "postcode", *CLASS_COLUMNS])
 
 
-def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment and refund times, null unless they are written exactly as the export writes them."""
-    parsed = columns.parse_timestamps(read_payments(spark, data_dir), TIME_COLUMNS)
+def parse_timestamps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Payment and refund times, null unless written as the export does or the settings allow."""
+    parsed = columns.parse_timestamps(timed_payments(spark, data_dir, settings), TIME_COLUMNS)
     return columns.select_available(parsed, ["row_ord", *TIME_COLUMNS])
 
 
@@ -69,7 +75,7 @@ def client_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments without the columns that hold nothing but nulls, zeros or false."""
+    """The payments without the columns that hold only nulls and zeros, or only false."""
     return columns.drop_empty_columns(cleaning.tidy(read_payments(spark, data_dir)))
 
 
@@ -82,10 +88,10 @@ def select_available(
     return columns.select_available(read_sessions(spark, data_dir), wanted)
 
 
-def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_null_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The payments that can enter the client summary: those with a client and a postcode."""
     keys = ["client_id", "postcode"]
-    enriched = cleaning.enrich(cleaning.clean(read_payments(spark, data_dir)))
+    enriched = cleaning.enrich(cleaning.clean(read_payments(spark, data_dir)), Rules.of(settings))
     return cleaning.with_known(enriched, keys).select("row_ord", *keys)
 
 
@@ -114,21 +120,21 @@ def classify_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outward_postcode(
-    spark: SparkSession, data_dir: str, allowed: Sequence[str] = SERVICE_AREA
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The postcode district of each payment's card, if it lies in the service area."""
-    district = postcodes.outward_postcode("zip", allowed)
-    return read_payments(spark, data_dir).select("row_ord", district.alias("postcode"))
+    district = postcodes.outward_postcode("zip", settings.postcodes)
+    return timed_payments(spark, data_dir, settings).select("row_ord", district.alias("postcode"))
 
 
 def repair_postcodes(
-    spark: SparkSession, data_dir: str, allowed: Sequence[str] = SERVICE_AREA
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each payment's district by the standard and the repaired rule, and if that recovers it."""
-    both = read_payments(spark, data_dir).select(
+    both = timed_payments(spark, data_dir, settings).select(
         "row_ord",
-        postcodes.outward_postcode("zip", allowed).alias("postcode"),
-        postcodes.repaired_postcode("zip", allowed).alias("repaired_postcode"),
+        postcodes.outward_postcode("zip", settings.postcodes).alias("postcode"),
+        postcodes.repaired_postcode("zip", settings.postcodes).alias("repaired_postcode"),
     )
     return both.selectExpr("*", "postcode IS NULL AND repaired_postcode IS NOT NULL AS recovered")
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.plans import estimates
+from tallyhall.plans.cleaning import Rules
+from tallyhall.plans.loading import timed_payments
 from tallyhall.queries.analysis import client_summary
+from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.tables import read_exports, read_payments
 
 
@@ -19,11 +22,15 @@ def approx_monthly_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.median_payments(read_payments(spark, data_dir))
 
 
-def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated percentiles of client spend and lifetime, per postcode and overall."""
-    return estimates.spend_quantiles(client_summary(spark, data_dir))
+    return estimates.spend_quantiles(client_summary(spark, data_dir, settings))
 
 
-def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_clients(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated paying clients per postcode in each month, over three months and to date."""
-    return estimates.active_clients(read_payments(spark, data_dir))
+    return estimates.active_clients(timed_payments(spark, data_dir, settings), Rules.of(settings))

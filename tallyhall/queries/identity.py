@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.plans import identity
+from tallyhall.plans.loading import timed_payments
+from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.tables import read_payments
 
 
-def identity_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_crosswalk(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which clients pay through which accounts, and where the two do not match one to one."""
-    return identity.identity_crosswalk(read_payments(spark, data_dir))
+    return identity.identity_crosswalk(timed_payments(spark, data_dir, settings))
 
 
 def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +22,6 @@ def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.resolve_identities(read_payments(spark, data_dir))
 
 
-def payer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lifetime, spend and outcome per payer, so that a new email is not taken for a lost client."""
-    return identity.payer_summary(read_payments(spark, data_dir))
+    return identity.payer_summary(timed_payments(spark, data_dir, settings))

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.jobs import training
 from tallyhall.jobs.csv_intake import pooled_exports
-from tallyhall.models import evaluation
+from tallyhall.jobs.feature_tables import describe_columns, publish_features
+from tallyhall.models import evaluation, experiments
 from tallyhall.models.experiments import IS_TRAIN, Holdout
 from tallyhall.models.forest import fit_forest
 from tallyhall.models.inputs import (
+    CATEGORICAL_FEATURES,
     LABEL,
+    NUMERIC_FEATURES,
     ModelInputs,
     describe_features,
+    is_complete,
     prepare_inputs,
     with_split,
 )
 from tallyhall.models.logistic import fit_logistic
+from tallyhall.operators import drift
 from tallyhall.operators.encoding import Encoding
-from tallyhall.plans import clients
+from tallyhall.plans import clients, survival
 from tallyhall.plans.cleaning import Rules, accept_times
 from tallyhall.plans.clients import CLIENT_KEYS
 from tallyhall.queries.analysis import client_summary
+from tallyhall.queries.cleaning import latest_payments
 from tallyhall.session import side_by_side
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.csv_files import open_csv_files
@@ -38,14 +45,23 @@ def one_hot_drop_first(
     """The models' features in order. The fitted ``encoding`` is stored, for use on other data."""
     inputs = _inputs(spark, data_dir, settings)
     output_dir = output_dir or new_folder(spark, "one_hot_drop_first")
-    store(inputs.encoding.to_table(spark), output_dir, "encoding")
+    store(inputs.encoding.to_table(), output_dir, "encoding")
     return describe_features(inputs)
 
 
 def model_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The feature vector and label of every client row that has all its numeric features."""
     rows, encoding, _ = _inputs(spark, data_dir, settings)
-    return rows.select(*CLIENT_KEYS, encoding.vector().alias("features"), LABEL)
+    return encoding.locate(rows).select(*CLIENT_KEYS, encoding.vector().alias("features"), LABEL)
+
+
+def publish_feature_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the inputs with one named column per feature, whole and split, and describe them."""
+    output_dir = output_dir or new_folder(spark, "publish_feature_tables")
+    dataset = _dataset(spark, data_dir, settings)
+    return describe_columns(publish_features(dataset, output_dir, settings))
 
 
 def stratified_split(
@@ -77,7 +93,7 @@ def logistic_coefficients(
 ) -> DataFrame:
     """Fit the logistic model on the train rows, and list each feature's effect on the odds."""
     rows, encoding = _split_inputs(spark, data_dir, settings)
-    return fit_logistic(rows.where(IS_TRAIN), encoding).coefficient_table(spark)
+    return fit_logistic(rows.where(IS_TRAIN), encoding).coefficient_table()
 
 
 def feature_importance(
@@ -85,7 +101,7 @@ def feature_importance(
 ) -> DataFrame:
     """Fit the forest on the train rows, and rank the features by how much it relies on them."""
     rows, encoding = _split_inputs(spark, data_dir, settings)
-    return fit_forest(rows.where(IS_TRAIN), encoding, settings).importance_table(spark)
+    return fit_forest(rows.where(IS_TRAIN), encoding, settings).importance_table()
 
 
 def top_features(
@@ -101,6 +117,13 @@ def score_holdout(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return Holdout.fit(_inputs(spark, data_dir, settings), settings).scores()
 
 
+def holdout_calibration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether each model's probabilities, in ten bands, match how often payments were missed."""
+    return experiments.holdout_calibration(score_holdout(spark, data_dir, settings))
+
+
 def train_and_evaluate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -110,10 +133,14 @@ def train_and_evaluate(
 
 
 def classification_report(
-    spark: SparkSession, data_dir: str, prediction: str = "int(payments_count = 1)"
+    spark: SparkSession,
+    data_dir: str,
+    prediction: str = "int(payments_count = 1)",
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Precision, recall and F1 of a rule over the client summary, as a baseline for the models."""
-    return evaluation.classification_report(client_summary(spark, data_dir), LABEL, prediction)
+    summary = client_summary(spark, data_dir, settings)
+    return evaluation.classification_report(summary, LABEL, prediction)
 
 
 def leak_free_scores(
@@ -148,13 +175,39 @@ def score_new_clients(
     return training.score_clients(dataset, model_dir, output_dir)
 
 
+def feature_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far each feature of the CSV exports' clients differs from what the models learned on."""
+    output_dir = output_dir or new_folder(spark, "feature_drift")
+    arrived = pooled_exports(open_csv_files(spark, data_dir), output_dir)
+    datasets = (_dataset(spark, data_dir, settings), _dataset_of(arrived, settings))
+    complete = (dataset.where(is_complete(NUMERIC_FEATURES)) for dataset in datasets)
+    return drift.distances(*complete, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+
+
+def forecast_lapses(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    train: date = date(2024, 9, 1),
+    test: date = date(2024, 11, 1),
+    forecast: date = date(2025, 1, 1),
+) -> DataFrame:
+    """Each current client's chance of stopping, learned at one cutoff and tested at a later one."""
+    cutoffs = {"train": train, "test": test, "forecast": forecast}
+    features = survival.lapse_features(latest_payments(spark, data_dir, settings), cutoffs)
+    return training.forecast_lapses(features, output_dir or new_folder(spark, "forecast_lapses"))
+
+
 def _dataset(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return _dataset_of(read_exports(spark, data_dir), settings)
 
 
 def _dataset_of(exports: Exports, settings: Settings) -> DataFrame:
     timed = exports.transform(accept_times, settings.time_format)
-    return clients.model_dataset(timed, Rules.for_area(settings.postcodes))
+    return clients.model_dataset(timed, Rules.of(settings))
 
 
 def _inputs(spark: SparkSession, data_dir: str, settings: Settings) -> ModelInputs:

@@ -8,7 +8,10 @@ from tallyhall.jobs import preparation
 from tallyhall.operators import validation
 from tallyhall.operators.reshaping import union_all
 from tallyhall.plans import audits, exports
+from tallyhall.plans.cleaning import Rules
+from tallyhall.plans.loading import timed_exports
 from tallyhall.plans.payments import FLAWS
+from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.csv_files import open_csv_files
 from tallyhall.sources.scratch import new_folder
 from tallyhall.sources.tables import read_exports, read_payments
@@ -31,22 +34,24 @@ def check_unique_key(spark: SparkSession, data_dir: str, strict: bool = False) -
     return audits.key_checks(read_exports(spark, data_dir), strict)
 
 
-def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Type, nulls and exact distinct values of every column of the transactions."""
-    return audits.transactions_profile(read_exports(spark, data_dir)).drop("position")
+    return _profile(spark, data_dir, settings).drop("position")
 
 
-def top_null_columns(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_null_columns(
+    spark: SparkSession, data_dir: str, top: int = 10, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The emptiest columns of the transactions."""
-    return audits.emptiest_columns(audits.transactions_profile(read_exports(spark, data_dir)), top)
+    return audits.emptiest_columns(_profile(spark, data_dir, settings), top)
 
 
 def quarantine_payments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store flawed and sound payments apart, and list what is wrong with each flawed one."""
     output_dir = output_dir or new_folder(spark, "quarantine_payments")
-    flawed = preparation.quarantine_payments(read_payments(spark, data_dir), output_dir)
+    flawed = preparation.quarantine_payments(read_payments(spark, data_dir), output_dir, settings)
     return flawed.select("row_ord", "payment_id", *FLAWS)
 
 
@@ -63,3 +68,7 @@ def unmatched_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsed_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-item texts that name no weekday or no time, and how many payments each affects."""
     return audits.unparsed_line_items(read_payments(spark, data_dir))
+
+
+def _profile(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return audits.transactions_profile(timed_exports(spark, data_dir, settings), Rules.of(settings))

@@ -4,45 +4,76 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.operators import reshaping
+from tallyhall.jobs import reporting
 from tallyhall.plans import reports
 from tallyhall.queries.analysis import client_summary, client_summary_corrected, model_dataset
+from tallyhall.settings import DEFAULTS, SERVICE_AREA, Settings
+from tallyhall.sources.scratch import new_folder
+from tallyhall.sources.tables import read_exports
 
+# The published reports leave out one district of the service area and take in three beside it.
+REPORTED_AREA = (*(code for code in SERVICE_AREA if code != "SE22"), "E14", "SE27", "SW16")
 
-def outcome_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def outcome_by_postcode(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many clients of each postcode are active, cancelled or refunded."""
-    return reports.outcome_by_postcode(client_summary(spark, data_dir))
+    return reports.outcome_by_postcode(client_summary(spark, data_dir, settings))
 
 
-def outcome_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_by_class(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Outcomes and missed-payment rates per class type and weekday, with subtotals."""
-    return reports.outcome_by_class(model_dataset(spark, data_dir))
+    return reports.outcome_by_class(model_dataset(spark, data_dir, settings))
 
 
-def avg_payments_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_payments_by_postcode(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Postcodes ranked by how often their clients pay."""
-    return reports.average_payments_by_postcode(client_summary(spark, data_dir))
+    return reports.average_payments_by_postcode(client_summary(spark, data_dir, settings))
 
 
-def lifetime_vs_spend(spark: SparkSession, data_dir: str, group: str = "postcode") -> DataFrame:
+def lifetime_vs_spend(
+    spark: SparkSession, data_dir: str, group: str = "postcode", settings: Settings = DEFAULTS
+) -> DataFrame:
     """Lifetime against spend for every paying client who stayed at least a day."""
-    return reports.lifetime_vs_spend(client_summary(spark, data_dir), group)
+    return reports.lifetime_vs_spend(client_summary(spark, data_dir, settings), group)
 
 
 def lifetime_spend_grid(
-    spark: SparkSession, data_dir: str, months: int = 1, spend: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    months: int = 1,
+    spend: int = 50,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """``lifetime_vs_spend`` counted in bins, so that it can be drawn for any number of clients."""
-    points = lifetime_vs_spend(spark, data_dir)
+    points = lifetime_vs_spend(spark, data_dir, settings=settings)
     return reports.lifetime_spend_grid(points, months=months, spend=spend)
 
 
-def matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cells of a heat map of mean client spend by postcode and class weekday."""
-    wide = reports.spend_by_weekday(model_dataset(spark, data_dir))
-    return reshaping.matrix_cells(wide, "postcode")
+    return reports.spend_heat_map(model_dataset(spark, data_dir, settings))
 
 
-def top_clients_by_postcode(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_clients_by_postcode(
+    spark: SparkSession, data_dir: str, top: int = 10, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The clients who spent most in each postcode, with each payment counted once."""
-    return reports.top_clients_by_postcode(client_summary_corrected(spark, data_dir), top)
+    return reports.top_clients_by_postcode(client_summary_corrected(spark, data_dir, settings), top)
+
+
+def publish_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(postcodes=REPORTED_AREA),
+) -> DataFrame:
+    """Store the tables behind five charts and the quality summary, and list their figures."""
+    output_dir = output_dir or new_folder(spark, "publish_reports")
+    stored = reporting.publish_reports(read_exports(spark, data_dir), output_dir, settings)
+    return reporting.list_figures(stored)

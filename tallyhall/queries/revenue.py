@@ -4,43 +4,66 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.plans import retention, revenue
+from tallyhall.plans import retention, revenue, survival
 from tallyhall.queries.cleaning import latest_payments
+from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.layouts import LINKS
 from tallyhall.sources.tables import read_table
 
 
-def revenue_by_link(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_link(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Payments, clients, revenue and refunds of each payment link."""
     links = read_table(spark, data_dir, LINKS)
-    return revenue.revenue_by_link(latest_payments(spark, data_dir), links)
+    return revenue.revenue_by_link(latest_payments(spark, data_dir, settings), links)
 
 
-def class_slot_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_slot_demand(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Demand and revenue for each type, weekday and time of the timetable."""
-    return revenue.class_slot_demand(latest_payments(spark, data_dir))
+    return revenue.class_slot_demand(latest_payments(spark, data_dir, settings))
 
 
-def monthly_revenue_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_by_postcode(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Revenue and refunds per postcode and month, with the change and the running total."""
-    return revenue.monthly_revenue_by_postcode(latest_payments(spark, data_dir))
+    return revenue.monthly_revenue_by_postcode(latest_payments(spark, data_dir, settings))
 
 
-def refunds_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def refunds_by_class(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How often, how much and how soon payments are refunded, by class type and weekday."""
-    return revenue.refunds_by_class(latest_payments(spark, data_dir))
+    return revenue.refunds_by_class(latest_payments(spark, data_dir, settings))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many of each month's new clients still pay in later months."""
-    return retention.cohort_retention(latest_payments(spark, data_dir))
+    return retention.cohort_retention(latest_payments(spark, data_dir, settings))
 
 
-def monthly_client_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_client_churn(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """New, retained, returned and lapsed clients in every month."""
-    return retention.monthly_client_churn(latest_payments(spark, data_dir))
+    return retention.monthly_client_churn(latest_payments(spark, data_dir, settings))
 
 
-def payment_gaps(spark: SparkSession, data_dir: str, min_days: int = 60) -> DataFrame:
+def payment_gaps(
+    spark: SparkSession, data_dir: str, min_days: int = 60, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The breaks in each client's history that are long enough to skip a monthly payment."""
-    return retention.payment_gaps(latest_payments(spark, data_dir), min_days)
+    return retention.payment_gaps(latest_payments(spark, data_dir, settings), min_days)
+
+
+def client_survival(
+    spark: SparkSession,
+    data_dir: str,
+    quiet_days: int = survival.QUIET_DAYS,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The share of clients who still pay after so many days, allowing for those not yet gone."""
+    return survival.client_survival(latest_payments(spark, data_dir, settings), quiet_days)

@@ -10,43 +10,55 @@ from tallyhall.operators.contingency import chi_square_tests, contingency_cells
 from tallyhall.operators.correlation import mirrored
 from tallyhall.plans import customers
 from tallyhall.queries.analysis import client_summary, customer_rollup, model_dataset
+from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.scratch import new_folder
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Pearson's coefficient for every two of the accounts' figures, postcodes and classes."""
-    return customers.correlation_matrix(customer_rollup(spark, data_dir))
+    return customers.correlation_matrix(customer_rollup(spark, data_dir, settings))
 
 
-def correlation_lower_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_lower_triangle(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each pair of different features of ``correlation_matrix`` once, with their positions."""
-    triangle = customers.feature_correlations(customer_rollup(spark, data_dir))
-    return triangle.where("position_a > position_b").drop("pair_count")
+    return customers.lower_triangle(customer_rollup(spark, data_dir, settings))
 
 
-def correlation_known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_known_customers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The correlations without the one huge account that all guest payments add up to."""
-    known = customer_rollup(spark, data_dir).where("customer_id IS NOT NULL")
+    known = customer_rollup(spark, data_dir, settings).where("customer_id IS NOT NULL")
     return mirrored(customers.feature_correlations(known))
 
 
-def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def contingency_table(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Clients by postcode and missed payment, beside the counts expected under independence."""
-    cells = contingency_cells(client_summary(spark, data_dir), ["postcode"], LABEL)
+    cells = contingency_cells(client_summary(spark, data_dir, settings), ["postcode"], LABEL)
     return cells.selectExpr("level AS postcode", f"label AS {LABEL}", "observed", "expected")
 
 
-def chi_square(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def chi_square(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Test whether missed payments depend on postcode, and store the counts behind the test."""
     output_dir = output_dir or new_folder(spark, "chi_square")
-    return chi_square_by_postcode(client_summary(spark, data_dir), output_dir)
+    return chi_square_by_postcode(client_summary(spark, data_dir, settings), output_dir)
 
 
-def expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The observed and expected counts behind ``chi_square_by_attribute``, to spot thin cells."""
-    return contingency_cells(model_dataset(spark, data_dir), CATEGORICAL_FEATURES, LABEL)
+    return contingency_cells(model_dataset(spark, data_dir, settings), CATEGORICAL_FEATURES, LABEL)
 
 
-def chi_square_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+def chi_square_by_attribute(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Test postcode and class day, time and type, each for a link with missed payments."""
-    return chi_square_tests(expected_counts(spark, data_dir), CATEGORICAL_FEATURES)
+    return chi_square_tests(expected_counts(spark, data_dir, settings), CATEGORICAL_FEATURES)

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhall.plans.cleaning import Rules, accept_times
+from tallyhall.plans.loading import timed_exports
+from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.layouts import PAYMENTS, SESSIONS
 from tallyhall.sources.scratch import new_folder
-from tallyhall.sources.tables import EXPORT_FILES, has_table, read_exports, read_table, table_path
+from tallyhall.sources.tables import EXPORT_FILES, has_table, read_table, table_path
 from tallyhall.streaming import exports, payments, sessions
 from tallyhall.streaming.running import Sink, replay, state_partitions_for
 
@@ -20,7 +23,8 @@ def stream_export_ingest(
 ) -> DataFrame:
     """Load each CSV export of a landing folder or archive once, and say what became of it."""
     if has_table(spark, data_dir, EXPORT_FILES):
-        job = exports.follow_archive(*_backfill(spark, data_dir, output_dir, EXPORT_FILES))
+        files, sink = _backfill(spark, data_dir, output_dir, EXPORT_FILES, DEFAULTS)
+        job = exports.follow_archive(files, sink)
     else:
         job = exports.watch_folder(spark, data_dir, Sink(output_dir or new_folder(spark, "stream")))
     return job.finish().selectExpr(
@@ -29,67 +33,68 @@ def stream_export_ingest(
 
 
 def stream_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clean, join and enrich payments as they arrive, against the stored links and sessions."""
-    arriving, sink = _backfill(spark, data_dir, output_dir, PAYMENTS)
-    _, stored_sessions, links = read_exports(spark, data_dir)
-    return payments.follow_transactions(arriving, stored_sessions, links, sink).finish()
+    arriving, sink = _backfill(spark, data_dir, output_dir, PAYMENTS, settings)
+    _, *stored = timed_exports(spark, data_dir, settings)
+    return payments.follow_transactions(arriving, *stored, sink, Rules.of(settings)).finish()
 
 
 def stream_client_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each client's totals, outcome and label current as payments arrive."""
-    arriving, sink = _backfill(spark, data_dir, output_dir, PAYMENTS)
-    _, stored_sessions, links = read_exports(spark, data_dir)
-    return payments.follow_client_summary(arriving, stored_sessions, links, sink).finish()
+    arriving, sink = _backfill(spark, data_dir, output_dir, PAYMENTS, settings)
+    _, *stored = timed_exports(spark, data_dir, settings)
+    return payments.follow_client_summary(arriving, *stored, sink, Rules.of(settings)).finish()
 
 
 def stream_customer_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each account's roll-up, exact median included, current as payments arrive."""
-    arriving, sink = _backfill(spark, data_dir, output_dir, PAYMENTS)
-    return payments.follow_customer_rollup(arriving, sink).finish()
+    arriving, sink = _backfill(spark, data_dir, output_dir, PAYMENTS, settings)
+    return payments.follow_customer_rollup(arriving, sink, Rules.of(settings)).finish()
 
 
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep daily revenue per class type current as payments and their new versions arrive."""
-    arriving, sink = _backfill(spark, data_dir, output_dir, PAYMENTS)
-    return payments.follow_daily_revenue(arriving, sink).finish()
+    arriving, sink = _backfill(spark, data_dir, output_dir, PAYMENTS, settings)
+    return payments.follow_daily_revenue(arriving, sink, Rules.of(settings)).finish()
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Track, per payment month, how many arriving payments lack what the analysis needs."""
-    arriving, sink = _backfill(spark, data_dir, output_dir, PAYMENTS)
-    return payments.follow_quality(arriving, sink).finish()
+    arriving, sink = _backfill(spark, data_dir, output_dir, PAYMENTS, settings)
+    return payments.follow_quality(arriving, sink, Rules.of(settings)).finish()
 
 
 def stream_distinct_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pass each checkout session on once, however much later its repeats arrive."""
-    arriving, sink = _backfill(spark, data_dir, output_dir, SESSIONS)
+    arriving, sink = _backfill(spark, data_dir, output_dir, SESSIONS, settings)
     return sessions.follow_distinct_sessions(arriving, sink).finish()
 
 
 def stream_checkout_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pair payments with the sessions of the day before them, whichever side arrives first."""
-    paid, sink = _backfill(spark, data_dir, output_dir, PAYMENTS)
-    opened, _ = _backfill(spark, data_dir, sink.output_dir, SESSIONS)
+    paid, sink = _backfill(spark, data_dir, output_dir, PAYMENTS, settings)
+    opened, _ = _backfill(spark, data_dir, sink.output_dir, SESSIONS, settings)
     return sessions.follow_checkout_matches(paid, opened, sink).finish()
 
 
 def _backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None, table: str
+    spark: SparkSession, data_dir: str, output_dir: str | None, table: str, settings: Settings
 ) -> tuple[DataFrame, Sink]:
     partitions = state_partitions_for(read_table(spark, data_dir, table))
     sink = Sink(output_dir or new_folder(spark, "stream"), partitions=partitions)
-    return replay(spark, table_path(data_dir, table), sink.path(f"landing/{table}")), sink
+    arriving = replay(spark, table_path(data_dir, table), sink.path(f"landing/{table}"))
+    return accept_times(arriving, settings.time_format), sink

@@ -9,19 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhall.jobs import updates
 from tallyhall.jobs.publishing import MonthlyTransactions
 from tallyhall.plans import versions
+from tallyhall.plans.cleaning import Rules
+from tallyhall.plans.loading import timed_exports, timed_payments, timed_table
 from tallyhall.plans.transactions import Copies
 from tallyhall.session import side_by_side
+from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.scratch import new_folder
-from tallyhall.sources.tables import UPDATES, read_exports, read_payments, read_table
+from tallyhall.sources.tables import UPDATES
 
 
 def upsert_payments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Merge the later downloads into a stored table that holds each payment's newest version."""
     payments = updates.CurrentPayments(spark, output_dir or new_folder(spark, "upsert_payments"))
-    payments.start_from(read_payments(spark, data_dir))
-    payments.catch_up(read_table(spark, data_dir, UPDATES), batches)
+    payments.start_from(timed_payments(spark, data_dir, settings))
+    payments.catch_up(timed_table(spark, data_dir, UPDATES, settings), batches)
     return payments.table.read().select(
         "payment_id",
         "origin",
@@ -38,34 +45,40 @@ def upsert_payments(
 
 
 def refresh_client_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the client summary, then redo only the clients that each batch of updates touches."""
     output_dir = output_dir or new_folder(spark, "refresh_client_summary")
-    exports = read_exports(spark, data_dir)
+    exports = timed_exports(spark, data_dir, settings)
     payments = updates.CurrentPayments(spark, output_dir)
     copies, _ = side_by_side(
         spark, Copies.of(exports).stored, partial(payments.start_from, exports.payments)
     )
-    summary = updates.RefreshedSummary(payments, copies, output_dir)
+    summary = updates.RefreshedSummary(payments, copies, output_dir, Rules.of(settings))
     summary.catch_up()
-    payments.catch_up(read_table(spark, data_dir, UPDATES), batches, after_each=summary.catch_up)
+    later = timed_table(spark, data_dir, UPDATES, settings)
+    payments.catch_up(later, batches, after_each=summary.catch_up)
     return summary.table.read()
 
 
-def outcome_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clients who appear, disappear or change their labels once the updates are merged."""
-    later = read_table(spark, data_dir, UPDATES)
-    return versions.outcome_changes(read_exports(spark, data_dir), later)
+    later = timed_table(spark, data_dir, UPDATES, settings)
+    exports = timed_exports(spark, data_dir, settings)
+    return versions.outcome_changes(exports, later, Rules.of(settings))
 
 
 def publish_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the transactions by month, rebuild the latest month alone, and describe the result."""
     output_dir = output_dir or new_folder(spark, "publish_transactions")
-    exports = read_exports(spark, data_dir)
-    published = MonthlyTransactions(spark, f"{output_dir}/transactions")
+    exports = timed_exports(spark, data_dir, settings)
+    published = MonthlyTransactions(spark, f"{output_dir}/transactions", Rules.of(settings))
     published.publish_all(exports)
     if latest := published.latest_month():
         published.publish_month(exports, latest)

@@ -70,6 +70,9 @@ class Settings:
 
     Times count only if written ``YYYY-MM-DD HH:MM:SS``. With a ``time_format``, which is a Spark
     datetime pattern, times in that format and in any ISO 8601 form count too.
+
+    The forest's samples depend on ``forest_partitions``, the number of tasks that fit it. Raise
+    it for large data, to about one per million clients.
     """
 
     seed: int = 42
@@ -78,7 +81,8 @@ class Settings:
     deny_list: DenyList = DenyList()
     time_format: str | None = None
     forest_trees: int = 300
-    forest_depth: int = 8
+    forest_depth: int = 30
+    forest_partitions: int = 8
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:

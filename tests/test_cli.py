@@ -1,12 +1,14 @@
 """The command line and the settings that it reads."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from tallyhall import DenyList, Settings
 from tallyhall.cli import main
 from tallyhall.queries import catalog
+from tests.awkward import write_tables
 from tests.support import assert_matches_sql
 
 
@@ -22,6 +24,25 @@ def test_a_result_can_be_saved(spark, tiny_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), tiny_dir, "outcome_by_postcode")
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("client_summary", {"postcode": "N16", "first_payment": datetime(2024, 2, 3, 10)}),
+        ("outcome_by_postcode", {"postcode": "N16", "active": 1}),
+        ("customer_rollup", {"postcode_outward": "N16", "last_payment": datetime(2024, 2, 3, 10)}),
+        ("refresh_client_summary", {"postcode": "N16", "first_payment": datetime(2024, 2, 3, 10)}),
+        ("stream_client_summary", {"postcode": "N16", "first_payment": datetime(2024, 2, 3, 10)}),
+    ],
+)
+def test_settings_reach_the_queries(spark, tmp_path, name, expected):
+    payment = {"row_ord": 1, "payment_id": "p", "customer_name": "Kim", "zip": "N16 5AA"}
+    data_dir = write_tables(tmp_path, payments=[{**payment, "created": "03.02.2024 10"}])
+    settings = tmp_path / "settings.json"
+    settings.write_text('{"postcodes": ["N16"], "time_format": "dd.MM.yyyy HH"}')
+    assert main(["query", name, data_dir, f"--settings={settings}", f"--save={tmp_path}/out"]) == 0
+    assert expected.items() <= spark.read.parquet(f"{tmp_path}/out").first().asDict().items()
+
+
 def test_an_option_that_a_query_would_ignore_is_refused(tiny_dir):
     with pytest.raises(SystemExit, match="client_summary takes no output_dir"):
         main(["query", "client_summary", tiny_dir, "--output", "unused"])

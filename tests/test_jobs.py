@@ -11,21 +11,30 @@ from tallyhall import DataValidationError, Settings
 from tallyhall.functions.csv_text import NULL_TOKENS
 from tallyhall.jobs.analysis import RESULTS, run_analysis
 from tallyhall.jobs.publishing import MonthlyTransactions
+from tallyhall.jobs.reporting import REPORT_KEYS
 from tallyhall.plans.payments import FLAWS
 from tallyhall.plans.transactions import TRANSACTION_COLUMNS
-from tallyhall.queries import analysis, cleaning, quality, updates
+from tallyhall.queries import analysis, cleaning, quality, reports, updates
 from tallyhall.queries.sql import has_sql
+from tallyhall.session import temporary_settings
 from tallyhall.sources.layouts import LAYOUTS
 from tallyhall.sources.stored import read_stored
 from tallyhall.sources.tables import read_exports, read_payments
 from tests.awkward import write_tables
-from tests.support import assert_matches_sql, assert_same_rows, expected_rows, rows_of, stopped_at
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    expected_rows,
+    rows_of,
+    stopped_at,
+    written_plans,
+)
 
 SMALL_FOREST = Settings(forest_trees=5)
 
 
 def test_a_failed_fit_keeps_the_other_results_and_can_be_resumed(
-    spark, awkward_dir, tmp_path, caplog
+    spark, awkward_dir, tiny_dir, tmp_path, caplog
 ):
     def run(settings=SMALL_FOREST):
         return run_analysis(spark, *read_exports(spark, awkward_dir), str(tmp_path), settings)
@@ -48,6 +57,37 @@ def test_a_failed_fit_keeps_the_other_results_and_can_be_resumed(
 
     with pytest.raises(DataValidationError, match="other settings"):
         run(Settings(seed=7))
+    payments, *others = read_exports(spark, awkward_dir)
+    for changed in (payments.limit(50), read_payments(spark, tiny_dir)):
+        with pytest.raises(DataValidationError, match="other input"):
+            run_analysis(spark, changed, *others, str(tmp_path), SMALL_FOREST)
+
+
+def test_a_large_analysis_cleans_the_raw_payments_once_per_branch(
+    spark, awkward_dir, tmp_path, large_plans
+):
+    long_names = {"spark.sql.maxMetadataStringLength": "1000"}
+    with temporary_settings(spark, long_names), written_plans() as writes:
+        exports = read_exports(spark, awkward_dir)
+        results = run_analysis(spark, *exports, str(tmp_path), SMALL_FOREST)
+    assert sum("/payments.parquet" in plan for _, plan in writes) == 2
+    for name in ("model_dataset", "customer_rollup"):
+        assert_matches_sql(results[name], awkward_dir, name)
+
+
+def test_reports_follow_the_settings_and_replace_old_figures(spark, tiny_dir, tmp_path, caplog):
+    first = reports.publish_reports(spark, tiny_dir, str(tmp_path))
+    districts = {row[1] for row in rows_of(first) if row[0] == "outcome_by_postcode"}
+    assert districts & {"E14", "SE27", "SW16"} and "SE22" not in districts
+
+    with caplog.at_level(logging.INFO, "tallyhall"):
+        figures = rows_of(reports.publish_reports(spark, tiny_dir, str(tmp_path), Settings()))
+    assert caplog.text.count(" distinct") == 10
+    for name in REPORT_KEYS:
+        assert_matches_sql(read_stored(spark, str(tmp_path), name), tiny_dir, name)
+    postcode, active, *_ = expected_rows(tiny_dir, "outcome_by_postcode")[0]
+    assert ("outcome_by_postcode", postcode, None, "active", active) in figures
+    assert len({row[:4] for row in figures}) == len(figures)
 
 
 def test_the_analysis_runs_from_three_csv_files(spark, awkward_tables, tmp_path):

@@ -5,10 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from tallyhall import DataValidationError, Settings
 from tallyhall.jobs import training
 from tallyhall.models.evaluation import classification_report
+from tallyhall.models.experiments import holdout_calibration
 from tallyhall.models.forest import fit_forest
 from tallyhall.models.inputs import prepare_inputs
 from tallyhall.models.logistic import Trial, fit_logistic, fit_trials
@@ -75,15 +77,31 @@ def test_coefficients_are_those_of_the_exact_minimum(spark, small_dir, sample):
     assert [row[2] for row in table] == pytest.approx([math.exp(row[1]) for row in table])
 
 
-def test_newton_and_mllib_reach_the_same_model(spark, small_dir):
+def test_a_held_out_fold_is_fitted_as_mllib_fits_the_other_rows(spark, small_dir):
     rows, encoding, _ = prepare_inputs(analysis.model_dataset(spark, small_dir))
     rows = rows.selectExpr("*", "length(client_id) % 3 AS fold_no")
     trial = Trial(c_value=0.1, held_out_fold=1)
-    newton, mllib = (fit_trials(rows, encoding, [trial], limit)[trial] for limit in (500, 0))
-    assert newton.coefficients == pytest.approx(mllib.coefficients, abs=1e-3)
+    newton = fit_trials(rows, encoding, [trial])[trial]
+    kept = encoding.locate(rows.where("fold_no != 1"))
+    mllib = LogisticRegression(
+        labelCol="missed_payment", maxIter=1000, regParam=10 / kept.count(), standardization=False
+    ).fit(kept.withColumn("features", encoding.sparse_vector()))
+    assert newton.coefficients == pytest.approx(mllib.coefficients.toArray(), abs=1e-3)
     assert newton.intercept == pytest.approx(mllib.intercept, abs=1e-3)
 
 
+def test_many_levels_and_a_huge_client_are_fitted_exactly(spark):
+    draw = np.random.default_rng(1)
+    counts, levels = draw.integers(1, 10, 3000), np.arange(3000) % 600
+    labels = (counts + levels % 3 < draw.integers(1, 12, 3000)).astype(int)
+    counts[0], labels[0] = 6_000_000, 0
+    rows = zip(counts.tolist(), (f"{level:03}" for level in levels), labels.tolist())
+    table = local_table(spark, rows, "payments_count long, class_time string, missed_payment int")
+    model = fit_logistic(table, Encoding.fit(table, ["payments_count"], ["class_time"]))
+    exact = exact_logistic(np.column_stack([counts, np.eye(600)[levels, 1:]]), labels)
+    assert [*model.coefficients, model.intercept] == pytest.approx(exact, abs=1e-7)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_huge_client_does_not_hide_the_other_counts(spark, label):
     # Few payments go with label 1. A huge client with label 0 agrees and so changes nothing;
@@ -92,7 +110,7 @@ def test_one_huge_client_does_not_hide_the_other_counts(spark, label):
         "id % 10 AS payments_count", "int(id % 10 < id % 7) AS missed_payment"
     )
     huge = spark.range(1).selectExpr("5000000000", str(label))
-    encoding = Encoding(["payments_count"], {})
+    encoding = Encoding.fit(clients, ["payments_count"], [])
     alone = fit_logistic(clients, encoding).coefficients[0]
     assert alone < -0.3
     together = fit_logistic(clients.union(huge), encoding).coefficients[0]
@@ -229,11 +247,20 @@ def made_up_dataset(spark, labels):
 
 def test_the_forest_finds_a_planted_signal_and_ignores_a_constant(spark):
     rows, encoding, _ = prepare_inputs(made_up_dataset(spark, [0, 1] * 100))
-    table = rows_of(fit_forest(rows, encoding, SMALL_FOREST).importance_table(spark))
+    table = rows_of(fit_forest(rows, encoding, SMALL_FOREST).importance_table())
     assert [row[0] for row in table] == ["class_day_day 1", "monthly_payment", "payments_count"]
     assert table[-1][1] == 0
 
 
+def test_the_forest_does_not_depend_on_how_its_input_is_split(spark):
+    dataset = made_up_dataset(spark, [number**3 % 11 % 2 for number in range(200)])
+    dataset = dataset.selectExpr("* EXCEPT (class_day)", "right(client_id, 1) AS class_day")
+    inputs = (prepare_inputs(dataset.repartition(files)) for files in (1, 5))
+    one, five = (fit_forest(rows, encoding, SMALL_FOREST) for rows, encoding, _ in inputs)
+    assert one.trees.getMaxDepth() == 30
+    assert_same_rows(one.importance_table(), five.importance_table())
+
+
 @pytest.mark.parametrize("fit", [fit_logistic, fit_forest])
 def test_one_class_cannot_be_fitted(spark, fit):
     rows, encoding, _ = prepare_inputs(made_up_dataset(spark, [1] * 9))
@@ -259,3 +286,49 @@ def test_a_class_that_is_never_right_scores_zero(spark):
         ],
     )
     assert classification_report(table.where("truth = 7"), "truth", "guess").isEmpty()
+
+
+def test_calibration_bands_include_their_upper_end(spark):
+    scores = local_table(
+        spark,
+        [(0, 0.0, 0.3), (1, 0.1, 0.3), (1, 0.7, 0.3), (1, 1.0, 0.5000001)],
+        "missed_payment int, logistic_probability double, forest_probability double",
+    )
+    bands = rows_of(holdout_calibration(scores))
+    assert len(bands) == 20 and ("logistic", 2, 0.1, 0.2, 0, 0, None, None) in bands
+    assert sorted(band for band in bands if band[4]) == [
+        ("logistic", 1, 0.0, 0.1, 2, 1, 0.05, 0.5),
+        ("logistic", 7, 0.6, 0.7, 1, 1, 0.7, 1.0),
+        ("logistic", 10, 0.9, 1.0, 1, 1, 1.0, 1.0),
+        ("random_forest", 3, 0.2, 0.3, 3, 2, 0.3, 2 / 3),
+        ("random_forest", 6, 0.5, 0.6, 1, 1, 0.5000001, 1.0),
+    ]
+
+
+def test_feature_tables_hold_the_model_inputs_under_their_names(spark, small_dir, sample, tmp_path):
+    described = models.publish_feature_tables(spark, small_dir, str(tmp_path))
+    names, values = [*sample.names, "missed_payment"], np.column_stack([sample.x, sample.y])
+    parts = {"all": sample.train | True, "train": sample.train, "test": ~sample.train}
+    for part, chosen in parts.items():
+        stored = read_stored(spark, str(tmp_path), f"{part}_features")
+        assert stored.columns == ["client_id", "postcode", *names]
+        assert np.allclose([row[2:] for row in sorted(rows_of(stored))], values[chosen])
+    sizes = [int(chosen.sum()) for chosen in parts.values()]
+    totals = np.array([values[chosen].sum(axis=0) for chosen in parts.values()]).T.tolist()
+    columns = zip(names, np.count_nonzero(values, axis=0).tolist(), totals)
+    expected = [(n, name, *sizes, used, *sums) for n, (name, used, sums) in enumerate(columns, 1)]
+    assert_same_rows(described, expected)
+
+
+def test_lapses_are_forecast_from_the_earliest_cutoff(spark, small_dir, tmp_path):
+    scored = sorted(rows_of(models.forecast_lapses(spark, small_dir, str(tmp_path))))
+    assert_same_rows([row[:-1] for row in scored], expected_rows(small_dir, "lapse_features"))
+    assert all((row[4] is None) == (row[-1] is None) for row in scored)
+
+    complete = [row for row in scored if row[4] is not None]
+    x, stages = np.array([row[2:6] for row in complete]), np.array([row[0] for row in complete])
+    y = np.array([row[6] for row in complete if row[0] == "train"])
+    exact = chances(exact_logistic(x[stages == "train"], y), x)
+    assert [row[-1] for row in complete] == pytest.approx(exact, abs=1e-7)
+    report = rows_of(read_stored(spark, str(tmp_path), "lapse_report"))
+    assert max(row[-1] for row in report) == sum(stages == "test")

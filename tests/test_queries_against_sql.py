@@ -1,12 +1,12 @@
 """Every query that SQL can state gives the rows and types of that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from tallyhall.queries import catalog
 from tallyhall.queries.sql import has_sql
-from tests.support import NOTHING_IS_SMALL, assert_matches_sql, plan_of
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, plan_of, written_plans
 
 QUERIES = catalog()
 SAMPLE, AWKWARD = "sample exports", "odd rows with large plans"
@@ -21,7 +21,13 @@ def check(spark, data_dir, name):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, small_dir, awkward_dir):
+def writes():
+    with written_plans() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, small_dir, awkward_dir, writes):
     """The selected checks, running a few at a time: on data this small they mostly wait."""
     guarded = spark.newSession()
     for name, value in NOTHING_IS_SMALL.items():
@@ -41,3 +47,8 @@ def checks(request, spark, small_dir, awkward_dir):
 @pytest.mark.parametrize("data", [SAMPLE, AWKWARD])
 def test_query_matches_its_sql(checks, data, name):
     checks[data, name].result()
+
+
+def test_no_stored_step_has_a_plan_that_cannot_scale(checks, writes):
+    wait(checks.values())
+    assert not [(path, step) for path, plan in writes for step in NEVER_PLANNED if step in plan]

@@ -7,25 +7,25 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from tallyhall import DataValidationError
 from tallyhall.operators import splitting
 from tallyhall.operators.contingency import chi_square_tests, contingency_cells
 from tallyhall.operators.correlation import correlation_triangle, mirrored
 from tallyhall.operators.encoding import Encoding
 from tallyhall.operators.reshaping import local_table
 from tallyhall.queries import statistics
-from tests.support import assert_same_rows, expected_rows, rows_of
+from tests.support import assert_same_rows, expected_rows, plan_of, rows_of
 
 
 def test_the_first_level_and_null_are_all_zeros(spark):
     table = local_table(spark, zip(["b", "B", "it's", None], range(4)), "kind string, n int")
     encoding = Encoding.fit(table, ["n", "absent"], ["absent too", "kind"])
-    assert encoding.feature_names == encoding.widen(table).columns == ["n", "kind_b", "kind_it's"]
+    names = [row[1] for row in sorted(rows_of(encoding.features()))]
+    assert names == encoding.widen(table).columns == ["n", "kind_b", "kind_it's"]
     assert rows_of(encoding.widen(table)) == [(0, 1, 0), (1, 0, 0), (2, 0, 1), (3, 0, 0)]
 
-    restored = Encoding.from_table(encoding.to_table(spark))
+    restored = Encoding.from_table(encoding.to_table())
     other = local_table(spark, [("b", 5), ("B", 5), ("new", 5), (None, 5)], "kind string, n int")
-    assert rows_of(other.select(restored.vector(), restored.has_unseen_level())) == [
+    assert rows_of(restored.locate(other).select(restored.vector(), "has_unseen_level")) == [
         ([5, 1, 0], False),
         ([5, 0, 0], False),
         ([5, 0, 0], True),
@@ -33,9 +33,12 @@ def test_the_first_level_and_null_are_all_zeros(spark):
     ]
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    with pytest.raises(DataValidationError, match="over 10 levels"):
-        Encoding.fit(spark.range(11), [], ["id"], max_levels=10)
+def test_a_category_may_have_any_number_of_levels(spark, large_plans):
+    rows = spark.range(20_001).selectExpr("id", "lpad(id, 5, '0') AS kind")
+    encoding = Encoding.fit(rows, [], ["kind"])
+    located = encoding.locate(rows)
+    assert encoding.size == 20_000 and len(plan_of(located)) < 5000
+    assert located.where("coalesce(get(indicator_positions, 0), 0) = id").count() == 20_001
 
 
 @pytest.mark.parametrize("row_count", [0, 1, 200])
