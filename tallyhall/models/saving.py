@@ -18,7 +18,7 @@ class ModelFolder(VersionedFolder):
         write = self._begin(SNAPSHOT, None)
         path = self._path(write)
         model.write(self.spark, f"{path}/{_SUBFOLDERS[type(model)]}")
-        model.encoding.to_table(self.spark).write.parquet(f"{path}/encoding")
+        model.encoding.to_table().write.parquet(f"{path}/encoding")
         self._finish(write)
 
     def load(self) -> LogisticModel | ForestModel:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tallyhall.sources.scratch import new_folder
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = "tallyhall-sources.zip"
+_SHIPPING = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
@@ -22,13 +24,17 @@ def ship_library(spark: SparkSession) -> None:
     Nothing is sent if the library itself came in an archive, as it does with ``--py-files``.
     """
     context = spark.sparkContext
-    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
-        return
-    _supplied_applications.add(context.applicationId)
+    with _SHIPPING:
+        if context.applicationId not in _supplied_applications and _PACKAGE.is_dir():
+            folder = Folder(spark, new_folder(spark, "library"))
+            folder.write(_ARCHIVE, _zipped_sources())
+            context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+            _supplied_applications.add(context.applicationId)
+
+
+def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, new_folder(spark, "library"))
-    folder.write(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+    return content.getvalue()
