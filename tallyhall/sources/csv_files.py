@@ -91,10 +91,9 @@ class FolderFiles:
         # No reader gives a row for an empty file, so the names come from Spark's file index. They
         # become a table without leaving the JVM.
         found = spark.read.text(location, pathGlobFilter=CSV_FILES)._jdf.inputFiles()
-        jvm = spark._jvm
-        listed = spark._jsparkSession.createDataset(
-            jvm.java.util.Arrays.asList(found), jvm.org.apache.spark.sql.Encoders.STRING()
-        )
+        paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found)
+        as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = spark._jsparkSession.createDataset(paths, as_text)
         names = DataFrame(listed.toDF(), spark).select(_file_name("value"))
         return cls(names, location=location, **options)
 
