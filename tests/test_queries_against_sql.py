@@ -36,7 +36,7 @@ def checks(request, spark, small_dir, awkward_dir, writes):
     selected = [
         (item.callspec.params["data"], item.callspec.params["name"])
         for item in request.session.items
-        if item.module is request.module
+        if item.module is request.module and hasattr(item, "callspec")
     ]
     pool = ThreadPoolExecutor(4)
     yield {(data, name): pool.submit(check, *inputs[data], name) for data, name in selected}
