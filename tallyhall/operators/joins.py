@@ -7,6 +7,7 @@ of row values, so a task that is run again sends every row to the same place.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -43,16 +44,30 @@ class HotKeys:
         self._rows = rows
         self._key_hashes = list(map(_key_hash, key_sets))
 
-    def hashes(self, keys: Sequence[str]) -> list[int]:
+    def salts(self, keys: Sequence[str]) -> Column | None:
+        """Into how many parts each row's key is split, in step with its share; None if none is.
+
+        The other side's row is copied to every part, so all keys together get only a few per task.
+        """
         wanted = self._key_hashes.index(_key_hash(keys))
-        return [value for place, value, _ in self._commonest if place == wanted]
+        sightings = {value: count for place, value, count in self._commonest if place == wanted}
+        total, most = sightings.pop(None, 0), _most_parts(self._rows)
+        by_parts = defaultdict(list)
+        for value, count in sightings.items():
+            by_parts[min(1 << (count * most // total).bit_length(), most)].append(f"{value}L")
+        cases = " ".join(
+            f"WHEN {_key_hash(keys)} IN ({', '.join(values)}) THEN {parts}"
+            for parts, values in by_parts.items()
+            if parts > 1
+        )
+        return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
 
     @cached_property
     def _commonest(self) -> list[Row]:
         share = min(1.0, max(_SAMPLE_BYTES / max(source_bytes(self._rows), 1), _MIN_SAMPLE_SHARE))
         hashes = self._rows.selectExpr(f"array({', '.join(self._key_hashes)}) AS hashes")
         sample = hashes.sample(share, seed=0).select(F.posexplode("hashes"))
-        common = sample.groupBy("pos", "col").count().where(f"count >= {_MIN_SIGHTINGS}")
+        common = sample.rollup("pos", "col").count().where(f"count >= {_MIN_SIGHTINGS}")
         return common.orderBy(F.desc("count")).take(MAX_SPLIT_KEYS * len(self._key_hashes))
 
 
@@ -78,12 +93,9 @@ def lookup(
 
     if not isinstance(keys_like, HotKeys):
         keys_like = HotKeys(rows if keys_like is None else keys_like, keys)
-    hot_hashes = keys_like.hashes(keys)
-    if not hot_hashes:
+    if (salts := keys_like.salts(keys)) is None:
         return equi_join(rows, table, keys, how, match_nulls)
 
-    is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    salts = F.expr(f"if({is_hot}, {_most_parts(rows)}, 1)")
     salted = rows.withColumn("_salt", _part(spread_by, salts))
     copies = table.withColumn("_salt", _every_part(salts))
     return equi_join(salted, copies, [*keys, "_salt"], how, match_nulls).drop("_salt")
