@@ -1,8 +1,9 @@
 """Verifying the candidates of the pigeonhole join without listing them as pairs.
 
-The nodes that share a segment in a band form a *bucket*. Each node lives in a *block*: a slice of
-bounded weight of the heaviest bucket that it is in. A *tile* is one task's worth of nodes from
-one or two blocks, and a node's set travels once per tile, however many segments bring it there.
+The nodes that share a segment in a band form a *bucket*. Its least node is its *leader*. Nodes
+whose least leader is the same live in one *block*, which is sliced if its bucket is heavy. A
+*tile* is one task's worth of nodes from one or two blocks, and a node's set travels once per tile,
+however many segments bring it there.
 """
 
 from __future__ import annotations
@@ -74,14 +75,14 @@ def _homes(probes: DataFrame) -> DataFrame:
         lookup(postings, buckets, ["bucket"], spread_by=["node"], how="inner")
         .groupBy("node", "band", "component")
         .agg(
-            F.max(F.struct("weight", "leader")).alias("heaviest"),
+            F.max(F.struct(F.bitwise_not("leader"), "weight"))["weight"].alias("weight"),
             F.slice(F.sort_array(F.collect_set("leader")), 1, _LEADERS_PER_NODE).alias("leaders"),
             F.collect_list(membership).alias("buckets"),
         )
     )
-    slices = F.ceil(F.col("heaviest.weight") / BLOCK_WEIGHT)
-    block = F.xxhash64("band", "heaviest", F.pmod(F.xxhash64("node"), slices))
-    return homes.withColumn("block", block).drop("heaviest")
+    slices = F.ceil(F.col("weight") / BLOCK_WEIGHT)
+    block = F.xxhash64("band", F.get("leaders", 0), F.pmod(F.xxhash64("node"), slices))
+    return homes.withColumn("block", block).drop("weight")
 
 
 def _leader_visits(homes: DataFrame) -> DataFrame:
@@ -111,7 +112,8 @@ def _all_visits(homes: DataFrame) -> DataFrame:
 
 def _merge(visits: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the nodes of each tile, and give ``node`` and ``root`` of components that merge."""
-    members = lookup(visits.distinct(), shingles, ["node"], spread_by=["tile"], how="inner")
+    visits = materialize(visits.distinct())
+    members = lookup(visits, shingles, ["node"], spread_by=["tile"], how="inner")
     links = members.groupBy("tile", "band").applyInArrow(
         lambda tile: spanning_links(tile, similarity), "one long, other long"
     )
