@@ -1,7 +1,15 @@
-"""MLlib's random forest, kept together with the encoding that it was fitted on."""
+"""MLlib's random forest, kept together with the encoding that it was fitted on.
+
+Much of the work on deep trees is done node by node, in one thread per fit. The forest is therefore
+grown as several *groves* at once, which vote in proportion to their trees.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from functools import partial
+from random import Random
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -13,53 +21,75 @@ from tallyhall.models.inputs import LABEL, is_complete, require_both_classes, wi
 from tallyhall.operators.encoding import Encoding
 from tallyhall.operators.reshaping import with_rank
 from tallyhall.plans.clients import CLIENT_KEYS
+from tallyhall.session import side_by_side
 from tallyhall.settings import DEFAULTS, Settings
+from tallyhall.sources.folders import Folder
+from tallyhall.sources.scratch import materialize
+
+_TREES_PER_GROVE = 40
 
 
 class ForestModel(NamedTuple):
     encoding: Encoding
-    trees: RandomForestClassificationModel
+    groves: Sequence[RandomForestClassificationModel]
 
     def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add ``probability`` and ``prediction``; both are null if a numeric feature is."""
-        located = self.encoding.locate(rows).withColumn("_features", self.encoding.sparse_vector())
-        scored = self.trees.transform(located)
-        chance = F.when(F.expr(is_complete(self.encoding.numeric)), vector_to_array("_chances")[1])
-        return with_prediction(scored, chance, prefix).drop("_features", "_chances")
+        scored = self.encoding.locate(rows).withColumn("_features", self.encoding.sparse_vector())
+        scored = scored.withColumn("_votes", F.lit(0.0))
+        for grove in self.groves:
+            votes = F.col("_votes") + grove.getNumTrees * vector_to_array("_chances")[1]
+            scored = grove.transform(scored).withColumn("_votes", votes).drop("_chances")
+        share = F.col("_votes") / sum(grove.getNumTrees for grove in self.groves)
+        chance = F.when(F.expr(is_complete(self.encoding.numeric)), share)
+        return with_prediction(scored, chance, prefix).drop("_features", "_votes")
 
     def importance_table(self) -> DataFrame:
         """Each feature's share of the forest's decrease in impurity, ranked."""
-        table = self.encoding.named(self.trees.featureImportances.toArray(), "importance")
+        totals = sum(one.getNumTrees * one.featureImportances.toArray() for one in self.groves)
+        table = self.encoding.named(totals / (totals.sum() or 1), "importance")
         return with_rank(table, F.desc("importance"), "feature")
 
     def write(self, spark: SparkSession, path: str) -> None:
-        self.trees.write().session(spark).save(path)
+        writers = (grove.write().session(spark) for grove in self.groves)
+        side_by_side(spark, *(partial(one.save, f"{path}/{n}") for n, one in enumerate(writers)))
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, encoding: Encoding) -> ForestModel:
-        return cls(encoding, RandomForestClassificationModel.read().session(spark).load(path))
+        reader = RandomForestClassificationModel.read().session(spark)
+        numbers = sorted(Folder(spark, path).names(), key=int)
+        loads = (partial(reader.load, f"{path}/{number}") for number in numbers)
+        return cls(encoding, side_by_side(spark, *loads))
 
 
 def fit_forest(train: DataFrame, encoding: Encoding, settings: Settings = DEFAULTS) -> ForestModel:
     """Fit Gini trees on bootstrap samples, trying the square root of the features per split."""
-    require_both_classes(train, "training rows")
-    estimator = RandomForestClassifier(
-        numTrees=settings.forest_trees,
-        maxDepth=settings.forest_depth,
-        featureSubsetStrategy="sqrt",
-        seed=settings.seed,
-        featuresCol="_features",
-        probabilityCol="_chances",
-        predictionCol="",
-        rawPredictionCol="",
-    )
-    # Samples are drawn by row position. A fixed layout makes them the same whatever the input's
-    # files and the cluster, and lets a lost task draw them again.
-    dealt = encoding.locate(train).repartition(settings.forest_partitions, *CLIENT_KEYS)
-    ordered = dealt.sortWithinPartitions(*CLIENT_KEYS)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    examples = ordered.select(
-        encoding.sparse_vector().alias("_features"),
-        F.col(LABEL).cast("double").alias("label", metadata=two_classes),
+    examples = materialize(
+        encoding.locate(train).select(
+            *CLIENT_KEYS,
+            LABEL,
+            encoding.sparse_vector().alias("_features"),
+            F.col(LABEL).cast("double").alias("label", metadata=two_classes),
+        )
     )
-    return ForestModel(encoding, estimator.fit(examples))
+    # Samples are drawn by row position. A layout that follows from the rows alone makes them the
+    # same whatever the input's files and the cluster, and lets a lost task draw them again.
+    tasks = math.ceil(require_both_classes(examples, "training rows") / settings.forest_task_rows)
+    ordered = examples.repartition(tasks, *CLIENT_KEYS).sortWithinPartitions(*CLIENT_KEYS)
+
+    def fit_grove(trees_before: int) -> RandomForestClassificationModel:
+        return RandomForestClassifier(
+            numTrees=min(_TREES_PER_GROVE, settings.forest_trees - trees_before),
+            maxDepth=settings.forest_depth,
+            featureSubsetStrategy="sqrt",
+            seed=Random(f"{settings.seed}/{trees_before}").getrandbits(62),
+            cacheNodeIds=True,
+            featuresCol="_features",
+            probabilityCol="_chances",
+            predictionCol="",
+            rawPredictionCol="",
+        ).fit(ordered)
+
+    fits = (partial(fit_grove, n) for n in range(0, settings.forest_trees, _TREES_PER_GROVE))
+    return ForestModel(encoding, side_by_side(train.sparkSession, *fits))

@@ -71,8 +71,7 @@ class Settings:
     Times count only if written ``YYYY-MM-DD HH:MM:SS``. With a ``time_format``, which is a Spark
     datetime pattern, times in that format and in any ISO 8601 form count too.
 
-    The forest's samples depend on ``forest_partitions``, the number of tasks that fit it. Raise
-    it for large data, to about one per million clients.
+    The forest's samples also depend on ``forest_task_rows``, the rows that each task holds.
     """
 
     seed: int = 42
@@ -82,7 +81,7 @@ class Settings:
     time_format: str | None = None
     forest_trees: int = 300
     forest_depth: int = 30
-    forest_partitions: int = 8
+    forest_task_rows: int = 20_000
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:

@@ -257,7 +257,7 @@ def test_the_forest_does_not_depend_on_how_its_input_is_split(spark):
     dataset = dataset.selectExpr("* EXCEPT (class_day)", "right(client_id, 1) AS class_day")
     inputs = (prepare_inputs(dataset.repartition(files)) for files in (1, 5))
     one, five = (fit_forest(rows, encoding, SMALL_FOREST) for rows, encoding, _ in inputs)
-    assert one.trees.getMaxDepth() == 30
+    assert one.groves[0].getMaxDepth() == 30
     assert_same_rows(one.importance_table(), five.importance_table())
 
 
