@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhall.llm.arrays import flat_bytes, list_array, over_texts, text_slices
-from tallyhall.llm.documents import whole_text
+from tallyhall.llm.arrays import flat_bytes, list_array, over_texts, struct_array, text_slices
+from tallyhall.llm.documents import whole_text, with_fields
 from tallyhall.llm.word_table import IDS, SLICE_BYTES, WordTable, cut_words
 from tallyhall.shipping import ship_library
 
@@ -39,13 +39,20 @@ _NO_NORMALISING = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, *, add_end: bool = True, shared_words: int = SHARED_WORDS
+    docs: DataFrame,
+    model_path: str,
+    *,
+    add_end: bool = True,
+    round_trip: bool = False,
+    shared_words: int = SHARED_WORDS,
 ) -> DataFrame:
     """Add ``ids``: what the library's ``encode`` gives for the whole ``text``, then the end id.
 
+    ``round_trip`` also adds what `decode_pieces` would, without a second worker for each task.
+    ``shared_words`` only affects speed. A model whose pieces can cross words is refused.
+
     A null or empty text has the end id alone. Every row is encoded by itself, so repeated rows
-    stay and other columns may hold anything; one named ``ids`` is replaced. ``shared_words``
-    only affects speed. A model whose pieces can cross words is refused.
+    stay and an empty table stays empty. Columns with the added names are replaced.
     """
     model = _share_model(docs, model_path)
     _segmenter(model.value).check_words_are_independent()
@@ -57,9 +64,11 @@ def encode_pieces(
         if add_end:
             ids = np.insert(ids, offsets[1:], segmenter.processor.eos_id())
             offsets = offsets + np.arange(len(offsets))
-        return list_array(ids, offsets)
+        lists = list_array(ids, offsets)
+        return struct_array(ids=lists, **{"decoded": segmenter.decode(lists)} if round_trip else {})
 
-    return docs.withColumn("ids", over_texts(encode, "array<int>", SLICE_BYTES)(whole_text()))
+    fields = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return with_fields(docs, over_texts(encode, fields, SLICE_BYTES)(whole_text()))
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -68,9 +77,7 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        processor = _segmenter(model.value).processor
-        texts = [processor.decode(ids.values.to_numpy()) if ids.values else "" for ids in lists]
-        return pa.array(texts, pa.string())
+        return _segmenter(model.value).decode(lists)
 
     return rows.withColumn("decoded", decode("ids"))
 
@@ -127,6 +134,11 @@ class _Segmenter:
     def segment(self, words: pa.Array) -> pa.Array:
         return pa.array(self._verbatim.encode(words.to_pylist(), num_threads=1), IDS)
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        decode = self.processor.decode
+        texts = [decode(ids.values.to_numpy()) if ids.values else "" for ids in lists]
+        return pa.array(texts, pa.string())
+
 
 @lru_cache(maxsize=1)
 def _segmenter(model: bytes) -> _Segmenter:

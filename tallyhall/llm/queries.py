@@ -15,7 +15,7 @@ from tallyhall.llm.html_text import extract_main_text
 from tallyhall.llm.languages import identify_languages, learn_languages
 from tallyhall.llm.near_copies import near_copy_components
 from tallyhall.llm.packing import pack_documents
-from tallyhall.llm.pieces import decode_pieces, encode_pieces
+from tallyhall.llm.pieces import encode_pieces
 from tallyhall.llm.token_store import read_tokens, write_tokens
 from tallyhall.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from tallyhall.llm.word_table import tokenizer_file
@@ -71,8 +71,7 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with SentencePiece and decode it again."""
     model = tokenizer_file(PIECE_MODEL)
-    encoded = encode_pieces(_texts(spark, data_dir), model).select("doc_id", "ids")
-    return decode_pieces(encoded, model).select(
+    return encode_pieces(_texts(spark, data_dir), model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
