@@ -16,11 +16,14 @@ from itertools import groupby
 
 from tallyhall.llm import dom
 
-# A text is constant if this share of a slot's distinct pages have it. It takes a few pages to
-# call a whole slot constant, and more to call one paragraph among varying ones so.
-_CONSTANT_SHARE = 0.9
+# A text is constant if these shares of the slot's and the site's distinct pages have it. It takes
+# a few pages to call a whole slot constant, and more to call one paragraph among varying ones so.
+_CONSTANT_SHARE, _SITE_SHARE = 0.9, 0.2
 _PAGES_FOR_SLOT, _PAGES_FOR_PARAGRAPH = 2, 10
 
+# A slot that is half links is a menu, but a paragraph may have more, and a title be one link.
+_LINK_SHARES = {"p": 0.8, "h1": 1}
+
 # A child is matched with slots at most this many places away, which keeps huge pages linear.
 _BAND = 32
 
@@ -70,7 +73,7 @@ def main_texts(pages: Sequence[str]) -> list[str]:
         content = tuple(block.text for node in tree.walk(furniture=False) for block in node.blocks)
         _merge(wrapper, tree, _match(wrapper, tree)[1], counts=content not in seen)
         seen.add(content)
-    _settle(wrapper)
+    _settle(wrapper, wrapper.pages)
     return [_article(tree) for tree in trees]
 
 
@@ -140,9 +143,9 @@ def _merge(slot: _Slot, node: _Node, pairs: tuple | None, *, counts: bool) -> No
     slot.children[:used] = merged
 
 
-def _settle(slot: _Slot) -> None:
+def _settle(slot: _Slot, all_pages: int) -> None:
     """Find each slot's constant texts, and weigh it by its other text per page, links aside."""
-    needed = max(_PAGES_FOR_SLOT, _CONSTANT_SHARE * slot.pages)
+    needed = max(_PAGES_FOR_SLOT, _CONSTANT_SHARE * slot.pages, _SITE_SHARE * all_pages)
     constants = frozenset(text for text, pages in slot.texts.items() if pages >= needed)
     constant_chars = sum(len(text) * slot.texts[text] for text in constants)
     # Where much, but not all, is constant, the pages are versions of one article.
@@ -152,7 +155,7 @@ def _settle(slot: _Slot) -> None:
     varying_chars = slot.chars - (constant_chars if slot.constants else 0)
     slot.weight = max(varying_chars - slot.link_chars, 0) / max(slot.pages, 1)
     for child in slot.children:
-        _settle(child)
+        _settle(child, all_pages)
 
 
 def _article(tree: _Node) -> str:
@@ -189,18 +192,18 @@ def _main_region(tree: _Node) -> _Node:
 def _dominant_part(region: _Node) -> _Node | None:
     """The one container below a region that holds the article, if the region has no prose."""
     parts = [child for child in region.children if child.tag in dom.CONTAINERS and child.weight]
-    if sum(part.weight for part in parts) < 0.8 * region.weight:
+    has_prose = {"h1", "p"} <= {child.tag for child in region.children if child.weight}
+    if has_prose or sum(part.weight for part in parts) < 0.8 * region.weight:
         return None
-    for part in parts:
-        if {"h1", "p"} <= part.tags and 4 * part.weight >= region.weight:
-            return part
-    heaviest = max(parts, key=lambda part: part.weight)
-    is_chapter = heaviest.tag == "section" and sum(part.tag == "section" for part in parts) > 1
-    return heaviest if heaviest.weight >= 0.6 * region.weight and not is_chapter else None
+    titled = [one for one in parts if {"h1", "p"} <= one.tags and 4 * one.weight >= region.weight]
+    best = max(titled or parts, key=lambda part: part.weight)
+    # An article may go on in further sections, or in containers of the same name.
+    goes_on = (best.name or best.tag == "section") and sum(p.label == best.label for p in parts) > 1
+    return best if (titled or best.weight >= 0.6 * region.weight) and not goes_on else None
 
 
 def _is_link_list(node: _Node) -> bool:
-    return node.tag != "h1" and 2 * node.slot.link_chars > node.slot.chars
+    return node.slot.link_chars > _LINK_SHARES.get(node.tag, 0.5) * node.slot.chars
 
 
 def _headline(tree: _Node, region: _Node) -> list[_Node]:

@@ -69,6 +69,9 @@ def test_copies_and_versions_of_one_article_are_not_template(ending):
         ("<article><p>body<form>name<button>send</form><div class=ad-1>buy</div>end", "body\nend"),
         ("<article><p>body</article><div id=comments><article><p>a far longer opinion", "body"),
         ("<article class='post category-social'><p>body</p></article><div>other</div>", "body"),
+        ("<div class=t><h1>Title</h1><p>first</div><hr><p></p><div class=t>2", "Title\nfirst\n2"),
+        ("<h1>T</h1><p>a<table><td>a table that outweighs it", "T\na\na table that outweighs it"),
+        ("<p>Please see <a href=/>the earlier report</a>", "Please see the earlier report"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=lambda value: value[:30],
