@@ -49,6 +49,8 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + slice_bytes, "right")) - 1)
         yield slice(first, last)
+        # Otherwise Arrow keeps what the last slice needed for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         first = last
 
 
