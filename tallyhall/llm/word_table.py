@@ -14,10 +14,10 @@ from tallyhall.llm.arrays import binary_array, offsets_of, ragged_range
 IDS = pa.list_(pa.int32())
 
 # Each slice of text is matched against the whole table, so slices are larger than elsewhere.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # A worker's table is cut to its older half at this size. Common words turn up first, so they stay.
-TABLE_BYTES = 48 << 20
+TABLE_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
