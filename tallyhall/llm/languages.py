@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -200,12 +200,12 @@ def _drawn_passages(
             yield drawn.filter(draws <= limits[owners])
 
 
-@lru_cache(maxsize=6)
 def _parsing_table(automaton: SuffixAutomaton) -> tuple[np.ndarray, np.ndarray, int]:
     """A dense table in which a failed match starts the next phrase, each byte's column, the width.
 
     Entries are row offsets. The first ``width`` rows mean that a phrase has just begun with the
-    byte of that column, and column 0 stands for the bytes that the reference lacks.
+    byte of that column, and column 0 stands for the bytes that the reference lacks. The table is
+    quick to build, so a task holds only one at a time, however many languages there are.
     """
     states, letters, targets = automaton.edges.T
     alphabet = np.unique(letters)
