@@ -108,8 +108,8 @@ def learn_languages(
     ship_library(labelled.sparkSession)
     rows = labelled.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\pL"))
     distinct_bytes = F.approx_count_distinct("draw") * F.avg("size")
-    surveyed = rows.mapInArrow(_drawn_passages, _PASSAGES)
-    sizes = dict(surveyed.groupBy("lang").agg(distinct_bytes).collect())
+    all_passages = rows.mapInArrow(_drawn_passages, _PASSAGES)
+    sizes = dict(all_passages.groupBy("lang").agg(distinct_bytes).collect())
     budget = min(reference_bytes, all_references_bytes // max(len(sizes), 1))
     shares = {lang: 2 * max(budget, 8 * _PASSAGE_BYTES) / size for lang, size in sizes.items()}
 
@@ -135,8 +135,8 @@ def identify_languages(docs: DataFrame, automata: dict[str, SuffixAutomaton]) ->
     so repeated rows stay and an empty table stays empty. Columns with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(automata.items())))
-    verdict = "lang_pred string, score double"
-    predict = over_texts(lambda texts: _predict(texts, shared.value), verdict)
+    fields = "lang_pred string, score double"
+    predict = over_texts(lambda texts: _predict(texts, shared.value), fields)
     return with_fields(docs, predict(whole_text()))
 
 

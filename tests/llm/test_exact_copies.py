@@ -36,7 +36,7 @@ def plain(text):
     return re.sub(r"[\t-\r ]+", " ", text or "")
 
 
-def verdicts(rows):
+def decisions(rows):
     groups = {}
     for doc_id, text in rows:
         groups.setdefault(plain(text), []).append(doc_id)
@@ -49,7 +49,7 @@ def marked(docs, **options):
 
 
 def test_odd_rows(spark, large_plans):
-    assert_same_rows(marked(documents(spark, ROWS)), verdicts(ROWS))
+    assert_same_rows(marked(documents(spark, ROWS)), decisions(ROWS))
 
 
 def test_one_unchanged_row_of_each_text_stays(spark, monkeypatch):
@@ -58,7 +58,7 @@ def test_one_unchanged_row_of_each_text_stays(spark, monkeypatch):
     kept = drop_copies(docs)
     assert kept.dtypes == docs.dtypes
     rows = rows_of(docs.select("doc_id", "text"))
-    expected = {(*row, "own") for row, verdict in zip(rows, verdicts(rows)) if verdict[-1]}
+    expected = {(*row, "own") for row, decision in zip(rows, decisions(rows)) if decision[-1]}
     assert_same_rows(kept.select("doc_id", "text", "kept"), list(expected))
 
 
@@ -79,7 +79,7 @@ def test_colliding_fingerprints_are_told_apart(spark):
     rows = list(enumerate(["abcd", "abdc", "bacd", "abcd", "abdc", "badc"]))
     sums = (Polynomial(1, 101), Polynomial(1, 103))
     result = marked(documents(spark, rows), chunk_bytes=2, polynomials=sums)
-    assert_same_rows(result, verdicts(rows))
+    assert_same_rows(result, decisions(rows))
 
 
 def test_an_empty_table_stays_empty(spark):
