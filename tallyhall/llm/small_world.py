@@ -16,6 +16,7 @@ from tallyhall.llm.arrays import ragged_range, run_starts
 _SEARCHES_AT_ONCE = 256
 _EXPANDED_PER_STEP = 4
 _UPPER_BEAM = 4
+_GATHERED_BYTES = 120 << 10
 
 # A beam entry is one integer that sorts nearest first: the score, the node, and a last bit that
 # is set once the node's neighbours have been visited.
@@ -108,11 +109,13 @@ class Graph:
             visits = visits[run_starts(visits)]
             seen[visits] = True
             rows, nodes = np.divmod(visits - 1, stride)
-            scores = np.einsum("nd,nd->n", self.vectors.take(nodes, 0), queries.take(rows, 0))
+            found = _sortable(-self._products(nodes, queries, rows)) << 32 | nodes << 1
+            better = found < beams[:, -1].take(rows)
+            rows, found = rows[better], found[better]
 
             counts = np.bincount(rows, minlength=len(queries))
             arrivals = np.full((len(queries), counts.max()), _NO_ENTRY)
-            arrivals[rows, ragged_range(0, counts)] = _sortable(-scores) << 32 | nodes << 1
+            arrivals[rows, ragged_range(0, counts)] = found
             beams = np.sort(np.hstack([beams, arrivals]), axis=1)[:, :width]
 
             rows, columns = np.nonzero(beams & 1 == 0)
@@ -122,6 +125,15 @@ class Graph:
             reached = links[beams[rows, columns].astype(np.int32) >> 1]
         return beams.astype(np.int32) >> 1
 
+    def _products(self, nodes: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Score nodes against their queries, gathering only what fits the processor's cache."""
+        scores, size = np.empty(len(nodes), np.float32), _GATHERED_BYTES // queries[0].nbytes + 1
+        for first in range(0, len(nodes), size):
+            step = slice(first, first + size)
+            pairs = self.vectors.take(nodes[step], 0), queries.take(rows[step], 0)
+            scores[step] = np.einsum("nd,nd->n", *pairs)
+        return scores
+
 
 def navigable(vectors: np.ndarray) -> np.ndarray:
     """Single-precision vectors of a typical size near 1, whose products cannot overflow."""
