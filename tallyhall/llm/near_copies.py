@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm import documents
@@ -28,8 +28,11 @@ from tallyhall.llm.arrays import (
     binary_array,
     flat_bytes,
     list_array,
+    mix,
+    offsets_of,
     over_texts,
     positions_in,
+    ragged_range,
     run_starts,
     struct_array,
     text_slices,
@@ -53,6 +56,7 @@ _MIN_REPEATS = 64
 _CODE_BITS, _DEPTH_BITS = 30, 2
 
 _SUMMARY = "node long, size long, band int, spare array<long>, repeated array<long>"
+_SHARED = "node long, depth int, segment long, frequency long, count long"
 
 
 def near_copy_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -83,14 +87,11 @@ def _groups(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     summaries = documents.keyed_texts(docs).select("key", summarise("text").alias("set"))
     sets = materialize(summaries.select("key", F.lit(1).alias("copies"), "set.*"))
     worded = sets.where("size > 0").drop("repeated")
-
-    same_sets = materialize(documents.group_members(worded, ["node"]))
-    texts = documents.keyed_texts(documents.leaders_only(docs, same_sets))
-    probes = materialize(_probes(_shared_segments(texts, sets, similarity), worded))
+    probes = materialize(_probes(_shared_segments(docs, sets, similarity), worded))
 
     shingle = over_texts(lambda batch: binary_array(*similarity.shingles(batch)), "binary")
     candidates = documents.noted_rows(documents.keyed_texts(docs), probes.select("key", "node"))
-    candidates = candidates.dropDuplicates(["node"])
+    candidates = candidates.dropDuplicates(["key"])
     shingles = materialize(candidates.select("node", shingle("text").alias("shingles")))
 
     components = linked_components(probes, shingles, similarity)
@@ -125,35 +126,52 @@ def _common_segments(sets: DataFrame) -> np.ndarray:
     return commonest.limit(MAX_COMMON_SEGMENTS).toArrow()["name"].to_numpy().view(np.uint64)
 
 
-def _shared_segments(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node``, ``depth``, ``segment`` and its ``frequency``, where several nodes have it."""
-    common = texts.sparkSession.sparkContext.broadcast(_common_segments(sets))
+def _shared_segments(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The segments that each node shares with others in each band, as `_count_bucket` has them."""
+    common = docs.sparkSession.sparkContext.broadcast(_common_segments(sets))
     total = sets.agg(F.sum("size")).first()[0] or 0
     buckets = max(total // BUCKET_SHINGLES + 1, shuffle_width(sets))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = np.argsort(common.value)
+        seen: set[int] = set()
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                yield _parcels(batch["text"][rows], similarity, common.value[ranks], ranks, buckets)
+                fresh = _unseen_sets(*similarity.shingles(batch["text"][rows]), seen)
+                yield _parcels(*fresh, similarity, common.value, buckets)
 
     return (
-        texts.select("text")
+        docs.select(documents.whole_text())
         .mapInArrow(deal, "bucket long, codes binary, nodes binary")
         .repartition(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_count_bucket, "node long, depth int, segment long, frequency long")
+        .applyInArrow(_count_bucket, _SHARED)
     )
 
 
+def _unseen_sets(
+    hashes: np.ndarray, offsets: np.ndarray, seen: set[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out the sets that are copies of earlier ones, and add the others to ``seen``."""
+    rows = []
+    for row, node in enumerate(set_names(hashes, offsets).tolist()):
+        if node not in seen:
+            seen.add(node)
+            rows.append(row)
+    sizes = np.diff(offsets)[rows]
+    return hashes[ragged_range(offsets[rows], sizes)], offsets_of(sizes)
+
+
 def _parcels(
-    texts: pa.Array, similarity: Similarity, common: np.ndarray, ranks: np.ndarray, buckets: int
+    hashes: np.ndarray,
+    offsets: np.ndarray,
+    similarity: Similarity,
+    common: np.ndarray,
+    buckets: int,
 ) -> pa.RecordBatch:
-    """Pack a batch's segments into one row per bucket, at twelve bytes a segment.
+    """Pack the sets' segments into one row per bucket, at twelve bytes a segment.
 
     The lowest codes stand for the common segments, which go to a bucket chosen by their node.
     """
-    hashes, offsets = similarity.shingles(texts)
     segments = similarity.segments(hashes, offsets)
     counts = np.diff(segments.offsets)
     nodes = np.repeat(set_names(hashes, offsets)[segments.owners], counts)
@@ -162,7 +180,8 @@ def _parcels(
     codes = segments.names.view(np.int64) & ((1 << _CODE_BITS) - 1)
     codes[codes < MAX_COMMON_SEGMENTS] += MAX_COMMON_SEGMENTS
     targets = (segments.names >> _CODE_BITS).view(np.int64) % buckets
-    found, places = positions_in(common, segments.names)
+    ranks = np.argsort(common)
+    found, places = positions_in(common[ranks], segments.names)
     codes[found], targets[found] = ranks[places], (nodes[found] ^ places) % buckets
     codes = (codes << _DEPTH_BITS | np.repeat(depths, counts)).astype(np.uint32)
 
@@ -178,49 +197,61 @@ def _parcels(
 
 
 def _count_bucket(parcels: pa.Table) -> pa.Table:
-    """Keep the segments that several nodes have, unless all of those are guests in the band."""
+    """Keep the segments that several nodes have, unless all of those are guests in the band.
+
+    Near copies share most of their segments. So a segment is renamed after the nodes that have
+    it, and segments with the same nodes become one row with their ``count``.
+    """
     packed = flat_bytes(parcels["codes"])[0].view(np.uint32)
+    nodes = flat_bytes(parcels["nodes"])[0].view(np.int64)
     order = np.argsort(packed)
-    codes, depths = np.divmod(packed[order], 1 << _DEPTH_BITS)
+    order = order[_is_shared(packed[order])]
+    # Copies of a node come once from each task that read one.
+    order = order[np.lexsort((nodes[order], packed[order]))]
+    order = order[run_starts(nodes[order], run_starts(packed[order]))]
+    order = order[_is_shared(packed[order])]
+
+    codes, depths = np.divmod(packed[order].astype(np.int64), 1 << _DEPTH_BITS)
+    starts = run_starts(codes)
+    codes, counts = codes[starts], np.diff(starts, append=len(order))
+    owners = np.add.reduceat(mix((nodes[order] + depths).view(np.uint64)), starts).view(np.int64)
+    is_common = codes < MAX_COMMON_SEGMENTS
+    shared = {
+        "node": nodes[order],
+        "depth": depths.astype(np.int32),
+        "segment": np.repeat(np.where(is_common, codes, owners), counts),
+        "frequency": np.repeat(np.where(is_common, np.iinfo(np.int64).max - codes, counts), counts),
+    }
+    counted = pa.table(shared).group_by(list(shared), use_threads=False)
+    return counted.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
+
+
+def _is_shared(packed: np.ndarray) -> np.ndarray:
+    """Which sorted entries have a common segment, or one that repeats and is not only a guest's."""
+    codes, depths = np.divmod(packed, 1 << _DEPTH_BITS)
     starts = run_starts(codes)
     counts = np.diff(starts, append=len(codes))
-    is_common = codes[starts] < MAX_COMMON_SEGMENTS
-    wanted = is_common | ((counts > 1) & (depths[starts] == 0))
-    chosen = np.repeat(wanted, counts)
-
-    codes, counts = codes[starts[wanted]].astype(np.int64), counts[wanted]
-    prefix = parcels["bucket"][0].as_py() << _CODE_BITS
-    segments = np.where(is_common[wanted], codes, prefix | codes)
-    frequencies = np.where(is_common[wanted], np.iinfo(np.int64).max - codes, counts)
-    return pa.table(
-        {
-            "node": flat_bytes(parcels["nodes"])[0].view(np.int64)[order[chosen]],
-            "depth": depths[chosen].astype(np.int32),
-            "segment": np.repeat(segments, counts),
-            "frequency": np.repeat(frequencies, counts),
-        }
-    )
+    repeats = (counts > 1) & (depths[starts] == 0)
+    return np.repeat(repeats | (codes[starts] < MAX_COMMON_SEGMENTS), counts)
 
 
 def _probes(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """For each node and band, the shared ``segments`` that remain once the commonest are spared.
 
-    A node has no more segments than its own text has words, which bounds each list.
+    A node has no more segments than its own text has words, which bounds each window and list.
     """
-    listed = shared.groupBy("node", "depth").agg(
-        F.collect_list(F.struct("frequency", "segment")).alias("shared")
-    )
-    nodes = sets.groupBy("node", "size", "band", "spare").agg(F.min("key").alias("key"))
-    needed = F.size("shared") - F.element_at("spare", -1 - F.col("depth"))
+    nodes = sets.groupBy("node").agg(F.min(F.struct("key", "size", "band", "spare")).alias("first"))
+    commonest_first = Window.partitionBy("node", "depth").orderBy(F.desc("frequency"), "segment")
     return (
-        listed.join(nodes, "node")
-        .where(needed > 0)
-        .select(
+        shared.join(nodes.select("node", "first.*"), "node")
+        .withColumn("so_far", F.sum("count").over(commonest_first))
+        .where("so_far > element_at(spare, -1 - depth)")
+        .groupBy(
             "key",
             "node",
             "size",
             (F.col("band") - F.col("depth")).alias("band"),
             (F.col("depth") > 0).alias("is_guest"),
-            F.slice(F.sort_array("shared"), 1, needed.cast("int"))["segment"].alias("segments"),
         )
+        .agg(F.collect_set("segment").alias("segments"))
     )

@@ -27,7 +27,7 @@ def edited(text, seed, edits):
 
 
 def hard_cases():
-    """Pairs at the threshold and across bands, a chain, a loose group and a common passage."""
+    """Pairs at the threshold and across bands, a chain, a loose group, a passage and copies."""
     texts = [prose(1, 59_000), "A  b", "a B\n", "a b c", "É", "é"]
     for size in (3, 48, 63, 96, 126):
         texts += [numbered(0, 4 + size * part // 3, f"s{size}-") for part in (3, 4)]
@@ -35,7 +35,7 @@ def hard_cases():
     texts += [numbered(10 * step, 10 * step + 80, "chain") for step in range(12)]
     texts += [edited(prose(7, 130), seed, 1 + seed % 4) for seed in range(120)]
     texts += [f"{prose(8, 80)} {prose(seed, 9 + seed % 30)}" for seed in range(100, 200)]
-    return [*odd_rows(), *enumerate(texts, 100)]
+    return [*odd_rows(), *enumerate([*texts, *texts[1::4], *[texts[7]] * 60], 100)]
 
 
 def test_hard_cases_with_tiny_blocks(spark, large_plans, monkeypatch):
