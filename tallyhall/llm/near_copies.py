@@ -55,7 +55,8 @@ _MIN_REPEATS = 64
 # node is. Segments of a bucket that agree in these by chance only add candidates.
 _CODE_BITS, _DEPTH_BITS = 30, 2
 
-_SUMMARY = "node long, size long, band int, spare array<long>, repeated array<long>"
+_REPEATS = "array<struct<name long, repeats long>>"
+_SUMMARY = f"node long, size long, band int, spare array<long>, repeated {_REPEATS}"
 _SHARED = "node long, depth int, segment long, frequency long, count long"
 
 
@@ -107,21 +108,21 @@ def _summaries(texts: pa.Array, similarity: Similarity) -> pa.Array:
     is_first = np.zeros(len(nodes), bool)
     is_first[np.unique(nodes, return_index=True)[1]] = True
     owners = np.repeat(segments.owners, np.diff(segments.offsets))
-    names = np.sort(segments.names[is_first[owners]])
-    repeated = np.delete(names, run_starts(names))
+    names, counts = np.unique(segments.names[is_first[owners]], return_counts=True)
+    repeated = struct_array(name=names[counts > 1].view(np.int64), repeats=counts[counts > 1] - 1)
     rows = np.arange(len(nodes) + 1)
     return struct_array(
         node=nodes,
         size=np.diff(offsets),
         band=band_of(np.diff(offsets)).astype(np.int32),
         spare=list_array(segments.spare, np.searchsorted(segments.owners, rows)),
-        repeated=list_array(repeated.view(np.int64), rows * len(repeated) // len(nodes)),
+        repeated=list_array(repeated, rows * len(repeated) // len(nodes)),
     )
 
 
 def _common_segments(sets: DataFrame) -> np.ndarray:
     """The names of the segments that repeat most within batches, commonest first."""
-    repeats = sets.select(F.explode("repeated").alias("name")).groupBy("name").count()
+    repeats = sets.select(F.inline("repeated")).groupBy("name").agg(F.sum("repeats").alias("count"))
     commonest = repeats.where(f"count >= {_MIN_REPEATS}").orderBy(F.desc("count"), "name")
     return commonest.limit(MAX_COMMON_SEGMENTS).toArrow()["name"].to_numpy().view(np.uint64)
 
