@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tallyhall.errors import DataValidationError
 from tallyhall.operators.columns import carries_something, drop_listed, quoted
@@ -19,6 +21,9 @@ from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.stored import store
 from tallyhall.sources.tables import Exports
 
+# A look at this many rows settles most columns. It saves work and never changes a result.
+FIRST_ROWS = 1000
+
 
 def prepare_primary(exports: Exports, output_dir: str) -> DataFrame:
     """Clean the three exports and store them without their empty columns.
@@ -26,9 +31,8 @@ def prepare_primary(exports: Exports, output_dir: str) -> DataFrame:
     Returns one row per table and column, saying whether it was kept and how full it is.
     """
     spark = exports.payments.sparkSession
-    payments, sessions, links = exports
-    cleaned = Exports(clean(spread(payments, "row_ord")), clean(sessions), tidy(links))
-    steps = (partial(_prune_and_store, *named, output_dir) for named in cleaned._asdict().items())
+    tables = zip(exports._fields, exports, (clean, clean, tidy))
+    steps = (partial(_prune_and_store, *table, output_dir) for table in tables)
     return local_table(
         spark,
         (line for lines in side_by_side(spark, *steps) for line in lines),
@@ -58,20 +62,39 @@ def quarantine_payments(
     return flawed
 
 
-def _prune_and_store(dataset: str, table: DataFrame, output_dir: str) -> list[tuple]:
-    row_count, *per_column = table.selectExpr(
-        "count(*)",
-        *(
-            f"struct(count({quoted(f.name)}), {carries_something(f.name, f.dataType)})"
-            for f in table.schema
-        ),
-    ).first()
-    if not row_count:
-        raise DataValidationError(f"{dataset} is empty")
-    lines = [
-        (dataset, name, is_used or name == "client_id", row_count, filled)
-        for name, (filled, is_used) in zip(table.columns, per_column)
+def _prune_and_store(
+    dataset: str, raw: DataFrame, cleaner: Callable[[DataFrame], DataFrame], output_dir: str
+) -> list[tuple]:
+    """Clean a table once, counting each column's values on the way to storage."""
+    dropped = _empty_columns(dataset, raw, cleaner)
+    table, seen = cleaner(spread(raw, "row_ord")), Observation()
+    filled = (F.count(quoted(name)).alias(f"filled{n}") for n, name in enumerate(table.columns))
+    counted = table.observe(seen, F.count("*").alias("rows"), *filled)
+    store(drop_listed(counted, dropped), output_dir, dataset)
+    counts = seen.get
+    return [
+        (dataset, name, name not in dropped, counts["rows"], counts[f"filled{n}"])
+        for n, name in enumerate(table.columns)
     ]
-    dropped = [name for _, name, kept, *_ in lines if not kept]
-    store(drop_listed(table, dropped), output_dir, dataset)
-    return lines
+
+
+def _empty_columns(
+    dataset: str, raw: DataFrame, cleaner: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """The cleaned columns that carry nothing in any row.
+
+    A column that carries something in the first rows stays whatever follows. So only the others,
+    which are mostly empty and cheap to read, are checked over the whole table.
+    """
+
+    def idle(table: DataFrame, names: Collection[str]) -> list[str]:
+        fields = [field for field in table.schema if field.name in names]
+        checks = (carries_something(field.name, field.dataType) for field in fields)
+        row_count, *used = table.selectExpr("count(*)", *checks).first()
+        if not row_count:
+            raise DataValidationError(f"{dataset} is empty")
+        return [field.name for field, is_used in zip(fields, used) if not is_used]
+
+    first_rows = cleaner(raw.coalesce(1).limit(FIRST_ROWS))
+    doubtful = idle(first_rows, set(first_rows.columns) - {"client_id"})
+    return doubtful and idle(cleaner(raw), doubtful)
