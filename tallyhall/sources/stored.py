@@ -26,8 +26,9 @@ from tallyhall.sources.folders import Folder
 SUCCESS = "_SUCCESS"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# A snapshot holds the whole table. It sorts after the batch of its version, which it includes.
-BATCH, SNAPSHOT = "batch", "snapshot"
+# A snapshot holds the whole table, and a digest the net effect of all batches since the last
+# snapshot. Both sort after the batch of their version, which they include.
+BATCH, DIGEST, SNAPSHOT = "batch", "digest", "snapshot"
 
 _BUCKET_OF = "bucket_of_"
 _BUCKET_BYTES, _MIN_BUCKETS, _MAX_BUCKETS = 1 << 30, 8, 1 << 15
@@ -35,8 +36,8 @@ _BUCKET_BYTES, _MIN_BUCKETS, _MAX_BUCKETS = 1 << 30, 8, 1 << 15
 # Wanted keys up to these sizes are broadcast to a snapshot, and pushed into its scan.
 _BROADCAST_KEY_BYTES, _LISTED_KEY_BYTES = 64 << 20, 32 << 10
 
-_BOOKKEEPING = ("_age", "_removed", "_touched", "_version")
-_WRITE_NAME = re.compile(rf"({BATCH}|{SNAPSHOT})_(-?\d+)_(\d+)")
+_BOOKKEEPING = ("_removed", "_touched", "_version")
+_WRITE_NAME = re.compile(rf"({BATCH}|{DIGEST}|{SNAPSHOT})_(-?\d+)_(\d+)")
 
 
 class Write(NamedTuple):
@@ -78,9 +79,11 @@ class VersionedFolder:
         return f"{self.folder.path}/{{{','.join(write.name for write in self._live())}}}"
 
     def obsolete_paths(self) -> list[str]:
-        """Subfolders from before the last snapshot, for the owner to remove when convenient."""
-        oldest = self._live()[-1]
-        return [self._path(write) for write in self._writes() if write.version < oldest.version]
+        """Subfolders that a snapshot or digest replaced, for the owner to remove at leisure."""
+        live = self._live()
+        folded = next((write for write in live if write.kind != BATCH), live[-1])
+        older = (write for write in self._writes() if write.version < folded.version)
+        return [self._path(write) for write in older if write not in live]
 
     def _writes(self) -> list[Write]:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
@@ -95,12 +98,13 @@ class VersionedFolder:
                 yield write
 
     def _live(self) -> list[Write]:
-        """The finished writes back to the last snapshot, newest first."""
+        """The last snapshot and the later writes that no digest includes, newest first."""
         live = []
         for write in self._finished():
-            live.append(write)
             if write.kind == SNAPSHOT:
-                break
+                return [*live, write]
+            if not live or live[-1].kind != DIGEST:
+                live.append(write)
         if not live:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder.path}")
         return live
@@ -174,7 +178,7 @@ class KeyedTable(StoredTable):
     """A table whose rows are replaced key by key.
 
     An upsert writes only the changed keys, and reading applies those changes to the last
-    snapshot. ``compact`` folds them into a new snapshot once enough have piled up.
+    snapshot. ``compact`` folds them together once enough have piled up.
 
     A snapshot has one subfolder per hash bucket of the first key, so a read for some keys opens
     only their buckets. Each is sorted by the column ``sorted_by``, or else by that key, so a read
@@ -228,6 +232,24 @@ class KeyedTable(StoredTable):
         touched = f"if(_held IS NULL, array({track}), array({track}, _old)) AS _touched"
         self.upsert(winners.selectExpr("* EXCEPT (_held, _old)", touched), version)
 
+    def compact(self, after_batches: int = 32) -> None:
+        """Fold the changes together if this many batches have come since that was last done.
+
+        They become one digest, and the snapshot is neither read nor written. Only when reading
+        them for as many batches again would cost more than the snapshot is a new one made, so a
+        large table with few changes is seldom rewritten.
+        """
+        live = self._live()
+        if sum(write.kind == BATCH for write in live) < after_batches:
+            return
+        *newer, oldest = live
+        if newer and oldest.kind == SNAPSHOT:
+            changes = self._scan(newer)
+            if source_bytes(changes) * after_batches < source_bytes(self._scan([oldest])):
+                self._write(self._newest(changes), DIGEST, self.version)
+                return
+        self.replace(self.read(), self.version)
+
     def touched(self, version: int, track: str) -> DataFrame:
         """The values of the tracked column that a merge added rows to or took rows from."""
         return self.batch(version).selectExpr(f"explode(_touched) AS {track}").distinct()
@@ -245,10 +267,7 @@ class KeyedTable(StoredTable):
         by_key = among is not None and set(among.columns) <= set(self.keys)
         if by_key:
             changes = rows_among(changes, among, spread_by=self.keys)
-        newest = changes
-        if len(live) > 1:
-            by_age = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            newest = changes.withColumn("_age", F.rank().over(by_age)).where("_age = 1")
+        newest = self._newest(changes) if len(live) > 1 else changes
         changed = newest.where("NOT _removed").drop(*_BOOKKEEPING)
         if among is not None and not by_key:
             changed = rows_among(changed, among, spread_by=self.keys)
@@ -259,6 +278,11 @@ class KeyedTable(StoredTable):
         )
         return changed.unionByName(unchanged, allowMissingColumns=True)
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """Each key's rows and removal marker from the last batch that changed it."""
+        by_age = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        return changes.withColumn("_age", F.rank().over(by_age)).where("_age = 1").drop("_age")
+
     def _part_of(self, snapshot: DataFrame, among: DataFrame | None) -> DataFrame:
         """The wanted rows of a snapshot, which is shuffled only if very many are wanted."""
         bucket = [name for name in snapshot.columns if name.startswith(_BUCKET_OF)]

@@ -52,6 +52,33 @@ def test_upserts_insert_replace_and_remove(spark, tmp_path, pairs, either_plan):
     assert_same_rows(table.read(), expected)
 
 
+def test_few_changes_are_folded_without_rewriting_the_snapshot(spark, tmp_path, pairs, either_plan):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    bulk = spark.range(5000).selectExpr("md5(string(id)) AS key", "-1 AS value")
+    table.replace(bulk.union(pairs(("kept", 0), ("gone", 0), ("back", 0), (None, 0))))
+    table.upsert(pairs((None, 1), ("new", 1)), 1, cleared=pairs(("gone", 0), ("back", 0)))
+    table.upsert(pairs(("new", 2), ("new", 3)), 2)
+    with stopped_at("digest_2_1"):
+        table.compact(after_batches=2)
+    table.compact(after_batches=2)
+    expected = [("kept", 0), (None, 1), ("new", 2), ("new", 3)]
+    stored = read_stored(spark, str(tmp_path.parent), tmp_path.name)
+    assert_same_rows(stored.where("value >= 0"), expected)
+    assert table.obsolete_paths() == [f"{tmp_path}/batch_1_1"]
+
+    for version in (3, 4, 5):
+        table.upsert(pairs(("back", version)), version)
+        table.compact(after_batches=2)
+    assert table.content_glob() == f"{tmp_path}/{{batch_5_1,digest_4_1,snapshot_0_1}}"
+    wanted = pairs(("gone", 0), ("back", 0), (None, 0)).select("key")
+    assert_same_rows(table.read(among=wanted), [("back", 5), (None, 1)])
+
+    table.upsert(bulk, 6)
+    table.compact(after_batches=2)
+    assert table.content_glob() == f"{tmp_path}/{{snapshot_6_1}}"
+    assert_same_rows(table.read(), bulk.union(pairs(*expected, ("back", 5))))
+
+
 def test_a_read_for_one_key_opens_only_its_bucket(spark, tmp_path, pairs, large_plans):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(*((f"k{number}", number) for number in range(100))))
