@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.errors import DataValidationError
@@ -65,36 +65,39 @@ def quarantine_payments(
 def _prune_and_store(
     dataset: str, raw: DataFrame, cleaner: Callable[[DataFrame], DataFrame], output_dir: str
 ) -> list[tuple]:
-    """Clean a table once, counting each column's values on the way to storage."""
+    """Clean a table once, and count the values of its kept columns as they were stored."""
     dropped = _empty_columns(dataset, raw, cleaner)
-    table, seen = cleaner(spread(raw, "row_ord")), Observation()
-    filled = (F.count(quoted(name)).alias(f"filled{n}") for n, name in enumerate(table.columns))
-    counted = table.observe(seen, F.count("*").alias("rows"), *filled)
-    store(drop_listed(counted, dropped), output_dir, dataset)
-    counts = seen.get
-    return [
-        (dataset, name, name not in dropped, counts["rows"], counts[f"filled{n}"])
-        for n, name in enumerate(table.columns)
-    ]
+    table = cleaner(spread(raw, "row_ord"))
+    stored = store(drop_listed(table, dropped), output_dir, dataset)
+    row_count, *counts = stored.select(F.count("*"), *map(_filled, stored.columns)).first()
+    filled = dropped | dict(zip(stored.columns, counts))
+    return [(dataset, name, name not in dropped, row_count, filled[name]) for name in table.columns]
 
 
 def _empty_columns(
     dataset: str, raw: DataFrame, cleaner: Callable[[DataFrame], DataFrame]
-) -> list[str]:
-    """The cleaned columns that carry nothing in any row.
+) -> dict[str, int]:
+    """The cleaned columns that carry nothing in any row, with their numbers of non-null values.
 
     A column that carries something in the first rows stays whatever follows. So only the others,
     which are mostly empty and cheap to read, are checked over the whole table.
     """
 
-    def idle(table: DataFrame, names: Collection[str]) -> list[str]:
+    def idle(table: DataFrame, names: Collection[str]) -> dict[str, int]:
         fields = [field for field in table.schema if field.name in names]
-        checks = (carries_something(field.name, field.dataType) for field in fields)
-        row_count, *used = table.selectExpr("count(*)", *checks).first()
+        checks = (
+            F.struct(_filled(field.name), F.expr(carries_something(field.name, field.dataType)))
+            for field in fields
+        )
+        row_count, *found = table.select(F.count("*"), *checks).first()
         if not row_count:
             raise DataValidationError(f"{dataset} is empty")
-        return [field.name for field, is_used in zip(fields, used) if not is_used]
+        return {field.name: count for field, (count, is_used) in zip(fields, found) if not is_used}
 
     first_rows = cleaner(raw.coalesce(1).limit(FIRST_ROWS))
     doubtful = idle(first_rows, set(first_rows.columns) - {"client_id"})
     return doubtful and idle(cleaner(raw), doubtful)
+
+
+def _filled(name: str) -> Column:
+    return F.count(quoted(name))
