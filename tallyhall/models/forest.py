@@ -79,7 +79,7 @@ def fit_forest(train: DataFrame, encoding: Encoding, settings: Settings = DEFAUL
     ordered = examples.repartition(tasks, *CLIENT_KEYS).sortWithinPartitions(*CLIENT_KEYS)
 
     def fit_grove(trees_before: int) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
+        grower = RandomForestClassifier(
             numTrees=min(_TREES_PER_GROVE, settings.forest_trees - trees_before),
             maxDepth=settings.forest_depth,
             featureSubsetStrategy="sqrt",
@@ -89,7 +89,9 @@ def fit_forest(train: DataFrame, encoding: Encoding, settings: Settings = DEFAUL
             probabilityCol="_chances",
             predictionCol="",
             rawPredictionCol="",
-        ).fit(ordered)
+        )
+        # A copy has no training summary, which would take the whole session into every task.
+        return grower.fit(ordered).copy()
 
     fits = (partial(fit_grove, n) for n in range(0, settings.forest_trees, _TREES_PER_GROVE))
     return ForestModel(encoding, side_by_side(train.sparkSession, *fits))

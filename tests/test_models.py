@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyhall import DataValidationError, Settings
 from tallyhall.jobs import training
@@ -261,6 +263,14 @@ def test_the_forest_does_not_depend_on_how_its_input_is_split(spark):
     assert_same_rows(one.importance_table(), five.importance_table())
 
 
+def test_the_forest_scores_in_a_session_that_has_observed_metrics(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    rows, encoding, _ = prepare_inputs(made_up_dataset(session, [0, 1] * 100))
+    scored = fit_forest(rows, encoding, SMALL_FOREST).score(rows)
+    assert scored.where("prediction = missed_payment").count() == 200
+
+
 @pytest.mark.parametrize("fit", [fit_logistic, fit_forest])
 def test_one_class_cannot_be_fitted(spark, fit):
     rows, encoding, _ = prepare_inputs(made_up_dataset(spark, [1] * 9))
