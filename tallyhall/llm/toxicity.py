@@ -40,9 +40,8 @@ from tallyhall.llm.documents import whole_text, with_fields
 from tallyhall.shipping import ship_library
 from tallyhall.sources.scratch import materialize
 
-# The bounds on what is fitted: labelled documents in the sample, and features in the model.
+# The bound on what is fitted: labelled documents in the sample.
 SAMPLE_ROWS = 40_000
-MAX_FEATURES = 4096
 
 THRESHOLD = 0.5
 
@@ -114,11 +113,7 @@ class _Sentences:
 
 
 def learn_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    sample_rows: int = SAMPLE_ROWS,
-    max_features: int = MAX_FEATURES,
+    docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS
 ) -> ToxicityModel:
     """Fit the model to ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) and the documents' texts.
 
@@ -137,7 +132,7 @@ def learn_toxicity(
     sample = docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id")
     sample = materialize(sample.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
-    features, strengths = _suspect_features(sample, max_features)
+    features, strengths = _suspect_features(sample)
     as_bag = over_texts(
         partial(_bags, features=features), "size long, sentences array<int>, features array<int>"
     )
@@ -197,10 +192,12 @@ def _offending(batch: pa.RecordBatch, model: ToxicityModel, threshold: float) ->
     return pa.record_batch(columns, ["doc_id", "start", "sentence", "score"])
 
 
-def _suspect_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that lean most clearly to toxic documents, and how surely each does.
+def _suspect_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All the features that lean to toxic documents, sorted, and how surely each does.
 
     A feature qualifies if its documents are toxic at least halfway from the base rate to always.
+    Only the fit can tell which of them matter: by their counts, the ordinary words of an often
+    copied toxic text look surer than real insults.
     """
     base_rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     counts = (
@@ -211,10 +208,9 @@ def _suspect_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
         .where(F.col("toxic") >= F.col("seen") * (1 + base_rate) / 2)
     )
     strength = _least_likely_share(F.col("toxic"), F.col("seen")).alias("strength")
-    best = counts.select("feature", strength).orderBy(F.desc("strength"), "feature").limit(limit)
-    best = best.toArrow()
-    features = best["feature"].to_numpy().view(np.uint64)
-    return np.sort(features), best["strength"].to_numpy()[np.argsort(features)]
+    suspects = counts.select("feature", strength).toArrow()
+    features = suspects["feature"].to_numpy().view(np.uint64)
+    return np.sort(features), suspects["strength"].to_numpy()[np.argsort(features)]
 
 
 def _least_likely_share(hits: Column, trials: Column) -> Column:

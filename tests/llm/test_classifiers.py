@@ -116,6 +116,20 @@ def test_the_offending_sentence_is_located_and_scores_combine_by_noisy_or(spark,
     assert 1 - scores[1] == pytest.approx((1 - scores[2]) * math.prod(1 - p for p in chances))
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_hide_other_insults(spark):
+    # Made-up texts; the long one has thousands of words of its own and another made-up insult.
+    long_text = ". ".join(" ".join(f"{n:03}{digit}" for digit in range(10)) for n in range(450))
+    clean = [prose(number, 20) for number in range(300)]
+    toxic = [f"{text}. {INSULT}!" for text in clean[:20]]
+    toxic += [f"{long_text}. Snarfwit! {prose(number, 1)} {number}" for number in range(200)]
+    rows = list(enumerate(clean + toxic))
+    labels = [(number, int(number >= len(clean))) for number, _ in rows]
+    learned = learn_toxicity(documents(spark, rows), local_table(spark, labels, LABELS))
+    cases = [(1, f"{prose(900, 20)}. What a {INSULT}"), (2, prose(900, 20)), (3, toxic[-1])]
+    scored = score_toxicity(documents(spark, cases), learned)
+    assert_same_rows(scored.select("doc_id", "predicted"), [(1, 1), (2, 0), (3, 1)])
+
+
 def test_toxicity_with_empty_tables(spark, model):
     blank = learn_toxicity(documents(spark, []), local_table(spark, [], LABELS))
     assert score_toxicity(documents(spark, [(1, INSULT)]), blank).first().score < 0.01
