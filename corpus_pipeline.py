@@ -21,14 +21,19 @@ from tallyhall.sources.tables import read_table
 # Below a half, so that a document that is written in two known languages stays.
 MIN_LANGUAGE_SCORE = 0.4
 
+# A text is foreign if it takes more than this many times the phrases that known languages do.
+MAX_LANGUAGE_COST = 1.5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are in none of the corpus's languages.
 
     The languages are learned from the rows that have a ``lang``; the others are judged all the
-    same. If no row has one, nothing can be recognised and nothing stays.
+    same. If no row has one, nothing can be recognised and nothing stays. A text must also fit the
+    languages about as well as their own texts do, however few were learned. A close relative of
+    one may pass for it, and so may anything in the script of a language with very little text.
     """
-    judged = identify_languages(_shielded(docs), learn_languages(docs))
+    judged = identify_languages(_shielded(docs), learn_languages(docs), max_cost=MAX_LANGUAGE_COST)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 

@@ -42,13 +42,27 @@ ALL_REFERENCES_BYTES = 8 << 20
 _PASSAGE_BYTES = 256
 _PASSAGES = "lang string, draw double, size long, passage binary"
 
+# A mixed text may change its language after any stretch, at the cost of about one word's bytes.
+_STRETCH_BYTES, _SWITCH_BYTES = 4, 8
+
+# Words with a digit or an @, and web addresses, belong to no language.
+_CODES = r"[!-~]*(?:[0-9@]|://)[!-~]*"
+
+# In phrases per byte: a passage below the first rate copies the reference, and even a barely known
+# language is expected to reach the second. An unknown script has a rate of 1.
+_COPY_RATE, _HIGHEST_USUAL_RATE = 1 / 24, 0.5
+
 
 @dataclass(frozen=True, eq=False)
 class SuffixAutomaton:
-    """Accepts the substrings of a reference. ``edges`` has rows of state, byte and next state."""
+    """Accepts the substrings of a reference. ``edges`` has rows of state, byte and next state.
+
+    ``usual_rate`` is the number of phrases per byte that new text of the same language takes.
+    """
 
     edges: np.ndarray
     reference_bytes: int
+    usual_rate: float = _HIGHEST_USUAL_RATE
 
     @classmethod
     def of(cls, reference: bytes) -> SuffixAutomaton:
@@ -85,13 +99,17 @@ class SuffixAutomaton:
 
     def count_phrases(self, passages: np.ndarray) -> np.ndarray:
         """The number of longest matches in each column of bytes. An unknown byte counts as one."""
+        return self.phrase_starts(passages).sum(axis=0, dtype=np.int32)
+
+    def phrase_starts(self, passages: np.ndarray) -> np.ndarray:
+        """Which bytes of each column begin a longest match."""
         table, symbols, width = _parsing_table(self)
         states = np.zeros(passages.shape[1], np.int32)
-        phrases = np.zeros(passages.shape[1], np.int32)
-        for step in passages:
+        starts = np.empty(passages.shape, bool)
+        for place, step in enumerate(passages):
             states = table.take(states + symbols.take(step))
-            phrases += states < width * width
-        return phrases
+            starts[place] = states < width * width
+        return starts
 
 
 def learn_languages(
@@ -115,32 +133,42 @@ def learn_languages(
 
     def build(passages: pa.Table) -> pa.Table:
         data = flat_bytes(passages.sort_by("draw")["passage"])[0]
-        automaton = SuffixAutomaton.of(data[data > 0][:budget].tobytes())
+        data = data[data > 0]
+        automaton = SuffixAutomaton.of(data[:budget].tobytes())
         edges, size = automaton.edges.tobytes(), automaton.reference_bytes
-        return pa.table({"lang": passages["lang"][:1], "edges": [edges], "size": [size]})
+        lang, rate = passages["lang"][:1], _usual_rate(automaton, data)
+        return pa.table({"lang": lang, "edges": [edges], "size": [size], "rate": [rate]})
 
     sample = rows.mapInArrow(partial(_drawn_passages, shares=shares), _PASSAGES).distinct()
-    built = sample.groupBy("lang").applyInArrow(build, "lang string, edges binary, size long")
+    fields = "lang string, edges binary, size long, rate double"
+    built = sample.groupBy("lang").applyInArrow(build, fields)
     return {
-        lang: SuffixAutomaton(np.frombuffer(edges, np.int32).reshape(-1, 3), size)
-        for lang, edges, size in sorted(built.collect())
+        lang: SuffixAutomaton(np.frombuffer(edges, np.int32).reshape(-1, 3), size, rate)
+        for lang, edges, size, rate in sorted(built.collect())
     }
 
 
-def identify_languages(docs: DataFrame, automata: dict[str, SuffixAutomaton]) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, automata: dict[str, SuffixAutomaton], *, max_cost: float | None = None
+) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its share of the belief in all languages, from ``text``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. A tie goes to the first language by name. Each row is judged alone and in full,
     so repeated rows stay and an empty table stays empty. Columns with these names are replaced.
+
+    The share cannot tell that no language fits. With ``max_cost``, a text is also ``und`` if it
+    takes more than so many times the usual phrases, both in its best language and in any mixture.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(automata.items())))
     fields = "lang_pred string, score double"
-    predict = over_texts(lambda texts: _predict(texts, shared.value), fields)
+    predict = over_texts(lambda texts: _predict(texts, shared.value, max_cost), fields)
     return with_fields(docs, predict(whole_text()))
 
 
-def _predict(texts: pa.Array, automata: dict[str, SuffixAutomaton]) -> pa.Array:
+def _predict(
+    texts: pa.Array, automata: dict[str, SuffixAutomaton], max_cost: float | None
+) -> pa.Array:
     if not automata:
         return struct_array(lang_pred=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)))
     passages, owners, lengths = _passages(texts)
@@ -155,13 +183,54 @@ def _predict(texts: pa.Array, automata: dict[str, SuffixAutomaton]) -> pa.Array:
     evidence = np.minimum(bits, 8 * lengths) / np.sqrt(np.maximum(lengths, 1))
     scores = 1 / np.exp2(evidence.min(axis=0) - evidence).sum(axis=0)
     winners = pa.array(list(automata)).take(bits.argmin(axis=0))
-    has_letter = pc.match_substring_regex(texts, r"\pL")
+    known = pc.match_substring_regex(texts, r"\pL").to_numpy(False, writable=True)
+    if max_cost is not None:
+        usual_bits = np.array([one.usual_rate * one.phrase_bits for one in automata.values()])
+        costly = bits.min(axis=0) > max_cost * usual_bits[bits.argmin(axis=0)] * lengths
+        if len(doubtful := np.flatnonzero(known & costly)):
+            known[doubtful] = _mixture_costs(texts.take(doubtful), automata) <= max_cost
     return struct_array(
-        lang_pred=pc.if_else(has_letter, winners, UNDETERMINED),
-        score=pc.if_else(has_letter, scores, 0.0),
+        lang_pred=pc.if_else(known, winners, UNDETERMINED), score=np.where(known, scores, 0.0)
     )
 
 
+def _mixture_costs(texts: pa.Array, automata: dict[str, SuffixAutomaton]) -> np.ndarray:
+    """How many times the usual phrases a text's words take in the best mixture of languages."""
+    passages, owners, lengths = _passages(pc.replace_substring_regex(texts, _CODES, " "))
+    steps = np.ascontiguousarray(passages.T)
+    stretches = (_PASSAGE_BYTES // _STRETCH_BYTES, _STRETCH_BYTES, len(passages))
+    # A passage's first byte begins a phrase in any language, which would count against short texts.
+    counted = steps > 0
+    counted[0] = False
+    starts = (automaton.phrase_starts(steps) & counted for automaton in automata.values())
+    phrases = np.stack([one.reshape(stretches).sum(axis=1, dtype=np.uint8) for one in starts], 1)
+    usual_rates = np.array([[automaton.usual_rate] for automaton in automata.values()])
+    costs = np.zeros((len(automata), len(passages)))
+    for stretch in phrases:
+        costs = np.minimum(costs, costs.min(axis=0) + _SWITCH_BYTES) + stretch / usual_rates
+    totals = np.bincount(owners, costs.min(axis=0), len(texts))
+    # Chance alone moves a total by about the root of the length.
+    return np.where(lengths, (totals - np.sqrt(lengths)) / np.maximum(lengths, 1), np.inf)
+
+
+def _usual_rate(automaton: SuffixAutomaton, sample: np.ndarray) -> float:
+    """The phrases per byte that suffice for three quarters of a sample's unseen passages.
+
+    The sample begins with the automaton's reference. If that leaves less than a quarter unseen,
+    a shorter reference stands in for it.
+    """
+    seen = min(automaton.reference_bytes, 3 * len(sample) // 4)
+    count = (len(sample) - seen) // _PASSAGE_BYTES
+    if not count:
+        return _HIGHEST_USUAL_RATE
+    if seen < automaton.reference_bytes:
+        automaton = SuffixAutomaton.of(sample[:seen].tobytes())
+    unseen = sample[-count * _PASSAGE_BYTES :].reshape(count, _PASSAGE_BYTES)
+    rates = automaton.count_phrases(unseen.T) / _PASSAGE_BYTES
+    rates = np.minimum(rates[rates > _COPY_RATE], _HIGHEST_USUAL_RATE)
+    return float(np.quantile(rates, 0.75)) if len(rates) else _HIGHEST_USUAL_RATE
+
+
 def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of lower-case words and single spaces, padded with zeros; their texts; text lengths."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))

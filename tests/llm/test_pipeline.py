@@ -42,6 +42,26 @@ def test_each_stage_drops_its_own_rows(spark, data_dir):
         assert_same_rows(docs.select("doc_id", "text", "lang", "score"), expected)
 
 
+@pytest.mark.parametrize("learned", [1, 2, 4])
+def test_unlearned_languages_are_dropped(spark, learned):
+    # Made-up languages, which differ in the letters of their syllables.
+    def text(language, seed, words):
+        letters = ["klmnpaoiue", "bdfghoieau", "wcjxqeuaoi", "lkdbmiaueo", "srtzvueoia"][language]
+        return prose(seed, words).translate(str.maketrans("klmnpaoiue", letters))
+
+    known = [(text(lang, n, 60), f"l{lang}") for lang in range(learned) for n in range(60)]
+    known += [(f"{text(0, n, 1 + n % 30)} {text(0, 99, 300)}", "l0") for n in range(100)]
+    known += [(text(0, 100 + words, words), None) for words in (3, 10, 500)]
+    known += [(". ".join(text(n % min(learned, 2), 200 + n, 8) for n in range(20)), None)]
+    # A made-up key.
+    known += [(f"{text(0, 300, 8)} 4fa0c1d9e27b8a3f5c6d0e1b2a9f8c7d6e5b4a3c", None)]
+    foreign = [(text(4, 400 + words, words), None) for words in (10, 60, 3000)]
+    foreign += [("日本語のテキスト", None), ("This sentence is in none of them.", None)]
+    rows = [(number, *row) for number, row in enumerate(known + foreign)]
+    kept = corpus_pipeline.keep_known_languages(spark, local_table(spark, rows, DOCUMENTS), "")
+    assert_same_rows(kept, rows[: len(known)])
+
+
 def test_the_whole_run_packs_the_clean_documents(spark, data_dir):
     pieces = corpus_pipeline.run(spark, data_dir)
     totals = rows_of(pieces.groupBy("doc_id", "doc_tokens").sum("length"))
