@@ -9,10 +9,13 @@ links nor named as furniture by its markup.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import accumulate, groupby, islice
+from math import isqrt
+
+import numpy as np
 
 from tallyhall.llm import dom
 
@@ -24,8 +27,8 @@ _PAGES_FOR_SLOT, _PAGES_FOR_PARAGRAPH = 2, 10
 # A slot that is half links is a menu, but a paragraph may have more, and a title be one link.
 _LINK_SHARES = {"p": 0.8, "h1": 1}
 
-# A child is matched with slots at most this many places away, which keeps huge pages linear.
-_BAND = 32
+# From this many pairs of a slot and a child, arrays find the same matching faster than a loop.
+_PAIRS_FOR_ARRAYS = 1024
 
 
 @dataclass(slots=True, eq=False)
@@ -63,6 +66,49 @@ class _Node:
                 yield from child.walk(furniture=furniture)
 
 
+class _Level:
+    """Lists of siblings end to end, so that a slot is compared with all their nodes at once.
+
+    Each list follows an empty place. A row of the matching table has one size per place, on top
+    of a ``floor`` that rises from list to list and so keeps the lists apart.
+    """
+
+    def __init__(self, families: list[list[_Node]]) -> None:
+        nodes = [node for family in families for node in (None, *family)]
+        widths = [len(family) + 1 for family in families]
+        self.floor = np.repeat(np.arange(len(families), dtype=np.int64) << 32, widths)
+        self.ends = np.cumsum(widths) - 1
+        labels, texts = defaultdict(list), defaultdict(list)
+        for place, node in enumerate(nodes):
+            if node:
+                labels[node.label].append(place)
+                if node.blocks:
+                    texts[node.label, node.blocks[0].text].append(place)
+        self.labels = {label: np.array(places) for label, places in labels.items()}
+        self.texts = {key: np.array(places) for key, places in texts.items()}
+        self.below = {
+            label: _Level(children)
+            for label, places in labels.items()
+            if any(children := [nodes[place].children for place in places])
+        }
+
+    def next_row(self, above: np.ndarray, slot: _Slot) -> np.ndarray:
+        """The size of the best matching up to each place, once one more slot may be used."""
+        if (places := self.labels.get(slot.label)) is None:
+            return above
+        row = np.zeros_like(above)
+        row[places] = above[places - 1] + 1
+        if below := self.below.get(slot.label):
+            inner_row = below.floor
+            for inner_slot in slot.children:
+                inner_row = below.next_row(inner_row, inner_slot)
+            row[places] += (inner_row - below.floor)[below.ends]
+        for text in slot.texts:
+            if (same := self.texts.get((slot.label, text))) is not None:
+                row[same] += 1
+        return np.maximum.accumulate(np.maximum(row, above))
+
+
 def main_texts(pages: Sequence[str]) -> list[str]:
     """Induce one wrapper from pages of the same site, and give the article of each."""
     trees = [_Node([dom.parse(html)]) for html in pages]
@@ -101,21 +147,44 @@ def _match(slot: _Slot, node: _Node) -> tuple[int, tuple | None]:
 
     The pairs are a linked list, last first, of (slot's child, node's child, their pairs, rest).
     """
-    best = [(0, None)] * (len(node.children) + 1)
-    for row, inner_slot in enumerate(slot.children[: len(node.children) + _BAND]):
-        first = max(0, row - _BAND)
-        diagonal = best[first]
-        for column, child in enumerate(node.children[first : row + _BAND + 1], first):
+    is_wide = len(slot.children) * len(node.children) >= _PAIRS_FOR_ARRAYS
+    size, pairs = (_match_many if is_wide else _match_few)(slot.children, node.children)
+    same_text = bool(node.blocks) and node.blocks[0].text in slot.texts
+    return size + 1 + same_text, pairs
+
+
+def _match_few(slots: list[_Slot], nodes: list[_Node]) -> tuple[int, tuple | None]:
+    best = [(0, None)] * (len(nodes) + 1)
+    for row, slot in enumerate(slots):
+        diagonal = best[0]
+        for column, node in enumerate(nodes):
             above = best[column + 1]
             choice = above if above[0] >= best[column][0] else best[column]
-            if inner_slot.label == child.label:
-                size, pairs = _match(inner_slot, child)
+            if slot.label == node.label:
+                size, pairs = _match(slot, node)
                 if diagonal[0] + size > choice[0]:
                     choice = (diagonal[0] + size, (row, column, pairs, diagonal[1]))
             diagonal, best[column + 1] = above, choice
-    size, pairs = max(best, key=lambda entry: entry[0])
-    same_text = bool(node.blocks) and node.blocks[0].text in slot.texts
-    return size + 1 + same_text, pairs
+    return best[-1]
+
+
+def _match_many(slots: list[_Slot], nodes: list[_Node]) -> tuple[int, tuple | None]:
+    """Fill the table by rows. To save memory, most rows are worked out again on the way back."""
+    level, stride = _Level([nodes]), isqrt(len(slots))
+    saved = list(islice(accumulate(slots, level.next_row, initial=level.floor), 0, None, stride))
+    matched, column = [], len(nodes)
+    for first in reversed(range(0, len(slots), stride)):
+        part = slots[first : first + stride]
+        rows = list(accumulate(part, level.next_row, initial=saved[first // stride]))
+        for row in reversed(range(len(part))):
+            if (size := rows[row + 1][column]) > rows[row][column]:
+                column = int(np.searchsorted(rows[row + 1], size)) - 1
+                matched.append((first + row, column))
+    total, pairs = 0, None
+    for row, column in reversed(matched):
+        size, inner_pairs = _match(slots[row], nodes[column])
+        total, pairs = total + size, (row, column, inner_pairs, pairs)
+    return total, pairs
 
 
 def _merge(slot: _Slot, node: _Node, pairs: tuple | None, *, counts: bool) -> None:

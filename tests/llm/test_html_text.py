@@ -1,13 +1,15 @@
 """Articles are told from the site around them. The pages here are made up."""
 
 import html
+import math
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhall.llm import queries
+from tallyhall.llm import dom, queries, wrappers
 from tallyhall.llm.html_text import extract_main_text
 from tallyhall.llm.wrappers import main_texts
 from tallyhall.operators.reshaping import local_table
@@ -87,6 +89,33 @@ def test_very_long_pages_lose_nothing():
     assert main_texts(pages) == ["\n".join(blocks) for blocks in articles]
 
 
+@pytest.mark.parametrize("long_page", [0, 3, 5])
+@pytest.mark.parametrize("sections", [20, 300])
+def test_a_constant_block_after_a_long_article_is_template(long_page, sections):
+    pages, texts = [], []
+    for page in range(6):
+        count = sections if page == long_page else 2
+        parts = [(f"Part {page}.{n}", prose(1000 * page + n, 12)) for n in range(count)]
+        body = "".join(f"<h2>{title}</h2><p>{text}</p>" for title, text in parts)
+        pages.append(f"{body}<div>Thank you for reading</div>")
+        texts.append("\n".join(block for part in parts for block in part))
+    assert main_texts(pages) == texts
+
+
+def test_arrays_and_loops_find_the_same_matching(monkeypatch):
+    chance = random.Random(1)
+    parts = "<div> </div> </div> <p> <h2>a</h2> <ul><li> </ul> a b".split()
+    for _ in range(100):
+        wrapper = wrappers._Slot(("body", "", ""))
+        for _ in range(4):
+            tree = wrappers._Node([dom.parse("".join(chance.choices(parts, k=60)))])
+            monkeypatch.setattr(wrappers, "_PAIRS_FOR_ARRAYS", math.inf)
+            expected = wrappers._match(wrapper, tree)
+            monkeypatch.setattr(wrappers, "_PAIRS_FOR_ARRAYS", 1)
+            assert wrappers._match(wrapper, tree) == expected
+            wrappers._merge(wrapper, tree, expected[1], counts=True)
+
+
 FRAGMENTS = "<div> </div> <p> </p> <li> <h1> <article> <main> <nav> <svg> <a </ <![ <!-- &# ; x > 9"
 
 
