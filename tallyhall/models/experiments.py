@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.errors import DataValidationError
 from tallyhall.models.evaluation import classification_report
-from tallyhall.models.forest import ForestModel, fit_forest
+from tallyhall.models.forest import Forest, fit_forest
 from tallyhall.models.inputs import LABEL, ModelInputs, require_both_classes, with_split
 from tallyhall.models.logistic import LogisticModel, Trial, fit_logistic, fit_trials
 from tallyhall.operators.encoding import Encoding
@@ -36,7 +36,7 @@ class Holdout(NamedTuple):
 
     rows: DataFrame
     logistic: LogisticModel
-    forest: ForestModel
+    forest: Forest
 
     @classmethod
     def fit(cls, inputs: ModelInputs, settings: Settings = DEFAULTS) -> Holdout:

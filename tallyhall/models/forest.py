@@ -1,7 +1,10 @@
-"""MLlib's random forest, kept together with the encoding that it was fitted on.
+"""The random forest, kept together with the encoding that it was fitted on.
 
-Much of the work on deep trees is done node by node, in one thread per fit. The forest is therefore
-grown as several *groves* at once, which vote in proportion to their trees.
+MLlib holds every node on the driver, and deep trees grow with their rows, so it fits only small
+samples. All others give a `LargeForest`, which follows the same rules and is kept as a table.
+
+Much of MLlib's work on deep trees is done node by node, in one thread per fit. Its forest is
+therefore grown as several *groves* at once, which vote in proportion to their trees.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.models.inputs import LABEL, is_complete, require_both_classes, with_prediction
+from tallyhall.models.large_forest import LargeForest, fit_large_forest
 from tallyhall.operators.encoding import Encoding
 from tallyhall.operators.reshaping import with_rank
 from tallyhall.plans.clients import CLIENT_KEYS
@@ -28,6 +32,9 @@ from tallyhall.sources.scratch import materialize
 
 _TREES_PER_GROVE = 40
 
+# Rows times trees, which bounds the nodes that MLlib would put on the driver.
+_MAX_DRAWS_FOR_MLLIB = 500_000
+
 
 class ForestModel(NamedTuple):
     encoding: Encoding
@@ -62,20 +69,26 @@ class ForestModel(NamedTuple):
         return cls(encoding, side_by_side(spark, *loads))
 
 
-def fit_forest(train: DataFrame, encoding: Encoding, settings: Settings = DEFAULTS) -> ForestModel:
+Forest = ForestModel | LargeForest
+
+
+def fit_forest(train: DataFrame, encoding: Encoding, settings: Settings = DEFAULTS) -> Forest:
     """Fit Gini trees on bootstrap samples, trying the square root of the features per split."""
+    size = require_both_classes(train, "training rows")
+    if size * settings.forest_trees > _MAX_DRAWS_FOR_MLLIB:
+        return fit_large_forest(train, encoding, settings)
+
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     examples = materialize(
         encoding.locate(train).select(
             *CLIENT_KEYS,
-            LABEL,
             encoding.sparse_vector().alias("_features"),
             F.col(LABEL).cast("double").alias("label", metadata=two_classes),
         )
     )
     # Samples are drawn by row position. A layout that follows from the rows alone makes them the
     # same whatever the input's files and the cluster, and lets a lost task draw them again.
-    tasks = math.ceil(require_both_classes(examples, "training rows") / settings.forest_task_rows)
+    tasks = math.ceil(size / settings.forest_task_rows)
     ordered = examples.repartition(tasks, *CLIENT_KEYS).sortWithinPartitions(*CLIENT_KEYS)
 
     def fit_grove(trees_before: int) -> RandomForestClassificationModel:

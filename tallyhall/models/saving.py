@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from tallyhall.models.forest import ForestModel
+from tallyhall.models.forest import Forest, ForestModel
+from tallyhall.models.large_forest import LargeForest
 from tallyhall.models.logistic import LogisticModel
 from tallyhall.operators.encoding import Encoding
 from tallyhall.sources.folders import Folder
 from tallyhall.sources.stored import SNAPSHOT, VersionedFolder
 
-_SUBFOLDERS = {LogisticModel: "weights", ForestModel: "trees"}
+_SUBFOLDERS = {LogisticModel: "weights", ForestModel: "trees", LargeForest: "tree_table"}
 
 
 class ModelFolder(VersionedFolder):
     """Where a model is kept. A save that was stopped leaves the previous model in place."""
 
-    def save(self, model: LogisticModel | ForestModel) -> None:
+    def save(self, model: LogisticModel | Forest) -> None:
         write = self._begin(SNAPSHOT, None)
         path = self._path(write)
         model.write(self.spark, f"{path}/{_SUBFOLDERS[type(model)]}")
         model.encoding.to_table().write.parquet(f"{path}/encoding")
         self._finish(write)
 
-    def load(self) -> LogisticModel | ForestModel:
+    def load(self) -> LogisticModel | Forest:
         saved = Folder(self.spark, self.newest_path())
         encoding = Encoding.from_table(self.spark.read.parquet(f"{saved.path}/encoding"))
         kind = next(kind for kind, name in _SUBFOLDERS.items() if saved.has(name))

@@ -71,7 +71,7 @@ class Settings:
     Times count only if written ``YYYY-MM-DD HH:MM:SS``. With a ``time_format``, which is a Spark
     datetime pattern, times in that format and in any ISO 8601 form count too.
 
-    The forest's samples also depend on ``forest_task_rows``, the rows that each task holds.
+    The forest's samples also depend on ``forest_task_rows``, the rows that are drawn together.
     """
 
     seed: int = 42
