@@ -13,6 +13,7 @@ from tallyhall.models.large_forest import fit_large_forest
 from tallyhall.models.saving import ModelFolder
 from tallyhall.models.splits import FULL_VOTE, LEAF, Sample, Splits
 from tallyhall.operators.reshaping import local_table
+from tallyhall.queries import models
 from tallyhall.sources.stored import read_stored
 from tests.support import assert_same_rows, rows_of
 
@@ -141,3 +142,17 @@ def test_bins_are_even_and_keep_few_values_apart(inputs):
     assert len(of_counts) == len(set(counts)) - 1 and not of_constant and indicators == [3, 5]
     sizes = np.bincount(np.searchsorted(of_amounts, amounts))
     assert len(sizes) == MAX_BINS and np.ptp(sizes) <= 3
+
+
+@pytest.fixture
+def queries(monkeypatch, inputs, no_trees_on_the_driver):
+    """The model queries, reading the made-up clients in place of a folder."""
+    monkeypatch.setattr(models, "_inputs", lambda *_: inputs)
+    return models
+
+
+def test_a_large_forest_predicts_the_observed_rate(spark, queries):
+    bands = queries.holdout_calibration(spark, "").where("model = 'random_forest'").collect()
+    assert len(bands) == 10 and sum(band.row_count for band in bands) == 750
+    predicted = sum(band.row_count * (band.mean_probability or 0) for band in bands)
+    assert predicted == pytest.approx(sum(band.missed_count for band in bands), rel=0.05)
