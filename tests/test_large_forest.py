@@ -156,3 +156,9 @@ def test_a_large_forest_predicts_the_observed_rate(spark, queries):
     assert len(bands) == 10 and sum(band.row_count for band in bands) == 750
     predicted = sum(band.row_count * (band.mean_probability or 0) for band in bands)
     assert predicted == pytest.approx(sum(band.missed_count for band in bands), rel=0.05)
+
+
+def test_a_large_forest_reports_on_every_row_of_both_sides(spark, queries):
+    test, train = sorted(rows_of(queries.random_forest(spark, "").where("report_row = 'accuracy'")))
+    assert (test[-1], train[-1]) == (750, 2250)
+    assert min(test[2], train[2]) > 0.9
