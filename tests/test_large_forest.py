@@ -162,3 +162,10 @@ def test_a_large_forest_reports_on_every_row_of_both_sides(spark, queries):
     test, train = sorted(rows_of(queries.random_forest(spark, "").where("report_row = 'accuracy'")))
     assert (test[-1], train[-1]) == (750, 2250)
     assert min(test[2], train[2]) > 0.9
+
+
+def test_a_large_forest_scores_each_held_out_row_once(spark, queries):
+    scores = queries.score_holdout(spark, "").collect()
+    assert len(scores) == len({row.client_id for row in scores}) == 750
+    assert all(0 <= row.forest_probability <= 1 for row in scores)
+    assert all(row.forest_prediction == (row.forest_probability > 0.5) for row in scores)
