@@ -6,6 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from tallyhall import Settings
 from tallyhall.jobs import training
+from tallyhall.jobs.analysis import run_analysis
 from tallyhall.models.binning import MAX_BINS, Bins
 from tallyhall.models.forest import ForestModel, fit_forest
 from tallyhall.models.inputs import prepare_inputs
@@ -15,6 +16,7 @@ from tallyhall.models.splits import FULL_VOTE, LEAF, Sample, Splits
 from tallyhall.operators.reshaping import local_table
 from tallyhall.queries import models
 from tallyhall.sources.stored import read_stored
+from tallyhall.sources.tables import read_exports
 from tests.support import assert_same_rows, rows_of
 
 
@@ -169,3 +171,11 @@ def test_a_large_forest_scores_each_held_out_row_once(spark, queries):
     assert len(scores) == len({row.client_id for row in scores}) == 750
     assert all(0 <= row.forest_probability <= 1 for row in scores)
     assert all(row.forest_prediction == (row.forest_probability > 0.5) for row in scores)
+
+
+def test_the_analysis_saves_a_large_forest(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhall.models.forest._MAX_DRAWS_FOR_MLLIB", 0)
+    results = run_analysis(spark, *read_exports(spark, awkward_dir), str(tmp_path))
+    assert results["train_and_evaluate"].count() == 10
+    saved = ModelFolder(spark, f"{tmp_path}/models/random_forest").load()
+    assert saved.parts.select("tree").distinct().count() == 300
