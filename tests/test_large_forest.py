@@ -179,3 +179,9 @@ def test_the_analysis_saves_a_large_forest(spark, awkward_dir, tmp_path, monkeyp
     assert results["train_and_evaluate"].count() == 10
     saved = ModelFolder(spark, f"{tmp_path}/models/random_forest").load()
     assert saved.parts.select("tree").distinct().count() == 300
+
+
+def test_a_large_forest_ranks_every_feature_and_ignores_a_constant(spark, queries, inputs):
+    shares = dict(row[:2] for row in rows_of(queries.feature_importance(spark, "")))
+    assert len(shares) == inputs.encoding.size and sum(shares.values()) == pytest.approx(1)
+    assert shares["lifetime_months"] == min(shares.values()) == 0
