@@ -185,3 +185,9 @@ def test_a_large_forest_ranks_every_feature_and_ignores_a_constant(spark, querie
     shares = dict(row[:2] for row in rows_of(queries.feature_importance(spark, "")))
     assert len(shares) == inputs.encoding.size and sum(shares.values()) == pytest.approx(1)
     assert shares["lifetime_months"] == min(shares.values()) == 0
+
+
+def test_the_top_features_of_a_large_forest_are_the_planted_ones(spark, queries):
+    top = sorted(rows_of(queries.top_features(spark, "")))
+    assert [row[0] for row in top] == list(range(1, 11))
+    assert [row[1] for row in top[:2]] == ["payments_count", "class_day_day 3"]
