@@ -6,6 +6,8 @@ final one.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +28,8 @@ _MIX_B = np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+_TRIM_HEAP = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
 
 def over_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
@@ -49,11 +53,17 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + slice_bytes, "right")) - 1)
         yield slice(first, last)
-        # Otherwise Arrow keeps what the last slice needed for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         first = last
 
 
+def release_memory() -> None:
+    """Give back what is freed. Arrow and glibc would keep it for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM_HEAP:
+        _TRIM_HEAP(ctypes.c_size_t(0))
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of string or binary values; null counts as empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

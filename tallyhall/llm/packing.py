@@ -43,7 +43,7 @@ def pack_documents(
     buckets = max_length >> np.arange(max_length.bit_length())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, filled = encoder_for(tokenizer.value), dict.fromkeys(buckets, 0)
+        encoder, filled = encoder_for(tokenizer), dict.fromkeys(buckets, 0)
         for batch in batches:
             for rows in text_slices(batch["text"], SLICE_BYTES):
                 ids, offsets = encoder.encode(batch["text"][rows], end_id)

@@ -49,7 +49,7 @@ def write_tokens(
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(tokenizer.value)
+        encoder = encoder_for(tokenizer)
         id_bytes = (max(encoder.largest_id, end_id).bit_length() + 7) // 8
         encoded = _encoded(batches, encoder, end_id)
         for part, first in enumerate(encoded):

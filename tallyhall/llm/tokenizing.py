@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import partial
 from itertools import chain
 from pathlib import Path
+from weakref import WeakKeyDictionary, proxy
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ _WORDS_PER_CALL = 64
 # In UTF-8, no combining mark begins with a lower byte than this.
 _FIRST_COMBINING_BYTE = 0xCC
 
+_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
+
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer's file, which has the size of its vocabulary, to the executors."""
@@ -47,10 +50,14 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The worker's encoder, whose word table serves one task after another."""
-    return Encoder(definition)
+def encoder_for(tokenizer: Broadcast) -> Encoder:
+    """The worker's encoder, whose word table serves one task after another.
+
+    It is freed with the broadcast, which a worker drops as soon as it turns to other work.
+    """
+    if tokenizer not in _encoders:
+        _encoders[tokenizer] = Encoder(tokenizer.value)
+    return _encoders[tokenizer]
 
 
 class Encoder:
@@ -75,7 +82,8 @@ class Encoder:
         self._ends_word = np.zeros(self.largest_id + 1, bool)
         for token, number in vocabulary.items():
             self._ends_word[number] = self._wordwise and token.endswith(suffix)
-        self._table = WordTable(self._segment)
+        # Without a cycle, an encoder is freed at once and not at some later garbage collection.
+        self._table = WordTable(partial(Encoder._segment, proxy(self)))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offset of each text."""

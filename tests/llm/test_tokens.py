@@ -1,5 +1,6 @@
 """Encoding, storing and packing give exactly the ids of the tokenizer libraries."""
 
+import gc
 import hashlib
 import zlib
 from collections import Counter
@@ -183,3 +184,13 @@ def test_empty_tables_give_no_rows(spark, tmp_path, words_path):
     assert not rows_of(read_tokens(spark, str(tmp_path)))
     assert not rows_of(pack_documents(nothing, words_path, end_id=1))
     assert not rows_of(encode_pieces(nothing, tokenizer_file(queries.PIECE_MODEL)))
+
+
+def test_workers_free_the_encoder_when_they_turn_to_other_work(spark, words_path):
+    def count_encoders(batches):
+        for _ in batches:
+            yield pa.record_batch({"held": [sum(type(one) is Encoder for one in gc.get_objects())]})
+
+    docs = spark.range(32, numPartitions=32).selectExpr("id AS doc_id", "'word ' || id AS text")
+    assert pack_documents(docs, words_path, end_id=1).count() >= 32
+    assert set(rows_of(docs.mapInArrow(count_encoders, "held long"))) == {(0,)}
