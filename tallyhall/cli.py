@@ -25,7 +25,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Input that is missing or invalid gives a message and exit status 1."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tallyhall").setLevel(logging.INFO)
+    log = logging.getLogger("tallyhall")
+    level_before = log.level
+    log.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except DataValidationError as problem:
@@ -34,6 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise
         return _complain(problem.getMessage())
+    finally:
+        log.setLevel(level_before)
     return 0
 
 
