@@ -23,6 +23,12 @@ FULL_VOTE = 1 << 40
 # Nodes are decided together until their tallies have this many entries per label.
 _TALLY_CELLS = 1 << 19
 
+# Rows follow splits in runs that fit a processor's cache.
+_ROWS_AT_ONCE = 1 << 15
+
+# Taking out the rows that have reached a leaf costs more than carrying them along for a while.
+_MIN_UNDECIDED_SHARE = 0.6
+
 
 class Sample(NamedTuple):
     """Weighted rows. ``codes`` has one line per column, and the labels as its last line."""
@@ -64,41 +70,49 @@ class Splits:
     def tally(self, sample: Sample, places: np.ndarray, count: int) -> np.ndarray:
         """The weight that goes right per split, label and node. A last line has all the weight."""
         cells = np.multiply(sample.codes[-1], count, dtype=np.intp) + places
-        lines = []
+        lines, slots, first = np.empty((len(self.features) + 1, 2 * count)), np.empty_like(cells), 0
         for column, width in enumerate(self._widths):
-            slots = np.multiply(sample.codes[column], 2 * count, dtype=np.intp)
+            np.multiply(sample.codes[column], 2 * count, out=slots, dtype=np.intp)
             slots += cells
-            sums = np.bincount(slots, sample.weights, width * 2 * count).reshape(width, 2, count)
-            lines.append(sums[::-1].cumsum(axis=0)[::-1] if column < self._numeric else sums)
-        return np.concatenate([*lines, sums.sum(axis=0, keepdims=True)], dtype=float)
+            sums = np.bincount(slots, sample.weights, width * 2 * count).reshape(width, 2 * count)
+            lines[first:][:width] = np.tri(width).T @ sums if column < self._numeric else sums
+            first += width
+        lines[-1] = sums.sum(axis=0)
+        return lines.reshape(len(lines), 2, count)
 
     def decide(self, tally: np.ndarray, tree: int, nodes: np.ndarray, settings: Settings) -> Nodes:
         """Each node's best split by Gini impurity among its drawn features, if any gains."""
-        weights, ones = tally[:, 0] + tally[:, 1], tally[:, 1]
-        right, total = weights[:-1], weights[-1]
-        gains = 2 * (ones[:-1] * total - ones[-1] * right) ** 2
-        gains /= np.maximum(total * right * (total - right), 1)
-        gains *= self._drawn_features(settings.seed, tree, nodes)[self.features]
-        gains[self._lows == 0] = 0
-        best = gains.max(axis=0) * (nodes < 1 << settings.forest_depth)
-        votes = np.rint(ones[-1] / np.maximum(total, 1) * FULL_VOTE).astype(np.int64)
-        splits = np.where(best > 0, gains.argmax(axis=0), LEAF)
+        totals, ones = tally[-1].sum(axis=0), tally[-1, 1]
+        mixed = np.flatnonzero(tally[-1].all(axis=0) & (nodes < 1 << settings.forest_depth))
+        tried = self._drawn_features(settings.seed, tree, nodes[mixed])[self.features]
+        tried[self._lows == 0] = False
+        split, among = np.divmod(np.flatnonzero(tried), len(mixed))
+        place = mixed.take(among)
+        cells, total = split * 2 * len(nodes) + place, totals.take(place)
+        right_ones = tally.take(cells + len(nodes))
+        right = tally.take(cells) + right_ones
+        gain = 2 * (right_ones * total - ones.take(place) * right) ** 2
+        gains = np.zeros((len(mixed), len(tried)))
+        gains[among, split] = gain / np.maximum(total * right * (total - right), 1)
+
+        chosen, best = np.zeros(len(nodes), np.intp), np.zeros(len(nodes))
+        chosen[mixed] = gains.argmax(axis=1)
+        best[mixed] = gains[np.arange(len(mixed)), chosen[mixed]]
+        votes = np.rint(ones / np.maximum(totals, 1) * FULL_VOTE).astype(np.int64)
+        splits = np.where(best > 0, chosen, LEAF)
         return Nodes(nodes, splits, best, votes * (splits == LEAF))
 
     def grow(self, sample: Sample, tree: int, root: int, settings: Settings) -> Nodes:
         """The whole branch under a node, given all the rows that reach it."""
         waiting, done = [(np.array([root]), sample, np.zeros(len(sample.weights), np.intp))], []
+        at_once = max(_TALLY_CELLS // len(self.features), 1)
         while waiting:
-            nodes, sample, places = waiting.pop()
-            done.append(self.decide(self.tally(sample, places, len(nodes)), tree, nodes, settings))
-            splits = done[-1].splits
-            places = self._stepper(splits, sample.codes)(np.arange(len(places)), places)
-            children = children_of(nodes[splits != LEAF])
-            at_once = max(_TALLY_CELLS // len(self.features), 1)
-            for first in range(0, len(children), at_once):
-                rows = np.flatnonzero((places >= first) & (places < first + at_once))
-                some = children[first : first + at_once]
-                waiting.append((some, sample.take(rows), places.take(rows) - first))
+            level = _Level(self, *waiting.pop())
+            while 0 < len(level.nodes) <= at_once:
+                done.append(self.decide(level.tally, tree, level.nodes, settings))
+                level.divide(done[-1].splits)
+            for first in range(0, len(level.nodes), at_once):
+                waiting.append(level.rows_of(slice(first, first + at_once)))
         return Nodes(*map(np.concatenate, zip(*done)))
 
     def descend(self, splits: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -125,6 +139,11 @@ class Splits:
 
         return step
 
+    def right_sides(self, splits: np.ndarray) -> _Ranges:
+        """The codes that each split sends right. A leaf gets one that no row has."""
+        lows = np.where(splits == LEAF, np.iinfo(self.code_type).max, self._lows[splits])
+        return _Ranges(self._columns[splits], lows, self._spans[splits] * (splits != LEAF))
+
     def _drawn_features(self, seed: int, tree: int, nodes: np.ndarray) -> np.ndarray:
         """Which features each node tries. A hash decides, so that every task would draw alike."""
         count = self._feature_count
@@ -138,5 +157,89 @@ class Splits:
         return tickets <= np.partition(tickets, last, axis=0)[last]
 
 
+class _Ranges(NamedTuple):
+    """Per node, a column and a range of its codes, which wraps around past the highest."""
+
+    columns: np.ndarray
+    lows: np.ndarray
+    spans: np.ndarray
+
+    def inverted(self, where: np.ndarray) -> _Ranges:
+        lows = np.where(where, self.lows + self.spans + 1, self.lows)
+        return _Ranges(self.columns, lows, np.where(where, ~self.spans - 1, self.spans))
+
+    def test(self, codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """Tells whether rows are in the ranges at their places."""
+        starts, flat = self.columns * codes.shape[1], codes.ravel()
+
+        def within(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+            cells = starts.take(places, mode="wrap")
+            cells += rows
+            # Codes are unsigned, so one below the range wraps around and exceeds its span.
+            above = flat.take(cells, mode="wrap") - self.lows.take(places, mode="wrap")
+            return above <= self.spans.take(places, mode="wrap")
+
+        return within
+
+
+class _Level:
+    """The undecided ``nodes`` of a branch, with their rows and their ``tally``.
+
+    Most splits part a few rows from many. Only the lighter child's rows are moved and counted;
+    the heavier child takes over its parent's *slot*, and what is left of its tally.
+    """
+
+    def __init__(self, splits: Splits, nodes: np.ndarray, sample: Sample, places: np.ndarray):
+        self._splits, self._sizes = splits, np.bincount(places, minlength=len(nodes))
+        self.tally = splits.tally(sample, places, len(nodes))
+        self._hold(nodes, sample, places)
+
+    def divide(self, splits: np.ndarray) -> None:
+        """Go on to the children, given each node's split."""
+        inner = np.flatnonzero(splits != LEAF)
+        splits, slots, sizes = splits[inner], self._slots[inner], self._sizes[inner]
+        parents, each = self.tally.take(inner, axis=2), np.arange(len(inner))
+        right_is_heavy = 2 * parents[splits, :, each].sum(axis=1) > parents[-1].sum(axis=0)
+
+        right = self._splits.right_sides(self._by_slot(slots, splits, LEAF))
+        moved = self._rows_in(right.inverted(self._by_slot(slots, right_is_heavy, False)))
+        places = self._by_slot(slots, each, -1).take(self._row_slots.take(moved))
+        light = self._splits.tally(self._sample.take(moved), places, len(inner))
+        light_sizes = np.bincount(places, minlength=len(inner))
+        self._row_slots[moved] = self._slot_count + places
+
+        heavy = 2 * self.nodes[inner] + right_is_heavy
+        parents -= light
+        self.nodes, self.tally = np.append(heavy, heavy ^ 1), np.append(parents, light, axis=2)
+        self._sizes = np.append(sizes - light_sizes, light_sizes)
+        self._slots = np.append(slots, self._slot_count + each)
+        self._slot_count += len(inner)
+        if sizes.sum() < _MIN_UNDECIDED_SHARE * len(self._row_slots):
+            self._hold(*self.rows_of(slice(None)))
+
+    def rows_of(self, some: slice) -> tuple[np.ndarray, Sample, np.ndarray]:
+        """Some of the nodes, their rows, and the place of each row's node among them."""
+        slots = self._slots[some]
+        rows = np.flatnonzero(self._by_slot(slots, True, False).take(self._row_slots))
+        places = self._by_slot(slots, np.arange(len(slots)), -1).take(self._row_slots.take(rows))
+        return self.nodes[some], self._sample.take(rows), places
+
+    def _hold(self, nodes: np.ndarray, sample: Sample, places: np.ndarray) -> None:
+        self.nodes, self._sample, self._row_slots = nodes, sample, places
+        self._slots, self._slot_count = np.arange(len(nodes)), len(nodes)
+
+    def _by_slot(self, slots: np.ndarray, values: np.ndarray | bool, others: int) -> np.ndarray:
+        table = np.full(self._slot_count, others)
+        table[slots] = values
+        return table
+
+    def _rows_in(self, ranges: _Ranges) -> np.ndarray:
+        within, found = ranges.test(self._sample.codes), np.empty(len(self._row_slots), bool)
+        for first in range(0, len(found), _ROWS_AT_ONCE):
+            end = min(first + _ROWS_AT_ONCE, len(found))
+            found[first:end] = within(np.arange(first, end), self._row_slots[first:end])
+        return np.flatnonzero(found)
+
+
 def children_of(nodes: np.ndarray) -> np.ndarray:
     return (2 * nodes[:, None] + (0, 1)).ravel()
