@@ -27,6 +27,7 @@ _TALLY_CELLS = 1 << 19
 _ROWS_AT_ONCE = 1 << 15
 
 # Taking out the rows that have reached a leaf costs more than carrying them along for a while.
+_STEPS_AT_ONCE = 4
 _MIN_UNDECIDED_SHARE = 0.6
 
 
@@ -117,28 +118,22 @@ class Splits:
 
     def descend(self, splits: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The place of each row's leaf, given a tree's splits in the order of their nodes."""
-        step, rows = self._stepper(splits, codes, first=1), np.arange(codes.shape[1])
-        places, leaves = np.zeros((2, len(rows)), np.intp)
-        while len(rows):
-            leaves[rows] = places
-            places = step(rows, places)
-            if len(going := np.flatnonzero(places >= 0)) < len(rows):
+        inner, leaves = splits != LEAF, np.zeros(codes.shape[1], np.intp)
+        # A leaf leads to itself, so that finished rows need not be taken out at every step.
+        lefts = np.where(inner, 2 * np.cumsum(inner) - 1, np.arange(len(splits)))
+        right, steps = self.right_sides(splits), min(_STEPS_AT_ONCE, len(splits) // 2)
+        for first in range(0, len(leaves), _ROWS_AT_ONCE):
+            some = np.ascontiguousarray(codes[:, first : first + _ROWS_AT_ONCE])
+            goes_right, found = right.test(some), leaves[first : first + _ROWS_AT_ONCE]
+            rows, places = np.arange(len(found)), np.zeros_like(found)
+            while len(rows):
+                for _ in range(steps):
+                    places = lefts.take(places, mode="wrap") + goes_right(rows, places)
+                found[rows] = places
+                going = np.flatnonzero(inner.take(places))
                 rows, places = rows.take(going), places.take(going)
         return leaves
 
-    def _stepper(self, splits: np.ndarray, codes: np.ndarray, first: int = 0) -> Callable:
-        """Moves rows to the places of their children, from ``first``. Past a leaf it is below 0."""
-        lefts = np.where(splits == LEAF, -2, first + 2 * np.cumsum(splits != LEAF) - 2)
-        starts, flat = self._columns[splits] * codes.shape[1], codes.ravel()
-        lows, spans = self._lows[splits], self._spans[splits]
-
-        def step(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-            # Codes are unsigned, so one below the split's own wraps around and exceeds its span.
-            above = flat.take(starts.take(places) + rows) - lows.take(places)
-            return lefts.take(places) + (above <= spans.take(places))
-
-        return step
-
     def right_sides(self, splits: np.ndarray) -> _Ranges:
         """The codes that each split sends right. A leaf gets one that no row has."""
         lows = np.where(splits == LEAF, np.iinfo(self.code_type).max, self._lows[splits])
