@@ -17,6 +17,7 @@ from tallyhall.models.inputs import LABEL, ModelInputs, require_both_classes, wi
 from tallyhall.models.logistic import LogisticModel, Trial, fit_logistic, fit_trials
 from tallyhall.operators.encoding import Encoding
 from tallyhall.operators.reshaping import local_table
+from tallyhall.operators.sizes import reusable
 from tallyhall.operators.splitting import TEST, TRAIN, fold_number, grouped_split
 from tallyhall.plans.clients import CLIENT_KEYS
 from tallyhall.session import side_by_side
@@ -40,7 +41,7 @@ class Holdout(NamedTuple):
 
     @classmethod
     def fit(cls, inputs: ModelInputs, settings: Settings = DEFAULTS) -> Holdout:
-        rows = with_split(inputs.rows, settings)
+        rows = reusable(with_split(inputs.rows, settings))
         train = rows.where(IS_TRAIN)
         fits = (
             partial(fit_logistic, train, inputs.encoding),

@@ -195,29 +195,38 @@ def _batch_derivatives(
     size = len(points[0][0])
     for batch in batches:
         features, values = _sparse_rows(batch, intercept=size - 1)
-        left, right = np.triu_indices(features.shape[1])
-        low, high = np.sort([features[:, left], features[:, right]], axis=0)
-        corner = np.full((len(batch), 1), size * (size + 1) + size)
-        everywhere = np.hstack([low * (size + 1) + high, features * (size + 1) + size, corner])
-        slots, places = np.unique(everywhere.ravel(), return_inverse=True)
-        products = values[:, left] * values[:, right]
-        signs = 2 * batch[LABEL].to_numpy()[:, None] - 1
+        left, right = np.triu_indices(len(features))
+        starts, corner = features * (size + 1), np.full(len(batch), size * (size + 1) + size)
+        everywhere = np.vstack([starts[left] + features[right], starts + size, corner])
+        slots, places = _numbered(everywhere.ravel(), (size + 1) ** 2)
+        products = values[left] * values[right]
+        signs = 2 * batch[LABEL].to_numpy() - 1
         for number, (weights, held_out_fold) in enumerate(points):
-            margins = (values * weights[features]).sum(axis=1, keepdims=True)
+            margins = (values * weights[features]).sum(axis=0)
             losses = np.logaddexp(0, -signs * margins)
             losses[batch["fold_no"].to_numpy() == held_out_fold] = 0
             hit, miss = np.exp(-losses), -np.expm1(-losses)
-            terms = np.hstack([hit * miss * products, -signs * miss * values, losses])
+            terms = np.vstack([hit * miss * products, -signs * miss * values, losses])
             sums = np.bincount(places, terms.ravel())
             point = np.full(len(sums), number)
             yield pa.record_batch({"point": point, "slot": slots, "value": sums})
 
 
+def _numbered(slots: np.ndarray, possible: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots, and each one's place among them. Few possible ones need no sorting."""
+    if possible > len(slots):
+        return np.unique(slots, return_inverse=True)
+    used = np.zeros(possible, bool)
+    used[slots] = True
+    return np.flatnonzero(used), (np.cumsum(used) - 1).take(slots)
+
+
 def _sparse_rows(batch: pa.RecordBatch, intercept: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which features each row has, and their values. Short rows are filled up with zeros."""
+    """Each row's features in rising order, and their values, as a column filled up with zeros."""
     numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)
     counts = batch[ONES].value_lengths().to_numpy()
     is_one = np.arange(counts.max() + 1) <= counts[:, None]
     ones = np.full(is_one.shape, intercept)
-    ones[:, 1:][is_one[:, 1:]] = batch[ONES].flatten().to_numpy() - 1
-    return np.hstack([np.indices(numbers.shape)[1], ones]), np.hstack([numbers, is_one])
+    ones[:, :-1][is_one[:, 1:]] = batch[ONES].flatten().to_numpy() - 1
+    features = np.hstack([np.indices(numbers.shape)[1], ones])
+    return features.T.copy(), np.hstack([numbers, is_one]).T.copy()
