@@ -18,7 +18,6 @@ from tallyhall.operators.columns import trim_headers
 from tallyhall.operators.contingency import chi_square_tests, contingency_cells
 from tallyhall.operators.profiling import approximate_profile
 from tallyhall.operators.reshaping import local_table, union_all
-from tallyhall.operators.sizes import reusable
 from tallyhall.operators.validation import require_columns
 from tallyhall.plans import clients, customers
 from tallyhall.plans.cleaning import CLASS_COLUMNS, Rules, accept_times
@@ -178,9 +177,7 @@ class _Run:
         log.info("Model dataset: %d rows, %d columns", rows, len(dataset.columns))
 
     def by_account(self) -> None:
-        payments, deny_list = self.exports.payments, self.settings.deny_list
-        if self.lacks("prepare_unified", "customer_rollup"):
-            payments = reusable(customers.clean_accounts(payments))
-        self.once("prepare_unified", customers.prepare_unified, payments, self.rules, deny_list)
-        rollup = self.once("customer_rollup", customers.customer_rollup, payments, self.rules)
+        payments, rules, denied = self.exports.payments, self.rules, self.settings.deny_list
+        unified = self.once("prepare_unified", customers.prepare_unified, payments, rules, denied)
+        rollup = self.once("customer_rollup", customers.rollup_of_unified, unified, payments, rules)
         self.once("correlation_matrix", customers.correlation_matrix, rollup)

@@ -41,15 +41,19 @@ def train_and_evaluate(
     require_both_classes(inputs.rows, "model inputs", at_least=2)
     holdout = experiments.Holdout.fit(inputs, settings)
     tables = {
-        "holdout_scores": holdout.scores(),
-        "split": holdout.rows,
-        "coefficients": holdout.logistic.coefficient_table(),
-        "importances": holdout.forest.importance_table(),
-        "set_aside": local_table(spark, [[inputs.set_aside]], "row_count bigint"),
+        "holdout_scores": holdout.scores,
+        "split": lambda: holdout.rows,
+        "coefficients": holdout.logistic.coefficient_table,
+        "importances": holdout.forest.importance_table,
+        "set_aside": partial(local_table, spark, [[inputs.set_aside]], "row_count bigint"),
     }
+
+    def keep(name: str) -> DataFrame:
+        return store(tables[name](), output_dir, name)
+
     scores, *_ = side_by_side(
         spark,
-        *(partial(store, rows, output_dir, name) for name, rows in tables.items()),
+        *(partial(keep, name) for name in tables),
         partial(ModelFolder(spark, f"{output_dir}/logistic").save, holdout.logistic),
         partial(ModelFolder(spark, f"{output_dir}/random_forest").save, holdout.forest),
     )

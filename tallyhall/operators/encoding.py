@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -126,6 +125,9 @@ class Encoding:
 
         No SQL function makes one, but the JSON reader accepts the fields of its stored form.
         """
+        # Python workers load this module too, and each would spend time on importing all of MLlib.
+        from pyspark.ml.linalg import VectorUDT
+
         first = F.lit(list(range(len(self.numeric)))).cast("array<int>")
         ones = F.array_repeat(F.lit(1.0), F.size(ONES))
         stored = F.struct(

@@ -63,7 +63,10 @@ def account_totals(payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
     The join that fills in checkout text is left out. It only copies an account's first text,
     and so never changes which class details come first.
     """
-    prepared = enrich(clean_accounts(payments), rules, _TEXT, "postcode_outward")
+    return _totals_of(enrich(clean_accounts(payments), rules, _TEXT, "postcode_outward"))
+
+
+def _totals_of(prepared: DataFrame) -> DataFrame:
     prepared = columns.with_defaults(prepared, dict.fromkeys(CATEGORIES, "string(NULL)"))
     tagged = groups.tag_with_order(prepared, CATEGORIES, "row_ord")
     totals = as_totals(tagged, ["customer_id", "amount", *CATEGORIES])
@@ -97,6 +100,18 @@ def customer_rollup(payments: DataFrame, rules: Rules = STANDARD_RULES) -> DataF
     return roll_up(account_totals(payments, rules))
 
 
+def rollup_of_unified(
+    unified: DataFrame, payments: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """The `customer_rollup`, from a stored `prepare_unified` so that no text is parsed again.
+
+    If that lacks a column, as it can after a deny list, the raw ``payments`` are read instead.
+    """
+    if set(UNIFIED_COLUMNS) <= set(unified.columns):
+        return roll_up(_totals_of(unified))
+    return customer_rollup(payments, rules)
+
+
 def feature_correlations(rollup: DataFrame) -> DataFrame:
     """The correlation of each pair of the accounts' figures, postcodes and classes, once."""
     return correlation_triangle(rollup, FIGURES, CATEGORIES)
