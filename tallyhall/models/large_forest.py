@@ -119,7 +119,8 @@ def fit_large_forest(
     bins = Bins.fit(train, encoding)
     coded = encoding.locate(train).select(*bins.codes(encoding), LABEL)
     counted = materialize(coded.groupBy(coded.columns).count())
-    size = counted.count()
+    # A bootstrap sample misses a row that comes n times with a chance of exp(-n).
+    size, drawn = counted.selectExpr("count(*)", "sum(1 - exp(-count))").first()
     grower = _Grower(Splits(bins), settings, {tree: {} for tree in range(settings.forest_trees)})
 
     # Samples are drawn by row position, so the blocks must follow from the rows alone.
@@ -132,7 +133,7 @@ def fit_large_forest(
     )
 
     crown, branches = [], {}
-    undecided = [(tree, 1, size) for tree in grower.crowns]
+    undecided = [(tree, 1, drawn) for tree in grower.crowns]
     while True:
         large = {}
         for tree, node, rows in undecided:
@@ -153,11 +154,13 @@ def fit_large_forest(
                 grower.crowns[tree][node] = split
                 undecided += [(tree, *child) for child in enumerate(part.child_rows, 2 * node)]
 
-    tasks = size * settings.forest_trees // _ROWS_PER_GROWING_TASK
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(size * settings.forest_trees / _ROWS_PER_GROWING_TASK / cores)
     grown = (
         blocks.mapInArrow(partial(grower.deal, wanted=branches), f"tree long, node long, {_PACKED}")
-        .repartition(max(tasks, spark.sparkContext.defaultParallelism), "tree", "node")
-        .groupBy("tree", "node")
+        .withColumn("task", F.expr(f"int(pmod(tree + hash(node), {tasks}))"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "tree", "node")
         .applyInArrow(lambda parcels: grower.grow(parcels), _PARTS)
     )
     return LargeForest(encoding, bins, materialize(grown.union(local_table(spark, crown, _PARTS))))
@@ -223,6 +226,9 @@ class _Grower(NamedTuple):
                     seed = Random(f"{self.settings.seed}/{tree}/{number.as_py()}").getrandbits(64)
                     weights = np.random.default_rng(seed).poisson(counts)
                     drawn = Sample(codes, weights).take(np.flatnonzero(weights > 0))
+                    if not self.crowns[tree]:
+                        yield tree, {1: drawn}
+                        continue
                     reached = self._reached(self.crowns[tree], drawn.codes)
                     yield tree, {one: drawn.take(np.flatnonzero(reached == one)) for one in nodes}
 
