@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,9 +25,9 @@ def strip(text: Column | str) -> Column:
 
 def blank_to_null(text: Column | str, placeholders: tuple[str, ...] = MISSING_TEXT) -> Column:
     """Strip the text, and make it null if nothing or only a placeholder is left. Case matters."""
-    placeholder = "|".join(map(re.escape, placeholders))
-    content = rf"(?Us)\A\s*+(?!(?:{placeholder})\s*+\z)(.*\S)"
-    return F.get(F.regexp_extract_all(text, F.lit(content), 1), 0)
+    # In an array the text is worked out once; a condition would do so again for its result.
+    stripped = F.array(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.get(reduce(F.array_remove, ("", *placeholders), stripped), 0)
 
 
 def clean_email(email: Column | str) -> Column:
